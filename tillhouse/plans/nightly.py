@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.batch import Batch, Report
+from tillhouse.batch import Batch, Report, report
 from tillhouse.bronze.customers import load_customers
 from tillhouse.bronze.orders import load_orders
 from tillhouse.bronze.products import load_products
@@ -70,6 +70,18 @@ class RunOptions:
     listener: WriteListener | None = None
 
 
+def adopt_dimensions(lake: Lake, dim_customer: DataFrame, dim_product: DataFrame) -> Report:
+    """Give a new lake the dimensions that an earlier system stored, so that their keys live on."""
+    if lake.dim_customer.exists() or lake.dim_product.exists():
+        raise FileExistsError(f"{lake.root} has dimensions already, whose history would be lost")
+    customers, products = run_together(
+        lake.spark,
+        lambda: lake.dim_customer.replace(dim_customer),
+        lambda: lake.dim_product.replace(dim_product),
+    )
+    return report("adopted dimensions", customer_versions=customers, products=products)
+
+
 def run_night(
     spark: SparkSession,
     lake_root: str,

@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.nightly import RunOptions, Sources, run_night
+from tillhouse.plans.nightly import RunOptions, Sources, adopt_dimensions, run_night
 from tillhouse.plans.verification import (
     control_totals,
     rehearse_recovery,
     sales_per_customer_version,
 )
-from tillhouse.session import run_together
 from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extracts
 from tillhouse.storage.lake import Lake
 from tillhouse.warehouse.targets import FolderWarehouse
@@ -39,10 +38,5 @@ def nightly_run_restart(
 
 def _lake_with_dimensions(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    customers, products = extracts(spark, data_dir, "prior_dim_customer", "prior_dim_product")
-    run_together(
-        spark,
-        lambda: lake.dim_customer.replace(customers),
-        lambda: lake.dim_product.replace(products),
-    )
+    adopt_dimensions(lake, *extracts(spark, data_dir, "prior_dim_customer", "prior_dim_product"))
     return lake

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A night's run compiles several hundred stages, and a stream repeats its own in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -25,6 +28,19 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def single_machine(cores: int) -> dict[str, str]:
+    """Settings for a session on one machine and its own disk."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Creating a file costs more here than filling it, so even small writes use several cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Listing local folders is quicker than starting a job to list them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Put a session in UTC, the zone of every source, so that days start where the shop's do."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

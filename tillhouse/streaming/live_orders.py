@@ -95,3 +95,7 @@ def publish_order_versions(
 def _version_month() -> Column:
     """The order's month, read from the hashed text so that equal hashes always agree on it."""
     return F.regexp_extract(joined_fields(ORDER_FIELDS), r"\|([0-9]{4}-[0-9]{2})-[0-9]{2} ", 1)
+
+
+# All followers, in the order in which they depend on each other.
+FOLLOWERS = (update_silver, publish_live_sales, publish_order_versions)
