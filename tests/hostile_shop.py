@@ -66,11 +66,14 @@ ODD_TIMES = [
 ODD_NUMBERS = [None, "", " ", ".", "+", "1e2", "0x1", "٣", "1 2", "\t1", "1\n", "1,5", "NaN", "1d"]
 QUANTITIES = ["0", "-0", "-2", "+3", " 007 ", "1.0", "1.", "2147483647", "2147483648"]
 PRICES = ["0", "-0.004", "-0.005", ".5", "5.", "+1.005", " 2.50 ", "99999999.994", "99999999.995"]
-DISCOUNTS = ["10%", "-5%", "%", ".5%", "12.345 %", "999.994%", "999.995%", "9.99995", "-0.33335", "1.5"]
-STATUSES = [None, "", " Done ", "SHIP", "in  transit", "In Transit", "pending\t", "ANNULÉ", "unknown"]
+PERCENTAGES = ["10%", "-5%", "%", ".5%", "12.345 %", "999.994%", "999.995%"]
+DISCOUNTS = [*PERCENTAGES, "9.99995", "-0.33335", "1.5"]
+NOTHING = [None, ""]
+STATUSES = [*NOTHING, " Done ", "SHIP", "in  transit", "In Transit", "pending\t", "ANNULÉ"]
 ADDRESSES = [None, "", " 1 Lane ", "a|b", 'c/o "Mill",\nrear', "back\\", "x" * 300]
 NAMES = [None, "", " ", "o'neil mc-donald", " ÉVA  mária ", "a\tb", "ОРВЭН", "ミル", "😀", "Ａ"]
-EMAILS = [None, "", " ", "@x.y", "a@b", "a@.b", "a@..b", "a@b.", "a@b@c.d", "a b@c.d", "no@x.INVALID "]
+ODD_EMAILS = ["@x.y", "a@b", "a@.b", "a@..b", "a@b.", "a@b@c.d", "a b@c.d", "no@x.INVALID "]
+EMAILS = [*NOTHING, " ", *ODD_EMAILS]
 SEGMENTS = ["Gold", "Silver", "Bronze", "New"]
 PLACES = [None, "", "Unknown", "a|b", " north  END "]
 
@@ -221,7 +224,7 @@ class HostileShop:
             self._mostly("19.99", PRICES + ODD_NUMBERS),
             self._any("0.10", *DISCOUNTS, *ODD_NUMBERS),
             self._mostly(f"{self.random.randrange(10**6)} Lane", ADDRESSES),
-            self._any("completed", *STATUSES),
+            self._any("completed", *STATUSES, "unknown"),
         )
 
     def _csv_record(self) -> str:
@@ -248,7 +251,8 @@ class HostileShop:
     def _page(self) -> str:
         records = []
         for _ in range(self.random.randrange(1, 5)):
-            members = [*zip(CUSTOMER_FIELDS, self._customer()), ("Email", "x"), ("tags", {"a": [1]})]
+            extras = [("Email", "x"), ("tags", {"a": [1]})]
+            members = [*zip(CUSTOMER_FIELDS, self._customer()), *extras]
             records.append(dict(self.random.sample(members, 10)))
         return json.dumps({"page": 1, "data": records}, indent=self._any(None, 1))
 

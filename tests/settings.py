@@ -5,26 +5,32 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from tillhouse.operators.skew import HOT_KEY_SETTING
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def cluster_plans(spark: SparkSession) -> AbstractContextManager[None]:
-    """Make small data take the paths of large data: no table is broadcast, no partitions merged."""
+    """Make small data take the paths of large data: nothing is broadcast and keys are soon hot."""
     return settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "5",
+            HOT_KEY_SETTING: "20",
         },
     )

@@ -152,7 +152,8 @@ def test_broken_pages_and_nameless_records_are_set_aside(lake):
 
 def test_a_catalog_replaces_those_of_all_earlier_days(lake):
     load_products(lake, source("product_catalog", {}), Batch.nightly(date(2024, 2, 1)))
-    catalog = source("product_catalog", {"product_id": "P2", "is_active": True}, {"product_id": "P3"})
+    active = {"product_id": "P2", "is_active": True}
+    catalog = source("product_catalog", active, {"product_id": "P3"})
     for partition_by, folders in [(["_ingestion_date"], 1), (["is_active"], 2), ([], 1)]:
         assert load_products(lake, catalog, BATCH, partition_by)["rows_loaded"] == 2
         assert len(lake.bronze_products.snapshot().folders) == folders

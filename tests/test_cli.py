@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_meets_specification
 from tests.hostile_shop import HostileShop, write_extracts
-from tests.rows import source
+from tests.rows import source, values
 from tillhouse.cli import main
 from tillhouse.plans.nightly import adopt_dimensions
 from tillhouse.plans.verification import control_totals
@@ -54,6 +54,31 @@ def test_csv_files_are_loaded_under_the_run_day(lake, run, tmp_path):
     assert lake.bronze_orders.snapshot().partitions() == {("2024-07-01",)}
 
 
+def test_a_night_can_run_on_landed_files(lake, run, data_dir, tmp_path):
+    # The replies, whole and cut off, are made up for the test.
+    reply = json.dumps({"data": [{"customer_id": "C1", "city": "oldtown"}]}, indent=1)
+    (tmp_path / "page_1.json").write_text(reply)
+    (tmp_path / "page_2.json").write_text(reply[:-3])
+    record = "O1,C1,2024-01-15 10:00:00,P1,1,5,,,done"
+    (tmp_path / "orders_1.csv").write_text(f"{','.join(ORDER_FIELDS)}\n{record}\n")
+
+    landings = ("--order-files", tmp_path, "--page-files", tmp_path)
+    stages = run("nightly", "--extracts", data_dir, *landings)
+    assert stages["bronze_customers"]["pages_rejected"] == 1
+    assert values(lake.fact_sales.read(), "order_id", "customer_key") == [("O1", 1)]
+    assert run("ingest-customers", "--json", "--input-path", tmp_path)["rows_loaded"] == 0
+
+
+def test_adopted_state_can_be_repaired_reported_on_and_listed(spark, run, data_dir):
+    run("adopt", "--extracts", data_dir)
+    assert run("dim-customer-repair")["repaired_rows"] > 0
+    assert run("backfill", "--input-path", extract_path(data_dir, "legacy_orders"))["added"] > 0
+    assert run("marts", "top_customers") == {"top_customers": 10}
+    listed = run("tables", "--versions-kept", 1)
+    assert spark.read.parquet(*listed["marts/top_customers"]["current"]).count() == 10
+    assert len(listed["gold/dim_customer"]["superseded"]) == 1
+
+
 def test_the_catalog_can_come_from_a_database(run, database, tmp_path):
     database.append("gold.catalog", source("product_catalog", {}))
     properties = tmp_path / "connection.json"
@@ -65,7 +90,7 @@ def test_the_catalog_can_come_from_a_database(run, database, tmp_path):
 def test_a_stream_and_a_query_store_their_results(lake, run, data_dir, tmp_path):
     source("events", {"event_id": 1}).write.parquet(str(tmp_path / "clicks"))
     assert run("stream", "events", "--landing", tmp_path / "clicks") == {"last_batch": 0}
-    assert run("query", "reports.top_customers", "--extracts", data_dir)["rows"] == 10
+    assert run("query", "top_customers", "--extracts", data_dir)["rows"] == 10
     assert lake.rejected_events.exists() and lake.table("results/top_customers").exists()
 
 

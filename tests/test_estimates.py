@@ -22,10 +22,11 @@ def orders(request, spark, extracts_at):
 
     # Product n has (2n + 1) / 10,000 of the orders up to n = 39; the others hardly repeat.
     popular = F.floor(F.sqrt(draw(1, 10_000)))
+    product = F.when(popular < 40, popular).otherwise(-F.col("id") - 1)
     return spark.range(300_000, numPartitions=6).select(
         F.col("id").cast("string").alias("order_id"),
         draw(2, 200_000).cast("string").alias("customer_id"),
-        F.when(popular < 40, popular).otherwise(-F.col("id") - 1).cast("string").alias("product_id"),
+        product.cast("string").alias("product_id"),
         draw(3, 3).alias("customer_key"),
         F.date_add(F.lit(date(2022, 12, 1)), draw(4, 70).cast("int")).alias("order_date"),
         F.lit(1).alias("quantity"),
@@ -51,7 +52,8 @@ def test_buyers_are_estimated_within_a_few_percent(orders):
 @pytest.mark.usefixtures("spark")
 def test_guests_are_no_buyers_but_an_empty_id_is_one():
     guest_day = {"customer_id": None, "order_date": datetime(2023, 1, 1)}
-    sketches = estimates.daily_buyer_sketches(source("order_history", guest_day, {"customer_id": ""}))
+    orders = source("order_history", guest_day, {"customer_id": ""})
+    sketches = estimates.daily_buyer_sketches(orders)
     assert values(estimates.buyers_by_period(sketches), "period", "buyers_estimate") == [
         ("day", 0),
         ("day", 1),
@@ -80,11 +82,13 @@ def test_a_percentile_of_one_huge_order_is_that_order():
     found = estimates.order_value_percentiles(
         source("order_history", order), source("prior_dim_customer")
     )
-    assert set(values(found, *estimates.PERCENTILES)[0]) == {order["quantity"] * order["unit_price"]}
+    (percentiles,) = values(found, *estimates.PERCENTILES)
+    assert set(percentiles) == {order["quantity"] * order["unit_price"]}
 
 
 def test_best_sellers_are_all_found_and_closely_counted(orders):
-    found = {(year, product): rest for year, product, *rest in estimates.best_sellers(orders).collect()}
+    reported = estimates.best_sellers(orders).collect()
+    found = {(year, product): rest for year, product, *rest in reported}
     year = F.year("order_date")
     totals = dict(orders.groupBy(year).count().collect())
     assert found

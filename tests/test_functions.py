@@ -40,7 +40,8 @@ def test_discounts_are_fractions_or_percentages():
         "-0.05": "-0.05",
     }
     expected = {cell: Decimal(fraction) for cell, fraction in readable.items()}
-    assert_reads(parsing.read_discount, expected | dict.fromkeys(["15", "1000%", "%", "none", None]))
+    unreadable = ["15", "1000%", "%", "none", None]
+    assert_reads(parsing.read_discount, expected | dict.fromkeys(unreadable))
 
 
 def test_times_must_be_real_and_written_exactly():

@@ -11,7 +11,9 @@ from tillhouse.gold.customer_history import versions_by_pull
 from tillhouse.gold.dim_customer import OPEN_END, HistoryPolicy, update_dim_customer
 from tillhouse.gold.dim_product import update_dim_product
 from tillhouse.gold.rekey import rekey_facts
+from tillhouse.gold.repair import repair_dim_customer
 from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.quality.star import history_violations
 from tillhouse.silver.customers import customers_from_crm
 from tillhouse.silver.orders import orders_from_feed
 
@@ -54,7 +56,8 @@ def test_names_and_deletions_are_acted_on_only_when_asked(lake):
     renamed = {"first_name": None, "last_name": "Ray"}
     options = {"overwrite_names": True, "expire_deleted": True}
     runs = [merge(lake, 2, renamed), *(merge(lake, 3, renamed, **options) for _ in range(2))]
-    assert [(run["renamed_rows"], run["closed_customers"]) for run in runs] == [(0, 0), (1, 1), (0, 0)]
+    effects = [(run["renamed_rows"], run["closed_customers"]) for run in runs]
+    assert effects == [(0, 0), (1, 1), (0, 0)]
     assert values(lake.dim_customer.read(), "customer_id", "full_name", "expiry_date") == [
         ("C1", "Ann Ray", OPEN_END),
         ("C2", "Ann Lee", march(3)),
@@ -93,6 +96,22 @@ def test_a_replay_equals_merging_after_every_pull(lake):
     assert values(replayed) == values(lake.dim_customer.read(), *dim_customer.COLUMNS)
 
 
+def test_a_repair_leaves_a_sound_history_and_a_closed_customer_closed(lake):
+    closed = {"customer_id": "C2", "expiry_date": march(9), "is_current": False}
+    versions = source(
+        "prior_dim_customer",
+        {},
+        {"customer_key": 2, "effective_date": march(1), "expiry_date": march(2), "version": 3},
+        {"customer_key": 3, "effective_date": march(5), "is_current": False, "version": 3},
+        {"customer_key": 4, **closed},
+    )
+    lake.dim_customer.replace(versions)
+    assert [repair_dim_customer(lake)["repaired_rows"] for _ in range(2)] == [3, 0]
+    repaired = lake.dim_customer.read()
+    assert values(repaired.where("is_current"), "customer_key") == [3]
+    assert values(history_violations(repaired), "violation", "first_key") == [("no_current", 4)]
+
+
 def test_products_keep_their_keys_as_the_catalog_changes(lake):
     categories = source("product_categories", {"category_id": 1, "category_name": "Home"})
     for ids in (["P5", "P7"], ["P1", "P7"], ["P1", "P7"]):
@@ -116,7 +135,8 @@ def test_the_calendar_gains_only_missing_order_days(lake):
     assert [dim_date.build_dim_date(lake)["inserted"] for _ in range(2)] == [4018, 0]
     assert [dim_date.add_order_days(lake, orders)["inserted"] for _ in range(2)] == [1, 0]
     day = lake.dim_date.read().where("date_key = 20210103").first()
-    assert (day.day_of_week, day.day_name, day.week_of_year, day.is_weekend) == (7, "Sunday", 53, True)
+    assert (day.day_of_week, day.day_name, day.week_of_year) == (7, "Sunday", 53)
+    assert day.is_weekend is True
 
 
 def test_facts_are_keyed_to_the_current_version_or_to_that_of_their_day():
@@ -127,8 +147,9 @@ def test_facts_are_keyed_to_the_current_version_or_to_that_of_their_day():
     )
     guest = {"order_id": "O2", "customer_id": None, "product_id": "P9"}
     silver = orders_from_feed(source("order_feed", {}, guest))
+    products = source("prior_dim_product", {})
     for as_of, key in [(False, 2), (True, 1)]:
-        facts = fact_sales.sales_facts(silver, versions, source("prior_dim_product", {}), as_of=as_of)
+        facts = fact_sales.sales_facts(silver, versions, products, as_of=as_of)
         assert values(facts, "customer_key", "product_key", "tax_amount") == [
             (-1, -1, Decimal("0.8")),
             (key, 1, Decimal("0.8")),
@@ -136,13 +157,19 @@ def test_facts_are_keyed_to_the_current_version_or_to_that_of_their_day():
 
 
 def test_a_fact_upsert_moves_orders_and_can_be_repeated(lake):
-    later = {"order_id": "O2", "order_date": datetime(2023, 5, 1), "delivered_at": datetime(2025, 1, 1)}
+    later = {
+        "order_id": "O2",
+        "order_date": datetime(2023, 5, 1),
+        "delivered_at": datetime(2025, 1, 1),
+    }
     fact_sales.import_history(lake, source("order_history", {}, later))
     may = lake.fact_sales.snapshot().only({("2023", "5")}).folders
     silver = orders_from_feed(source("order_feed", {}, {"order_id": "O2"}, {"order_id": "O3"}))
-    facts = fact_sales.sales_facts(silver, source("prior_dim_customer"), source("prior_dim_product"))
+    dimensions = source("prior_dim_customer"), source("prior_dim_product")
+    facts = fact_sales.sales_facts(silver, *dimensions)
 
-    assert fact_sales.upsert_fact_sales(lake, facts, "b") == {"inserted": 1, "updated": 1, "kept": 1}
+    figures = fact_sales.upsert_fact_sales(lake, facts, "b")
+    assert figures == {"inserted": 1, "updated": 1, "kept": 1}
     merged = values(lake.fact_sales.read())
     fact_sales.upsert_fact_sales(lake, facts, "b")
     assert values(lake.fact_sales.read()) == merged
@@ -152,7 +179,8 @@ def test_a_fact_upsert_moves_orders_and_can_be_repeated(lake):
 
 def test_late_members_repair_the_stored_fact_once(lake):
     guest = {"customer_id": None, "customer_key": -1, "order_date": datetime(2023, 5, 1)}
-    orders = [{"customer_key": -1, "product_key": 99}, {"order_id": "O2"}, {"order_id": "O3", **guest}]
+    unresolved = {"customer_key": -1, "product_key": 99}
+    orders = [unresolved, {"order_id": "O2"}, {"order_id": "O3", **guest}]
     fact_sales.import_history(lake, source("order_history", *orders))
     before = lake.fact_sales.snapshot()
     dimensions = source("prior_dim_customer", {}), source("prior_dim_product", {})

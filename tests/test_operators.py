@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import frame, values
+from tests.settings import settings
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.best import greatest_per_key
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.constraints import ConstraintViolation, require_key
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.operators.hierarchy import ancestors
+from tillhouse.operators.hierarchy import ancestor_chains
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import (
     Running,
@@ -25,15 +26,41 @@ from tillhouse.operators.ordering import (
     rows_before,
     with_running,
 )
+from tillhouse.operators.placement import together_by
+from tillhouse.operators.skew import HOT_KEY_SETTING, hot_keys
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
+def day(number):
+    return date(2024, 1, 1) + timedelta(number)
+
+
 def largest_task_share(rows):
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
+def test_hot_keys_are_found_in_a_sample(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, None).when(number % 10 == 1, -1).otherwise(number % 1000)
+    rows = spark.range(100_000).withColumn("key", key)
+    with settings(spark, {HOT_KEY_SETTING: "2000"}):
+        in_key, in_id = hot_keys(rows, [["key"], ["id"]], most=10)
+        (hottest,) = hot_keys(rows, [["key"]], most=1)
+    assert in_id is None
+    assert values(rows.where(in_key).select("key").distinct()) == [-1, None]
+    assert values(rows.where(hottest).select("key").distinct()) == [None]
+
+
+def test_rows_are_shuffled_for_a_write_only_if_they_are_scattered_or_in_few_tasks(spark):
+    rows, in_order, scattered = spark.range(8_000), F.expr("id div 200"), F.expr("id % 40")
+    assert together_by(rows, in_order) is rows
+    assert largest_task_share(together_by(rows.coalesce(1), in_order)) < 0.5
+    files = together_by(rows, scattered).select(F.spark_partition_id(), scattered).distinct()
+    assert files.count() == 40
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(how):
     rows = frame("id int, key int", [(n, [7, None, n % 40][n % 3]) for n in range(600)])
@@ -67,7 +94,8 @@ def test_numbers_follow_code_point_order_without_gaps(count):
 
 def test_running_aggregates_carry_over_range_cuts():
     random = Random(3)
-    rows = [(random.choice([5, 5, n % 11]), n, random.choice([None, *range(9)])) for n in range(400)]
+    amounts = [None, *range(9)]
+    rows = [(random.choice([5, 5, n % 11]), n, random.choice(amounts)) for n in range(400)]
     result = with_running(
         frame("key int, at int, amount int", rows),
         ["key"],
@@ -100,10 +128,8 @@ def test_smaller_values_are_counted_with_their_repeats():
     assert values(counted) == expected
 
 
-def test_as_of_handles_boundaries_gaps_and_nested_versions():
-    def day(number):
-        return date(2024, 1, 1) + timedelta(number)
-
+@pytest.mark.parametrize("short_history", [0, 64])
+def test_as_of_handles_boundaries_gaps_and_nested_versions(short_history):
     periods = {1: (2, 2), 2: (3, 9), 3: (5, 7), 4: (5, 6), 5: (10, 12), 6: (11, 0)}
     versions = frame(
         "member string, version_key int, effective_date date, expiry_date date",
@@ -111,30 +137,54 @@ def test_as_of_handles_boundaries_gaps_and_nested_versions():
     )
     asked = [*((n, "A", day(n)) for n in range(13)), (13, None, day(5)), (14, "B", day(5))]
     rows = frame("id int, member string, day date", asked)
-    joined = join_as_of(rows, versions, "member", "version_key", "day", ["id"])
+    joined = join_as_of(rows, versions, "member", "version_key", "day", ["id"], short_history)
     _, keys, match_types = zip(*values(joined, "id", "version_key", "match_type"))
     assert keys == (1, 1, None, 2, 2, 4, 3, 2, 2, None, 5, 5, None, None, None)
     assert match_types[:4] == ("earliest", "earliest", None, "valid")
 
 
-def test_ancestors_cover_deep_chains_cycles_and_lost_parents():
+def test_as_of_equals_brute_force_when_short_and_long_histories_mix():
+    random = Random(11)
+    members = [*"A" * 40, *"BB", *"CCC", *"D" * 9]
+    versions = [
+        (member, key, day(random.randrange(3, 20)), day(random.randrange(25)))
+        for key, member in enumerate(members)
+    ]
+    asked = [(member, day(number)) for member in "ABCDE" for number in range(26)]
+
+    def answer(member, on):
+        own = sorted((start, key, end) for name, key, start, end in versions if name == member)
+        valid = [key for start, key, end in own if start <= on < end]
+        return own[0][1] if own and on < own[0][0] else (None, *valid)[-1]
+
+    layout = "member string, key int, effective_date date, expiry_date date"
+    rows = frame("member string, day date", asked)
+    joined = join_as_of(rows, frame(layout, versions), "member", "key", "day", ["day"], 3)
+    assert values(joined, "member", "day", "key") == [(*row, answer(*row)) for row in asked]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_ancestors_cover_deep_chains_cycles_and_lost_parents(spark, broadcast_limit):
     parents = {0: None, **{n: n - 1 for n in range(1, 140)}}
     parents |= {200: 201, 201: 202, 202: 200, 203: 200, 204: 204, 205: 999}
+    parents |= {300 + n: 300 + (n + 1) % 64 for n in range(64)}
     expected = []
     for node in parents:
         chain = [node]
-        while parents.get(chain[-1]) not in (None, *chain):
-            chain.append(parents[chain[-1]])
-        expected += [(node, ancestor, distance) for distance, ancestor in enumerate(chain)]
-    found = ancestors(frame("node int, parent int", parents.items()), "node", "parent")
-    assert values(found) == sorted(expected)
+        while (parent := parents[chain[-1]]) in parents and parent not in chain:
+            chain.append(parent)
+        expected.append((node, [(link, parents[link]) for link in chain]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = ancestor_chains(frame("node int, parent int", parents.items()), "node", "parent")
+    assert values(found) == expected
 
 
 def test_linked_groups_follow_long_chains_and_hubs():
     members = Random(5).sample(range(1000), 400)
     chain, hub, alone = members[:100], members[100:390], members[390:]
     links = [(member, f"step{n + side}") for n, member in enumerate(chain) for side in (0, 1)]
-    links += [(member, "hub") for member in hub * 2] + [(member, f"own{member}") for member in alone]
+    links += [(member, "hub") for member in hub * 2]
+    links += [(member, f"own{member}") for member in alone]
     groups = linked_groups(frame("member int, link string", links), "member", "link")
     expected = [(m, min(group)) for group in (chain, hub) for m in group if m != min(group)]
     assert values(groups) == sorted(expected)

@@ -1,26 +1,18 @@
 """Every query that has a SQL statement returns just what that statement says."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from importlib import import_module
-from pathlib import Path
 
 import pytest
 
-import tillhouse
 from tests.comparison import assert_meets_specification
 from tests.hostile_shop import HostileShop, write_extracts
 from tests.settings import cluster_plans
+from tillhouse.catalog import all_queries
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.specification import has_specification
 
-QUERIES = {
-    name: query
-    for path in sorted(Path(tillhouse.__file__).parent.glob("*/queries.py"))
-    for name, query in vars(import_module(f"tillhouse.{path.parent.name}.queries")).items()
-    if inspect.isfunction(query) and has_specification(name)
-}
+QUERIES = {name: query for name, query in all_queries().items() if has_specification(name)}
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
@@ -37,10 +29,12 @@ def comparisons(request, spark, extracts_at, tmp_path_factory):
 
     def compare(name):
         stops_at_gate = request.param == "empty" and name.startswith("nightly_run")
-        with pytest.raises(ConstraintViolation, match="not_empty") if stops_at_gate else nullcontext():
+        gate_failure = pytest.raises(ConstraintViolation, match="not_empty")
+        with gate_failure if stops_at_gate else nullcontext():
             assert_meets_specification(QUERIES[name](spark, data_dir), name, data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     plans = cluster_plans(spark) if request.param == "hostile" else nullcontext()
     with plans, ThreadPoolExecutor(max_workers=6) as pool:

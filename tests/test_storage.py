@@ -1,7 +1,9 @@
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame, values
 from tillhouse.operators.upsert import insert_absent, upsert
+from tillhouse.session import run_together
 from tillhouse.storage.files import Journal
 from tillhouse.storage.lock import LakeBusy, exclusive_run
 from tillhouse.storage.progress import backlog
-from tillhouse.storage.scratch import materialize, shared_folder
+from tillhouse.storage.scratch import materialize, shared_folder, workspace
 from tillhouse.storage.table import MissingTable
+from tillhouse.storage.upkeep import create_views, superseded_paths
 
 
 def things(*rows):
@@ -131,6 +135,40 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_workspace_frees_what_was_made_in_it_and_nothing_else(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    outside = materialize(things((1, 1, 1)))
+    with workspace(spark):
+        inside = [materialize(outside), *run_together(spark, lambda: materialize(outside))]
+        assert all(folder_of(rows).exists() for rows in inside)
+    assert not any(folder_of(rows).exists() for rows in inside)
+    assert values(outside) == [(1, 1, 1)]
+
+
+def test_superseded_folders_are_listed_but_not_those_in_use_or_being_written(table):
+    def superseded(versions_kept):
+        paths = [path.split("load=")[1] for path in superseded_paths(table, versions_kept)]
+        return sorted(re.sub(r"-\w+", "", path) for path in paths)
+
+    table.replace(things((1, 1, 0)))
+    table.replace(things((1, 1, 1), (2, 2, 1)))
+    upsert(table, things((1, 1, 2)), ["id"], ["at"])
+    with pytest.raises(ZeroDivisionError):
+        table.publish(things((3, 3, 3)), table.snapshot(), audit=lambda rows: 1 / 0)
+    assert (superseded(1), superseded(2), superseded(3)) == (["v1", "v2/month=1"], ["v1"], [])
+
+    table.append(things())
+    assert superseded(3) == ["v1", "v4", "v4"]
+
+
+def test_published_tables_can_be_queried_in_sql(spark, lake, table):
+    table.replace(things((1, 1, 0), (2, 2, 0)))
+    assert create_views(lake) == ["test_things"]
+    assert values(spark.sql("SELECT id FROM test_things WHERE month = 2")) == [2]
+
+
 def session_without_folder(master):
     state = {}
     context = SimpleNamespace(

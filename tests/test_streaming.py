@@ -4,14 +4,19 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.comparison import assert_meets_specification
+from tests.hostile_shop import HostileShop, write_extracts
 from tests.rows import source, values
 from tillhouse.plans.nightly import adopt_dimensions
 from tillhouse.plans.verification import stop_at
-from tillhouse.storage.lake import Lake
+from tillhouse.session import run_together
+from tillhouse.silver.orders import COLUMNS
+from tillhouse.sources.extracts import extract, extracts
+from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.streaming.feeds import CUSTOMERS, EVENTS, ORDERS
-from tillhouse.streaming.ingest import landing_folder, start_stream
+from tillhouse.streaming.ingest import landing_folder, replay, start_stream
 from tillhouse.streaming.live_customers import update_customer_history
-from tillhouse.streaming.live_orders import FOLLOWERS
+from tillhouse.streaming.live_orders import FOLLOWERS, VERSION_COLUMNS
 from tillhouse.streaming.live_site import publish_site_activity
 
 
@@ -22,7 +27,8 @@ def shop(lake):
 
 
 def land(lake, feed, *records):
-    source(feed.layout, *records).coalesce(1).write.mode("append").parquet(landing_folder(lake, feed))
+    one_file = source(feed.layout, *records).coalesce(1)
+    one_file.write.mode("append").parquet(landing_folder(lake, feed))
 
 
 def stream(lake, feed, followers, *records):
@@ -56,8 +62,9 @@ def test_a_batch_that_fails_at_any_table_is_taken_exactly_once(spark, shop):
         ("gold/live_sales", "written"),
         ("gold/order_versions", "published"),
     ]:
+        troubled = Lake(spark, shop.root, stop_at(*moment))
         with pytest.raises(StreamingQueryException, match="RunStopped"):
-            start_stream(Lake(spark, shop.root, stop_at(*moment)), ORDERS, FOLLOWERS).awaitTermination()
+            start_stream(troubled, ORDERS, FOLLOWERS).awaitTermination()
     start_stream(shop, ORDERS, FOLLOWERS).awaitTermination()
     tables = (shop.bronze_orders, shop.rejected_orders, shop.silver_orders, shop.order_versions)
     assert [table.read().count() for table in tables] == [2, 1, 1, 1]
@@ -104,3 +111,34 @@ def test_events_count_once_however_late_they_are_sent_again(lake):
         (datetime(2020, 1, 1, 9), "unknown", 1, 0),
     ]
     assert (lake.bronze_events.read().count(), lake.rejected_events.read().count()) == (4, 1)
+
+
+@pytest.mark.parametrize(("data", "waves"), [("sample", 2), ("hostile", 3)])
+def test_batches_restarts_and_arrival_order_change_no_result(request, lake, tmp_path, data, waves):
+    if data == "sample":
+        data_dir = request.getfixturevalue("extracts_at")(0.001)
+    else:
+        request.getfixturevalue("as_on_a_cluster")
+        data_dir = write_extracts(tmp_path, HostileShop(1).tables())
+    spark = lake.spark
+    adopt_dimensions(lake, *extracts(spark, data_dir, "prior_dim_customer", "prior_dim_product"))
+
+    def in_waves(feed, *followers):
+        return lambda: replay(lake, feed, extract(spark, data_dir, feed.layout), followers, waves)
+
+    run_together(
+        spark,
+        in_waves(ORDERS, *FOLLOWERS),
+        in_waves(CUSTOMERS, update_customer_history),
+        in_waves(EVENTS, publish_site_activity),
+    )
+    assert lake.bronze_orders.snapshot().version > 1
+    results = {
+        "stream_silver_orders": lake.silver_orders.read().select(*COLUMNS),
+        "stream_daily_sales": lake.live_sales.read().drop(*BY_ORDER_MONTH),
+        "stream_order_enrichment": lake.order_versions.read().select(*VERSION_COLUMNS),
+        "stream_customer_history": lake.customer_history.read(),
+        "stream_site_activity": lake.site_activity.read(),
+    }
+    for name, result in results.items():
+        assert_meets_specification(result, name, data_dir)

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_meets_specification
 from tests.hostile_shop import HostileShop, write_extracts
 from tests.rows import frame, source, values
-from tillhouse.gold.dim_date import calendar_rows
-from tillhouse.gold.fact_sales import with_measures
+from tillhouse.gold.dim_date import add_order_days, build_dim_date, calendar_rows
+from tillhouse.gold.fact_sales import import_history, upsert_fact_sales, with_measures
+from tillhouse.gold.star import Star
 from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.plans.nightly import adopt_dimensions
 from tillhouse.sources.database import Database, read_source_table
-from tillhouse.warehouse.export import Star, export_dimension, export_star, refresh_daily_sales
+from tillhouse.warehouse.export import (
+    export_dimension,
+    export_gold,
+    export_star,
+    refresh_daily_sales,
+)
 from tillhouse.warehouse.layout import DAILY_SALES, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tillhouse.warehouse.queries import warehouse_export_sales
 from tillhouse.warehouse.targets import FolderWarehouse, JdbcWarehouse
@@ -75,6 +82,40 @@ def test_a_second_export_updates_in_place_and_repeats_nothing(lake, warehouse):
     ]
 
 
+def test_an_incremental_export_sends_only_months_with_news(lake, warehouse):
+    def order(name, year, month):
+        return {"order_id": name, "order_date": datetime(year, month, 15)}
+
+    def export():
+        figures = export_gold(lake, warehouse, "b", incremental=True)
+        return figures["sales_exported"], figures["sales_refused"]
+
+    adopt_dimensions(lake, source("prior_dim_customer", {}), source("prior_dim_product", {}))
+    build_dim_date(lake)
+    stored = [order("moves", 2023, 1), order("stays", 2023, 2), order("early", 2000, 1)]
+    import_history(lake, source("order_history", *stored))
+    assert export() == (2, 1)
+
+    upsert_fact_sales(lake, with_measures(source("order_history", order("moves", 2023, 3))), "b")
+    assert export() == (1, 0)
+    assert values(lake.refused_sales.read(), "order_id") == ["early"]
+
+    add_order_days(lake, lake.fact_sales.read())
+    assert [export(), export()] == [(1, 0), (0, 0)]
+    assert lake.refused_sales.read().isEmpty()
+    sales = warehouse.read(FACT_SALES)
+    assert values(sales, "date_key") == [20000115, 20230215, 20230315]
+    assert len(set(values(sales, "sale_key"))) == 3
+
+
+def test_another_warehouse_gets_everything(lake, database):
+    adopt_dimensions(lake, source("prior_dim_customer", {}), source("prior_dim_product", {}))
+    import_history(lake, source("order_history", {}))
+    add_order_days(lake, lake.fact_sales.read())
+    for target in (FolderWarehouse(lake), JdbcWarehouse(database)):
+        assert export_gold(lake, target, "b", incremental=True)["sales_exported"] == 1
+
+
 def test_a_dimension_with_a_repeated_key_is_not_loaded(lake):
     with pytest.raises(ConstraintViolation, match="repeated customer_key"):
         export_dimension(FolderWarehouse(lake), DIM_CUSTOMER, source("prior_dim_customer", {}, {}))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Batch, Report, report
-from tillhouse.bronze.landing import AUDIT_COLUMNS, append_new_deliveries, audit_columns, quarantine
+from tillhouse.bronze.landing import AUDIT_COLUMNS, Deliveries, audit_columns
 from tillhouse.functions.hashing import fingerprint
 from tillhouse.functions.parsing import read_date, read_timestamp
 from tillhouse.session import run_together
@@ -26,10 +26,9 @@ def parsed_customers(records: DataFrame) -> DataFrame:
         for name, data_type in PAGE_COLUMNS.items()
         if name not in records.columns
     }
-    return records.withColumns(
+    return _audited(records).withColumns(
         {
             **absent,
-            **audit_columns(F.col("fetched_at"), SOURCE_SYSTEM),
             "registration_date": read_date("registration_date"),
             "last_updated": read_timestamp("last_updated", separator="T"),
             "_row_hash": fingerprint(HASHED_FIELDS, skip_nulls=True),
@@ -39,8 +38,7 @@ def parsed_customers(records: DataFrame) -> DataFrame:
 
 def load_customers(lake: Lake, records: DataFrame, batch: Batch) -> Report:
     """Append CRM records to Bronze customers, skipping pulls loaded before."""
-    rows = parsed_customers(records)
-    loaded = append_new_deliveries(lake.bronze_customers, rows, ["_ingested_at"])
+    loaded = Deliveries(records, "fetched_at").land(lake.bronze_customers, parsed_customers)
     return report("bronze customers", batch_id=batch.id, rows_loaded=loaded)
 
 
@@ -52,23 +50,37 @@ def records_in_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def broken_pages(pages: DataFrame) -> DataFrame:
+    """The dead-letter rows for replies that are cut off, not JSON or not a page of records."""
+    return _audited(pages.where(page_records("payload").isNull()))
+
+
+def nameless_records(pages: DataFrame) -> DataFrame:
+    """The dead-letter rows for records in good pages that lack a customer id."""
+    return _audited(records_in_pages(pages).where(F.col("customer_id").isNull()))
+
+
+def customers_in_pages(pages: DataFrame) -> DataFrame:
+    """The Bronze rows for all other records."""
+    return parsed_customers(records_in_pages(pages).where(F.col("customer_id").isNotNull()))
+
+
+def page_deliveries(pages: DataFrame) -> Deliveries:
+    """Every reply is a delivery of its own."""
+    return Deliveries(pages, "fetched_at", {"page_id": "page_id"})
+
+
 def load_customer_pages(lake: Lake, pages: DataFrame, batch: Batch) -> Report:
     """Append the records in API replies to Bronze customers, skipping pages loaded before.
 
     Broken replies and records without a customer id each go to a dead-letter table.
     """
-    audit = audit_columns(F.col("fetched_at"), SOURCE_SYSTEM)
-    records = records_in_pages(pages)
-    good = parsed_customers(records.where(F.col("customer_id").isNotNull()))
-    nameless = records.where(F.col("customer_id").isNull()).withColumns(audit)
-    broken = pages.where(page_records("payload").isNull()).withColumns(audit)
-
-    page = ["_ingested_at", "page_id"]
+    deliveries = page_deliveries(pages)
     loaded, records_rejected, pages_rejected = run_together(
         lake.spark,
-        lambda: append_new_deliveries(lake.bronze_customers, good, page),
-        lambda: quarantine(lake.rejected_customers, nameless, page),
-        lambda: quarantine(lake.rejected_pages, broken, page),
+        lambda: deliveries.land(lake.bronze_customers, customers_in_pages),
+        lambda: deliveries.quarantine(lake.rejected_customers, nameless_records),
+        lambda: deliveries.quarantine(lake.rejected_pages, broken_pages),
     )
     return report(
         "bronze customer pages",
@@ -77,3 +89,7 @@ def load_customer_pages(lake: Lake, pages: DataFrame, batch: Batch) -> Report:
         records_rejected=records_rejected,
         pages_rejected=pages_rejected,
     )
+
+
+def _audited(records: DataFrame) -> DataFrame:
+    return records.withColumns(audit_columns(F.col("fetched_at"), SOURCE_SYSTEM))

@@ -1,16 +1,21 @@
 """What all Bronze loads share: audit columns, and appends that are safe to retry."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.placement import together_by
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Snapshot, Table
 
 AUDIT_COLUMNS = ("_ingested_at", "_source_system", "_batch_id")
 
+# Makes the rows of one table out of source records.
+RowMaker = Callable[[DataFrame], DataFrame]
+
 
 def audit_columns(arrived_at: Column, source_system: str) -> dict[str, Column]:
     """Where and when a row came in. A batch is named after the time of its arrival."""
@@ -22,23 +27,39 @@ def audit_columns(arrived_at: Column, source_system: str) -> dict[str, Column]:
     }
 
 
-def append_new_deliveries(table: Table, rows: DataFrame, delivery: Sequence[str]) -> int:
-    """Append the deliveries that a table does not hold yet, and return the rows added.
+@dataclass(frozen=True)
+class Deliveries:
+    """Source records, of which a table takes each delivery once.
 
-    The ``delivery`` columns identify one. An append is all or nothing, so a delivery with any row
-    in the table is there in full. Rows that repeat within a delivery all stay.
+    A delivery is known by the time in ``arrived_at`` and by any further columns in ``marks``, which
+    gives the names that they are stored under. An append is all or nothing, so a delivery with any
+    row in a table is there in full. Rows that repeat within a delivery all stay.
     """
-    stored = table.snapshot()
-    if stored.folders:
-        days = rows.agg(F.collect_set(F.col("_ingestion_date").cast("string"))).first()[0]
-        same_days = stored.only({(day,) for day in days})
-        if same_days.folders:
-            loaded = materialize(same_days.read().select(*delivery).distinct())
-            new_rows = lookup(rows, {tuple(delivery): loaded}, rows.columns, "left_anti")
-            rows = new_rows.select(*rows.columns)
-    return table.publish(rows, keep=stored)
-
-
-def quarantine(table: Table, rows: DataFrame, delivery: Sequence[str]) -> int:
-    """Append bad rows to a dead-letter table, which is left alone if there are none."""
-    return 0 if rows.isEmpty() else append_new_deliveries(table, rows, delivery)
+
+    records: DataFrame
+    arrived_at: str
+    marks: Mapping[str, str] = field(default_factory=dict)
+
+    def land(self, table: Table, make_rows: RowMaker) -> int:
+        """Append the new deliveries to a Bronze table, and return the rows added."""
+        stored = table.snapshot()
+        # If records have to be shuffled, they are so before hashes and audit columns swell them.
+        by_day = together_by(self._new_to(stored), F.to_date(self.arrived_at))
+        return table.publish(make_rows(by_day), keep=stored, gather=False)
+
+    def quarantine(self, table: Table, make_rows: RowMaker) -> int:
+        """Append their bad records to a dead-letter table, which is left alone without any."""
+        stored = table.snapshot()
+        rows = make_rows(self._new_to(stored))
+        return 0 if rows.isEmpty() else table.publish(rows, keep=stored)
+
+    def _new_to(self, stored: Snapshot) -> DataFrame:
+        """Only the stored days on which these records arrived are searched."""
+        if stored.folders:
+            day = F.to_date(self.arrived_at).cast("string")
+            stored = stored.only({(d,) for d in self.records.agg(F.collect_set(day)).first()[0]})
+        if not stored.folders:
+            return self.records
+        names = {self.arrived_at: "_ingested_at", **self.marks}
+        loaded = materialize(stored.read().select(*names.values()).distinct().toDF(*names))
+        return lookup(self.records, {tuple(names): loaded}, self.records.columns, "left_anti")

@@ -5,13 +5,14 @@ delivery.
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
-from tillhouse.bronze.landing import AUDIT_COLUMNS, append_new_deliveries, audit_columns, quarantine
+from tillhouse.bronze.landing import AUDIT_COLUMNS, Deliveries, audit_columns
 from tillhouse.functions.hashing import fingerprint
 from tillhouse.functions.parsing import read_integer, read_price, read_timestamp
 from tillhouse.session import run_together
@@ -22,7 +23,6 @@ from tillhouse.storage.scratch import materialize
 
 SOURCE_SYSTEM = "orders_csv"
 REQUIRED_FIELDS = ("order_id", "order_date", "product_id", "quantity", "unit_price")
-DELIVERY = ("_ingested_at", "_file_name")
 
 
 def order_rules() -> dict[str, Column]:
@@ -65,28 +65,35 @@ def invalid_orders(records: DataFrame, waive: Collection[str] = ()) -> DataFrame
     )
 
 
+def corrupt_orders(records: DataFrame) -> DataFrame:
+    """The dead-letter rows for CSV records with too few or too many fields: just their text."""
+    return _audited(records.where(F.col("corrupt_text").isNotNull())).select(
+        "corrupt_text", *AUDIT_COLUMNS, "_file_name", "_ingestion_date"
+    )
+
+
+def order_deliveries(records: DataFrame) -> Deliveries:
+    """A delivery of orders is one file at one time."""
+    return Deliveries(records, "delivered_at", {"file_name": "_file_name"})
+
+
 def load_orders(lake: Lake, records: DataFrame, waive: Collection[str] = ()) -> Report:
     """Append records to Bronze orders or a dead-letter table, skipping deliveries loaded before.
 
     Records read from CSV carry ``corrupt_text``; those in which it is set are kept as text.
     """
-    corrupt = 0
+    corrupt, whole = 0, records
     if "corrupt_text" in records.columns:
         # Parsing is the costly step, and three tables are filled from it.
-        parsed = materialize(records)
-        is_corrupt = F.col("corrupt_text").isNotNull()
-        texts = _audited(parsed.where(is_corrupt)).select(
-            "corrupt_text", *AUDIT_COLUMNS, "_file_name", "_ingestion_date"
-        )
-        corrupt = quarantine(lake.corrupt_orders, texts, DELIVERY)
-        records, whole = parsed, parsed.where(~is_corrupt)
-    else:
-        whole = records
+        records = materialize(records)
+        corrupt = order_deliveries(records).quarantine(lake.corrupt_orders, corrupt_orders)
+        whole = records.where(F.col("corrupt_text").isNull())
+    deliveries = order_deliveries(whole)
     read, valid, invalid = run_together(
         lake.spark,
         records.count,
-        lambda: append_new_deliveries(lake.bronze_orders, valid_orders(whole, waive), DELIVERY),
-        lambda: quarantine(lake.rejected_orders, invalid_orders(whole, waive), DELIVERY),
+        lambda: deliveries.land(lake.bronze_orders, partial(valid_orders, waive=waive)),
+        lambda: deliveries.quarantine(lake.rejected_orders, partial(invalid_orders, waive=waive)),
     )
     return report(
         "bronze orders",
@@ -104,7 +111,9 @@ def load_order_extract(
     """Load a Parquet extract of order records: one day's deliveries, or all without a date."""
     records = read_extract(lake.spark, input_path, "order_feed")
     if execution_date:
-        records = records.where(F.to_date("delivered_at") == execution_date)
+        # As a range of times, the condition reaches the scan and skips other days' row groups.
+        start, arrival = datetime.combine(execution_date, time(tzinfo=UTC)), F.col("delivered_at")
+        records = records.where((arrival >= start) & (arrival < start + timedelta(days=1)))
     return load_orders(lake, records, waive)
 
 

@@ -2,15 +2,18 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.batch import Batch
 from tillhouse.bronze import customers, orders, products
-from tillhouse.bronze.landing import quarantine
+from tillhouse.bronze.landing import Deliveries, RowMaker
 from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extract, extract_path
 from tillhouse.sources.order_files import restore_order_files
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Table
 
 
 def ingest_orders(
@@ -24,10 +27,9 @@ def ingest_orders(
 
 def rejected_orders(spark: SparkSession, data_dir: str, waive: Collection[str] = ()) -> DataFrame:
     """The dead-letter table of the order feed: each invalid record and the first rule it breaks."""
-    table = Lake.scratch(spark).rejected_orders
-    rejects = orders.invalid_orders(extract(spark, data_dir, "order_feed"), waive)
-    written = quarantine(table, rejects, orders.DELIVERY)
-    return (table.read() if written else rejects.limit(0)).drop("_ingestion_date")
+    deliveries = orders.order_deliveries(extract(spark, data_dir, "order_feed"))
+    invalid = partial(orders.invalid_orders, waive=waive)
+    return _dead_letters(Lake.scratch(spark).rejected_orders, deliveries, invalid)
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,15 @@ def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze_orders.read()
 
 
+def corrupt_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead-letter table of the CSV exports: the text of records without nine fields."""
+    lake = Lake.scratch(spark)
+    archive = extract(spark, data_dir, "order_csv")
+    records = materialize(restore_order_files(archive, lake.path("landing/orders")))
+    deliveries = orders.order_deliveries(records)
+    return _dead_letters(lake.corrupt_orders, deliveries, orders.corrupt_orders)
+
+
 def ingest_customers(
     spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
 ) -> DataFrame:
@@ -58,6 +69,12 @@ def ingest_customer_pages(
     return lake.bronze_customers.read().drop("_ingestion_date")
 
 
+def rejected_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead-letter table of the CRM's API: the replies that have to be fetched again."""
+    deliveries = customers.page_deliveries(extract(spark, data_dir, "crm_pages"))
+    return _dead_letters(Lake.scratch(spark).rejected_pages, deliveries, customers.broken_pages)
+
+
 def ingest_products(
     spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
 ) -> DataFrame:
@@ -66,3 +83,9 @@ def ingest_products(
     catalog = extract(spark, data_dir, "product_catalog")
     products.load_products(lake, catalog, Batch.nightly(run_day))
     return lake.bronze_products.read()
+
+
+def _dead_letters(table: Table, deliveries: Deliveries, make_rows: RowMaker) -> DataFrame:
+    written = deliveries.quarantine(table, make_rows)
+    rows = table.read() if written else make_rows(deliveries.records).limit(0)
+    return rows.drop("_ingestion_date")

@@ -33,7 +33,8 @@ SELECT * EXCLUDE (file_name, delivered_at),
        'orders_csv' AS _source_system,
        strftime(delivered_at, '%Y%m%d_%H%M%S') AS _batch_id,
        file_name AS _file_name,
-       sha256(concat(order_id, '|', customer_id, '|', order_date, '|', product_id, '|', quantity, '|',
-                     unit_price, '|', discount_pct, '|', shipping_address, '|', status)) AS _row_hash,
+       sha256(concat(order_id, '|', customer_id, '|', order_date, '|', product_id, '|',
+                     quantity, '|', unit_price, '|', discount_pct, '|', shipping_address, '|',
+                     status)) AS _row_hash,
        delivered_at::DATE AS _ingestion_date
 FROM records

@@ -1,5 +1,5 @@
 -- The records of the order files, split into their fields f, without headers and empty records.
-SELECT file_name,
+SELECT file_name, record_text,
        max(delivered_at) OVER (PARTITION BY file_name) AS delivered_at,
        [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
         FOR field IN regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f

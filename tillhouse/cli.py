@@ -10,35 +10,39 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
-from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from tillhouse.batch import Batch, Report
 from tillhouse.bronze.customers import load_customer_pages, load_customers
 from tillhouse.bronze.orders import load_order_extract, load_orders
 from tillhouse.bronze.products import load_products
+from tillhouse.catalog import all_queries
+from tillhouse.gold.customer_history import replay_dimension
 from tillhouse.gold.dim_customer import HistoryPolicy, update_dim_customer
 from tillhouse.gold.dim_date import add_order_days, build_dim_date
 from tillhouse.gold.dim_product import update_dim_product
 from tillhouse.gold.fact_sales import catch_up_fact_sales, import_history, rebuild_fact_sales
 from tillhouse.gold.rekey import rekey_facts
+from tillhouse.gold.repair import repair_dim_customer
+from tillhouse.plans.marts import publish_marts
 from tillhouse.plans.nightly import RunOptions, Sources, adopt_dimensions, run_night
 from tillhouse.quality.gates import enforce_order_gate
 from tillhouse.session import build_session
 from tillhouse.silver.customers import customer_refinery
+from tillhouse.silver.legacy import backfill_orders
 from tillhouse.silver.orders import order_refinery, reprocess_day
 from tillhouse.silver.products import rebuild_products
 from tillhouse.silver.refinery import Refinery
+from tillhouse.sources.crm_pages import read_page_files
 from tillhouse.sources.database import Database, read_source_table
 from tillhouse.sources.extracts import extract, extracts, read_extract
 from tillhouse.sources.order_files import read_order_files
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import exclusive_run
+from tillhouse.storage.upkeep import published_tables, superseded_paths
 from tillhouse.streaming import feeds, live_customers, live_orders, live_site
 from tillhouse.streaming.ingest import start_stream
-from tillhouse.warehouse.export import export_star, gold_star, refresh_daily_sales
+from tillhouse.warehouse.export import export_gold, refresh_daily_sales
 from tillhouse.warehouse.targets import FolderWarehouse, JdbcWarehouse, Warehouse
 
 _SWITCH = {"action": "store_true"}
@@ -52,7 +56,10 @@ _OPTIONS = {
     "--csv": {**_SWITCH, "help": "the input is a landing folder with the day's CSV files"},
     "--all-days": {**_SWITCH, "help": "load every delivery in the extract, not only the day's"},
     "--waive": {"nargs": "*", "default": (), "help": "validation rules to switch off"},
-    "--pages": {**_SWITCH, "help": "the input holds the API's JSON replies"},
+    "--pages": {**_SWITCH, "help": "the input is an extract of the API's replies"},
+    "--json": {**_SWITCH, "help": "the input is a landing folder with one reply per file"},
+    "--order-files": {"help": "a landing folder of CSV files, instead of the order extract"},
+    "--page-files": {"help": "a landing folder of API replies, instead of the CRM extract"},
     "--jdbc-url": {"help": "the database to use instead of files"},
     "--jdbc-properties": {"type": Path, "help": "a JSON file with user, password and the like"},
     "--incremental": {**_SWITCH, "help": "upsert only what is new instead of rebuilding"},
@@ -63,10 +70,13 @@ _OPTIONS = {
     "--landing": {"help": "the folder in which files arrive; one in the lake by default"},
     "--interval": {"help": "keep running, with batches this far apart, e.g. '5 minutes'"},
     "feed": {"choices": ("orders", "customers", "events")},
-    "name": {"help": "a package and one of its queries, e.g. reports.daily_sales"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "names": {"nargs": "*", "help": "the marts to publish; all by default"},
+    "--versions-kept": {"type": int, "default": 2, "help": "how many versions count as in use"},
 }
 _COMMON_OPTIONS = ("--lake", "--run-day", "--batch-id", "--take-over")
 _DATABASE = ("--jdbc-url", "--jdbc-properties")
+_LANDINGS = ("--order-files", "--page-files")
 _HISTORY = ("--overwrite-names", "--expire-deleted")
 
 _STREAMS = {
@@ -94,13 +104,15 @@ def _command(*options: str, holds_lake: bool = True) -> Callable[[Job], Job]:
     return register
 
 
-@_command("--extracts", "--incremental", "--as-of", *_HISTORY, *_DATABASE, holds_lake=False)
+@_command(
+    "--extracts", *_LANDINGS, "--incremental", "--as-of", *_HISTORY, *_DATABASE, holds_lake=False
+)
 def nightly(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Run the whole night, or resume one that was stopped."""
     options = RunOptions(
         _warehouse(lake, args), args.incremental, args.as_of, _policy(args), args.take_over
     )
-    sources = Sources.from_extracts(lake.spark, args.extracts)
+    sources = Sources.from_extracts(lake.spark, args.extracts, args.order_files, args.page_files)
     return run_night(lake.spark, lake.root, sources, batch.day, batch.id, options)
 
 
@@ -122,9 +134,11 @@ def ingest_orders(lake: Lake, batch: Batch, args: Namespace) -> Report:
     return load_order_extract(lake, args.input_path, day, args.waive)
 
 
-@_command("--input-path", "--pages")
+@_command("--input-path", "--pages", "--json")
 def ingest_customers(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Land CRM records in Bronze."""
+    if args.json:
+        return load_customer_pages(lake, read_page_files(lake.spark, args.input_path), batch)
     if args.pages:
         pages = read_extract(lake.spark, args.input_path, "crm_pages")
         return load_customer_pages(lake, pages, batch)
@@ -171,12 +185,31 @@ def silver_products(lake: Lake, batch: Batch, args: Namespace) -> Report:
     return rebuild_products(lake, batch.id)
 
 
+@_command("--input-path")
+def backfill(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Unite the fact's orders with an extract of the old shop system's."""
+    exports = read_extract(lake.spark, args.input_path, "legacy_orders")
+    return backfill_orders(lake, lake.fact_sales.read(), exports)
+
+
 @_command(*_HISTORY)
 def dim_customer(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Merge Silver customers into their dimension."""
     return update_dim_customer(lake, lake.silver_customers.read(), batch.day, _policy(args))
 
 
+@_command()
+def dim_customer_repair(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Mend overlaps, gaps, version numbers and current flags in the customer dimension."""
+    return repair_dim_customer(lake)
+
+
+@_command()
+def dim_customer_replay(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Rebuild the customer history from Bronze, beside the live dimension."""
+    return replay_dimension(lake, lake.bronze_customers.read())
+
+
 @_command("--input-path")
 def dim_product(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Merge Silver products into their dimension; the input is the category tree."""
@@ -206,14 +239,32 @@ def rekey(lake: Lake, batch: Batch, args: Namespace) -> Report:
     return rekey_facts(lake, lake.dim_customer.read(), lake.dim_product.read())[1]
 
 
-@_command(*_DATABASE)
+@_command("--incremental", *_DATABASE)
 def export(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Load Gold into the warehouse and refresh its daily summary."""
     warehouse = _warehouse(lake, args)
-    loaded = export_star(lake, warehouse, gold_star(lake), batch.id)
+    loaded = export_gold(lake, warehouse, batch.id, incremental=args.incremental)
     return {**loaded, **refresh_daily_sales(warehouse)}
 
 
+@_command("names", holds_lake=False)
+def marts(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Publish reports, checks and model scores from the lake's star."""
+    return publish_marts(lake, batch.day, args.names)
+
+
+@_command("--versions-kept", holds_lake=False)
+def tables(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """List each table's Parquet folders, and the folders that are no longer needed."""
+    return {
+        table.name: {
+            "current": table.snapshot().paths(),
+            "superseded": superseded_paths(table, args.versions_kept),
+        }
+        for table in published_tables(lake)
+    }
+
+
 @_command("feed", "--landing", "--interval", holds_lake=False)
 def stream(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Load a feed continuously and keep its live tables up to date."""
@@ -225,11 +276,9 @@ def stream(lake: Lake, batch: Batch, args: Namespace) -> Report:
 @_command("name", "--extracts", holds_lake=False)
 def query(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Run a query over a folder of extracts and store its result under the lake's results."""
-    package, name = args.name.split(".")
-    answer: Callable[[SparkSession, str], DataFrame]
-    answer = getattr(import_module(f"tillhouse.{package}.queries"), name)
-    table = lake.table(f"results/{name}")
-    return {"rows": table.replace(answer(lake.spark, args.extracts)), "table": table.path}
+    result = all_queries()[args.name](lake.spark, args.extracts)
+    table = lake.table(f"results/{args.name}")
+    return {"rows": table.replace(result), "folders": table.snapshot().paths()}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -17,3 +17,11 @@ def month_start(column: str) -> Column:
 def order_month_columns() -> dict[str, Column]:
     """The year and month of ``order_date``, by which order tables are partitioned."""
     return {"order_year": F.year("order_date"), "order_month": F.month("order_date")}
+
+
+def key_month_columns() -> dict[str, Column]:
+    """The same two columns for rows that have only a ``date_key``."""
+    return {
+        "order_year": F.expr("int(date_key div 10000)"),
+        "order_month": F.expr("int(date_key div 100 % 100)"),
+    }

@@ -3,40 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hierarchy import ancestors
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.hierarchy import ancestor_chains
 
 LEVELS = ("category_l1", "category_l2", "category_l3")
 
 
-def category_ancestors(categories: DataFrame) -> DataFrame:
-    """Each ``category_id`` with itself and every ``ancestor`` above it, at its ``distance``."""
-    return ancestors(categories, "category_id", "parent_id")
+def placed_categories(categories: DataFrame) -> DataFrame:
+    """Each category with its place in the tree.
 
-
-def top_categories(categories: DataFrame, lineage: DataFrame) -> DataFrame:
-    """The ``top_category_id`` and ``depth`` of each category in ``lineage`` that reaches a top.
-
-    A category below a lost parent or a cycle reaches none and has no row.
+    ``lineage`` holds its own id and those above it. ``top_category_id``, ``depth`` and the names
+    at the ``LEVELS`` from the top down are null for a category below a lost parent or a cycle.
     """
-    tops = categories.where(F.col("parent_id").isNull()).select(
-        F.col("category_id").alias("ancestor")
-    )
-    return lookup(lineage, {"ancestor": tops}, ["category_id"], "left_semi").select(
-        "category_id", F.col("ancestor").alias("top_category_id"), F.col("distance").alias("depth")
-    )
-
-
-def category_levels(categories: DataFrame) -> DataFrame:
-    """The first three names on the way down from the top, for each category that reaches one."""
-    lineage = category_ancestors(categories)
-    upper = top_categories(categories, lineage).where(F.col("depth") < len(LEVELS))
-    names = upper.join(categories, "category_id").select(
-        F.col("category_id").alias("ancestor"), "depth", "category_name"
+    chain = F.col("chain")
+    path = F.when(F.element_at(chain, -1)["parent_id"].isNull(), F.reverse(chain))
+    names = [F.get(path, depth)["category_name"].alias(level) for depth, level in enumerate(LEVELS)]
+    return ancestor_chains(categories, "category_id", "parent_id").select(
+        "category_id",
+        chain[0]["category_name"].alias("category_name"),
+        chain["category_id"].alias("lineage"),
+        path[0]["category_id"].alias("top_category_id"),
+        (F.array_size(path) - 1).alias("depth"),
+        *names,
     )
-    name_at = [
-        F.max(F.when(F.col("depth") == depth, F.col("category_name"))).alias(level)
-        for depth, level in enumerate(LEVELS)
-    ]
-    named = lookup(lineage, {"ancestor": names}, ["category_id"], "inner")
-    return named.groupBy("category_id").agg(*name_at)

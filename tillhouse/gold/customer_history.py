@@ -1,5 +1,7 @@
 """Customer history worked out from all Bronze records at once, rather than night by night."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,17 +62,11 @@ def versions_by_edit(bronze: DataFrame) -> DataFrame:
     edits = edits.select(
         "customer_id", F.col("last_updated").alias("valid_from"), F.struct(*TRACKED).alias("state")
     )
-    compared = with_running(
-        edits, ["customer_id"], ["valid_from"], before=previous_row(["valid_from"], "state")
-    )
+    over_time = partial(with_running, keys=["customer_id"], order=["valid_from"], sized_like=dated)
+    compared = over_time(edits, before=previous_row(["valid_from"], "state"))
     openings = compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before")
-    versions = with_running(
-        openings,
-        ["customer_id"],
-        ["valid_from"],
-        earlier=rows_before(),
-        valid_to=Running(F.min, F.col("valid_from"), successors=True),
-    )
+    next_opening = Running(F.min, F.col("valid_from"), successors=True)
+    versions = over_time(openings, earlier=rows_before(), valid_to=next_opening)
     return versions.select(
         "customer_id",
         (F.zeroifnull("earlier") + 1).cast("int").alias("version"),

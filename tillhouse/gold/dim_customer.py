@@ -8,20 +8,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
 from tillhouse.functions.hashing import fingerprint
 from tillhouse.gold.keys import highest_key
 from tillhouse.operators.best import greatest_per_key
-from tillhouse.operators.changes import compare_states, count_by_label, differing_columns
+from tillhouse.operators.changes import compare_states, differing_columns, label_counts
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import run_together
 from tillhouse.silver.customers import full_name
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_with_figures
 
 # The attributes whose change opens a new version, and the expiry date of a version still open.
 TRACKED = ("email", "segment", "city", "country")
@@ -75,8 +75,8 @@ def detect_changes(
 
 def first_versions(customers: DataFrame, run_day: date) -> DataFrame:
     """A new dimension: one open version per customer, keyed from 1 in the order of their ids."""
-    keyed = number_rows(customers.select("customer_id", *ATTRIBUTES), ["customer_id"], "customer_key")
-    return _opened(keyed, run_day, F.lit(1))
+    described = customers.select("customer_id", *ATTRIBUTES)
+    return _opened(number_rows(described, ["customer_id"], "customer_key"), run_day, F.lit(1))
 
 
 def merge_versions(
@@ -87,15 +87,16 @@ def merge_versions(
     Returns the dimension and the numbers of new, changed and unchanged customers. Keys continue
     after the highest stored one, new customers first, each group in the order of their ids.
     """
-    classified = materialize(_classify(dimension, customers, tracked))
-    counts, last_key = run_together(
+    (due, counts), last_key = run_together(
         dimension.sparkSession,
-        lambda: count_by_label(classified, "change_type", ["new", "changed", "unchanged"]),
+        lambda: materialize_with_figures(
+            _classify(dimension, customers, tracked),
+            keep=F.col("change_type") != "unchanged",
+            **label_counts("change_type", ["new", "changed", "unchanged"]),
+        ),
         lambda: highest_key(dimension, "customer_key"),
     )
-    due = classified.where(F.col("change_type") != "unchanged").withColumn(
-        "supersedes", F.col("change_type") == "changed"
-    )
+    due = due.withColumn("supersedes", F.col("change_type") == "changed")
     keyed = number_rows(due, ["supersedes", "customer_id"], "customer_key", after=last_key)
     opened = _opened(keyed, run_day, F.zeroifnull("last_version") + 1)
 
@@ -112,14 +113,14 @@ def overwrite_names(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     """
     names = ("first_name", "last_name")
     latest = customers.select("customer_id", F.struct(*names).alias("_latest"))
-    corrected = {
-        name: F.coalesce(F.when(F.col("is_current"), F.col("_latest")[name]), name) for name in names
-    }
+    given = F.when(F.col("is_current"), F.col("_latest"))
+    corrected = {name: F.coalesce(given[name], name) for name in names}
     renamed = ~F.array(*corrected.values()).eqNullSafe(F.array(*names))
+    joined = F.when(F.col("renamed"), full_name()).otherwise(F.col("full_name"))
     return (
         lookup(dimension, {"customer_id": latest}, ["customer_key"])
         .withColumns({**corrected, "renamed": renamed})
-        .withColumn("full_name", F.when(F.col("renamed"), full_name()).otherwise(F.col("full_name")))
+        .withColumn("full_name", joined)
         .select(*dimension.columns, "renamed")
     )
 
@@ -141,7 +142,8 @@ def update_dim_customer(
     The stored flags ``renamed`` and ``expired_now`` tell what the latest run did to a row. A second
     run with the same customers finds nothing to change.
     """
-    stored = lake.dim_customer.snapshot()
+    table = lake.dim_customer
+    stored = table.snapshot()
     changes: dict[str, int] = {}
     if not stored.version:
         dimension = first_versions(customers, run_day)
@@ -156,20 +158,18 @@ def update_dim_customer(
 
     unset = [flag for flag in ("renamed", "expired_now") if flag not in dimension.columns]
     audit = {"_tracking_hash": fingerprint(policy.tracked), "_updated_at": F.current_timestamp()}
-    rows = dimension.withColumns({**dict.fromkeys(unset, F.lit(False)), **audit})
-    total = lake.dim_customer.publish(rows, keep=stored.only(()))
-    return report(lake.dim_customer.name, total_rows=total, **_row_counts(lake), **changes)
-
-
-def _row_counts(lake: Lake) -> dict[str, int]:
-    closed = F.when(F.col("expired_now"), F.col("customer_id"))
-    counts = lake.dim_customer.read().agg(
+    written = Observation()
+    rows = dimension.withColumns({**dict.fromkeys(unset, F.lit(False)), **audit}).observe(
+        written,
         F.count_if("is_current").alias("current_rows"),
         F.count_if(~F.col("is_current")).alias("historical_rows"),
         F.count_if("renamed").alias("renamed_rows"),
-        F.count_distinct(closed).alias("closed_customers"),
     )
-    return counts.first().asDict()
+    total = table.publish(rows, keep=stored.only(()))
+    closed = 0
+    if policy.expire_deleted:
+        closed = table.read().where("expired_now").select("customer_id").distinct().count()
+    return report(table.name, total_rows=total, **written.get, closed_customers=closed, **changes)
 
 
 def _classify(dimension: DataFrame, customers: DataFrame, tracked: Sequence[str]) -> DataFrame:
@@ -184,7 +184,9 @@ def _classify(dimension: DataFrame, customers: DataFrame, tracked: Sequence[str]
         .otherwise("unchanged")
     )
     paired = customers.join(known, "customer_id", "left").withColumn("latest", F.struct(*tracked))
-    return paired.select("customer_id", *ATTRIBUTES, "last_version", change_type.alias("change_type"))
+    return paired.select(
+        "customer_id", *ATTRIBUTES, "last_version", change_type.alias("change_type")
+    )
 
 
 def _opened(customers: DataFrame, run_day: date, version: Column) -> DataFrame:

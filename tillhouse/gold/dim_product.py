@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.batch import Report, report
-from tillhouse.gold.categories import category_levels
+from tillhouse.gold.categories import LEVELS, placed_categories
 from tillhouse.gold.keys import highest_key
 from tillhouse.operators.changes import compare_states
 from tillhouse.operators.constraints import require_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.session import run_together
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import no_rows
 
 COMPARED = ("product_name", "brand", "list_price", "cost_price", "is_active")
@@ -26,28 +26,36 @@ def merge_products(dimension: DataFrame, products: DataFrame, categories: DataFr
     """
     keys = dimension.select("product_id", "product_key")
     new_ids = products.select("product_id").join(keys, "product_id", "left_anti")
-    new_keys = number_rows(
-        new_ids, ["product_id"], "product_key", after=highest_key(dimension, "product_key")
-    )
-    described = lookup(products, {"category_id": category_levels(categories)}, ["product_id"])
-    listed = described.withColumn("launch_date", F.to_date("created_at")).join(
-        keys.unionByName(new_keys), "product_id"
+    numbered, last_key, levels = run_together(
+        dimension.sparkSession,
+        lambda: number_rows(new_ids, ["product_id"], "number"),
+        lambda: highest_key(dimension, "product_key"),
+        lambda: placed_categories(categories).select("category_id", *LEVELS),
     )
+    all_keys = keys.union(numbered.select("product_id", F.col("number") + last_key))
+    described = lookup(products, {"category_id": levels}, ["product_id"])
+    listed = described.withColumn("launch_date", F.to_date("created_at"))
     delisted = dimension.join(products, "product_id", "left_anti")
-    return listed.select(*dimension.columns).unionByName(delisted)
+    return listed.join(all_keys, "product_id").select(*dimension.columns).unionByName(delisted)
 
 
 def update_dim_product(lake: Lake, products: DataFrame, categories: DataFrame) -> Report:
-    """Merge Silver products into the stored dimension, or start one."""
-    stored = lake.dim_product.snapshot()
+    """Merge Silver products into the stored dimension, or start one.
+
+    The result is published only if every product is in it once.
+    """
+    table = lake.dim_product
+    stored = table.snapshot()
     if stored.version:
         dimension = stored.read()
     else:
         dimension = no_rows(lake.spark, StructType.fromDDL(SCHEMAS["prior_dim_product"]))
-    merged = materialize(merge_products(dimension, products, categories))
-    require_key(merged, "product_id", lake.dim_product.name)
-    written = lake.dim_product.publish(merged, keep=stored.only(()))
-    return report(lake.dim_product.name, rows_written=written)
+    written = table.publish(
+        merge_products(dimension, products, categories),
+        keep=stored.only(()),
+        audit=lambda merged: require_key(merged, "product_id", table.name),
+    )
+    return report(table.name, rows_written=written)
 
 
 def catalog_changes(dimension: DataFrame, products: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def with_current_members(
         ),
         "product_id": dim_product.select("product_id", "product_key", *product_columns),
     }
-    return lookup(orders, members, spread_by).withColumns(_or_unknown("customer_key", "product_key"))
+    matched = lookup(orders, members, spread_by)
+    return matched.withColumns(_or_unknown("customer_key", "product_key"))
 
 
 def with_customer_at_order(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.skew import is_small
+from tillhouse.storage.scratch import materialize
 
 # The key of guests, and of customers and products that no dimension row is known for.
 UNKNOWN_KEY = -1
@@ -25,13 +27,18 @@ def with_unknown_member(dimension: DataFrame, key: str, **attributes: Any) -> Da
 
 
 def with_key_checks(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Add ``customer_known`` and ``product_known``: the key is a real member of its dimension."""
-    checks = {
-        "customer_known": ("customer_key", dim_customer),
-        "product_known": ("product_key", dim_product),
-    }
-    members = {
-        key: dimension.where(F.col(key) != UNKNOWN_KEY).select(key, F.lit(True).alias(flag))
-        for flag, (key, dimension) in checks.items()
-    }
-    return lookup(facts, members, ["order_id"]).fillna(False, list(checks))
+    """Add ``customer_known`` and ``product_known``: the key is a real member of its dimension.
+
+    A large dimension is compared with the distinct keys in use, not with the facts. The keys that
+    it lacks are few unless it is badly damaged, so the facts themselves need no shuffle.
+    """
+    listed, otherwise = {}, {}
+    for name, dimension in {"customer": dim_customer, "product": dim_product}.items():
+        key, flag = f"{name}_key", f"{name}_known"
+        members = dimension.select(key).where(F.col(key) != UNKNOWN_KEY)
+        if is_small(members):
+            listed[key], otherwise[flag] = members.withColumn(flag, F.lit(True)), False
+        else:
+            strays = materialize(facts.select(key).distinct().join(members, key, "left_anti"))
+            listed[key], otherwise[flag] = strays.withColumn(flag, F.lit(False)), True
+    return lookup(facts, listed, ["order_id"]).fillna(otherwise)

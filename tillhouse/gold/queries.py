@@ -12,14 +12,15 @@ from tillhouse.gold import customer_history, daily_summary, dim_customer, dim_da
 from tillhouse.gold import fact_sales as facts
 from tillhouse.gold.dim_customer import HistoryPolicy
 from tillhouse.gold.rekey import rekey_facts
-from tillhouse.operators.changes import count_by_label
+from tillhouse.gold.repair import repair_dim_customer
+from tillhouse.operators.changes import label_counts
 from tillhouse.session import run_together
 from tillhouse.silver.customers import customers_from_crm
 from tillhouse.silver.orders import orders_from_feed
 from tillhouse.silver.products import latest_products
 from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extract, extracts
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_with_figures
 
 
 def dim_customer_initial(
@@ -60,6 +61,15 @@ def dim_customer_expire_deleted(
     )
 
 
+def dim_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validity of the stored versions after mending overlaps, gaps, numbers and flags."""
+    lake = Lake.scratch(spark)
+    lake.dim_customer.replace(extract(spark, data_dir, "prior_dim_customer"))
+    repair_dim_customer(lake)
+    columns = ("customer_key", "customer_id", *dim_customer.VALIDITY, "repaired")
+    return lake.dim_customer.read().select(*columns)
+
+
 def dim_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension as it would be had it been merged after every pull."""
     lake = Lake.scratch(spark)
@@ -71,9 +81,11 @@ def dim_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the next merge: what it would find for each customer."""
     dimension = extract(spark, data_dir, "prior_dim_customer")
-    changes = materialize(dim_customer.detect_changes(dimension, _customers(spark, data_dir)))
-    change_types = ["new", "changed", "unchanged", "absent"]
-    report("customer changes", **count_by_label(changes, "change_type", change_types))
+    changes, counts = materialize_with_figures(
+        dim_customer.detect_changes(dimension, _customers(spark, data_dir)),
+        **label_counts("change_type", ["new", "changed", "unchanged", "absent"]),
+    )
+    report("customer changes", **counts)
     return changes
 
 

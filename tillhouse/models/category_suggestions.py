@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
 from tillhouse.functions.text import folded
-from tillhouse.gold.categories import category_ancestors, top_categories
+from tillhouse.gold.categories import placed_categories
 from tillhouse.operators.best import first_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
@@ -21,7 +21,7 @@ DOUBT = 1
 
 def labelled_products(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """The catalog with each product's ``top_category_id``, null if it reaches none."""
-    tops = top_categories(categories, category_ancestors(categories))
+    tops = placed_categories(categories).select("category_id", "top_category_id")
     return lookup(catalog, {"category_id": tops}, ["product_id"]).select(
         "product_id", "product_name", "brand", "top_category_id"
     )

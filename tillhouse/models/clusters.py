@@ -22,7 +22,10 @@ def fit_clusters(customers: DataFrame, clusters: int = 5, seed: int = 1) -> Pipe
         SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{name}" for name in MEASURES], outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="point", withMean=True),
-        KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=seed, maxIter=50, tol=1e-2),
+        # The other solver, which works on blocks, fails if all points are the same.
+        KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, solver="row")
+        .setFeaturesCol("point")
+        .setPredictionCol("cluster"),
     ]
     return Pipeline(stages=stages).fit(customers)
 

@@ -43,7 +43,7 @@ def customer_days(orders: DataFrame) -> DataFrame:
 
 
 def customers_at(days: DataFrame, cutoff: date) -> DataFrame:
-    """Those who ordered before a cut-off: their ``FEATURES`` then, and the quarter that followed."""
+    """Those who ordered before a cut-off: their ``FEATURES`` then, and the quarter after it."""
     day = F.col("day")
     is_prior, is_next = day < cutoff, (day >= cutoff) & (day < cutoff + QUARTER)
     age = F.when(is_prior, F.datediff(F.lit(cutoff), day))
@@ -75,7 +75,7 @@ def fit_repeat_purchase(examples: DataFrame) -> PipelineModel:
 
 
 def fit_customer_value(examples: DataFrame) -> PipelineModel:
-    """A model that adds ``predicted_net``: orders by Poisson regression, times their usual value."""
+    """A model that adds ``predicted_net``: orders by Poisson regression, at their usual value."""
     average = examples.agg(F.try_divide(F.sum("prior_net"), F.sum("prior_orders"))).first()[0]
     usual_value = (
         f"(double(prior_net) + {PRIOR_ORDERS * float(average or 0)!r})"

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.best import first_per_key, greatest_per_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.storage.scratch import materialize
+
+# A history of at most this many versions travels as one row.
+SHORT_HISTORY = 64
 
 
 def join_as_of(
@@ -16,6 +20,7 @@ def join_as_of(
     version_key: str,
     day: str,
     spread_by: Sequence[str],
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Give each row the columns of its member's version on ``day``, and a ``match_type``.
 
@@ -23,29 +28,58 @@ def join_as_of(
     overlapping ones the latest wins, then the highest ``version_key``. A day before all versions
     gets the ``earliest`` one. Any other row keeps nulls. Rows are neither repeated nor lost.
 
-    Rows never meet versions directly. Each distinct day of a member is resolved once, against that
-    member's distinct periods, so the work for a member is bounded by the calendar, however many
-    rows and versions it has. The answers are then looked up by equality.
+    A row finds its member's history by an equi-join and picks from it. A long history is first
+    narrowed down to the candidates for each day that occurs, so no row ever meets more than
+    ``short_history`` versions. That number shapes the work and has no effect on the result.
     """
-    days = rows.select(member, day).where(F.col(member).isNotNull()).distinct()
-    candidates = lookup(
-        _periods(versions, member, version_key), {member: days}, [version_key], "inner"
-    )
-    has_begun = F.col("effective_date").isNull() | (F.col("effective_date") <= F.col(day))
-    covering = candidates.where(has_begun & (F.col(day) < F.col("expiry_date")))
-    answers = greatest_per_key(covering, [member, day], ["effective_date", version_key])
-    return lookup(rows, {(member, day): answers.drop("effective_date", "expiry_date")}, spread_by)
-
-
-def _periods(versions: DataFrame, member: str, version_key: str) -> DataFrame:
-    """The winner of each distinct period, and a period without a start for the time before."""
-    lasting = versions.where(F.col("effective_date") < F.col("expiry_date"))
-    valid = greatest_per_key(lasting, [member, "effective_date", "expiry_date"], [version_key])
-    earliest = first_per_key(versions, [member], ["effective_date", version_key]).withColumns(
-        {
-            "effective_date": F.lit(None).cast("date"),
-            "expiry_date": F.col("effective_date"),
-            "match_type": F.lit("earliest"),
+    attributes = versions.drop(member, "effective_date", version_key, "expiry_date").columns
+    version = F.struct("effective_date", version_key, "expiry_date", *attributes)
+    in_order = F.sort_array(F.collect_list(version))
+
+    sizes = versions.groupBy(member).agg(F.count("*").alias("_versions"))
+    restless = sizes.where(F.col("_versions") > short_history).select(member)
+    if restless.isEmpty():
+        histories = versions.groupBy(member).agg(in_order.alias("_history"))
+        offered = lookup(rows, {member: histories}, spread_by)
+    else:
+        is_restless = {member: materialize(restless)}
+        short = lookup(versions, is_restless, [version_key], "left_anti")
+        long = lookup(versions, is_restless, [version_key], "left_semi")
+        days = lookup(rows, is_restless, spread_by, "left_semi").select(member, day).distinct()
+        candidates = _candidates(long, materialize(days), member, version_key, day)
+        offers = {
+            member: short.groupBy(member).agg(in_order.alias("_history")),
+            (member, day): materialize(candidates.groupBy(member, day).agg(in_order.alias("_few"))),
         }
+        offered = lookup(rows, offers, spread_by)
+        offered = offered.withColumn("_history", F.coalesce("_history", "_few"))
+
+    chosen = offered.withColumn("_version", _pick(F.col("_history"), F.col(day)))
+    has_begun = F.col("_version.effective_date") <= F.col(day)
+    return chosen.select(
+        *rows.columns,
+        *(F.col("_version")[name].alias(name) for name in (version_key, *attributes)),
+        F.when(has_begun, "valid").when(~has_begun, "earliest").alias("match_type"),
     )
-    return valid.withColumn("match_type", F.lit("valid")).unionByName(earliest)
+
+
+def _pick(history: Column, day: Column) -> Column:
+    """The version for a day, out of a history sorted by effective date and key."""
+    valid = F.filter(history, lambda v: (v["effective_date"] <= day) & (day < v["expiry_date"]))
+    latest_valid = F.try_element_at(valid, F.lit(-1))
+    return F.when(day < history[0]["effective_date"], history[0]).otherwise(latest_valid)
+
+
+def _candidates(
+    versions: DataFrame, days: DataFrame, member: str, version_key: str, day: str
+) -> DataFrame:
+    """For each of a member's days, its earliest version and the best one valid then, if any.
+
+    Only distinct days meet distinct periods, so the calendar bounds the work for a member.
+    """
+    rank = ["effective_date", version_key]
+    periods = greatest_per_key(versions, [member, "effective_date", "expiry_date"], [version_key])
+    covers = (F.col("effective_date") <= F.col(day)) & (F.col(day) < F.col("expiry_date"))
+    valid = lookup(periods, {member: days}, [version_key], "inner").where(covers)
+    earliest = days.join(first_per_key(versions, [member], rank), member)
+    return greatest_per_key(valid, [member, day], rank).unionByName(earliest)

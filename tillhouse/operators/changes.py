@@ -1,6 +1,6 @@
 """Differences between two states of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,6 @@ def compare_states(
     )
 
 
-def count_by_label(rows: DataFrame, column: str, labels: Sequence[str]) -> dict[str, int]:
-    """How many rows carry each of the given labels in a column."""
-    counts = [F.count_if(F.col(column) == label).alias(label) for label in labels]
-    return rows.agg(*counts).first().asDict()
+def label_counts(column: str, labels: Iterable[str]) -> dict[str, Column]:
+    """Aggregates for the number of rows that carry each of the given labels in a column."""
+    return {label: F.count_if(F.col(column) == label) for label in labels}

@@ -4,29 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.skew import is_small
+from tillhouse.storage.scratch import materialize_with_figures
 
+# Joins to a broadcast table need no shuffle, so one pass over a small table makes this many.
+_BROADCAST_HOPS = 7
 
-def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """One row per ``node`` and ``ancestor``, with the ``distance``; a node is its own at 0.
 
-    Each pass extends a node's chain by the known chain of its farthest known ancestor, which
-    doubles the reach. The passes grow with the logarithm of the depth, and the work with the
-    result. A chain in a cycle stops growing when it has met all its members.
+def ancestor_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Each ``node`` with its ``chain``: its own row and then those of its ancestors, each once.
+
+    A chain ends at a top, before a lost parent, or when it has been round a cycle. Each pass
+    extends it by the known chain of the next ancestor, which at least doubles the reach, so the
+    passes grow with the logarithm of the depth.
     """
-    first_steps = F.posexplode(F.array_distinct(F.array_compact(F.array(node, parent))))
-    known = nodes.select(node, first_steps.alias("distance", "ancestor"))
-    reach = 1
-    while True:
-        farthest = known.where(F.col("distance") == reach).select(
-            node, F.col("ancestor").alias("via")
-        )
-        if farthest.isEmpty():
-            return known.select(node, "ancestor", "distance")
-        onward = known.select(
-            F.col(node).alias("via"), "ancestor", (F.col("distance") + reach).alias("distance")
-        )
-        found = lookup(farthest, {"via": onward}, [node], "inner").drop("via")
-        nearest = F.min("distance").alias("distance")
-        known = materialize(known.unionByName(found).groupBy(node, "ancestor").agg(nearest))
-        reach *= 2
+    chains = nodes.select(node, F.array(F.struct(*nodes.columns)).alias("chain"))
+    longest = reach = 1
+    while longest == reach:
+        known = chains.toDF("_next", "_onward")
+        hops = _BROADCAST_HOPS if is_small(known) else 1
+        for _ in range(hops):
+            chains = _extended(chains, known, node, parent)
+        chains, figures = materialize_with_figures(chains, longest=F.max(F.size("chain")))
+        longest, reach = figures["longest"], reach * (hops + 1)
+    return chains
+
+
+def _extended(chains: DataFrame, known: DataFrame, node: str, parent: str) -> DataFrame:
+    ends = chains.selectExpr("*", f"element_at(chain, -1).`{parent}` AS _next")
+    longer = "concat(chain, coalesce(_onward, array()))"
+    # In a cycle, the first repeat comes right after the last new member.
+    once_round = f"slice({longer}, 1, size(array_distinct({longer}.`{node}`))) AS chain"
+    return lookup(ends, {"_next": known}, [node]).selectExpr(f"`{node}`", once_round)

@@ -5,9 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys with more than this share of the rows are spread over all tasks. There can be at most
-# 1 / HOT_SHARE of them. Milder skew is left to adaptive execution.
-HOT_SHARE = 0.005
+from tillhouse.operators.skew import hot_keys, is_small
+from tillhouse.session import shuffle_tasks
+
+# This many of the hottest keys are salted. Milder skew is left to adaptive execution.
+SALTED_KEYS = 100
+
+# With several salts for each task, the tasks' shares of a hot key even out.
+_SALTS_PER_TASK = 8
 
 Key = str | tuple[str, ...]
 
@@ -25,53 +30,26 @@ def lookup(
     one task. Those keys are found first, their rows are salted by a hash of ``spread_by``, and only
     their table rows are repeated for each salt. ``how`` is inner or one of the left joins.
     """
-    joins = [([on] if isinstance(on, str) else list(on), table) for on, table in tables.items()]
-    shuffled = [keys for keys, table in joins if not _fits_broadcast(table)]
-    hot = dict(zip(map(tuple, shuffled), _hot_key_hashes(rows, shuffled)))
-    for keys, table in joins:
-        if tuple(keys) in hot:
-            rows = _salted_join(rows, table, keys, hot[tuple(keys)], spread_by, how)
+    joins = {(on,) if isinstance(on, str) else on: table for on, table in tables.items()}
+    shuffled = [key for key, table in joins.items() if not is_small(table)]
+    hot = dict(zip(shuffled, hot_keys(rows, shuffled, SALTED_KEYS)))
+    for key, table in joins.items():
+        if (is_hot := hot.get(key)) is None:
+            rows = rows.join(table, list(key), how)
         else:
-            rows = rows.join(table, keys, how)
+            rows = _salted_join(rows, table, key, is_hot, spread_by, how)
     return rows
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast the table by itself: the same estimate and the same limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
-def _hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> Sequence[list[int]]:
-    """For each key, the hashes of its hot values, from one pass with summaries of fixed size.
-
-    A few ordinary values may be among them, which does no harm.
-    """
-    if not key_sets:
-        return []
-    hashes = rows.select(*(F.xxhash64(*keys).alias(f"key{n}") for n, keys in enumerate(key_sets)))
-    return hashes.freqItems(hashes.columns, HOT_SHARE).first()
-
-
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
-    keys: list[str],
-    hot_hashes: list[int],
+    key: Sequence[str],
+    is_hot: Column,
     spread_by: Sequence[str],
     how: str,
 ) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    is_hot = _has_hash(keys, hot_hashes)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
-
-
-def _has_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    if not hashes:
-        return F.lit(False)
-    names = ", ".join(f"`{name}`" for name in keys)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    salts = F.when(is_hot, shuffle_tasks(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -5,12 +5,14 @@ size, work inside each range, and carry one summary row per range across the cut
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import hot_keys
+from tillhouse.session import shuffle_tasks
 from tillhouse.storage.scratch import materialize
 
 
@@ -56,50 +58,70 @@ def previous_row(order: Sequence[str], *columns: str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    sized_like: DataFrame | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add running aggregates within each group of ``keys``, which may be none at all.
 
-    ``order`` is ascending and must tell any two rows of a group apart.
+    ``order`` is ascending and must tell any two rows of a group apart. Ordinary groups get a plain
+    window, and only the hot ones are cut into ranges. Those are looked for in ``sized_like`` if it
+    is given: a frame with at least as many rows per key that is cheaper to read.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
-        )
-    )
-    carried = _carried_over_cuts(ranges, measures)
-    results = {}
-    for name, measure in measures.items():
-        frame = _other_rows(["_range", "_group"], order, measure)
-        inside = measure.aggregate(measure.value).over(frame)
-        results[name] = _COMBINE[measure.aggregate](inside, F.col(name))
-    # At most two rows per shuffle partition are broadcast.
-    joined = ranges.join(F.broadcast(carried), ["_range", "_group"], "left")
-    return joined.withColumns(results).select(*rows.columns, *measures)
+    if not keys:
+        return _in_ranges(rows, keys, order, measures)
+    gauged = rows if sized_like is None else sized_like
+    # A group that is not among these is a fraction of what a task gets anyway.
+    (is_hot,) = hot_keys(gauged, [keys], most=4 * shuffle_tasks(rows.sparkSession))
+    windows = _windows(keys, order, measures)
+    if is_hot is None:
+        return rows.withColumns(windows)
+    hot = _in_ranges(rows.where(is_hot), keys, order, measures)
+    return rows.where(~is_hot).withColumns(windows).unionByName(hot)
 
 
 def count_smaller(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """For each distinct value in a group, how many rows are ``equal`` to it and ``smaller``."""
     values = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    counted = with_running(values, keys, [value], smaller=Running(F.sum, F.col("equal")))
+    smaller = Running(F.sum, F.col("equal"))
+    counted = with_running(values, keys, [value], sized_like=rows, smaller=smaller)
     return counted.fillna(0, ["smaller"])
 
 
-def _carried_over_cuts(ranges: DataFrame, measures: dict[str, Running]) -> DataFrame:
-    """What other ranges add to the first and last group of a range; no other group can span."""
-    ends = ranges.groupBy("_range").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-    ends = ends.select("_range", F.explode("ends").alias("_group"))
-    partial = (
-        ranges.join(F.broadcast(ends), ["_range", "_group"], "left_semi")
-        .groupBy("_range", "_group")
-        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-    )
-    return partial.withColumns(
-        {
-            name: measure.aggregate(F.col(name)).over(_other_rows(["_group"], ["_range"], measure))
-            for name, measure in measures.items()
-        }
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
+) -> DataFrame:
+    """Running aggregates over few long groups: no more than a few for each shuffle partition."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    piece = {"_range": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
+    pieces = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumns(piece))
+
+    totals = pieces.groupBy(*piece).agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
+    of_totals = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
+    carried = totals.withColumns(_windows(["_group"], ["_range"], of_totals))
+
+    inside = _windows(list(piece), order, measures)
+    whole = {
+        name: _COMBINE[measure.aggregate](inside[name], F.col(name))
+        for name, measure in measures.items()
+    }
+    # There are at most as many pieces as groups and ranges together.
+    joined = pieces.repartitionById(tasks, "_range").join(F.broadcast(carried), list(piece))
+    return joined.withColumns(whole).select(*rows.columns, *measures)
+
+
+def _windows(
+    keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
+) -> dict[str, Column]:
+    return {
+        name: measure.aggregate(measure.value).over(_other_rows(keys, order, measure))
+        for name, measure in measures.items()
+    }
 
 
 def _other_rows(keys: Sequence[str], order: Sequence[str], measure: Running) -> WindowSpec:

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.skew import is_small
+from tillhouse.storage.scratch import materialize_with_figures
 from tillhouse.storage.table import Partition, Snapshot, Table
 
 
@@ -22,42 +23,44 @@ def upsert(
 ) -> dict[str, int]:
     """Insert new keys, and replace stored rows by arriving ones of greater ``precedence``.
 
-    Both sides have one row per key and no null keys or partition values. A replaced row keeps its
-    ``keep_stored`` columns, and leaves its old partition if it now belongs to another. Outside the
-    partitions that change, only the columns named here are read. Returns the numbers of rows
-    inserted and updated.
+    Both sides have one row per key and no null keys. A replaced row keeps its ``keep_stored``
+    columns, and leaves its old partition if it now belongs to another. Only partitions with such
+    rows are rewritten; of the others just the columns named here are read. Returns the numbers of
+    rows inserted and updated.
     """
     stored = table.snapshot()
     if not stored.folders:
         return {"inserted": table.publish(arriving, stored, notes), "updated": 0}
 
-    known = F.struct(
-        F.struct(*precedence).alias("precedence"), _partition(table).alias("partition"), *keep_stored
-    )
-    paired = arriving.join(stored.read().select(*keys, known.alias("_stored")), list(keys), "left")
     ours, theirs = F.struct(*precedence), F.col("_stored.precedence")
-    is_new = F.col("_stored").isNull()
-    changes = materialize(paired.where(is_new | (ours >= theirs if ties_replace else ours > theirs)))
+    known = F.struct(ours.alias("precedence"), table.partition().alias("partition"), *keep_stored)
+    rivals = stored.read().select(*keys, known.alias("_stored"))
+    if is_small(arriving.select(*keys)) and not is_small(rivals):
+        # The stored keys are then sifted where they lie, and never shuffled.
+        rivals = rivals.join(arriving.select(*keys), list(keys), "left_semi")
 
-    summary = changes.agg(
-        F.count_if(is_new).alias("inserted"),
-        F.count_if(~is_new).alias("updated"),
-        F.collect_set(_partition(table)).alias("entered"),
-        F.collect_set("_stored.partition").alias("left"),
-    ).first()
+    is_new = F.col("_stored").isNull()
+    wins = ~is_new & (ours >= theirs if ties_replace else ours > theirs)
+    changes, figures = materialize_with_figures(
+        arriving.join(rivals, list(keys), "left"),
+        keep=is_new | wins,
+        inserted=F.count_if(is_new),
+        updated=F.count_if(wins),
+        outdated=F.collect_set(F.when(wins, F.col("_stored.partition"))),
+    )
     carried = {
         name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in keep_stored
     }
-    touched = set(map(tuple, summary.entered + summary.left))
-    _rewrite(stored, touched, changes.withColumns(carried).drop("_stored"), keys, notes)
-    return {"inserted": summary.inserted, "updated": summary.updated}
+    outdated = set(map(tuple, figures.pop("outdated")))
+    replaced = changes.where(~is_new).select(*keys)
+    _exchange(stored, outdated, replaced, changes.withColumns(carried).drop("_stored"), notes)
+    return figures
 
 
 def update_rows(stored: Snapshot, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace stored rows by the given ones, which stay in their partitions."""
-    touched = rows.agg(F.collect_set(_partition(stored.table))).first()[0]
-    if touched:
-        _rewrite(stored, set(map(tuple, touched)), rows, keys)
+    if outdated := stored.table.partitions_of(rows):
+        _exchange(stored, outdated, rows.select(*keys), rows)
 
 
 def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
@@ -68,21 +71,15 @@ def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     return table.publish(rows, keep=stored)
 
 
-def _partition(table: Table) -> Column:
-    """A row's partition. There are no more different ones than the table has folders."""
-    return F.array(*(F.col(name).cast("string") for name in table.partition_by)).cast(
-        "array<string>"
-    )
-
-
-def _rewrite(
+def _exchange(
     stored: Snapshot,
     partitions: set[Partition],
-    rows: DataFrame,
-    keys: Sequence[str],
+    leaving_keys: DataFrame,
+    entering: DataFrame,
     notes: Mapping[str, Any] | None = None,
 ) -> None:
-    touched = stored.only(partitions)
-    untouched_rows = touched.read().join(rows.select(*keys), list(keys), "left_anti")
-    content = untouched_rows.unionByName(rows).select(*stored.schema.names)
-    stored.table.publish(content, keep=stored.without(touched), notes=notes)
+    """Take keys out of the partitions that hold them, and put rows in."""
+    outdated = stored.only(partitions)
+    staying = outdated.read().join(leaving_keys, leaving_keys.columns, "left_anti")
+    content = staying.unionByName(entering).select(*stored.schema.names)
+    stored.table.publish(content, keep=stored.without(outdated), notes=notes)

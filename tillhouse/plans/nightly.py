@@ -10,7 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.batch import Batch, Report, report
-from tillhouse.bronze.customers import load_customers
+from tillhouse.bronze.customers import load_customer_pages, load_customers
 from tillhouse.bronze.orders import load_orders
 from tillhouse.bronze.products import load_products
 from tillhouse.gold.dim_customer import HistoryPolicy, update_dim_customer
@@ -23,19 +23,25 @@ from tillhouse.silver.customers import customer_refinery
 from tillhouse.silver.orders import order_refinery
 from tillhouse.silver.products import rebuild_products
 from tillhouse.silver.refinery import Refinery
-from tillhouse.sources.extracts import extracts
+from tillhouse.sources.crm_pages import read_page_files
+from tillhouse.sources.extracts import extract
+from tillhouse.sources.order_files import read_order_files
 from tillhouse.storage.files import Journal
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import exclusive_run
+from tillhouse.storage.scratch import workspace
 from tillhouse.storage.table import WriteListener
-from tillhouse.warehouse.export import export_star, gold_star, refresh_daily_sales
+from tillhouse.warehouse.export import export_gold, refresh_daily_sales
 from tillhouse.warehouse.targets import FolderWarehouse, Warehouse
 
 Stage = Callable[[], Report]
 
 
 class Sources(NamedTuple):
-    """What the source systems deliver. Deliveries that the lake already has may be among it."""
+    """What the source systems deliver. Deliveries that the lake already has may be among it.
+
+    Orders may have been read from CSV files, and customers may still be pages of JSON.
+    """
 
     orders: DataFrame
     customers: DataFrame
@@ -43,10 +49,21 @@ class Sources(NamedTuple):
     categories: DataFrame
 
     @classmethod
-    def from_extracts(cls, spark: SparkSession, folder: str) -> Self:
-        """The sources as Parquet extracts in one folder."""
-        names = ("order_feed", "crm_customers", "product_catalog", "product_categories")
-        return cls(*extracts(spark, folder, *names))
+    def from_extracts(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        order_files: str | None = None,
+        page_files: str | None = None,
+    ) -> Self:
+        """The sources as Parquet extracts in one folder, but for those with a landing folder."""
+        extracted = partial(extract, spark, folder)
+        return cls(
+            read_order_files(spark, order_files) if order_files else extracted("order_feed"),
+            read_page_files(spark, page_files) if page_files else extracted("crm_customers"),
+            extracted("product_catalog"),
+            extracted("product_categories"),
+        )
 
 
 @dataclass(frozen=True)
@@ -55,7 +72,7 @@ class RunOptions:
 
     Attributes:
         warehouse: where Gold is exported to; table folders in the lake if not given.
-        incremental: upsert only what is new into Silver and the fact instead of rebuilding them.
+        incremental: take only what is new into Silver, the fact and the warehouse.
         as_of: key orders to the customer version of their day instead of the current one.
         history: what the customer dimension job does.
         take_over: run although a process that was killed still holds the lake.
@@ -106,15 +123,19 @@ def run_night(
     return reports
 
 
-def _steps(lake: Lake, sources: Sources, batch: Batch, options: RunOptions) -> list[dict[str, Stage]]:
+def _steps(
+    lake: Lake, sources: Sources, batch: Batch, options: RunOptions
+) -> list[dict[str, Stage]]:
     """The stages by name, in steps. Those of one step do not depend on each other."""
     warehouse = options.warehouse or FolderWarehouse(lake)
     refine = Refinery.catch_up if options.incremental else Refinery.rebuild
     build_fact = catch_up_fact_sales if options.incremental else rebuild_fact_sales
+    export = partial(export_gold, incremental=options.incremental)
+    load_crm = load_customer_pages if "payload" in sources.customers.columns else load_customers
     return [
         {
             "bronze_orders": lambda: load_orders(lake, sources.orders),
-            "bronze_customers": lambda: load_customers(lake, sources.customers, batch),
+            "bronze_customers": lambda: load_crm(lake, sources.customers, batch),
             "bronze_products": lambda: load_products(lake, sources.catalog, batch),
         },
         {"bronze_gate": lambda: enforce_order_gate(lake.bronze_orders.read())},
@@ -133,7 +154,7 @@ def _steps(lake: Lake, sources: Sources, batch: Batch, options: RunOptions) -> l
             "dim_date": lambda: build_dim_date(lake),
         },
         {"fact_sales": lambda: build_fact(lake, batch.id, as_of=options.as_of)},
-        {"warehouse_export": lambda: export_star(lake, warehouse, gold_star(lake), batch.id)},
+        {"warehouse_export": lambda: export(lake, warehouse, batch.id)},
         {"daily_summary": lambda: refresh_daily_sales(warehouse)},
     ]
 
@@ -143,7 +164,8 @@ def _run_once(lake: Lake, batch: Batch, name: str, stage: Stage) -> Report:
     if receipt.last_number():
         return {"status": "done before", **receipt.read(1)}
     try:
-        figures = stage()
+        with workspace(lake.spark):
+            figures = stage()
     except Exception as error:
         error.add_note(f"stage {name} of batch {batch.id} failed")
         raise

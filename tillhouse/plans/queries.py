@@ -4,14 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.gold.fact_sales import import_history
 from tillhouse.plans.nightly import RunOptions, Sources, adopt_dimensions, run_night
 from tillhouse.plans.verification import (
     control_totals,
     rehearse_recovery,
     sales_per_customer_version,
 )
-from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extracts
+from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extract, extracts
 from tillhouse.storage.lake import Lake
+from tillhouse.warehouse.layout import DAILY_SALES
 from tillhouse.warehouse.targets import FolderWarehouse
 
 
@@ -22,6 +24,17 @@ def nightly_run(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_
     return control_totals(lake, FolderWarehouse(lake))
 
 
+def nightly_run_incremental(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
+) -> DataFrame:
+    """The warehouse's daily summary after a night that merges new orders into the stored ones."""
+    lake = _lake_with_dimensions(spark, data_dir)
+    import_history(lake, extract(spark, data_dir, "order_history"))
+    sources = Sources.from_extracts(spark, data_dir)
+    run_night(spark, lake.root, sources, run_day, options=RunOptions(incremental=True))
+    return FolderWarehouse(lake).read(DAILY_SALES)
+
+
 def nightly_run_restart(
     spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
 ) -> DataFrame:

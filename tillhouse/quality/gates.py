@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
-from tillhouse.operators.changes import count_by_label
+from tillhouse.operators.changes import label_counts
 from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.storage.scratch import materialize_with_figures
 
 
 def order_gate(orders: DataFrame, dataset: str) -> DataFrame:
-    """One row that says whether a set of orders has any rows, and none without an id."""
-    rows, nameless = F.count("*"), F.count_if(F.col("order_id").isNull())
-    return orders.agg(
+    """One row that says whether a set of orders has any rows, and none without an id.
+
+    The two are counted by separate scans, each of which a sound table answers from its footers.
+    """
+    offenders = orders.where(F.col("order_id").isNull())
+    seen = orders.select(F.lit(False).alias("offends")).union(offenders.select(F.lit(True)))
+    rows, nameless = F.count_if(~F.col("offends")), F.count_if("offends")
+    return seen.agg(
         F.lit(dataset).alias("dataset"),
         rows.alias("row_count"),
         nameless.alias("null_order_ids"),
@@ -61,7 +67,10 @@ def duplicate_keys(keys_by_table: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def verdicts(check: str, findings: DataFrame, column: str, subjects: Iterable[str]) -> Report:
-    """Report fail for each subject that the findings name in ``column``, and pass for the rest."""
-    counts = count_by_label(findings, column, list(subjects))
-    return report(check, **{name: "fail" if count else "pass" for name, count in counts.items()})
+def with_verdicts(
+    check: str, findings: DataFrame, column: str, subjects: Iterable[str]
+) -> tuple[DataFrame, Report]:
+    """The findings, and fail for each subject that they name in ``column`` or else pass."""
+    findings, counts = materialize_with_figures(findings, **label_counts(column, subjects))
+    verdicts = {subject: "fail" if count else "pass" for subject, count in counts.items()}
+    return findings, report(check, **verdicts)

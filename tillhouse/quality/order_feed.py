@@ -10,6 +10,12 @@ from tillhouse.functions.parsing import read_discount
 from tillhouse.functions.text import standard_status
 from tillhouse.sources.schemas import ORDER_FIELDS
 
+# A night is judged against the deliveries of this many nights before it. It stands out if its
+# records are off by this factor, or if this many more of every hundred are invalid.
+USUAL_NIGHTS = 14
+VOLUME_FACTOR = 2
+INVALID_POINTS = 10
+
 
 def distinct_invalid_records(records: DataFrame) -> DataFrame:
     """Each different invalid record once, with how often and between which times it came."""
@@ -45,6 +51,28 @@ def nightly_counts(records: DataFrame) -> DataFrame:
     return calendar.join(nights, "ingestion_date", "left").fillna(0).withColumns(percentages)
 
 
+def unusual_nights(nights: DataFrame) -> DataFrame:
+    """Those of the ``nightly_counts`` that call for a look, beside the median of recent nights."""
+    # Each night is repeated for the nights that look back at it, itself included.
+    seen = nights.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(USUAL_NIGHTS))))
+    read, invalid = F.col("records_read"), F.col("invalid_pct")
+    is_own, is_earlier = F.col("ahead") == 0, (F.col("ahead") > 0) & (read > 0)
+    compared = seen.groupBy(F.date_add("ingestion_date", "ahead").alias("ingestion_date")).agg(
+        F.max(F.when(is_own, read)).alias("records_read"),
+        F.median(F.when(is_earlier, read)).alias("usual_records"),
+        F.max(F.when(is_own, invalid)).alias("invalid_pct"),
+        F.median(F.when(is_earlier, invalid)).alias("usual_invalid_pct"),
+    )
+    alert = (
+        F.when(read == 0, "no_delivery")
+        .when(invalid > F.col("usual_invalid_pct") + INVALID_POINTS, "many_rejects")
+        .when(read * VOLUME_FACTOR < F.col("usual_records"), "few_records")
+        .when(read > F.col("usual_records") * VOLUME_FACTOR, "many_records")
+    )
+    day, *figures = compared.columns
+    return compared.select(day, alert.alias("alert"), *figures).dropna(subset=["alert"])
+
+
 def file_counts(records: DataFrame, file_names: DataFrame) -> DataFrame:
     """Account for the records read from each of the named CSV files, even if it had none."""
     is_whole = F.col("corrupt_text").isNull()

@@ -21,6 +21,7 @@ def change_log(bronze: DataFrame) -> DataFrame:
         greatest_per_key(versions, ["order_id", "_ingested_at"], ["_row_hash"]),
         ["order_id"],
         ["_ingested_at"],
+        sized_like=versions,
         earlier=rows_before(),
         before=previous_row(["_ingested_at"], *compared),
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.customers import parsed_customers
-from tillhouse.bronze.orders import valid_orders
+from tillhouse.bronze.orders import order_deliveries, valid_orders
 from tillhouse.quality import customers, gates, order_feed, order_flow, star
 from tillhouse.silver.orders import latest_orders
 from tillhouse.sources.extracts import extract, extracts
 from tillhouse.sources.order_files import archived_order_files, restore_order_files
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize, scratch_path
+from tillhouse.storage.scratch import scratch_path
 
 _STORED_STAR = ("order_history", "prior_dim_customer", "prior_dim_product")
 
@@ -18,7 +18,7 @@ def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's view of the order feed as it landed, and of Bronze orders as written."""
     records = extract(spark, data_dir, "order_feed")
     bronze = Lake.scratch(spark).bronze_orders
-    bronze.append(valid_orders(records))
+    order_deliveries(records).land(bronze, valid_orders)
     return gates.order_gate(records, "landed").union(gates.order_gate(bronze.read(), "bronze"))
 
 
@@ -26,9 +26,7 @@ def duplicate_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that repeat in a source or among current customers. Logs a verdict for each."""
     tables = ("order_feed", "crm_customers", "product_catalog", "prior_dim_customer")
     keys = gates.business_keys(*extracts(spark, data_dir, *tables))
-    findings = materialize(gates.duplicate_keys(keys))
-    gates.verdicts("duplicate keys", findings, "table_name", keys)
-    return findings
+    return gates.with_verdicts("duplicate keys", gates.duplicate_keys(keys), "table_name", keys)[0]
 
 
 def distinct_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +39,11 @@ def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_feed.nightly_counts(extract(spark, data_dir, "order_feed"))
 
 
+def delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights on which orders failed to come, or came in unusual numbers or badly damaged."""
+    return order_feed.unusual_nights(ingest_batch_stats(spark, data_dir))
+
+
 def order_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrupt, invalid and valid records of each archived order file."""
     archive = extract(spark, data_dir, "order_csv")
@@ -96,9 +99,9 @@ def dim_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of stored facts that lead nowhere. Logs a verdict for each dimension."""
-    findings = materialize(star.orphan_keys(*extracts(spark, data_dir, *_STORED_STAR)))
-    gates.verdicts("foreign keys", findings, "dimension_name", ["date", "customer", "product"])
-    return findings
+    orphans = star.orphan_keys(*extracts(spark, data_dir, *_STORED_STAR))
+    dimensions = ("date", "customer", "product")
+    return gates.with_verdicts("foreign keys", orphans, "dimension_name", dimensions)[0]
 
 
 def unknown_member_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 WITH RECURSIVE folded AS (
     SELECT DISTINCT
            customer_id,
-           nullif(lower(trim(COLUMNS(['email', 'first_name', 'last_name', 'street', 'city']), ' ')), '')
-               AS '\0'
+           nullif(
+               lower(trim(COLUMNS(['email', 'first_name', 'last_name', 'street', 'city']), ' ')), ''
+           ) AS '\0'
     FROM crm_customers
 ),
 links AS (

@@ -2,7 +2,8 @@ WITH versions AS (
     SELECT *,
            count(*) FILTER (is_current) OVER (PARTITION BY customer_id) AS current_rows,
            row_number() OVER history AS place,
-           max(expiry_date) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+           max(expiry_date) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS covered
     FROM prior_dim_customer
     WINDOW history AS (PARTITION BY customer_id ORDER BY effective_date, expiry_date, customer_key)
 ),

@@ -1,13 +1,17 @@
 -- uses: order_file_records, judged_order_records
-SELECT file_name,
-       (SELECT count(*) FROM order_file_records r WHERE r.file_name = files.file_name)
-           AS records_read,
-       (SELECT count(*) FROM order_file_records r WHERE r.file_name = files.file_name AND len(f) <> 9)
-           AS records_corrupt,
+WITH files AS (
+    SELECT file_name,
+           count(f) AS records_read,
+           count(*) FILTER (len(f) <> 9) AS records_corrupt,
+           avg((len(f) <> 9)::INT) AS corrupt_share
+    FROM (SELECT DISTINCT file_name FROM order_csv WHERE file_name LIKE 'orders%.csv')
+    LEFT JOIN order_file_records USING (file_name)
+    GROUP BY file_name
+)
+SELECT file_name, records_read, records_corrupt,
        count(_reject_reason) AS records_invalid,
        count(_file_name) - count(_reject_reason) AS records_valid,
-       (SELECT avg((len(f) <> 9)::INT) FROM order_file_records r WHERE r.file_name = files.file_name)
-           AS corrupt_share
-FROM (SELECT DISTINCT file_name FROM order_csv WHERE file_name LIKE 'orders%.csv') files
+       corrupt_share
+FROM files
 LEFT JOIN judged_order_records ON _file_name = file_name AND origin = 'file'
-GROUP BY file_name
+GROUP BY ALL

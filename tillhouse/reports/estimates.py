@@ -25,7 +25,8 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     # Hashed first, as a sketch would pass over an empty id.
     buyer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     return orders.groupBy(F.to_date("order_date").alias("day")).agg(
-        F.count("*").alias("order_count"), F.hll_sketch_agg(buyer, BUYER_SKETCH_BITS).alias("buyers")
+        F.count("*").alias("order_count"),
+        F.hll_sketch_agg(buyer, BUYER_SKETCH_BITS).alias("buyers"),
     )
 
 

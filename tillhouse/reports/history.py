@@ -6,40 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import count_and_net, summed
+from tillhouse.functions.money import count_and_net
 from tillhouse.functions.text import or_unknown
 from tillhouse.gold.dim_customer import current_versions
 from tillhouse.gold.fact_sales import with_customer_at_order
 from tillhouse.operators.best import first_per_key
 from tillhouse.operators.ordering import previous_row, with_running
-from tillhouse.storage.scratch import materialize
 
 _PLACE = ("country", "city")
 
 
 def sales_by_place(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Orders and net by where the customer lived then, beside the same by where they live now."""
-    daily = materialize(
-        orders.groupBy("customer_id", F.to_date("order_date").alias("order_date")).agg(
-            *count_and_net()
-        )
+    place = F.struct(*map(or_unknown, _PLACE))
+    homes = (
+        with_customer_at_order(orders, dim_customer, _PLACE)
+        .groupBy("customer_id", *_PLACE)
+        .agg(*count_and_net())
+        .select("customer_id", place.alias("then"), "order_count", "net_amount")
     )
-    views = {
-        "then": with_customer_at_order(daily, dim_customer, _PLACE, spread_by=["order_date"]),
-        "now": daily.groupBy("customer_id")
-        .agg(*summed("order_count", "net_amount"))
-        .join(current_versions(dim_customer), "customer_id", "left"),
-    }
-    then, now = (
-        sales.select(
-            *map(or_unknown, _PLACE),
-            F.col("order_count").alias(f"orders_{when}"),
-            F.col("net_amount").alias(f"net_{when}"),
-        )
-        for when, sales in views.items()
+    views = (
+        homes.join(current_versions(dim_customer), "customer_id", "left")
+        .withColumn("now", place)
+        .unpivot(["order_count", "net_amount"], ["then", "now"], "view", "place")
     )
-    both = then.unionByName(now, allowMissingColumns=True)
-    return both.groupBy(*_PLACE).agg(*summed("orders_then", "net_then", "orders_now", "net_now"))
+    totals = [
+        F.sum(F.when(F.col("view") == view, F.col(measure)).otherwise(0)).alias(f"{name}_{view}")
+        for view in ("then", "now")
+        for name, measure in (("orders", "order_count"), ("net", "net_amount"))
+    ]
+    return views.groupBy(*(F.col("place")[name].alias(name) for name in _PLACE)).agg(*totals)
 
 
 def segment_moves(dim_customer: DataFrame) -> DataFrame:

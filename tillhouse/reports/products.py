@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import count_and_net, net, ratio, summed
 from tillhouse.functions.text import UNKNOWN
-from tillhouse.gold.categories import category_ancestors, top_categories
+from tillhouse.gold.categories import placed_categories
 from tillhouse.operators.best import first_per_key, top_per_key
 from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.lookup import lookup
@@ -47,7 +47,8 @@ def best_by_category(orders: DataFrame, dim_product: DataFrame, places: int = 5)
     monthly = orders.groupBy(month_start("order_date").alias("month_start"), "product_id").agg(
         F.sum("quantity").alias("units"), F.sum(net()).alias("net_amount")
     )
-    categorized = monthly.join(dim_product.select("product_id", "category_l1"), "product_id", "left")
+    categories = dim_product.select("product_id", "category_l1")
+    categorized = monthly.join(categories, "product_id", "left")
     products = materialize(categorized.fillna(UNKNOWN, ["category_l1"]))
 
     shelf = ["month_start", "category_l1"]
@@ -70,10 +71,11 @@ def bought_together(orders: DataFrame) -> DataFrame:
     contents = materialize(checkouts.distinct())
     pairs, popularity, all_baskets = run_together(
         orders.sparkSession,
-        lambda: materialize(repeated_pairs(contents).toDF("product_a", "product_b", "pair_baskets")),
+        lambda: materialize(repeated_pairs(contents)),
         lambda: materialize(contents.groupBy("item").count()),
         contents.select("basket").distinct().count,
     )
+    pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
     sides = {f"product_{s}": popularity.toDF(f"product_{s}", f"baskets_{s}") for s in "ab"}
     lift = ratio(
         F.col("pair_baskets") * float(all_baskets),
@@ -109,14 +111,13 @@ def by_category_tree(categories: DataFrame, catalog: DataFrame, orders: DataFram
         .groupBy("category_id")
         .agg(F.count("*").alias("product_count"), *summed("order_count", "net_amount"))
     )
-    lineage = category_ancestors(categories)
+    placed = placed_categories(categories)
     subtrees = (
-        lineage.join(own, "category_id", "left")
-        .groupBy(F.col("ancestor").alias("category_id"))
+        placed.join(own, "category_id", "left")
+        .withColumn("category_id", F.explode("lineage"))
+        .groupBy("category_id")
         .agg(*summed(*measures))
     )
-    return (
-        categories.join(subtrees, "category_id")
-        .join(top_categories(categories, lineage), "category_id", "left")
-        .select("category_id", "category_name", "top_category_id", "depth", *measures)
+    return placed.join(subtrees, "category_id").select(
+        "category_id", "category_name", "top_category_id", "depth", *measures
     )

@@ -10,6 +10,7 @@ from tillhouse.functions.dates import date_key, month_start, order_month_columns
 from tillhouse.functions.money import SALES_TOTALS, count_and_net, ratio, sales_totals, summed
 from tillhouse.functions.text import UNKNOWN, or_unknown
 from tillhouse.operators.lookup import lookup
+from tillhouse.storage.scratch import materialize
 
 CUBE_ATTRIBUTES = ("order_year", "segment", "country", "category_l1")
 
@@ -114,25 +115,37 @@ def order_value_by_segment(orders: DataFrame, dim_customer: DataFrame) -> DataFr
 def cube(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sales and distinct buyers for every subset of year, segment, country and top category.
 
-    Orders are summed per buyer and cell first, and only those sums are repeated for the subsets.
+    Orders are summed per buyer and finest cell first. Sums then add up from the finest cells alone.
+    For the distinct counts each buyer's cells are brought to one task, which finds the coarser
+    cells that the buyer is in, so the repeats for the subsets never enter a shuffle.
     """
     attributes = {
         "customer_key": dim_customer.select("customer_key", "segment", "country"),
         "product_key": dim_product.select("product_key", "category_l1"),
     }
     described = lookup(orders, attributes, ["order_id"]).fillna(UNKNOWN, list(CUBE_ATTRIBUTES[1:]))
-    buyers = (
+    purchases = materialize(
         described.withColumn("order_year", F.year("order_date"))
         .groupBy(*CUBE_ATTRIBUTES, "customer_id")
         .agg(*count_and_net(), F.sum("quantity").alias("units"))
     )
-    measures = ("order_count", "units", "net_amount")
-    cells = buyers.cube(*CUBE_ATTRIBUTES).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        *summed(*measures),
-        F.count_distinct("customer_id").alias("buyers"),
-    )
-    return cells.select("grouping_level", *CUBE_ATTRIBUTES, *measures, "buyers")
+    cell, measures = ("grouping_level", *CUBE_ATTRIBUTES), ("order_count", "units", "net_amount")
+    sales = _in_every_subset(purchases.groupBy(*CUBE_ATTRIBUTES).agg(*summed(*measures)))
+    by_buyer = purchases.where(F.col("customer_id").isNotNull()).repartition("customer_id")
+    memberships = _in_every_subset(by_buyer).select(*cell, "customer_id").distinct()
+    buyers = memberships.groupBy(*cell).agg(F.count("*").alias("buyers"))
+    both = sales.unionByName(buyers, allowMissingColumns=True)
+    return both.groupBy(*cell).agg(*summed(*measures, "buyers"))
+
+
+def _in_every_subset(cells: DataFrame) -> DataFrame:
+    """Each row once per ``grouping_level``, whose bits say which attributes are left out."""
+    level = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_ATTRIBUTES) - 1)))
+    kept = {
+        name: F.when(F.getbit("grouping_level", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_ATTRIBUTES))
+    }
+    return cells.withColumn("grouping_level", level).withColumns(kept)
 
 
 def _repeated_ahead(periods: DataFrame, distances: Iterable[int]) -> DataFrame:

@@ -1,6 +1,9 @@
-WITH standing AS (
+WITH month_ends AS (
+    SELECT last_day(DATE '2022-01-01' + INTERVAL (n) MONTH) AS snapshot_date FROM range(24) r(n)
+),
+standing AS (
     SELECT snapshot_date, segment, country
-    FROM (SELECT last_day(DATE '2022-01-01' + INTERVAL (n) MONTH) AS snapshot_date FROM range(24) r(n))
+    FROM month_ends
     JOIN prior_dim_customer ON effective_date <= snapshot_date AND snapshot_date < expiry_date
     QUALIFY row_number() OVER (
         PARTITION BY snapshot_date, customer_id ORDER BY effective_date DESC, customer_key DESC

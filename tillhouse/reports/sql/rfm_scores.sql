@@ -2,6 +2,8 @@
 SELECT *,
        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
            AS recency_score,
-       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT AS frequency_score,
-       (1 + 5 * (rank() OVER (ORDER BY net_amount) - 1) // count(*) OVER ())::INT AS monetary_score
+       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT
+           AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY net_amount) - 1) // count(*) OVER ())::INT
+           AS monetary_score
 FROM customer_spend

@@ -2,16 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings of the sessions that this library starts.
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A night's run compiles several hundred stages, and a stream repeats its own in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -19,13 +17,22 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for any session that runs the jobs, unless it has its own. They change no result.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few rows can belong to many partitions, and creating a file costs more than filling it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A task for each partition folder costs more than listing the folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 
 def build_session(
     name: str = "tillhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Master, memory and credentials are left to ``spark-submit``."""
     options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    return prepared(SparkSession.builder.appName(name).config(map=options).getOrCreate())
 
 
 def single_machine(cores: int) -> dict[str, str]:
@@ -33,25 +40,34 @@ def single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        # Creating a file costs more here than filling it, so even small writes use several cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # Listing local folders is quicker than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Put a session in UTC, the zone of every source, so that days start where the shop's do."""
+def prepared(spark: SparkSession) -> SparkSession:
+    """Tune a session and put it in UTC, the zone of every source, so that days are the shop's."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order.
 
     A failure is raised only when all steps have ended, so nothing keeps writing behind the caller.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [outcome.result() for outcome in outcomes]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
-from tillhouse.bronze.landing import quarantine
+from tillhouse.bronze.landing import Deliveries
 from tillhouse.bronze.orders import invalid_orders
 from tillhouse.functions.dates import order_month_columns
 from tillhouse.operators.upsert import insert_absent
@@ -58,11 +58,12 @@ def backfill_orders(
     each era of column names.
     """
     records = as_order_records(exports, names)
+    deliveries = Deliveries(records, "delivered_at")
     cleaned = orders_from_feed(records).withColumnRenamed("_ingested_at", "delivered_at")
     legacy, rejected, _ = run_together(
         lake.spark,
         lambda: materialize(_stored_form(cleaned, "legacy")),
-        lambda: quarantine(lake.rejected_legacy_orders, invalid_orders(records), ["_ingested_at"]),
+        lambda: deliveries.quarantine(lake.rejected_legacy_orders, invalid_orders),
         lambda: insert_absent(lake.all_orders, _stored_form(history, "history"), ["order_id"]),
     )
     added = insert_absent(lake.all_orders, legacy, ["order_id"])

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.batch import Batch
-from tillhouse.bronze.customers import parsed_customers
-from tillhouse.bronze.orders import valid_orders
+from tillhouse.bronze.customers import load_customers
+from tillhouse.bronze.orders import order_deliveries, valid_orders
 from tillhouse.bronze.products import load_products
 from tillhouse.silver import customers, legacy, orders, products
 from tillhouse.silver.refinery import RUN_COLUMNS, Refinery
@@ -75,13 +75,13 @@ def legacy_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_orders(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    lake.bronze_orders.append(valid_orders(extract(spark, data_dir, "order_feed")))
+    order_deliveries(extract(spark, data_dir, "order_feed")).land(lake.bronze_orders, valid_orders)
     return lake
 
 
 def _lake_with_customers(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    lake.bronze_customers.append(parsed_customers(extract(spark, data_dir, "crm_customers")))
+    load_customers(lake, extract(spark, data_dir, "crm_customers"), _BATCH)
     return lake
 
 

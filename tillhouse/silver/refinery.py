@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.batch import Report, report
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import run_together
-from tillhouse.storage.progress import backlog
+from tillhouse.storage.progress import Backlog, backlog
 from tillhouse.storage.table import Table
 
 STAMP_COLUMNS = ("_processed_at", "_silver_batch_id")
@@ -42,12 +43,10 @@ class Refinery:
         """Replace Silver with what all of Bronze gives."""
         pending = backlog(self.bronze, self.silver)
         bronze = pending.source.read()
-        run = self._next_run()
-        rows = self._silver_rows(bronze, batch_id, run)
+        notes = self._notes(pending, batch_id)
+        rows = self._silver_rows(bronze, batch_id, notes["runs"])
         read, written = run_together(
-            bronze.sparkSession,
-            bronze.count,
-            lambda: self.silver.replace(rows, {**pending.notes, "runs": run}),
+            bronze.sparkSession, bronze.count, lambda: self.silver.replace(rows, notes)
         )
         return report(
             self.silver.name, rows_read=read, rows_written=written, rows_dropped=read - written
@@ -61,19 +60,23 @@ class Refinery:
         pending = backlog(self.bronze, self.silver, before)
         if not pending:
             return report(self.silver.name, inserted=0, updated=0)
-        run = self._next_run()
+        notes = self._notes(pending, batch_id)
         counts = upsert(
             self.silver,
-            self._silver_rows(pending.added.read(), batch_id, run),
+            self._silver_rows(pending.added.read(), batch_id, notes["runs"]),
             self.key,
             self.precedence,
             keep_stored=["first_run"],
-            notes={**pending.notes, "runs": run},
+            notes=notes,
         )
         return report(self.silver.name, **counts)
 
-    def _next_run(self) -> int:
-        return self.silver.snapshot().notes.get("runs", 0) + 1
+    def _notes(self, pending: Backlog, batch_id: str) -> dict[str, Any]:
+        """The progress to publish. A batch that is retried on the same input keeps its number."""
+        last = self.silver.snapshot().notes
+        is_retry = not pending and last.get("batch_id") == batch_id
+        runs = last.get("runs", 0) + (0 if is_retry else 1)
+        return {**pending.notes, "runs": runs, "batch_id": batch_id}
 
     def _silver_rows(self, bronze: DataFrame, batch_id: str, run: int) -> DataFrame:
         rows = self.refine(bronze).withColumns(dict.fromkeys(RUN_COLUMNS, F.lit(run)))

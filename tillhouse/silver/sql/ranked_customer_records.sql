@@ -13,8 +13,9 @@ WITH ranked AS (
 ),
 words AS (
     SELECT * EXCLUDE (first_name, last_name, city, country),
-           string_split(lower(trim(COLUMNS(['first_name', 'last_name', 'city', 'country']), ' ')), ' ')
-               AS '\0'
+           string_split(
+               lower(trim(COLUMNS(['first_name', 'last_name', 'city', 'country']), ' ')), ' '
+           ) AS '\0'
     FROM ranked
 ),
 spelled AS (

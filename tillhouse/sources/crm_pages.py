@@ -1,14 +1,31 @@
 """Replies of the CRM's API, landed as JSON text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.schemas import CUSTOMER_FIELDS, text_columns
+from tillhouse.sources.landing import read_landed
+from tillhouse.sources.schemas import CUSTOMER_FIELDS, SCHEMAS, text_columns
 
 _REPLIES = f"array<struct<data array<struct<{text_columns(CUSTOMER_FIELDS)}>>, _end string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_page_files(spark: SparkSession, landing: str, pattern: str = "*.json") -> DataFrame:
+    """Read a landing folder with one reply per file, as ``page_id``, ``fetched_at``, ``payload``.
+
+    A reply counts as fetched when its file was last modified, and is known by a hash of its name.
+    """
+
+    def read(paths: str) -> DataFrame:
+        return spark.read.text(paths, wholetext=True).select(
+            F.xxhash64("_metadata.file_name").alias("page_id"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.col("value").alias("payload"),
+        )
+
+    return read_landed(spark, landing, pattern, SCHEMAS["crm_pages"], read)
+
+
 def page_records(payload: str) -> Column:
     """The customer records of a reply, or null if it is broken.
 

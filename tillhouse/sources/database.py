@@ -41,9 +41,8 @@ class Database:
         reader = self._reader().option("dbtable", table)
         if low is None:
             return reader.load()
-        return reader.load(
-            partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+        shares = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return shares.load(numPartitions=self.connections)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows over parallel connections. A task that is run again may insert them twice."""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import use_utc
+from tillhouse.session import prepared
 from tillhouse.sources.schemas import SCHEMAS
 
 # What the queries over a folder of extracts assume unless they are given other days: the day of the
@@ -15,7 +15,7 @@ HISTORY_END = date(2024, 1, 1)
 
 def read_extract(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a Parquet file or folder in one of the declared layouts, taking its times as UTC."""
-    return use_utc(spark).read.schema(SCHEMAS[layout]).parquet(path)
+    return prepared(spark).read.schema(SCHEMAS[layout]).parquet(path)
 
 
 def extract_path(folder: str, name: str) -> str:

@@ -9,13 +9,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.landing import read_landed
 from tillhouse.sources.schemas import ORDER_FIELDS, text_columns
-from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import no_rows
 
 ORDER_FILE_PATTERN = "orders*.csv"
 
@@ -41,15 +39,15 @@ def read_order_files(
 
     Without ``delivered_at``, each file counts as delivered when it was last modified.
     """
-    if not files.exists(spark, landing):
-        raise FileNotFoundError(f"there is no landing folder {landing}")
-    if not files.glob(spark, f"{landing}/{pattern}"):
-        return no_rows(spark, StructType.fromDDL(_DELIVERED_RECORD))
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     landed = F.lit(delivered_at) if delivered_at else F.col("_metadata.file_modification_time")
-    records = _reader(spark, _RECORD).csv(f"{landing}/{pattern}")
-    return records.select("*", name.alias("file_name"), landed.alias("delivered_at"))
+
+    def read(paths: str) -> DataFrame:
+        records = _reader(spark, _RECORD).csv(paths)
+        return records.select("*", name.alias("file_name"), landed.alias("delivered_at"))
+
+    return read_landed(spark, landing, pattern, _DELIVERED_RECORD, read)
 
 
 def archived_order_files(archive: DataFrame, pattern: str = ORDER_FILE_PATTERN) -> DataFrame:
@@ -88,12 +86,13 @@ def restore_order_files(
         .text(landing)
     )
 
-    exports = f"{landing}/file_name={pattern}"
-    if not files.glob(spark, exports):
-        return no_rows(spark, StructType.fromDDL(_DELIVERED_RECORD))
     reader = _reader(spark, f"{_RECORD}, file_name string").options(basePath=landing, lineSep="\n")
     deliveries = parts.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    return lookup(reader.csv(exports), {"file_name": deliveries}, ["part"]).drop("part")
+
+    def read(paths: str) -> DataFrame:
+        return lookup(reader.csv(paths), {"file_name": deliveries}, ["part"]).drop("part")
+
+    return read_landed(spark, landing, f"file_name={pattern}", _DELIVERED_RECORD, read)
 
 
 def _headers_of_later_parts(parts: DataFrame) -> DataFrame:

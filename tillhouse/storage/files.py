@@ -24,6 +24,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, creating the target's parent if need be."""
     system, destination = _locate(spark, target)
@@ -32,13 +38,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def create_session_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder that goes away when the application ends."""
-    path = f"{parent}/step-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder, which goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/work-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 class Journal:

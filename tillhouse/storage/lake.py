@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from tillhouse.session import use_utc
+from tillhouse.session import prepared
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.table import Table, WriteListener
 
@@ -22,7 +22,7 @@ class Lake:
     def __init__(
         self, spark: SparkSession, root: str, listener: WriteListener | None = None
     ) -> None:
-        self.spark = use_utc(spark)
+        self.spark = prepared(spark)
         self.root = root.rstrip("/")
         self._listener = listener
 
@@ -49,7 +49,7 @@ class Lake:
         self.dim_product = self.table("gold/dim_product")
         self.dim_date = self.table("gold/dim_date")
         self.fact_sales = self.table("gold/fact_sales", BY_ORDER_MONTH)
-        self.refused_sales = self.table("gold/fact_sales_refused")
+        self.refused_sales = self.table("gold/fact_sales_refused", BY_ORDER_MONTH)
         self.daily_sales = self.table("gold/daily_sales")
         self.sales_cube = self.table("gold/sales_cube")
         self.customer_overview = self.table("gold/customer_overview")

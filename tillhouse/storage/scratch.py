@@ -1,11 +1,17 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillhouse.storage import files
+from tillhouse.storage.files import TemporaryFolder
+
+_workspace: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,6 +31,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Free what a ``with`` block materializes when it ends, rather than with the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _workspace.set(folder)
+    try:
+        yield
+    finally:
+        _workspace.reset(outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, and read them back.
 
@@ -32,6 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     prunable columns and a true size, on which Spark bases its choice of join.
     """
     spark = rows.sparkSession
-    path = f"{files.create_session_folder(spark, shared_folder(spark))}/rows"
+    folder = _workspace.get() or TemporaryFolder(spark, shared_folder(spark))
+    path = f"{folder.path}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_figures(
+    rows: DataFrame, *, keep: Column | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows to ``keep``, and aggregate all rows in the same pass."""
+    figures = Observation()
+    seen = rows.observe(figures, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(seen if keep is None else seen.where(keep)), figures.get

@@ -12,18 +12,21 @@ from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.storage import files
 
 # The values of the partition columns, as text; empty for an unpartitioned table.
-Partition = tuple[str, ...]
+Partition = tuple[str | None, ...]
 
 # Called with a table's name and "written" when its data is in place, then with "published".
 WriteListener = Callable[[str, str], None]
 
+# What Spark calls the folder for rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTable(LookupError):
     """The table has never been published."""
@@ -36,7 +39,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _partition_of(folder: str) -> Partition:
-    return tuple(unquote(level.split("=", 1)[1]) for level in folder.split("/")[1:])
+    texts = (level.split("=", 1)[1] for level in folder.split("/")[1:])
+    return tuple(None if text == _NULL_PARTITION else unquote(text) for text in texts)
 
 
 @dataclass(frozen=True)
@@ -60,9 +64,11 @@ class Snapshot:
             return no_rows(self.table.spark, self.schema)
         data = f"{self.table.path}/data"
         reader = self.table.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in self.folders)).select(
-            *self.schema.names
-        )
+        return reader.parquet(*self.paths()).selectExpr(*(f"`{c}`" for c in self.schema.names))
+
+    def paths(self) -> list[str]:
+        """The Parquet folders, for tools that read the table without this library."""
+        return [f"{self.table.path}/data/{folder}" for folder in self.folders]
 
     def partitions(self) -> set[Partition]:
         """The partitions that have rows."""
@@ -117,40 +123,68 @@ class Table:
         """The rows of the newest version. Later writes do not change the returned frame."""
         return self.snapshot().read()
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
-        """Make ``rows`` the whole table."""
-        return self.publish(rows, keep=self.snapshot().only(()), notes=notes)
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that some rows belong to."""
+        return set(map(tuple, rows.agg(F.collect_set(self.partition())).first()[0]))
+
+    def partition(self) -> Column:
+        """A row's partition. There are no more different ones than a table has folders."""
+        values = [F.col(name).cast("string") for name in self.partition_by]
+        return F.array(*values).cast("array<string>")
+
+    def replace(
+        self,
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        partitions: Collection[Partition] | None = None,
+        *,
+        gather: bool = True,
+    ) -> int:
+        """Make ``rows`` the whole table, or the whole of the given partitions."""
+        others = self.snapshot().where(lambda p: partitions is not None and p not in partitions)
+        return self.publish(rows, keep=others, notes=notes, gather=gather)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Add ``rows`` to the table."""
         return self.publish(rows, keep=self.snapshot(), notes=notes)
 
     def publish(
-        self, rows: DataFrame, keep: Snapshot, notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        keep: Snapshot,
+        notes: Mapping[str, Any] | None = None,
+        *,
+        gather: bool = True,
+        audit: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Make ``rows`` and the folders of ``keep`` the next version, and add to its notes.
 
-        Raises ``FileExistsError`` if somebody else has published since ``keep`` was taken.
+        ``gather`` shuffles each partition into few files, and splits a large one over many tasks.
+        ``audit`` sees the version before any reader does, and can stop it by raising. Raises
+        ``FileExistsError`` if somebody else has published since ``keep`` was taken.
         """
         if keep.folders and _column_types(rows.schema) != _column_types(keep.schema):
             raise ValueError(
                 f"{self.path} holds {keep.schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        count, folders = self._write(rows, f"load=v{keep.version + 1}-{uuid4().hex[:12]}")
+        if gather and self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        version = keep.version + 1
+        count, folders = self._write(rows, f"load=v{version}-{uuid4().hex[:12]}")
+        draft = Snapshot(self, version, rows.schema, (*keep.folders, *folders))
         self._notify(self.name, "written")
+        if audit:
+            audit(draft.read())
         entry = {
             "schema": rows.schema.jsonValue(),
-            "folders": [*keep.folders, *folders],
+            "folders": draft.folders,
             "notes": {**keep.notes, **(notes or {})},
         }
-        self._versions.write(keep.version + 1, entry)
+        self._versions.write(version, entry)
         self._notify(self.name, "published")
         return count
 
     def _write(self, rows: DataFrame, load: str) -> tuple[int, list[str]]:
-        if self.partition_by:
-            # Gathers each partition into few files, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         target = f"{self.path}/data/{load}"
         counted = rows.observe(written, F.count("*").alias("rows"))

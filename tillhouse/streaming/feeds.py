@@ -48,7 +48,8 @@ def _route_customers(lake: Lake, records: DataFrame) -> Routing:
 def _route_events(lake: Lake, events: DataFrame) -> Routing:
     rows = events.withColumns(audit_columns(F.current_timestamp(), "clickstream"))
     timed = rows.where(F.col("ts").isNotNull()).withColumn("event_date", F.to_date("ts"))
-    return Routing(lake.bronze_events, timed, lake.rejected_events, rows.where(F.col("ts").isNull()))
+    untimed = rows.where(F.col("ts").isNull())
+    return Routing(lake.bronze_events, timed, lake.rejected_events, untimed)
 
 
 ORDERS = Feed("order_feed", "file_name", _route_orders)

@@ -11,6 +11,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.storage import files
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import workspace
 from tillhouse.storage.table import Table
 from tillhouse.streaming.feeds import Feed
 
@@ -54,14 +55,15 @@ def take_batch(
     lake: Lake, feed: Feed, followers: Sequence[Follower], records: DataFrame, number: int
 ) -> None:
     """Land one batch and run the followers. Spark offers a batch again if this was cut short."""
-    routing = feed.route(lake, records)
+    bronze, rows, quarantine, rejects = feed.route(lake, records)
     run_together(
         lake.spark,
-        lambda: _append_once(routing.bronze, routing.rows, number),
-        lambda: routing.rejects.isEmpty() or _append_once(routing.quarantine, routing.rejects, number),
+        lambda: _append_once(bronze, rows, number),
+        lambda: rejects.isEmpty() or _append_once(quarantine, rejects, number),
     )
     for follower in followers:
-        follower(lake)
+        with workspace(lake.spark):
+            follower(lake)
 
 
 def replay(
@@ -75,7 +77,7 @@ def replay(
     staging = lake.path(f"_replays/{uuid4().hex}")
     wave = F.pmod(F.xxhash64(feed.delivery), F.lit(waves))
     records.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
-    if not files.glob(lake.spark, f"{staging}/wave=*"):
+    if not files.any_match(lake.spark, f"{staging}/wave=*"):
         # An empty file still makes a batch, which creates the tables.
         records.write.parquet(f"{staging}/wave=0")
     for folder in files.glob(lake.spark, f"{staging}/wave=*"):

@@ -52,8 +52,7 @@ def publish_live_sales(lake: Lake) -> None:
     totals = groups.agg(
         F.count("*").alias("order_count"), F.sum("quantity").alias("units"), *summed("net_amount")
     )
-    others = lake.live_sales.snapshot().where(lambda month: month not in months)
-    lake.live_sales.publish(totals, keep=others, notes=pending.notes)
+    lake.live_sales.replace(totals, pending.notes, partitions=months)
 
 
 def publish_order_versions(
@@ -78,8 +77,8 @@ def publish_order_versions(
     )
     stored = lake.order_versions.snapshot()
     if stored.folders:
-        months = {(month,) for month in versions.agg(F.collect_set("version_month")).first()[0]}
-        versions = versions.join(stored.only(months).read(), "_row_hash", "left_anti")
+        same_months = stored.only(lake.order_versions.partitions_of(versions))
+        versions = versions.join(same_months.read(), "_row_hash", "left_anti")
     enriched = with_current_members(
         versions,
         lake.dim_customer.read() if dim_customer is None else dim_customer,

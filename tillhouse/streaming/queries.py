@@ -1,4 +1,4 @@
-"""Replay an extract through a stream, in a scratch lake, and return the table it maintains."""
+"""Read an extract as a stream into a scratch lake, and return the table that this maintains."""
 
 from functools import partial
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality.order_feed import landing_outcomes
 from tillhouse.silver import orders
-from tillhouse.sources.extracts import extract, extracts
+from tillhouse.sources.extracts import extract, extract_path, extracts
 from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.streaming.feeds import CUSTOMERS, EVENTS, ORDERS, Feed
-from tillhouse.streaming.ingest import Follower, replay
+from tillhouse.streaming.ingest import Follower, replay, start_stream
 from tillhouse.streaming.live_customers import update_customer_history
 from tillhouse.streaming.live_orders import (
     VERSION_COLUMNS,
@@ -21,21 +21,22 @@ from tillhouse.streaming.live_site import publish_site_activity
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the order stream put in Bronze and in the dead-letter table, per day and outcome."""
-    lake = _replayed(spark, data_dir, ORDERS)
+    """What an order stream that was stopped halfway and resumed landed, per day and outcome."""
+    lake = Lake.scratch(spark)
+    replay(lake, ORDERS, extract(spark, data_dir, ORDERS.layout), waves=2)
     rejected = lake.rejected_orders.read() if lake.rejected_orders.exists() else None
     return landing_outcomes(lake.bronze_orders.read(), rejected)
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders as the stream leaves them, whatever the order of the deliveries."""
-    lake = _replayed(spark, data_dir, ORDERS, update_silver)
+    lake = _streamed(spark, data_dir, ORDERS, update_silver)
     return lake.silver_orders.read().select(*orders.COLUMNS)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals by day and status, in which corrections replace what they correct."""
-    lake = _replayed(spark, data_dir, ORDERS, update_silver, publish_live_sales)
+    lake = _streamed(spark, data_dir, ORDERS, update_silver, publish_live_sales)
     return lake.live_sales.read().drop(*BY_ORDER_MONTH)
 
 
@@ -43,20 +44,21 @@ def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order version once, with its customer and product from the stored dimensions."""
     customers, products = extracts(spark, data_dir, "prior_dim_customer", "prior_dim_product")
     enrich = partial(publish_order_versions, dim_customer=customers, dim_product=products)
-    return _replayed(spark, data_dir, ORDERS, enrich).order_versions.read().select(*VERSION_COLUMNS)
+    return _streamed(spark, data_dir, ORDERS, enrich).order_versions.read().select(*VERSION_COLUMNS)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer versions by edit time, with late records placed where they belong."""
-    return _replayed(spark, data_dir, CUSTOMERS, update_customer_history).customer_history.read()
+    return _streamed(spark, data_dir, CUSTOMERS, update_customer_history).customer_history.read()
 
 
 def stream_site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the website's events and visitors."""
-    return _replayed(spark, data_dir, EVENTS, publish_site_activity).site_activity.read()
+    return _streamed(spark, data_dir, EVENTS, publish_site_activity).site_activity.read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, feed: Feed, *followers: Follower) -> Lake:
+def _streamed(spark: SparkSession, data_dir: str, feed: Feed, *followers: Follower) -> Lake:
     lake = Lake.scratch(spark)
-    replay(lake, feed, extract(spark, data_dir, feed.layout), followers)
+    landing = extract_path(data_dir, feed.layout)
+    start_stream(lake, feed, followers, landing=landing).awaitTermination()
     return lake

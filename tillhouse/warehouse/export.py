@@ -1,20 +1,24 @@
 """Loading Gold into the warehouse, holding back the sales that would break its constraints."""
 
+from collections.abc import Mapping
 from functools import partial
-from typing import NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
+from tillhouse.functions.dates import key_month_columns
 from tillhouse.functions.text import UNKNOWN
 from tillhouse.gold.dim_customer import OPEN_END
 from tillhouse.gold.dim_date import FIRST_DAY
 from tillhouse.gold.keys import UNKNOWN_KEY, with_key_checks, with_unknown_member
+from tillhouse.gold.star import Star
 from tillhouse.operators.constraints import require_key
+from tillhouse.operators.placement import together_by
 from tillhouse.session import run_together
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.progress import backlog
 from tillhouse.warehouse.layout import (
     DAILY_SALES,
     DIM_CUSTOMER,
@@ -23,7 +27,7 @@ from tillhouse.warehouse.layout import (
     FACT_SALES,
     Layout,
 )
-from tillhouse.warehouse.targets import Warehouse
+from tillhouse.warehouse.targets import Months, Warehouse
 
 # The rows that guest orders and unmatched ids point to. Their other columns are null.
 UNKNOWN_MEMBERS = {
@@ -42,21 +46,6 @@ _AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
 _SALE = ("order_id", *FACT_SALES.foreign_keys, "quantity", "unit_price", *_AMOUNTS)
 
 
-class Star(NamedTuple):
-    """The sales fact and its three dimensions."""
-
-    facts: DataFrame
-    dim_date: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-
-
-def gold_star(lake: Lake) -> Star:
-    """The star schema as the lake has published it."""
-    tables = (lake.fact_sales, lake.dim_date, lake.dim_customer, lake.dim_product)
-    return Star(*(table.read() for table in tables))
-
-
 def export_dimension(warehouse: Warehouse, layout: Layout, dimension: DataFrame) -> int:
     """Load a dimension with its unknown member, and return the number of rows.
 
@@ -86,32 +75,67 @@ def screen_sales(star: Star) -> DataFrame:
     return checked.join(days, "date_key", "left").select(*_SALE, refusal.alias("refusal"))
 
 
-def export_star(lake: Lake, warehouse: Warehouse, star: Star, batch_id: str) -> Report:
-    """Load the dimensions and then the fact. Refused sales stay in the lake with their reason."""
+def export_star(
+    lake: Lake,
+    warehouse: Warehouse,
+    star: Star,
+    batch_id: str,
+    months: Months = None,
+    notes: Mapping[str, Any] | None = None,
+) -> Report:
+    """Load the dimensions and then the fact. Refused sales stay in the lake with their reason.
+
+    The star's facts are all sales, or all those of the given ``months``.
+    """
     dimensions = {
         DIM_DATE.name: partial(export_dimension, warehouse, DIM_DATE, star.dim_date),
         DIM_CUSTOMER.name: partial(export_dimension, warehouse, DIM_CUSTOMER, star.dim_customer),
         DIM_PRODUCT.name: partial(export_dimension, warehouse, DIM_PRODUCT, star.dim_product),
     }
-    screened, *loaded = run_together(
-        lake.spark, lambda: materialize(screen_sales(star)), *dimensions.values()
-    )
-    accepted = screened.where(F.col("refusal").isNull()).withColumns(
-        {
-            "sale_key": F.monotonically_increasing_id() + 1,
-            "created_at": F.current_timestamp(),
-            "batch_id": F.lit(batch_id),
-        }
-    )
-    exported, refused = run_together(
-        lake.spark,
-        lambda: warehouse.load(FACT_SALES, FACT_SALES.conform(accepted)),
-        lambda: lake.refused_sales.replace(screened.where(F.col("refusal").isNotNull())),
-    )
+    screened, *loaded = run_together(lake.spark, partial(screen_sales, star), *dimensions.values())
+    is_refused = F.col("refusal").isNotNull()
+    accepted = together_by(screened.where(~is_refused), F.expr("date_key div 100"), star.facts)
+
+    keys_used = 0 if months is None else lake.refused_sales.snapshot().notes["last_sale_key"]
+    stamps = {
+        "sale_key": F.monotonically_increasing_id() + (keys_used + 1),
+        "created_at": F.current_timestamp(),
+        "batch_id": F.lit(batch_id),
+    }
+    keys = Observation()
+    last_key = F.greatest(F.max("sale_key"), F.lit(keys_used)).alias("last_sale_key")
+    sales = FACT_SALES.conform(accepted.withColumns(stamps)).observe(keys, last_key)
+    exported = warehouse.load(FACT_SALES, sales, months)
+
+    # Published last, the refusals also carry the record of how far this warehouse has got.
+    progress = {"warehouse": None, **(notes or {}), **keys.get}
+    refusals = screened.where(is_refused).withColumns(key_month_columns())
+    refused = lake.refused_sales.replace(refusals, progress, months)
     figures = dict(zip(dimensions, loaded), sales_exported=exported, sales_refused=refused)
     return report("warehouse export", **figures)
 
 
+def export_gold(
+    lake: Lake, warehouse: Warehouse, batch_id: str, *, incremental: bool = False
+) -> Report:
+    """Export the lake's star.
+
+    An incremental export sends only the months whose facts have changed since the last export, or
+    in which a refusal no longer holds. It sends all if that export went to another warehouse.
+    """
+    pending = backlog(lake.fact_sales, lake.refused_sales)
+    star = Star.published_in(lake)
+    last_export = lake.refused_sales.snapshot()
+    months = None
+    if incremental and last_export.notes.get("warehouse") == warehouse.identity:
+        retried = screen_sales(star._replace(facts=last_export.read()))
+        cleared = retried.where(F.col("refusal").isNull()).withColumns(key_month_columns())
+        months = pending.changed_partitions() | lake.refused_sales.partitions_of(cleared)
+        star = star._replace(facts=pending.source.only(months).read())
+    notes = {**pending.notes, "warehouse": warehouse.identity}
+    return export_star(lake, warehouse, star, batch_id, months, notes)
+
+
 def refresh_daily_sales(warehouse: Warehouse) -> Report:
     """Sum the warehouse's own, cent-rounded sales per day, so that dashboards tie out with it."""
     amounts = [F.sum(DAILY_SALES.fitted(name)).alias(name) for name in _AMOUNTS]

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.batch import Batch
 from tillhouse.gold.dim_date import standard_calendar
 from tillhouse.gold.fact_sales import with_measures
+from tillhouse.gold.star import Star
 from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extract, extracts
 from tillhouse.storage.lake import Lake
-from tillhouse.warehouse.export import Star, export_dimension, export_star, screen_sales
-from tillhouse.warehouse.layout import DIM_CUSTOMER, FACT_SALES
+from tillhouse.warehouse.export import export_dimension, export_star, screen_sales
+from tillhouse.warehouse.layout import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tillhouse.warehouse.targets import FolderWarehouse, Warehouse
 
 
@@ -41,6 +42,15 @@ def warehouse_export_customers(
     return warehouse.read(DIM_CUSTOMER).drop("created_at", "updated_at")
 
 
+def warehouse_export_products(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The stored product dimension in the warehouse's shape, with the unknown member."""
+    warehouse = warehouse or FolderWarehouse(Lake.scratch(spark))
+    export_dimension(warehouse, DIM_PRODUCT, extract(spark, data_dir, "prior_dim_product"))
+    return warehouse.read(DIM_PRODUCT).drop("created_at", "updated_at")
+
+
 def _stored_star(spark: SparkSession, data_dir: str) -> Star:
     history, customers, products = extracts(
         spark, data_dir, "order_history", "prior_dim_customer", "prior_dim_product"

@@ -1,24 +1,34 @@
 """Where an export goes. Either target takes a load whole or not at all, and can take it again."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import key_month_columns
 from tillhouse.sources.database import Database, quoted
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.storage.scratch import materialize
-from tillhouse.warehouse.layout import Layout
+from tillhouse.storage.table import Partition, Table
+from tillhouse.warehouse.layout import FACT_SALES, Layout
+
+# Order months, as the lake's partitions name them. None stands for all there are.
+Months = Collection[Partition] | None
 
 
 class Warehouse(Protocol):
     """A place for the exported tables."""
 
-    def load(self, layout: Layout, rows: DataFrame) -> int:
-        """Bring a table to the state of ``rows``, and return their number."""
+    @property
+    def identity(self) -> str:
+        """Tells this target from others, and gives away no credentials."""
+
+    def load(self, layout: Layout, rows: DataFrame, months: Months = None) -> int:
+        """Bring a table, or some months of the fact, to the state of ``rows``; count them."""
 
     def read(self, layout: Layout) -> DataFrame:
         """The table's rows."""
@@ -26,15 +36,26 @@ class Warehouse(Protocol):
 
 @dataclass(frozen=True)
 class FolderWarehouse:
-    """Tables in the lake's ``warehouse`` folder, for bulk loaders and tools that read Parquet."""
+    """Tables in the lake's ``warehouse`` folder, for bulk loaders and tools that read Parquet.
+
+    The fact has a folder for each month, and is written as the export has laid it out.
+    """
 
     lake: Lake
+    identity = "folders"
 
-    def load(self, layout: Layout, rows: DataFrame) -> int:
-        return self.lake.table(f"warehouse/{layout.name}").replace(rows)
+    def load(self, layout: Layout, rows: DataFrame, months: Months = None) -> int:
+        table = self._table(layout)
+        if table.partition_by:
+            rows = rows.withColumns(key_month_columns())
+        return table.replace(rows, partitions=months, gather=False)
 
     def read(self, layout: Layout) -> DataFrame:
-        return self.lake.table(f"warehouse/{layout.name}").read()
+        return self._table(layout).read().drop(*BY_ORDER_MONTH)
+
+    def _table(self, layout: Layout) -> Table:
+        partition_by = BY_ORDER_MONTH if layout is FACT_SALES else ()
+        return self.lake.table(f"warehouse/{layout.name}", partition_by)
 
 
 @dataclass(frozen=True)
@@ -48,47 +69,55 @@ class JdbcWarehouse:
     database: Database
     schema: str = "gold"
 
-    def load(self, layout: Layout, rows: DataFrame) -> int:
+    @property
+    def identity(self) -> str:
+        return f"{sha256(self.database.url.encode()).hexdigest()[:8]}/{self.schema}"
+
+    def load(self, layout: Layout, rows: DataFrame, months: Months = None) -> int:
         table = self._name(layout)
         if not self.database.columns(table):
             self.database.execute(self._definition(layout))
         columns = self._shared_columns(layout)
         # A task that is run again must send the very same rows, for DISTINCT to remove them.
         fixed = materialize(rows.select(*columns))
-        with self._staging(layout, columns) as staged:
+        with self._staging_name() as staged:
             self.database.append(staged, fixed)
+            typed = [f"CAST({quoted(name)} AS {layout.sql_type(name)})" for name in columns]
+            arrivals = f"({_listed(columns)}) SELECT DISTINCT {', '.join(typed)} FROM {staged}"
             if layout.is_dimension:
-                self._merge(layout, staged, columns)
+                self._merge(layout, columns, arrivals)
             else:
-                self.database.execute(f"DELETE FROM {table}", _copy(staged, table, columns))
+                self.database.execute(*_deletions(table, months), f"INSERT INTO {table} {arrivals}")
         return fixed.count()
 
     def read(self, layout: Layout) -> DataFrame:
         rows = self.database.read(self._name(layout), split_by=layout.key)
         return rows.select(*map(layout.fitted, self._shared_columns(layout)))
 
-    def _merge(self, layout: Layout, staged: str, columns: Sequence[str]) -> None:
+    def _merge(self, layout: Layout, columns: Sequence[str], arrivals: str) -> None:
         """Update and insert by key. Facts point at a dimension's rows, so none is taken out."""
         key, *attributes = map(quoted, columns)
+        declared = ", ".join(f"{quoted(name)} {layout.sql_type(name)}" for name in columns)
         updates = ", ".join(f"{name} = s.{name}" for name in attributes)
         values = ", ".join(f"s.{name}" for name in (key, *attributes))
-        with self._staging(layout, columns) as distinct:
+        with self._staging_name() as distinct:
             self.database.execute(
-                _copy(staged, distinct, columns),
+                f"CREATE TABLE {distinct} ({declared})",
+                f"INSERT INTO {distinct} {arrivals}",
                 f"MERGE INTO {self._name(layout)} t USING {distinct} s ON t.{key} = s.{key}"
                 f" WHEN MATCHED THEN UPDATE SET {updates}"
                 f" WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({values})",
             )
 
     @contextmanager
-    def _staging(self, layout: Layout, columns: Sequence[str]) -> Iterator[str]:
+    def _staging_name(self) -> Iterator[str]:
+        """A new table name. A table that is made under it is dropped afterwards."""
         table = f"{self.schema}.staged_{uuid4().hex[:16]}"
-        declared = ", ".join(f"{quoted(name)} {layout.sql_type(name)}" for name in columns)
-        self.database.execute(f"CREATE TABLE {table} ({declared})")
         try:
             yield table
         finally:
-            self.database.execute(f"DROP TABLE {table}")
+            if self.database.columns(table):
+                self.database.execute(f"DROP TABLE {table}")
 
     def _definition(self, layout: Layout) -> str:
         parts = [f"{quoted(name)} {declared}" for name, declared in layout.columns.items()]
@@ -109,6 +138,8 @@ def _listed(columns: Sequence[str]) -> str:
     return ", ".join(map(quoted, columns))
 
 
-def _copy(source: str, target: str, columns: Sequence[str]) -> str:
-    names = _listed(columns)
-    return f"INSERT INTO {target} ({names}) SELECT DISTINCT {names} FROM {source}"
+def _deletions(table: str, months: Months) -> list[str]:
+    if months is None:
+        return [f"DELETE FROM {table}"]
+    starts = [int(year) * 10000 + int(month) * 100 for year, month in months if year and month]
+    return [f'DELETE FROM {table} WHERE "date_key" BETWEEN {key} AND {key + 31}' for key in starts]
