@@ -49,7 +49,7 @@ def test_repeat_purchases_are_ranked_well_on_the_held_out_quarter(spark, lake, s
     assert area > 0.8 and figures["area_under_roc"] == pytest.approx(area, abs=0.005)
     assert abs(table.probability.mean() - table.bought_again.mean()) < 0.08
 
-    standing = next_quarter.customers_at(next_quarter.customer_days(orders), queries.CUTOFF)
+    (standing,) = next_quarter.customers_at(next_quarter.customer_days(orders), queries.CUTOFF)
     rescored = load_model(lake, "repeat_purchase").transform(standing)
     assert values(rescored, *scored.columns) == values(scored)
     known = ("customer_id", "prior_orders", "bought_again", "prior_net", "actual_net")

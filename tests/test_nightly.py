@@ -11,7 +11,6 @@ from tillhouse.quality.gates import enforce_order_gate
 from tillhouse.session import run_together
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import LakeBusy, exclusive_run
-from tillhouse.storage.table import Table
 from tillhouse.warehouse.layout import DAILY_SALES, FACT_SALES
 from tillhouse.warehouse.targets import FolderWarehouse
 
@@ -34,7 +33,7 @@ def with_dimensions(lake):
 
 
 def contents(lake):
-    tables = [t.read() for t in vars(lake).values() if isinstance(t, Table) and t.exists()]
+    tables = [table.read() for table in lake.standard_tables() if table.exists()]
     tables += [FolderWarehouse(lake).read(layout) for layout in (FACT_SALES, DAILY_SALES)]
     return [values(rows.drop(*VARYING_COLUMNS)) for rows in tables]
 
@@ -91,6 +90,12 @@ def test_incremental_nights_keep_history_and_earlier_keys(spark, lake):
     assert values(exported, "order_id", "customer_key") == [("O1", 3), ("O2", 4), ("old", 1)]
 
 
+def test_a_full_night_does_not_drop_imported_history(spark, lake):
+    import_history(with_dimensions(lake), source("order_history", {}, {"order_id": "old"}))
+    run_night(spark, lake.root, sources([{}]), DAY)
+    assert values(lake.fact_sales.read(), "order_id", "order_year") == [("O1", 2024), ("old", 2023)]
+
+
 def test_a_failed_gate_stops_the_run_before_silver(spark, lake):
     with pytest.raises(ConstraintViolation, match="not_empty"):
         run_night(spark, lake.root, sources([{"quantity": "0"}]), DAY)

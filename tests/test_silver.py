@@ -9,6 +9,7 @@ from tillhouse.bronze.orders import load_orders, valid_orders
 from tillhouse.silver.customers import customer_refinery
 from tillhouse.silver.legacy import backfill_orders
 from tillhouse.silver.orders import latest_orders, order_refinery, orders_from_feed, reprocess_day
+from tillhouse.storage.upkeep import compact
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -62,6 +63,19 @@ def test_an_increment_does_not_read_earlier_bronze_days(lake, tmp_path):
     assert values(reprocess_day(lake, date(2024, 3, 2), "two").read(), "order_id") == ["O2"]
 
 
+def test_compacting_bronze_changes_neither_it_nor_silver(lake):
+    for name in ("a.csv", "b.csv", "c.csv"):
+        deliver(lake, 1, {"file_name": name, "status": name})
+    deliver(lake, 2, {"order_id": "O2"})
+    order_refinery(lake).catch_up("one")
+    before = values(lake.bronze_orders.read())
+
+    assert [compact(lake.bronze_orders, most_folders=2) for _ in range(2)] == [3, 0]
+    assert len(lake.bronze_orders.snapshot().folders) == 2
+    assert values(lake.bronze_orders.read()) == before
+    assert order_refinery(lake).catch_up("two") == {"inserted": 0, "updated": 0}
+
+
 def test_an_order_let_in_without_a_date_can_be_corrected(lake):
     deliver(lake, 1, {"order_date": "soon"}, waive=["bad_order_date"])
     order_refinery(lake).catch_up("one")

@@ -39,7 +39,7 @@ from tillhouse.sources.extracts import extract, extracts, read_extract
 from tillhouse.sources.order_files import read_order_files
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import exclusive_run
-from tillhouse.storage.upkeep import published_tables, superseded_paths
+from tillhouse.storage.upkeep import compact, published_tables, superseded_paths
 from tillhouse.streaming import feeds, live_customers, live_orders, live_site
 from tillhouse.streaming.ingest import start_stream
 from tillhouse.warehouse.export import export_gold, refresh_daily_sales
@@ -265,6 +265,12 @@ def tables(lake: Lake, batch: Batch, args: Namespace) -> Report:
     }
 
 
+@_command()
+def compact_tables(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Merge the small files that a stream leaves behind. Stop the stream first."""
+    return {table.name: rows for table in lake.standard_tables() if (rows := compact(table))}
+
+
 @_command("feed", "--landing", "--interval", holds_lake=False)
 def stream(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Load a feed continuously and keep its live tables up to date."""

@@ -41,6 +41,19 @@ COLUMNS = (
 )
 SOURCE_COLUMNS = ("customer_id", "product_id", "delivered_at")
 
+# What a fact takes from a Silver order.
+ORDER_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "product_id",
+    "order_date",
+    "quantity",
+    "unit_price",
+    "discount_pct",
+    "status",
+    "_ingested_at",
+)
+
 
 def with_measures(keyed_orders: DataFrame) -> DataFrame:
     """Fact rows for typed orders that already have their customer and product keys."""
@@ -102,7 +115,7 @@ def sales_facts(
     silver: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, as_of: bool = False
 ) -> DataFrame:
     """Fact rows for Silver orders, tied to the current customer version or the order day's."""
-    orders = silver.withColumnRenamed("_ingested_at", "delivered_at")
+    orders = silver.select(*ORDER_COLUMNS).withColumnRenamed("_ingested_at", "delivered_at")
     if as_of:
         keyed = with_customer_at_order(with_product_key(orders, dim_product), dim_customer)
     else:
@@ -111,10 +124,15 @@ def sales_facts(
 
 
 def rebuild_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Report:
-    """Replace the fact with what Silver orders and the two dimensions give."""
+    """Replace the fact with what Silver orders and the two dimensions give.
+
+    Silver cannot give back imported history, so a fact that has some gets all of Silver upserted.
+    """
     pending = backlog(lake.silver_orders, lake.fact_sales)
     silver = pending.source.read()
     facts = sales_facts(silver, lake.dim_customer.read(), lake.dim_product.read(), as_of=as_of)
+    if lake.fact_sales.snapshot().notes.get("has_history"):
+        return upsert_fact_sales(lake, facts, batch_id, _progress(pending))
     processed, written = run_together(
         lake.spark,
         silver.count,
@@ -137,7 +155,8 @@ def catch_up_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Re
 
 def import_history(lake: Lake, history: DataFrame, batch_id: str = "history") -> Report:
     """Add keyed orders that were stored elsewhere to the fact, unless it has them already."""
-    added = insert_absent(lake.fact_sales, _stamped(with_measures(history), batch_id), ["order_id"])
+    facts = _stamped(with_measures(history), batch_id)
+    added = insert_absent(lake.fact_sales, facts, ["order_id"], {"has_history": True})
     return report(lake.fact_sales.name, rows_added=added)
 
 

@@ -131,7 +131,7 @@ def fact_sales_upsert(
     batch = Batch.nightly(run_day)
     silver, customers, products, _ = run_together(
         spark,
-        lambda: materialize(_orders(spark, data_dir)),
+        lambda: materialize(_orders(spark, data_dir).select(*facts.ORDER_COLUMNS)),
         lambda: _update_customers(lake, data_dir, run_day, HistoryPolicy()),
         lambda: _update_products(lake, data_dir),
         lambda: facts.import_history(lake, extract(spark, data_dir, "order_history")),

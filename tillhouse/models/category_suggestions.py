@@ -30,19 +30,22 @@ def labelled_products(catalog: DataFrame, categories: DataFrame) -> DataFrame:
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Add a ``suggested_category_id``: the commonest category where no term has a vote."""
     products = materialize(products)
-    terms = products.select("product_id", "top_category_id", F.explode(_terms()).alias("term"))
-    seen = terms.where(F.col("top_category_id").isNotNull())
-    evidence = materialize(
-        seen.groupBy("term", F.col("top_category_id").alias("candidate"))
-        .agg(F.count("*").alias("in_candidate"))
-        .join(seen.groupBy("term").agg(F.count("*").alias("in_all")), "term")
+    term = F.explode(_terms()).alias("term")
+    seen = products.select("top_category_id", term).dropna()
+    counts = seen.groupBy("term", F.col("top_category_id").alias("candidate")).agg(
+        F.count("*").alias("in_candidate")
     )
+    totals = counts.groupBy("term").agg(F.sum("in_candidate").alias("in_all"))
+    evidence = materialize(counts.join(totals, "term"))
 
     own = F.col("top_category_id")
     support = F.col("in_candidate") - own.eqNullSafe(F.col("candidate")).cast("int")
     agreement = support / (F.col("in_all") - own.isNotNull().cast("int") + DOUBT)
-    # Decimal votes add up exactly, so ties fall the same way in every run.
-    vote = (agreement**2).cast("decimal(18,15)")
+    # Whole votes add up exactly, so ties fall the same way in every run.
+    vote = (agreement**2 * 1e12).cast("bigint")
+    # One shuffle of the products saves those of their many votes.
+    spread = products.repartition("product_id")
+    terms = spread.select("product_id", "top_category_id", term)
     scores = (
         lookup(terms, {"term": evidence}, ["product_id"], "inner")
         .where(support > 0)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillhouse.batch import Report, report
 from tillhouse.functions.money import count_and_net
 from tillhouse.models.store import save_model
-from tillhouse.session import run_together
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 
@@ -42,31 +41,18 @@ def customer_days(orders: DataFrame) -> DataFrame:
     return known.groupBy("customer_id", F.to_date("order_date").alias("day")).agg(*count_and_net())
 
 
-def customers_at(days: DataFrame, cutoff: date) -> DataFrame:
-    """Those who ordered before a cut-off: their ``FEATURES`` then, and the quarter after it."""
-    day = F.col("day")
-    is_prior, is_next = day < cutoff, (day >= cutoff) & (day < cutoff + QUARTER)
-    age = F.when(is_prior, F.datediff(F.lit(cutoff), day))
-
-    def total(column: str, counts: Column) -> Column:
-        return F.sum(F.when(counts, F.col(column)).otherwise(0))
+def customers_at(days: DataFrame, *cutoffs: date) -> list[DataFrame]:
+    """For each cut-off, those who ordered before it: their ``FEATURES`` then, and the next quarter.
 
-    measures = (
-        F.min(age),
-        F.max(age),
-        F.count(age),
-        total("order_count", is_prior),
-        *(F.count_if(age <= days) for days in RECENT_DAYS),
-    )
-    customers = days.groupBy("customer_id").agg(
-        *(F.log1p(measure).alias(name) for name, measure in zip(FEATURES, measures, strict=True)),
-        total("order_count", is_prior).alias("prior_orders"),
-        total("net_amount", is_prior).alias("prior_net"),
-        total("order_count", is_next).alias("actual_orders"),
-        total("net_amount", is_next).alias("actual_net"),
-        F.bool_or(is_next).alias("bought_again"),
-    )
-    return customers.where(F.col("prior_orders") > 0)
+    All cut-offs share one pass over the ``customer_days``.
+    """
+    standings = {f"at_{cutoff:%Y%m%d}": _standing(cutoff) for cutoff in cutoffs}
+    aggregates = [standing.alias(name) for name, standing in standings.items()]
+    customers = materialize(days.groupBy("customer_id").agg(*aggregates))
+    return [
+        customers.select("customer_id", f"{name}.*").where(F.col("prior_orders") > 0)
+        for name in standings
+    ]
 
 
 def fit_repeat_purchase(examples: DataFrame) -> PipelineModel:
@@ -114,6 +100,31 @@ def predict_customer_value(lake: Lake, orders: DataFrame, cutoff: date) -> tuple
     return scored.select("customer_id", "prior_net", "actual_net", "predicted_net"), figures
 
 
+def _standing(cutoff: date) -> Column:
+    day = F.col("day")
+    is_prior, is_next = day < cutoff, (day >= cutoff) & (day < cutoff + QUARTER)
+    age = F.when(is_prior, F.datediff(F.lit(cutoff), day))
+
+    def total(column: str, counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col(column)).otherwise(0))
+
+    measures = (
+        F.min(age),
+        F.max(age),
+        F.count(age),
+        total("order_count", is_prior),
+        *(F.count_if(age <= days) for days in RECENT_DAYS),
+    )
+    return F.struct(
+        *(F.log1p(measure).alias(name) for name, measure in zip(FEATURES, measures, strict=True)),
+        total("order_count", is_prior).alias("prior_orders"),
+        total("net_amount", is_prior).alias("prior_net"),
+        total("order_count", is_next).alias("actual_orders"),
+        total("net_amount", is_next).alias("actual_net"),
+        F.bool_or(is_next).alias("bought_again"),
+    )
+
+
 def _train_and_score(
     lake: Lake,
     name: str,
@@ -121,12 +132,7 @@ def _train_and_score(
     orders: DataFrame,
     cutoff: date,
 ) -> DataFrame:
-    days = customer_days(orders)
-    examples, customers = run_together(
-        lake.spark,
-        lambda: materialize(customers_at(days.where(F.col("day") < cutoff), cutoff - QUARTER)),
-        lambda: materialize(customers_at(days, cutoff)),
-    )
+    examples, customers = customers_at(customer_days(orders), cutoff - QUARTER, cutoff)
     model = fit(examples)
     save_model(lake, name, model)
     return model.transform(customers)

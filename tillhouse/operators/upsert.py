@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import is_small
-from tillhouse.storage.scratch import materialize_with_figures
+from tillhouse.storage.scratch import materialize, materialize_with_figures
 from tillhouse.storage.table import Partition, Snapshot, Table
 
 
@@ -53,6 +53,9 @@ def upsert(
     }
     outdated = set(map(tuple, figures.pop("outdated")))
     replaced = changes.where(~is_new).select(*keys)
+    if outdated and not is_small(replaced):
+        # Spark's estimate counts the inserted rows too. These keys alone are often few.
+        replaced = materialize(replaced)
     _exchange(stored, outdated, replaced, changes.withColumns(carried).drop("_stored"), notes)
     return figures
 
@@ -63,12 +66,14 @@ def update_rows(stored: Snapshot, rows: DataFrame, keys: Sequence[str]) -> None:
         _exchange(stored, outdated, rows.select(*keys), rows)
 
 
-def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+def insert_absent(
+    table: Table, rows: DataFrame, keys: Sequence[str], notes: Mapping[str, Any] | None = None
+) -> int:
     """Append the rows whose key the table lacks, and return how many those were."""
     stored = table.snapshot()
     if stored.folders:
         rows = rows.join(stored.read(), list(keys), "left_anti").select(*rows.columns)
-    return table.publish(rows, keep=stored)
+    return table.publish(rows, keep=stored, notes=notes)
 
 
 def _exchange(
@@ -79,7 +84,11 @@ def _exchange(
     notes: Mapping[str, Any] | None = None,
 ) -> None:
     """Take keys out of the partitions that hold them, and put rows in."""
-    outdated = stored.only(partitions)
+    table, outdated = stored.table, stored.only(partitions)
     staying = outdated.read().join(leaving_keys, leaving_keys.columns, "left_anti")
+    # If the keys are broadcast, the rows that stay go from file to file without a shuffle.
+    stay_together = bool(table.partition_by) and is_small(leaving_keys)
+    if stay_together:
+        entering = entering.hint("rebalance", *table.partition_by)
     content = staying.unionByName(entering).select(*stored.schema.names)
-    stored.table.publish(content, keep=stored.without(outdated), notes=notes)
+    table.publish(content, keep=stored.without(outdated), notes=notes, gather=not stay_together)

@@ -56,12 +56,15 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
     return customers.withColumns(scores)
 
 
-def latest_versions(history: DataFrame, silver: DataFrame) -> DataFrame:
-    """Stored and Silver orders together, each in its later delivery; Silver's on a tie."""
-    delivered = silver.withColumns({"delivered_at": F.col("_ingested_at"), "is_new": F.lit(True)})
-    columns = [name for name in history.columns if name in delivered.columns]
-    both = delivered.select(*columns, "is_new").union(history.select(*columns, F.lit(False)))
-    return greatest_per_key(both, ["order_id"], ["delivered_at", "is_new"]).drop("is_new")
+def latest_versions(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stored and delivered orders together, each in its latest version; not the stored on a tie.
+
+    ``delivered`` has Silver's columns, and may still hold several versions of an order.
+    """
+    arrivals = delivered.withColumnRenamed("_ingested_at", "delivered_at")
+    columns = [name for name in history.columns if name in arrivals.columns]
+    both = arrivals.select(*columns, "_row_hash").union(history.select(*columns, F.lit(None)))
+    return greatest_per_key(both, ["order_id"], ["delivered_at", "_row_hash"]).drop("_row_hash")
 
 
 def overview(orders: DataFrame, customers: DataFrame) -> DataFrame:

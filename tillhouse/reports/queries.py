@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.orders import valid_orders
 from tillhouse.reports import customers, estimates, history, products, retention, sales
 from tillhouse.silver.customers import customers_from_crm
-from tillhouse.silver.orders import orders_from_feed
+from tillhouse.silver.orders import orders_from_feed, typed_orders
 from tillhouse.sources.extracts import DEFAULT_RUN_DAY, HISTORY_END, extract, extracts
 from tillhouse.storage.lake import Lake
 
@@ -92,7 +93,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = HISTORY_END) ->
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table that unites the CRM with old and new orders, as written to a scratch lake."""
     stored, feed, crm = extracts(spark, data_dir, "order_history", "order_feed", "crm_customers")
-    orders = customers.latest_versions(stored, orders_from_feed(feed))
+    orders = customers.latest_versions(stored, typed_orders(valid_orders(feed)))
     table = Lake.scratch(spark).customer_overview
     table.replace(customers.overview(orders, customers_from_crm(crm)))
     return table.read()

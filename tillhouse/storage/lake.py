@@ -69,6 +69,10 @@ class Lake:
         """The table with a name such as ``gold/fact_sales``."""
         return Table(self.spark, self.path(name), partition_by, self._listener)
 
+    def standard_tables(self) -> list[Table]:
+        """The tables named above, whether or not they have been written."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
     def path(self, name: str) -> str:
         """A path inside the lake."""
         return f"{self.root}/{name}"

@@ -38,7 +38,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _partition_of(folder: str) -> Partition:
+def partition_of(folder: str) -> Partition:
+    """The partition that one of a snapshot's folders belongs to."""
     texts = (level.split("=", 1)[1] for level in folder.split("/")[1:])
     return tuple(None if text == _NULL_PARTITION else unquote(text) for text in texts)
 
@@ -72,11 +73,11 @@ class Snapshot:
 
     def partitions(self) -> set[Partition]:
         """The partitions that have rows."""
-        return {_partition_of(folder) for folder in self.folders}
+        return {partition_of(folder) for folder in self.folders}
 
     def where(self, wanted: Callable[[Partition], bool]) -> Self:
         """The part that lies in the wanted partitions."""
-        return replace(self, folders=tuple(f for f in self.folders if wanted(_partition_of(f))))
+        return replace(self, folders=tuple(f for f in self.folders if wanted(partition_of(f))))
 
     def only(self, partitions: Collection[Partition]) -> Self:
         """The part that lies in the given partitions."""

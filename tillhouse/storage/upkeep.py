@@ -1,10 +1,11 @@
 """What a lake holds, for the people who query it and for those who look after its storage."""
 
 import re
+from collections import Counter
 
 from tillhouse.storage import files
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, partition_of
 
 
 def published_tables(lake: Lake) -> list[Table]:
@@ -22,6 +23,20 @@ def create_views(lake: Lake) -> list[str]:
     return list(views)
 
 
+def compact(table: Table, most_folders: int = 10) -> int:
+    """Rewrite the partitions that many small loads have split up, and return their rows.
+
+    Jobs that follow the table take these rows in once more, which changes nothing for them.
+    """
+    stored = table.snapshot()
+    loads = Counter(map(partition_of, stored.folders))
+    split = stored.where(lambda partition: loads[partition] > most_folders)
+    if not split.folders:
+        return 0
+    rows = split.read().hint("rebalance", *table.partition_by)
+    return table.publish(rows, keep=stored.without(split), gather=False)
+
+
 def superseded_paths(table: Table, versions_kept: int = 2) -> list[str]:
     """The folders that none of the newest versions uses, which an operator may remove.
 

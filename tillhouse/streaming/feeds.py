@@ -2,56 +2,79 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.customers import parsed_customers
-from tillhouse.bronze.landing import audit_columns
+from tillhouse.bronze.landing import RowMaker, audit_columns
 from tillhouse.bronze.orders import invalid_orders, valid_orders
 from tillhouse.functions.parsing import read_timestamp
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.table import Table
 
 
-class Routing(NamedTuple):
-    """Where the records of a batch go."""
-
-    bronze: Table
-    rows: DataFrame
-    quarantine: Table
-    rejects: DataFrame
-
-
 @dataclass(frozen=True)
 class Feed:
-    """A feed's declared layout, the column shared by records that arrive together, its routing."""
+    """How the records of a stream become rows.
+
+    Attributes:
+        layout: the name of the records' declared layout.
+        delivery: a column in which records that arrive together agree.
+        time: the column by whose day the Bronze table is partitioned.
+        tables: gives a lake's Bronze table and dead-letter table for this feed.
+        good_rows: makes the rows of the Bronze table.
+        bad_rows: makes the rows of the dead-letter table.
+    """
 
     layout: str
     delivery: str
-    route: Callable[[Lake, DataFrame], Routing]
-
-
-def _route_orders(lake: Lake, records: DataFrame) -> Routing:
-    valid, invalid = valid_orders(records), invalid_orders(records)
-    return Routing(lake.bronze_orders, valid, lake.rejected_orders, invalid)
-
-
-def _route_customers(lake: Lake, records: DataFrame) -> Routing:
-    """Bronze keeps every record. Those that a history by edit time cannot place are also listed."""
-    rows = parsed_customers(records)
-    undated = records.where(read_timestamp("last_updated", separator="T").isNull())
-    return Routing(lake.bronze_customers, rows, lake.undated_customer_edits, undated)
-
-
-def _route_events(lake: Lake, events: DataFrame) -> Routing:
-    rows = events.withColumns(audit_columns(F.current_timestamp(), "clickstream"))
-    timed = rows.where(F.col("ts").isNotNull()).withColumn("event_date", F.to_date("ts"))
-    untimed = rows.where(F.col("ts").isNull())
-    return Routing(lake.bronze_events, timed, lake.rejected_events, untimed)
-
-
-ORDERS = Feed("order_feed", "file_name", _route_orders)
-CUSTOMERS = Feed("crm_customers", "fetched_at", _route_customers)
-EVENTS = Feed("events", "event_id", _route_events)
+    time: str
+    tables: Callable[[Lake], tuple[Table, Table]]
+    good_rows: RowMaker
+    bad_rows: RowMaker
+
+
+def undated_edits(records: DataFrame) -> DataFrame:
+    """CRM records that a history by edit time cannot place. Bronze keeps them all the same."""
+    return records.where(read_timestamp("last_updated", separator="T").isNull())
+
+
+def timed_events(events: DataFrame) -> DataFrame:
+    """The Bronze rows for click events."""
+    return _audited(events.where(F.col("ts").isNotNull())).withColumn("event_date", F.to_date("ts"))
+
+
+def untimed_events(events: DataFrame) -> DataFrame:
+    """The dead-letter rows for events that belong to no hour."""
+    return _audited(events.where(F.col("ts").isNull()))
+
+
+def _audited(events: DataFrame) -> DataFrame:
+    return events.withColumns(audit_columns(F.current_timestamp(), "clickstream"))
+
+
+ORDERS = Feed(
+    layout="order_feed",
+    delivery="file_name",
+    time="delivered_at",
+    tables=lambda lake: (lake.bronze_orders, lake.rejected_orders),
+    good_rows=valid_orders,
+    bad_rows=invalid_orders,
+)
+CUSTOMERS = Feed(
+    layout="crm_customers",
+    delivery="fetched_at",
+    time="fetched_at",
+    tables=lambda lake: (lake.bronze_customers, lake.undated_customer_edits),
+    good_rows=parsed_customers,
+    bad_rows=undated_edits,
+)
+EVENTS = Feed(
+    layout="events",
+    delivery="event_id",
+    time="ts",
+    tables=lambda lake: (lake.bronze_events, lake.rejected_events),
+    good_rows=timed_events,
+    bad_rows=untimed_events,
+)

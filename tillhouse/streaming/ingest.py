@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.placement import together_by
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.storage import files
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import workspace
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Snapshot
 from tillhouse.streaming.feeds import Feed
 
 # Brings a table up to date after a batch. It must do nothing when called again with nothing new.
@@ -55,12 +56,20 @@ def take_batch(
     lake: Lake, feed: Feed, followers: Sequence[Follower], records: DataFrame, number: int
 ) -> None:
     """Land one batch and run the followers. Spark offers a batch again if this was cut short."""
-    bronze, rows, quarantine, rejects = feed.route(lake, records)
-    run_together(
-        lake.spark,
-        lambda: _append_once(bronze, rows, number),
-        lambda: rejects.isEmpty() or _append_once(quarantine, rejects, number),
-    )
+    bronze, dead_letters = (table.snapshot() for table in feed.tables(lake))
+    taken = {"stream_batch": number}
+
+    def land() -> None:
+        if _lacks_batch(bronze, number):
+            rows = feed.good_rows(together_by(records, F.to_date(feed.time)))
+            bronze.table.publish(rows, keep=bronze, notes=taken, gather=False)
+
+    def quarantine() -> None:
+        rows = feed.bad_rows(records)
+        if _lacks_batch(dead_letters, number) and not rows.isEmpty():
+            dead_letters.table.publish(rows, keep=dead_letters, notes=taken)
+
+    run_together(lake.spark, land, quarantine)
     for follower in followers:
         with workspace(lake.spark):
             follower(lake)
@@ -85,7 +94,5 @@ def replay(
         start_stream(lake, feed, followers).awaitTermination()
 
 
-def _append_once(table: Table, rows: DataFrame, batch_number: int) -> None:
-    stored = table.snapshot()
-    if stored.notes.get("stream_batch", -1) < batch_number:
-        table.publish(rows, keep=stored, notes={"stream_batch": batch_number})
+def _lacks_batch(stored: Snapshot, number: int) -> bool:
+    return stored.notes.get("stream_batch", -1) < number

@@ -15,6 +15,7 @@ from tillhouse.gold.dim_date import FIRST_DAY
 from tillhouse.gold.keys import UNKNOWN_KEY, with_key_checks, with_unknown_member
 from tillhouse.gold.star import Star
 from tillhouse.operators.constraints import require_key
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.placement import together_by
 from tillhouse.session import run_together
 from tillhouse.storage.lake import Lake
@@ -61,8 +62,7 @@ def export_dimension(warehouse: Warehouse, layout: Layout, dimension: DataFrame)
 
 def screen_sales(star: Star) -> DataFrame:
     """Each sale with the first ``refusal`` that the warehouse would give it, or null."""
-    # The calendar has at most one small row per day of the years 1 to 9999.
-    days = F.broadcast(star.dim_date.select("date_key", F.lit(True).alias("day_known")))
+    days = {"date_key": star.dim_date.select("date_key", F.lit(True).alias("day_known"))}
     checked = with_key_checks(star.facts.select(*_SALE), star.dim_customer, star.dim_product)
     overflows = F.greatest(*(FACT_SALES.fitted(name).isNull() for name in _AMOUNTS))
     refusal = (
@@ -72,7 +72,7 @@ def screen_sales(star: Star) -> DataFrame:
         .when(F.length("order_id") > FACT_SALES.widths["order_id"], "order_id_too_long")
         .when(overflows, "amount_too_large")
     )
-    return checked.join(days, "date_key", "left").select(*_SALE, refusal.alias("refusal"))
+    return lookup(checked, days, ["order_id"]).select(*_SALE, refusal.alias("refusal"))
 
 
 def export_star(
