@@ -72,6 +72,12 @@ def corrupt_orders(records: DataFrame) -> DataFrame:
     )
 
 
+def delivered_on(records: DataFrame, day: date) -> DataFrame:
+    """One day's records. As a range of times, the condition lets the scan skip other days."""
+    start, arrival = datetime.combine(day, time(tzinfo=UTC)), F.col("delivered_at")
+    return records.where((arrival >= start) & (arrival < start + timedelta(days=1)))
+
+
 def order_deliveries(records: DataFrame) -> Deliveries:
     """A delivery of orders is one file at one time."""
     return Deliveries(records, "delivered_at", {"file_name": "_file_name"})
@@ -111,9 +117,7 @@ def load_order_extract(
     """Load a Parquet extract of order records: one day's deliveries, or all without a date."""
     records = read_extract(lake.spark, input_path, "order_feed")
     if execution_date:
-        # As a range of times, the condition reaches the scan and skips other days' row groups.
-        start, arrival = datetime.combine(execution_date, time(tzinfo=UTC)), F.col("delivered_at")
-        records = records.where((arrival >= start) & (arrival < start + timedelta(days=1)))
+        records = delivered_on(records, execution_date)
     return load_orders(lake, records, waive)
 
 

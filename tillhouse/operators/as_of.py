@@ -37,15 +37,15 @@ def join_as_of(
     in_order = F.sort_array(F.collect_list(version))
 
     sizes = versions.groupBy(member).agg(F.count("*").alias("_versions"))
-    restless = sizes.where(F.col("_versions") > short_history).select(member)
-    if restless.isEmpty():
+    with_long_history = sizes.where(F.col("_versions") > short_history).select(member)
+    if with_long_history.isEmpty():
         histories = versions.groupBy(member).agg(in_order.alias("_history"))
         offered = lookup(rows, {member: histories}, spread_by)
     else:
-        is_restless = {member: materialize(restless)}
-        short = lookup(versions, is_restless, [version_key], "left_anti")
-        long = lookup(versions, is_restless, [version_key], "left_semi")
-        days = lookup(rows, is_restless, spread_by, "left_semi").select(member, day).distinct()
+        listed = {member: materialize(with_long_history)}
+        short = lookup(versions, listed, [version_key], "left_anti")
+        long = lookup(versions, listed, [version_key], "left_semi")
+        days = lookup(rows, listed, spread_by, "left_semi").select(member, day).distinct()
         candidates = _candidates(long, materialize(days), member, version_key, day)
         offers = {
             member: short.groupBy(member).agg(in_order.alias("_history")),

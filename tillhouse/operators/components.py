@@ -4,11 +4,13 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The numbe
 grows, the passes grow with the logarithm of a component's size, and no task holds a neighbourhood.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_with_figures
 
 
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
@@ -21,22 +23,16 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     shared = materialize(memberships.select(F.col(member).alias("high"), link).distinct())
     smallest = shared.groupBy(link).agg(F.min("high").alias("low"), F.count("*").alias("members"))
     ties = lookup(shared, {link: smallest.where(F.col("members") > 1)}, ["high"], "inner")
-    edges = _distinct_edges(ties)
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges.select(F.col("high").alias(member), F.col("low").alias("leader"))
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    """Edges run from the greater node, ``high``, to the smaller one, ``low``."""
-    return materialize(edges.select("high", "low").where(F.col("high") != F.col("low")).distinct())
-
+    edges = materialize(ties.select("high", "low").where(F.col("high") != F.col("low")).distinct())
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("led"))
-    return nodes.where((F.col("led") == 1) & (F.col("degree") > 1)).isEmpty()
+    # Edges run from the greater node to the smaller. They are stars once neither step moves any.
+    steps, steps_at_rest = cycle([_small_star, _large_star]), 0
+    while steps_at_rest < 2:
+        proposed = next(steps)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        stored, figures = materialize_with_figures(proposed, moves=F.count_if("moved"))
+        edges = stored.drop("moved")
+        steps_at_rest = 0 if figures["moves"] else steps_at_rest + 1
+    return edges.toDF(member, "leader")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -46,12 +42,16 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, {"low": least}, ["high"])
-    return _distinct_edges(moved.withColumn("low", F.coalesce("least", "low")))
+    return lookup(edges, {"low": least}, ["high"]).select(
+        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the least of them."""
-    paired = lookup(edges, {"high": _least_neighbours(edges)}, ["low"])
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _distinct_edges(paired.select(moved.alias("high"), F.col("least").alias("low")))
+    moved = F.col("low") != F.col("least")
+    return lookup(edges, {"high": _least_neighbours(edges)}, ["low"]).select(
+        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("least").alias("low"),
+        moved.alias("moved"),
+    )

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.gold.keys import with_unknown_member
+from tillhouse.session import run_together
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import WriteListener
+from tillhouse.storage.table import Table, WriteListener
 from tillhouse.warehouse.layout import DAILY_SALES, FACT_SALES
 from tillhouse.warehouse.targets import Warehouse
 
@@ -59,11 +60,13 @@ def control_totals(lake: Lake, warehouse: Warehouse) -> DataFrame:
         "dim_date": lake.dim_date,
         "fact_sales": lake.fact_sales,
     }
-    nothing = lake.spark.range(0)
-    contents = {name: table.read() if table.exists() else nothing for name, table in tables.items()}
-    contents["warehouse_sales"] = warehouse.read(FACT_SALES)
-    contents["mv_daily_sales"] = warehouse.read(DAILY_SALES)
-    return reduce(DataFrame.union, (_totals(name, rows) for name, rows in contents.items()))
+    readers = {
+        **{name: partial(_rows_if_written, table) for name, table in tables.items()},
+        "warehouse_sales": partial(warehouse.read, FACT_SALES),
+        "mv_daily_sales": partial(warehouse.read, DAILY_SALES),
+    }
+    contents = run_together(lake.spark, *readers.values())
+    return reduce(DataFrame.union, map(_totals, readers, contents))
 
 
 def sales_per_customer_version(dim_customer: DataFrame, facts: DataFrame) -> DataFrame:
@@ -76,6 +79,10 @@ def sales_per_customer_version(dim_customer: DataFrame, facts: DataFrame) -> Dat
     return keys.withColumns({name: F.zeroifnull(name) for name in ("order_count", "net_amount")})
 
 
+def _rows_if_written(table: Table) -> DataFrame:
+    return table.read() if table.exists() else table.spark.range(0)
+
+
 def _totals(name: str, rows: DataFrame) -> DataFrame:
     net = F.zeroifnull(F.sum("net_amount")) if "net_amount" in rows.columns else F.lit(None)
     return rows.agg(
