@@ -57,6 +57,11 @@ def test_foreign_files_do_not_pass_for_a_missing_table(table):
         table.exists()
 
 
+def test_a_path_with_wildcards_is_refused_rather_than_published_empty(lake):
+    with pytest.raises(ValueError, match="wildcards"):
+        lake.table("test/things[1]").replace(things((1, 1, 0)))
+
+
 def test_rows_of_another_shape_are_not_appended(table):
     table.append(things((1, 1, 0)))
     with pytest.raises(ValueError, match="at:string"):

@@ -56,8 +56,8 @@ class Deliveries:
     def _new_to(self, stored: Snapshot) -> DataFrame:
         """Only the stored days on which these records arrived are searched."""
         if stored.folders:
-            day = F.to_date(self.arrived_at).cast("string")
-            stored = stored.only({(d,) for d in self.records.agg(F.collect_set(day)).first()[0]})
+            days = self.records.select(F.to_date(self.arrived_at).alias("_ingestion_date"))
+            stored = stored.only(stored.table.partitions_of(days))
         if not stored.folders:
             return self.records
         names = {self.arrived_at: "_ingested_at", **self.marks}

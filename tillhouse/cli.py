@@ -27,7 +27,7 @@ from tillhouse.gold.repair import repair_dim_customer
 from tillhouse.plans.marts import publish_marts
 from tillhouse.plans.nightly import RunOptions, Sources, adopt_dimensions, run_night
 from tillhouse.quality.gates import enforce_order_gate
-from tillhouse.session import build_session
+from tillhouse.session import build_session, single_machine
 from tillhouse.silver.customers import customer_refinery
 from tillhouse.silver.legacy import backfill_orders
 from tillhouse.silver.orders import order_refinery, reprocess_day
@@ -36,7 +36,7 @@ from tillhouse.silver.refinery import Refinery
 from tillhouse.sources.crm_pages import read_page_files
 from tillhouse.sources.database import Database, read_source_table
 from tillhouse.sources.extracts import extract, extracts, read_extract
-from tillhouse.sources.order_files import read_order_files
+from tillhouse.sources.order_files import ORDER_FILE_PATTERN, read_order_files
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import exclusive_run
 from tillhouse.storage.upkeep import compact, published_tables, superseded_paths
@@ -51,9 +51,11 @@ _OPTIONS = {
     "--run-day": {"type": date.fromisoformat, "help": "the day of the run; today by default"},
     "--batch-id": {"help": "the name of the run; its start time by default"},
     "--take-over": {**_SWITCH, "help": "run although a killed process still holds the lake"},
+    "--cores": {"type": int, "help": "run on this machine, with so many cores"},
     "--extracts": {"required": True, "help": "a folder of Parquet extracts"},
     "--input-path": {"required": True, "help": "a folder, a Parquet extract or a database table"},
     "--csv": {**_SWITCH, "help": "the input is a landing folder with the day's CSV files"},
+    "--pattern": {"default": ORDER_FILE_PATTERN, "help": "which of its files to read"},
     "--all-days": {**_SWITCH, "help": "load every delivery in the extract, not only the day's"},
     "--waive": {"nargs": "*", "default": (), "help": "validation rules to switch off"},
     "--pages": {**_SWITCH, "help": "the input is an extract of the API's replies"},
@@ -74,7 +76,7 @@ _OPTIONS = {
     "names": {"nargs": "*", "help": "the marts to publish; all by default"},
     "--versions-kept": {"type": int, "default": 2, "help": "how many versions count as in use"},
 }
-_COMMON_OPTIONS = ("--lake", "--run-day", "--batch-id", "--take-over")
+_COMMON_OPTIONS = ("--lake", "--run-day", "--batch-id", "--take-over", "--cores")
 _DATABASE = ("--jdbc-url", "--jdbc-properties")
 _LANDINGS = ("--order-files", "--page-files")
 _HISTORY = ("--overwrite-names", "--expire-deleted")
@@ -124,11 +126,11 @@ def adopt(lake: Lake, batch: Batch, args: Namespace) -> Report:
     return {**adopt_dimensions(lake, *dimensions), **import_history(lake, history)}
 
 
-@_command("--input-path", "--csv", "--all-days", "--waive")
+@_command("--input-path", "--csv", "--pattern", "--all-days", "--waive")
 def ingest_orders(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Validate order records and land them in Bronze."""
     if args.csv:
-        records = read_order_files(lake.spark, args.input_path, batch.started_at)
+        records = read_order_files(lake.spark, args.input_path, batch.started_at, args.pattern)
         return load_orders(lake, records, args.waive)
     day = None if args.all_days else batch.day
     return load_order_extract(lake, args.input_path, day, args.waive)
@@ -293,7 +295,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
-    lake = Lake(build_session(), args.lake)
+    spark = build_session(settings=single_machine(args.cores) if args.cores else None)
+    lake = Lake(spark, args.lake)
     batch = Batch.nightly(args.run_day or datetime.now(UTC).date(), args.batch_id)
     hold = exclusive_run(lake, batch.id, take_over=args.take_over)
     with hold if args.holds_lake else nullcontext():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import net, summed
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import shuffle_tasks
 
 # 2**14 registers take about 8 KB and give a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
@@ -50,7 +51,7 @@ def order_value_percentiles(orders: DataFrame, dim_customer: DataFrame) -> DataF
         for index, name in enumerate(PERCENTILES)
     ]
     return (
-        lookup(orders, segments, ["order_id"])
+        _in_few_tasks(lookup(orders, segments, ["order_id"]))
         .groupBy(F.year("order_date").alias("order_year"), or_unknown("segment"))
         .agg(F.count("*").alias("order_count"), *percentiles)
     )
@@ -59,7 +60,7 @@ def order_value_percentiles(orders: DataFrame, dim_customer: DataFrame) -> DataF
 def best_sellers(orders: DataFrame) -> DataFrame:
     """The products in about one of every 200 of a year's orders, or more."""
     most_that_qualify = int(1 / BEST_SELLER_SHARE) * 2
-    years = orders.groupBy(F.year("order_date").alias("order_year")).agg(
+    years = _in_few_tasks(orders).groupBy(F.year("order_date").alias("order_year")).agg(
         F.expr(f"approx_top_k(product_id, {most_that_qualify}, {TRACKED_PRODUCTS})").alias("top"),
         F.count("*").alias("year_orders"),
     )
@@ -67,3 +68,8 @@ def best_sellers(orders: DataFrame) -> DataFrame:
         "order_year", F.inline("top").alias("product_id", "orders_estimate"), "year_orders"
     )
     return products.where(F.col("orders_estimate") >= F.col("year_orders") * BEST_SELLER_SHARE)
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's summaries are merged in one task, so their number must not grow with the files."""
+    return rows.coalesce(shuffle_tasks(rows.sparkSession))

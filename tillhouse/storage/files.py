@@ -35,7 +35,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
     if not system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+        error = FileExistsError if system.exists(destination) else OSError
+        raise error(f"could not move {source} to {target}")
 
 
 class TemporaryFolder:

@@ -126,7 +126,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that some rows belong to."""
-        return set(map(tuple, rows.agg(F.collect_set(self.partition())).first()[0]))
+        return {tuple(values) for (values,) in rows.select(self.partition()).distinct().collect()}
 
     def partition(self) -> Column:
         """A row's partition. There are no more different ones than a table has folders."""
@@ -192,6 +192,8 @@ class Table:
         counted.write.partitionBy(*self.partition_by).parquet(target)
         count = written.get["rows"]
         paths = files.glob(self.spark, target + "/*=*" * len(self.partition_by)) if count else []
+        if count and not paths:
+            raise ValueError(f"{target} cannot be listed; a table's path must not hold wildcards")
         return count, [path[path.index(load) :] for path in paths]
 
     def _refuse_foreign_files(self) -> None:
