@@ -1,5 +1,8 @@
+import re
+from contextlib import suppress
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +54,45 @@ def test_times_must_be_real_and_written_exactly():
     assert_reads(parsing.read_date, {"2024-02-29": date(2024, 2, 29), "2024-2-9": None})
 
 
+def rounded_number(cell, places, limit, shift=0):
+    """What Python's own decimal arithmetic makes of a plain number."""
+    if not re.fullmatch(r" *[+-]?[0-9.]+ *", cell):
+        return None
+    exact = Context(prec=200, rounding=ROUND_HALF_UP)
+    with suppress(ArithmeticError):
+        number = exact.quantize(exact.scaleb(Decimal(cell), shift), Decimal(10) ** -places)
+        return number if abs(number) < limit else None
+
+
+def test_numbers_of_any_length_are_read_as_exact_arithmetic_reads_them():
+    wholes = ["", "0", "9", "999", "99999999", "2147483647", "2147483649", "0" * 45 + "7", "8" * 45]
+    places = ["", ".", ".0", ".005", ".994" + "9" * 45, ".99995", "." + "0" * 45 + "1", ".1.2"]
+    spellings = product(["", " ", "+", " -", "--"], wholes, places, ["", " ", "%", "e1"])
+    cells = list(map("".join, spellings))
+
+    def discount(cell):
+        if "%" not in cell:
+            return rounded_number(cell, 4, 10)
+        first_number = re.search(r"[0-9]+(\.[0-9]+)?", cell)
+        return first_number and rounded_number(first_number[0], 4, 10, shift=-2)
+
+    integers = {cell: None if "." in cell else rounded_number(cell, 0, 2**31) for cell in cells}
+    assert_reads(parsing.read_integer, integers)
+    assert_reads(parsing.read_price, {cell: rounded_number(cell, 2, 10**8) for cell in cells})
+    assert_reads(parsing.read_discount, {cell: discount(cell) for cell in cells})
+
+
+def test_a_time_is_real_just_if_the_calendar_has_it():
+    years = ["0000", "0002", "1582", "1900", "2000", "9999"]
+    days = ["00-10", "02-28", "02-29", "04-31", "10-10", "12-00", "12-31", "13-01"]
+    clocks = ["00:00:00", "23:59:59", "23:59:60", "23:60:00", "24:00:00"]
+    expected = dict.fromkeys(f"{y}-{day} {clock}" for y, day, clock in product(years, days, clocks))
+    for cell in expected:
+        with suppress(ValueError):
+            expected[cell] = datetime.fromisoformat(cell)
+    assert_reads(parsing.read_timestamp, expected)
+
+
 def test_known_status_spellings_are_replaced():
     expected = {" Done ": "completed", "In Transit": "shipped", "WEIRD": "weird", None: None}
     assert_reads(text.standard_status, expected)

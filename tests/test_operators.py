@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.rows import frame, values
 from tests.settings import settings
-from tillhouse.operators.as_of import join_as_of
+from tillhouse.operators.as_of import Versions
 from tillhouse.operators.best import greatest_per_key
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.constraints import ConstraintViolation, require_key
@@ -137,7 +137,8 @@ def test_as_of_handles_boundaries_gaps_and_nested_versions(short_history):
     )
     asked = [*((n, "A", day(n)) for n in range(13)), (13, None, day(5)), (14, "B", day(5))]
     rows = frame("id int, member string, day date", asked)
-    joined = join_as_of(rows, versions, "member", "version_key", "day", ["id"], short_history)
+    history = Versions(versions, "member", "version_key", short_history)
+    joined = history.join_as_of(rows, "day", ["id"])
     _, keys, match_types = zip(*values(joined, "id", "version_key", "match_type"))
     assert keys == (1, 1, None, 2, 2, 4, 3, 2, 2, None, 5, 5, None, None, None)
     assert match_types[:4] == ("earliest", "earliest", None, "valid")
@@ -158,8 +159,8 @@ def test_as_of_equals_brute_force_when_short_and_long_histories_mix():
         return own[0][1] if own and on < own[0][0] else (None, *valid)[-1]
 
     layout = "member string, key int, effective_date date, expiry_date date"
-    rows = frame("member string, day date", asked)
-    joined = join_as_of(rows, frame(layout, versions), "member", "key", "day", ["day"], 3)
+    histories = Versions(frame(layout, versions), "member", "key", short_history=3)
+    joined = histories.join_as_of(frame("member string, day date", asked), "day", ["day"])
     assert values(joined, "member", "day", "key") == [(*row, answer(*row)) for row in asked]
 
 
@@ -196,14 +197,15 @@ def test_repeated_pairs_are_exact_for_any_block_size(block_size):
     baskets = [random.sample(range(40), random.choice([1, 2, 3, 3, 6, 20])) for _ in range(25)]
     contents = [(number, item) for number, items in enumerate(baskets) for item in items]
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    found = repeated_pairs(frame("basket int, item int", contents), block_size)
+    found, basket_count = repeated_pairs(frame("basket int, item int", contents), block_size)
+    assert basket_count == len(baskets)
     assert values(found) == sorted((*pair, count) for pair, count in counts.items() if count > 1)
 
 
 def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     giant = spark.range(300_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     contents = giant.union(frame("basket int, item bigint", [(1, 5), (1, 6), (2, 6), (2, -1)]))
-    assert values(repeated_pairs(contents)) == [(5, 6, 2)]
+    assert values(repeated_pairs(contents)[0]) == [(5, 6, 2)]
 
 
 def test_a_broken_key_is_named():

@@ -15,7 +15,7 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import date_key, order_month_columns
 from tillhouse.gold.dim_customer import current_versions
 from tillhouse.gold.keys import UNKNOWN_KEY
-from tillhouse.operators.as_of import join_as_of
+from tillhouse.operators.as_of import Versions
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.upsert import insert_absent, upsert
 from tillhouse.session import run_together
@@ -66,49 +66,36 @@ def with_measures(keyed_orders: DataFrame) -> DataFrame:
     return keyed_orders.withColumns(derived).select(*COLUMNS, *SOURCE_COLUMNS)
 
 
-def with_current_members(
-    orders: DataFrame,
-    dim_customer: DataFrame,
-    dim_product: DataFrame,
-    customer_columns: Sequence[str] = (),
-    product_columns: Sequence[str] = (),
-    spread_by: Sequence[str] = ("order_id",),
+def with_current_keys(
+    orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
-    """Add the keys, and any further columns, of each order's present customer and product."""
-    members = {
-        "customer_id": current_versions(dim_customer).select(
-            "customer_id", "customer_key", *customer_columns
-        ),
-        "product_id": dim_product.select("product_id", "product_key", *product_columns),
+    """Add the keys of each order's product, and of its customer's present version."""
+    keys = {
+        "customer_id": current_versions(dim_customer).select("customer_id", "customer_key"),
+        "product_id": dim_product.select("product_id", "product_key"),
     }
-    matched = lookup(orders, members, spread_by)
-    return matched.withColumns(_or_unknown("customer_key", "product_key"))
+    return lookup(orders, keys, ["order_id"]).fillna(UNKNOWN_KEY, ["customer_key", "product_key"])
 
 
 def with_customer_at_order(
-    orders: DataFrame,
-    dim_customer: DataFrame,
-    columns: Sequence[str] = (),
-    spread_by: Sequence[str] = ("order_id",),
+    orders: DataFrame, dim_customer: DataFrame, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Set ``customer_key``, and any further columns, from the version valid on the order's day.
 
     ``match_type`` is valid, or earliest for an order older than all versions, or else unknown.
     """
-    versions = dim_customer.select(
-        "customer_id", "customer_key", "effective_date", "expiry_date", *columns
-    )
+    needed = ("customer_id", "customer_key", "effective_date", "expiry_date", *columns)
+    versions = Versions(dim_customer.select(*needed), member="customer_id", key="customer_key")
     dated = orders.drop("customer_key").withColumn("_day", F.to_date("order_date"))
-    matched = join_as_of(dated, versions, "customer_id", "customer_key", "_day", spread_by)
-    keyed = matched.withColumns(_or_unknown("customer_key"))
-    return keyed.fillna("unknown", ["match_type"]).drop("_day")
+    matched = versions.join_as_of(dated, "_day", spread_by=["order_id"])
+    return matched.fillna({"customer_key": UNKNOWN_KEY, "match_type": "unknown"}).drop("_day")
 
 
 def with_product_key(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Set ``product_key`` from the product's id."""
     keys = {"product_id": dim_product.select("product_id", "product_key")}
     matched = lookup(orders.drop("product_key"), keys, ["order_id"])
-    return matched.withColumns(_or_unknown("product_key"))
+    return matched.fillna(UNKNOWN_KEY, ["product_key"])
 
 
 def sales_facts(
@@ -119,7 +106,7 @@ def sales_facts(
     if as_of:
         keyed = with_customer_at_order(with_product_key(orders, dim_product), dim_customer)
     else:
-        keyed = with_current_members(orders, dim_customer, dim_product)
+        keyed = with_current_keys(orders, dim_customer, dim_product)
     return with_measures(keyed)
 
 
@@ -193,10 +180,6 @@ def _progress(pending: Backlog) -> dict[str, Any]:
     return {**pending.notes, "silver_run": pending.source.notes.get("runs", 0)}
 
 
-def _or_unknown(*keys: str) -> dict[str, Column]:
-    return {key: F.coalesce(key, F.lit(UNKNOWN_KEY)) for key in keys}
-
-
 def _stamped(facts: DataFrame, batch_id: str) -> DataFrame:
     batch = F.lit(batch_id)
     return facts.withColumns(

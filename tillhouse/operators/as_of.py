@@ -1,6 +1,11 @@
-"""Joins to the version of a Type 2 dimension that was valid on a given day."""
+"""Joins to the version of a Type 2 dimension that was valid on a given day.
+
+A row finds its member's history by an equi-join and picks from it. A long history is first narrowed
+down to two candidates for each day that occurs, so no row ever meets many versions.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,77 +14,81 @@ from tillhouse.operators.best import first_per_key, greatest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
-# A history of at most this many versions travels as one row.
-SHORT_HISTORY = 64
 
+@dataclass(frozen=True)
+class Versions:
+    """The versions of some members, with their ``effective_date`` and ``expiry_date``.
+
+    Attributes:
+        rows: one row per version.
+        member: the column that names a version's member, here and in the rows that are joined.
+        key: the column with the version's own key.
+        short_history: up to this many versions travel as one row. It has no effect on results.
+    """
 
-def join_as_of(
-    rows: DataFrame,
-    versions: DataFrame,
-    member: str,
-    version_key: str,
-    day: str,
-    spread_by: Sequence[str],
-    short_history: int = SHORT_HISTORY,
-) -> DataFrame:
-    """Give each row the columns of its member's version on ``day``, and a ``match_type``.
+    rows: DataFrame
+    member: str
+    key: str
+    short_history: int = 64
 
-    A version is ``valid`` from its ``effective_date`` up to, but not on, its ``expiry_date``. Of
-    overlapping ones the latest wins, then the highest ``version_key``. A day before all versions
-    gets the ``earliest`` one. Any other row keeps nulls. Rows are neither repeated nor lost.
+    def join_as_of(self, rows: DataFrame, day: str, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row the key and attributes of its member's version, and a ``match_type``.
 
-    A row finds its member's history by an equi-join and picks from it. A long history is first
-    narrowed down to the candidates for each day that occurs, so no row ever meets more than
-    ``short_history`` versions. That number shapes the work and has no effect on the result.
-    """
-    attributes = versions.drop(member, "effective_date", version_key, "expiry_date").columns
-    version = F.struct("effective_date", version_key, "expiry_date", *attributes)
-    in_order = F.sort_array(F.collect_list(version))
-
-    sizes = versions.groupBy(member).agg(F.count("*").alias("_versions"))
-    with_long_history = sizes.where(F.col("_versions") > short_history).select(member)
-    if with_long_history.isEmpty():
-        histories = versions.groupBy(member).agg(in_order.alias("_history"))
-        offered = lookup(rows, {member: histories}, spread_by)
-    else:
-        listed = {member: materialize(with_long_history)}
-        short = lookup(versions, listed, [version_key], "left_anti")
-        long = lookup(versions, listed, [version_key], "left_semi")
-        days = lookup(rows, listed, spread_by, "left_semi").select(member, day).distinct()
-        candidates = _candidates(long, materialize(days), member, version_key, day)
-        offers = {
-            member: short.groupBy(member).agg(in_order.alias("_history")),
-            (member, day): materialize(candidates.groupBy(member, day).agg(in_order.alias("_few"))),
+        A version is ``valid`` from its effective date up to, but not on, its expiry date. Of
+        overlapping ones the latest wins, then the highest key. A ``day`` before all versions gets
+        the ``earliest`` one. Any other row keeps nulls. Rows are neither repeated nor lost.
+        """
+        history, on = F.col("_history"), F.col(day)
+        valid = F.try_element_at(F.filter(history, lambda v: _covers(v, on)), F.lit(-1))
+        version = F.when(on < history[0]["effective_date"], history[0]).otherwise(valid)
+        chosen = self._with_histories(rows, day, spread_by).withColumn("_version", version)
+        has_begun = F.col("_version.effective_date") <= on
+        return chosen.select(
+            *rows.columns,
+            *(F.col("_version")[name].alias(name) for name in (self.key, *self._attributes())),
+            F.when(has_begun, "valid").when(~has_begun, "earliest").alias("match_type"),
+        )
+
+    def _with_histories(self, rows: DataFrame, day: str, spread_by: Sequence[str]) -> DataFrame:
+        """Add ``_history``: a few versions in order, with the right one among them."""
+        sizes = self.rows.groupBy(self.member).count()
+        with_long_history = sizes.where(F.col("count") > self.short_history).select(self.member)
+        if with_long_history.isEmpty():
+            return lookup(rows, {self.member: self._packed(self.rows, "_history")}, spread_by)
+
+        listed = {self.member: materialize(with_long_history)}
+        short = lookup(self.rows, listed, [self.key], "left_anti")
+        long = lookup(self.rows, listed, [self.key], "left_semi")
+        days = lookup(rows, listed, spread_by, "left_semi").select(self.member, day).distinct()
+        candidates = self._candidates(long, materialize(days), day)
+        histories = {
+            self.member: self._packed(short, "_whole"),
+            (self.member, day): materialize(self._packed(candidates, "_narrowed", day)),
         }
-        offered = lookup(rows, offers, spread_by)
-        offered = offered.withColumn("_history", F.coalesce("_history", "_few"))
+        either = F.coalesce("_whole", "_narrowed")
+        return lookup(rows, histories, spread_by).withColumn("_history", either)
 
-    chosen = offered.withColumn("_version", _pick(F.col("_history"), F.col(day)))
-    has_begun = F.col("_version.effective_date") <= F.col(day)
-    return chosen.select(
-        *rows.columns,
-        *(F.col("_version")[name].alias(name) for name in (version_key, *attributes)),
-        F.when(has_begun, "valid").when(~has_begun, "earliest").alias("match_type"),
-    )
+    def _candidates(self, versions: DataFrame, days: DataFrame, day: str) -> DataFrame:
+        """For each of a member's days, its earliest version and the best one valid then, if any.
 
+        Only distinct days meet distinct periods, so the calendar bounds the work for a member.
+        """
+        period, rank = ["effective_date", "expiry_date"], ["effective_date", self.key]
+        periods = greatest_per_key(versions, [self.member, *period], [self.key])
+        met = lookup(periods, {self.member: days}, [self.key], "inner")
+        valid = met.where(_covers(F.struct(*period), F.col(day)))
+        earliest = days.join(first_per_key(versions, [self.member], rank), self.member)
+        return greatest_per_key(valid, [self.member, day], rank).unionByName(earliest)
 
-def _pick(history: Column, day: Column) -> Column:
-    """The version for a day, out of a history sorted by effective date and key."""
-    valid = F.filter(history, lambda v: (v["effective_date"] <= day) & (day < v["expiry_date"]))
-    latest_valid = F.try_element_at(valid, F.lit(-1))
-    return F.when(day < history[0]["effective_date"], history[0]).otherwise(latest_valid)
+    def _packed(self, versions: DataFrame, name: str, *also_by: str) -> DataFrame:
+        version = F.struct("effective_date", self.key, "expiry_date", *self._attributes())
+        in_order = F.sort_array(F.collect_list(version))
+        return versions.groupBy(self.member, *also_by).agg(in_order.alias(name))
 
+    def _attributes(self) -> list[str]:
+        structural = (self.member, self.key, "effective_date", "expiry_date")
+        return [name for name in self.rows.columns if name not in structural]
 
-def _candidates(
-    versions: DataFrame, days: DataFrame, member: str, version_key: str, day: str
-) -> DataFrame:
-    """For each of a member's days, its earliest version and the best one valid then, if any.
 
-    Only distinct days meet distinct periods, so the calendar bounds the work for a member.
-    """
-    rank = ["effective_date", version_key]
-    periods = greatest_per_key(versions, [member, "effective_date", "expiry_date"], [version_key])
-    covers = (F.col("effective_date") <= F.col(day)) & (F.col(day) < F.col("expiry_date"))
-    valid = lookup(periods, {member: days}, [version_key], "inner").where(covers)
-    earliest = days.join(first_per_key(versions, [member], rank), member)
-    return greatest_per_key(valid, [member, day], rank).unionByName(earliest)
+def _covers(version: Column, day: Column) -> Column:
+    return (version["effective_date"] <= day) & (day < version["expiry_date"])

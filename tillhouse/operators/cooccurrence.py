@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_with_figures
 
 BLOCK_SIZE = 64
 
 _PAIR = ["item_a", "item_b"]
 
 
-def repeated_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def repeated_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> tuple[DataFrame, int]:
     """Count the ``baskets`` shared by ``item_a`` and a greater ``item_b``, if there are several.
 
     ``contents`` has one row per ``basket`` and ``item`` and is read more than once. ``block_size``
-    shapes the work and has no effect on the result.
+    shapes the work and has no effect on the result. Returns the pairs and the number of baskets.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
+    is_large = F.col("size") > block_size
+    large, figures = materialize_with_figures(sizes, keep=is_large, baskets=F.count("*"))
     if large.isEmpty():
         counts = _count(_pairs_inside(_packed(contents, "basket")))
     else:
@@ -35,7 +36,7 @@ def repeated_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
             F.struct("size", "basket").alias("basket"), "item"
         )
         counts = _count_with_large_baskets(ordinary, materialize(ranked), block_size)
-    return counts.where(F.col("baskets") >= 2)
+    return counts.where(F.col("baskets") >= 2), figures["baskets"]
 
 
 def _count_with_large_baskets(ordinary: DataFrame, large: DataFrame, block_size: int) -> DataFrame:

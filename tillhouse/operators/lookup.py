@@ -22,6 +22,8 @@ def lookup(
     tables: Mapping[Key, DataFrame],
     spread_by: Sequence[str],
     how: str = "left",
+    *,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to each table on the column or columns under which it is listed.
 
@@ -29,10 +31,14 @@ def lookup(
     which the rows of a hot key (a reseller, the null of guests, the unknown member) would meet in
     one task. Those keys are found first, their rows are salted by a hash of ``spread_by``, and only
     their table rows are repeated for each salt. ``how`` is inner or one of the left joins.
+
+    Hot keys are looked for in ``sized_like`` if it is given: a frame with at least as many rows per
+    key that is cheaper to read.
     """
     joins = {(on,) if isinstance(on, str) else on: table for on, table in tables.items()}
     shuffled = [key for key, table in joins.items() if not is_small(table)]
-    hot = dict(zip(shuffled, hot_keys(rows, shuffled, SALTED_KEYS)))
+    gauged = rows if sized_like is None else sized_like
+    hot = dict(zip(shuffled, hot_keys(gauged, shuffled, SALTED_KEYS)))
     for key, table in joins.items():
         if (is_hot := hot.get(key)) is None:
             rows = rows.join(table, list(key), how)

@@ -34,10 +34,7 @@ def upsert(
 
     ours, theirs = F.struct(*precedence), F.col("_stored.precedence")
     known = F.struct(ours.alias("precedence"), table.partition().alias("partition"), *keep_stored)
-    rivals = stored.read().select(*keys, known.alias("_stored"))
-    if is_small(arriving.select(*keys)) and not is_small(rivals):
-        # The stored keys are then sifted where they lie, and never shuffled.
-        rivals = rivals.join(arriving.select(*keys), list(keys), "left_semi")
+    rivals = _narrowed(stored.read().select(*keys, known.alias("_stored")), arriving.select(*keys))
 
     is_new = F.col("_stored").isNull()
     wins = ~is_new & (ours >= theirs if ties_replace else ours > theirs)
@@ -72,10 +69,18 @@ def insert_absent(
     """Append the rows whose key the table lacks, and return how many those were."""
     stored = table.snapshot()
     if stored.folders:
-        rows = rows.join(stored.read(), list(keys), "left_anti").select(*rows.columns)
+        present = _narrowed(stored.read().select(*keys), rows.select(*keys))
+        rows = rows.join(present, list(keys), "left_anti").select(*rows.columns)
     return table.publish(rows, keep=stored, notes=notes)
 
 
+def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored rows for a join to ``keys``. If those are few, a large table is spared the shuffle."""
+    if is_small(keys) and not is_small(stored):
+        return stored.join(keys, keys.columns, "left_semi")
+    return stored
+
+
 def _exchange(
     stored: Snapshot,
     partitions: set[Partition],

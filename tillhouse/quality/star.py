@@ -58,23 +58,18 @@ def history_violations(dim_customer: DataFrame) -> DataFrame:
 
 def orphan_keys(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The keys that facts use and their dimensions lack. The unknown member is always there."""
-
-    def usage(orders: DataFrame, name: str, key: Column) -> DataFrame:
-        keys = (F.lit(name).alias("dimension_name"), key.cast("bigint").alias("missing_key"))
-        return orders.groupBy(*keys).agg(
-            F.count("*").alias("order_count"), F.min("order_id").alias("first_order_id")
-        )
-
-    def missing(name: str, dimension: DataFrame) -> DataFrame:
-        key = F.col(f"{name}_key")
-        used = usage(facts.where(key != UNKNOWN_KEY), name, key)
-        return used.join(dimension, F.col("missing_key") == key, "left_anti")
-
-    off_calendar = facts.where(~in_standard_calendar(F.to_date("order_date")))
+    missing = {
+        "date": F.when(~in_standard_calendar(F.to_date("order_date")), date_key("order_date")),
+        "customer": F.when(~F.col("customer_known"), F.col("customer_key")),
+        "product": F.when(~F.col("product_known"), F.col("product_key")),
+    }
     return (
-        usage(off_calendar, "date", date_key("order_date"))
-        .unionByName(missing("customer", dim_customer))
-        .unionByName(missing("product", dim_product))
+        with_key_checks(facts, dim_customer, dim_product)
+        .withColumns(missing)
+        .unpivot("order_id", list(missing), "dimension_name", "missing_key")
+        .where(F.col("missing_key") != UNKNOWN_KEY)
+        .groupBy("dimension_name", "missing_key")
+        .agg(F.count("*").alias("order_count"), F.min("order_id").alias("first_order_id"))
     )
 
 

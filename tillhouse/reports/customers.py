@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import count_and_net, summed
-from tillhouse.gold.dim_customer import current_versions
 from tillhouse.operators.best import greatest_per_key
 from tillhouse.operators.ordering import count_smaller
 from tillhouse.storage.scratch import materialize
@@ -19,10 +18,12 @@ def best_customers(orders: DataFrame, dim_customer: DataFrame, places: int = 10)
     order = [F.desc("net_amount"), "customer_id"]
     known = orders.where(F.col("customer_id").isNotNull())
     best = known.groupBy("customer_id").agg(*count_and_net()).orderBy(*order).limit(places)
-    return (
-        best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-        .join(current_versions(dim_customer), "customer_id", "left")
-        .select("place", "customer_id", "full_name", "segment", "order_count", "net_amount")
+    placed = best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    # An inner join can broadcast the few places, where an outer one would shuffle the dimension.
+    named = placed.join(dim_customer.where("is_current"), "customer_id")
+    candidates = named.unionByName(placed, allowMissingColumns=True)
+    return greatest_per_key(candidates, ["place"], ["customer_key"]).select(
+        "place", "customer_id", "full_name", "segment", "order_count", "net_amount"
     )
 
 

@@ -69,13 +69,12 @@ def bought_together(orders: DataFrame) -> DataFrame:
         F.struct("customer_id", "order_date").alias("basket"), F.col("product_id").alias("item")
     )
     contents = materialize(checkouts.distinct())
-    pairs, popularity, all_baskets = run_together(
+    (found, all_baskets), popularity = run_together(
         orders.sparkSession,
-        lambda: materialize(repeated_pairs(contents)),
+        lambda: repeated_pairs(contents),
         lambda: materialize(contents.groupBy("item").count()),
-        contents.select("basket").distinct().count,
     )
-    pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
+    pairs = materialize(found.toDF("product_a", "product_b", "pair_baskets"))
     sides = {f"product_{s}": popularity.toDF(f"product_{s}", f"baskets_{s}") for s in "ab"}
     lift = ratio(
         F.col("pair_baskets") * float(all_baskets),

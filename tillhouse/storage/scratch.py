@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.storage.files import TemporaryFolder
+from tillhouse.storage.table import PARQUET_OPTIONS
 
 _workspace: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
 
@@ -52,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _workspace.get() or TemporaryFolder(spark, shared_folder(spark))
     path = f"{folder.path}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import joined_fields
 from tillhouse.functions.money import summed
-from tillhouse.gold.fact_sales import with_current_members
+from tillhouse.gold.dim_customer import current_versions
+from tillhouse.gold.keys import UNKNOWN_KEY
 from tillhouse.operators.best import greatest_per_key
+from tillhouse.operators.lookup import lookup
 from tillhouse.silver.orders import order_refinery, typed_orders
 from tillhouse.sources.schemas import ORDER_FIELDS
 from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.storage.progress import backlog
-from tillhouse.storage.scratch import materialize
 
 VERSION_COLUMNS = (
     "_row_hash",
@@ -66,29 +67,26 @@ def publish_order_versions(
     pending = backlog(lake.bronze_orders, lake.order_versions)
     if not pending:
         return
-    arrivals = pending.added.read().withColumn("version_month", _version_month())
-    versions = typed_orders(greatest_per_key(arrivals, ["_row_hash"], ["_ingested_at"]))
-    versions = materialize(
-        versions.select(
-            *("_row_hash", "order_id", "customer_id", "product_id", "status", "net_amount"),
-            F.col("order_date_key").alias("date_key"),
-            "version_month",
-        )
-    )
-    stored = lake.order_versions.snapshot()
+    table = lake.order_versions
+    stored = table.snapshot()
+    arrivals = typed_orders(pending.added.read().withColumn("version_month", _version_month()))
+    versions = greatest_per_key(arrivals, ["_row_hash"], ["_ingested_at"])
     if stored.folders:
-        same_months = stored.only(lake.order_versions.partitions_of(versions))
+        same_months = stored.only(table.partitions_of(arrivals))
         versions = versions.join(same_months.read(), "_row_hash", "left_anti")
-    enriched = with_current_members(
-        versions,
-        lake.dim_customer.read() if dim_customer is None else dim_customer,
-        lake.dim_product.read() if dim_product is None else dim_product,
-        customer_columns=["segment"],
-        product_columns=["category_l1"],
-        spread_by=["_row_hash"],
+
+    customers = current_versions(lake.dim_customer.read() if dim_customer is None else dim_customer)
+    products = lake.dim_product.read() if dim_product is None else dim_product
+    members = {
+        "customer_id": customers.select("customer_id", "customer_key", "segment"),
+        "product_id": products.select("product_id", "product_key", "category_l1"),
+    }
+    enriched = (
+        lookup(versions, members, ["_row_hash"], sized_like=arrivals)
+        .fillna(UNKNOWN_KEY, ["customer_key", "product_key"])
+        .withColumnRenamed("order_date_key", "date_key")
     )
-    rows = enriched.select(*VERSION_COLUMNS, "version_month")
-    lake.order_versions.publish(rows, keep=stored, notes=pending.notes)
+    table.publish(enriched.select(*VERSION_COLUMNS, "version_month"), stored, pending.notes)
 
 
 def _version_month() -> Column:
