@@ -1,10 +1,15 @@
+import csv
 import json
 from datetime import UTC, date, datetime
 from hashlib import sha256
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows
 from tests.rows import source, values
+from tests.settings import settings
 from tillhouse.batch import Batch
 from tillhouse.bronze.customers import load_customer_pages, load_customers
 from tillhouse.bronze.orders import invalid_orders, load_order_extract, load_orders, valid_orders
@@ -99,6 +104,27 @@ def test_landed_files_are_split_into_valid_invalid_and_corrupt(lake, tmp_path, l
     assert load_orders(lake, records) == counts(4, loaded_before=4)
 
 
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    # The garbled fields are made up for the test.
+    random, characters = Random(1), "a ,\"'\\\n\t#\0\ufeffé😀"
+    written = [
+        ["".join(random.choices(characters, k=random.randrange(5))) or None for _ in ORDER_FIELDS]
+        for _ in range(500)
+    ]
+    with open(tmp_path / "orders.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([ORDER_FIELDS, *written])
+    found = read_order_files(spark, str(tmp_path)).select(*ORDER_FIELDS)
+    assert_same_rows(found.collect(), written)
+
+
+def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("\n".join([HEADER, *map(record, range(200))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        records = read_order_files(spark, str(tmp_path), single_line=True)
+        ids, tasks = zip(*records.select("order_id", F.spark_partition_id()).collect())
+    assert sorted(map(int, ids)) == list(range(200)) and len(set(tasks)) > 3
+
+
 def test_a_night_without_files_is_empty_but_a_missing_folder_is_an_error(lake, tmp_path):
     assert load_orders(lake, read_order_files(lake.spark, str(tmp_path))) == counts()
     with pytest.raises(FileNotFoundError):
@@ -137,7 +163,7 @@ def test_a_pull_is_loaded_once(lake):
 def test_broken_pages_and_nameless_records_are_set_aside(lake):
     # The replies, damaged or not, are made up for the test.
     good = json.dumps({"data": [{"city": "Oldtown"}, {"customer_id": "C7", "city": "Été"}]})
-    payloads = [good, good[:-1], good + "}", None]
+    payloads = [good, good[:-1], good + "}", good.replace("u00e9", "u00"), None]
     pages = source("crm_pages", *({"page_id": n, "payload": p} for n, p in enumerate(payloads)))
     load_customers(lake, source("crm_customers", {}), BATCH)
     for _ in range(2):

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.hostile_shop import write_extracts
 from tests.rows import source, values
 from tillhouse.bronze.orders import valid_orders
-from tillhouse.quality import customers, gates, order_feed, order_flow, star
+from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.quality import customers, gates, order_feed, order_flow, queries, star
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -61,6 +63,13 @@ def test_accounts_are_linked_by_mail_or_household_but_not_by_a_placeholder():
     ]
 
 
+def test_the_gate_reports_empty_orders_and_stops_only_when_enforced(spark, tmp_path):
+    data_dir = write_extracts(tmp_path, {})
+    assert values(queries.bronze_quality_gate(spark, data_dir), "passed") == [False, False]
+    with pytest.raises(ConstraintViolation, match="not_empty"):
+        queries.bronze_quality_gate(spark, data_dir, enforce=True)
+
+
 def test_each_dimension_gets_its_own_verdict():
     facts = source("order_history", {"customer_key": -1}, {"order_id": "O2", "product_key": 9})
     dimensions = source("prior_dim_customer", {}), source("prior_dim_product", {})

@@ -80,7 +80,7 @@ def ingest_products(
 ) -> DataFrame:
     """Bronze products after a full refresh from the catalog."""
     lake = Lake.scratch(spark)
-    catalog = extract(spark, data_dir, "product_catalog")
+    catalog = products.read_catalog(spark, extract_path(data_dir, "product_catalog"))
     products.load_products(lake, catalog, Batch.nightly(run_day))
     return lake.bronze_products.read()
 

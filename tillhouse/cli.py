@@ -15,7 +15,7 @@ from pathlib import Path
 from tillhouse.batch import Batch, Report
 from tillhouse.bronze.customers import load_customer_pages, load_customers
 from tillhouse.bronze.orders import load_order_extract, load_orders
-from tillhouse.bronze.products import load_products
+from tillhouse.bronze.products import load_products, read_catalog
 from tillhouse.catalog import all_queries
 from tillhouse.gold.customer_history import replay_dimension
 from tillhouse.gold.dim_customer import HistoryPolicy, update_dim_customer
@@ -34,7 +34,7 @@ from tillhouse.silver.orders import order_refinery, reprocess_day
 from tillhouse.silver.products import rebuild_products
 from tillhouse.silver.refinery import Refinery
 from tillhouse.sources.crm_pages import read_page_files
-from tillhouse.sources.database import Database, read_source_table
+from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import extract, extracts, read_extract
 from tillhouse.sources.order_files import ORDER_FILE_PATTERN, read_order_files
 from tillhouse.storage.lake import Lake
@@ -56,6 +56,7 @@ _OPTIONS = {
     "--input-path": {"required": True, "help": "a folder, a Parquet extract or a database table"},
     "--csv": {**_SWITCH, "help": "the input is a landing folder with the day's CSV files"},
     "--pattern": {"default": ORDER_FILE_PATTERN, "help": "which of its files to read"},
+    "--single-line": {**_SWITCH, "help": "no field holds a line break, so files can be split"},
     "--all-days": {**_SWITCH, "help": "load every delivery in the extract, not only the day's"},
     "--waive": {"nargs": "*", "default": (), "help": "validation rules to switch off"},
     "--pages": {**_SWITCH, "help": "the input is an extract of the API's replies"},
@@ -126,11 +127,13 @@ def adopt(lake: Lake, batch: Batch, args: Namespace) -> Report:
     return {**adopt_dimensions(lake, *dimensions), **import_history(lake, history)}
 
 
-@_command("--input-path", "--csv", "--pattern", "--all-days", "--waive")
+@_command("--input-path", "--csv", "--pattern", "--single-line", "--all-days", "--waive")
 def ingest_orders(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Validate order records and land them in Bronze."""
     if args.csv:
-        records = read_order_files(lake.spark, args.input_path, batch.started_at, args.pattern)
+        records = read_order_files(
+            lake.spark, args.input_path, batch.started_at, args.pattern, args.single_line
+        )
         return load_orders(lake, records, args.waive)
     day = None if args.all_days else batch.day
     return load_order_extract(lake, args.input_path, day, args.waive)
@@ -150,10 +153,7 @@ def ingest_customers(lake: Lake, batch: Batch, args: Namespace) -> Report:
 @_command("--input-path", *_DATABASE)
 def ingest_products(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Replace Bronze products with the catalog."""
-    if database := _database(lake, args):
-        catalog = read_source_table(database, args.input_path, "product_catalog", "created_at")
-    else:
-        catalog = read_extract(lake.spark, args.input_path, "product_catalog")
+    catalog = read_catalog(lake.spark, args.input_path, _database(lake, args))
     return load_products(lake, catalog, batch)
 
 

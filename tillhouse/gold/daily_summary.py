@@ -31,7 +31,7 @@ def daily_corrections(history: DataFrame, silver: DataFrame) -> DataFrame:
     )
     signed = entries.where(F.col("sale").isNotNull()).select("sign", "sale.*")
     return (
-        signed.withColumn("quantity", F.col("quantity") * F.col("sign"))
+        signed.withColumn("quantity", F.col("quantity").cast("bigint") * F.col("sign"))
         .groupBy(date_key("order_date").alias("date_key"))
         .agg(*sales_totals(order_count=F.sum("sign")))
     )

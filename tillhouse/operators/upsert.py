@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.placement import together_by
 from tillhouse.operators.skew import is_small
 from tillhouse.storage.scratch import materialize, materialize_with_figures
 from tillhouse.storage.table import Partition, Snapshot, Table
@@ -70,8 +71,11 @@ def insert_absent(
     stored = table.snapshot()
     if stored.folders:
         present = _narrowed(stored.read().select(*keys), rows.select(*keys))
-        rows = rows.join(present, list(keys), "left_anti").select(*rows.columns)
-    return table.publish(rows, keep=stored, notes=notes)
+        absent = rows.join(present, list(keys), "left_anti").select(*rows.columns)
+        return table.publish(absent, keep=stored, notes=notes)
+    if table.partition_by:
+        rows = together_by(rows, F.hash(*table.partition_by))
+    return table.publish(rows, keep=stored, notes=notes, gather=False)
 
 
 def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:

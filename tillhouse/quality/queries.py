@@ -14,11 +14,16 @@ from tillhouse.storage.scratch import scratch_path
 _STORED_STAR = ("order_history", "prior_dim_customer", "prior_dim_product")
 
 
-def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's view of the order feed as it landed, and of Bronze orders as written."""
+def bronze_quality_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """The gate's view of the order feed as it landed, and of Bronze orders as written.
+
+    With ``enforce``, Bronze orders that fail raise an error instead, as in the nightly run.
+    """
     records = extract(spark, data_dir, "order_feed")
     bronze = Lake.scratch(spark).bronze_orders
     order_deliveries(records).land(bronze, valid_orders)
+    if enforce:
+        gates.enforce_order_gate(bronze.read())
     return gates.order_gate(records, "landed").union(gates.order_gate(bronze.read(), "bronze"))
 
 

@@ -1,6 +1,6 @@
 """Run a Silver job on a folder of extracts, in a scratch lake, and return the table it wrote."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +66,16 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver_products.read().select(*products.COLUMNS)
 
 
-def legacy_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders together with those that only the old shop system has."""
+def legacy_orders_backfill(
+    spark: SparkSession, data_dir: str, names: Mapping[str, str] = legacy.LEGACY_NAMES
+) -> DataFrame:
+    """The stored orders together with those that only the old shop system has.
+
+    ``names`` maps that system's columns to today's.
+    """
     lake = Lake.scratch(spark)
-    legacy.backfill_orders(lake, *extracts(spark, data_dir, "order_history", "legacy_orders"))
+    history, exports = extracts(spark, data_dir, "order_history", "legacy_orders")
+    legacy.backfill_orders(lake, history, exports, names)
     return lake.all_orders.read().select(*legacy.COLUMNS)
 
 

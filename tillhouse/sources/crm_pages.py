@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from tillhouse.sources.landing import read_landed
 from tillhouse.sources.schemas import CUSTOMER_FIELDS, SCHEMAS, text_columns
 
-_REPLIES = f"array<struct<data array<struct<{text_columns(CUSTOMER_FIELDS)}>>, _end string>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REPLY = f"struct<data array<struct<{text_columns(CUSTOMER_FIELDS)}>>, _end string>"
+_ENCLOSURE = f"replies array<{_REPLY}>, unreadable string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 def read_page_files(spark: SparkSession, landing: str, pattern: str = "*.json") -> DataFrame:
@@ -33,13 +38,15 @@ def page_records(payload: str) -> Column:
     parser stops after the first value and would overlook whatever follows, so the reply is parsed
     inside an array, in front of an end marker that has to come out as the second element.
     """
-    enclosed = F.concat(F.lit("["), F.col(payload), F.lit(', {"_end": "reached"}]'))
-    replies = F.from_json(enclosed, _REPLIES, _STRICT_JSON)
+    enclosed = F.concat(F.lit('{"replies": ['), F.col(payload), F.lit(', {"_end": "reached"}]}'))
+    parsed = F.from_json(enclosed, _ENCLOSURE, _STRICT_JSON)
     # The lambda names the parsed value, so that the text is parsed once.
-    return F.transform(F.array(replies), _records_if_whole)[0]
+    return F.transform(F.array(parsed), _records_if_whole)[0]
 
 
-def _records_if_whole(replies: Column) -> Column:
+def _records_if_whole(parsed: Column) -> Column:
+    replies = parsed["replies"]
     records = F.get(replies, 0)["data"]
     is_alone = (F.size(replies) == 2) & (F.get(replies, 1)["_end"] == "reached")
-    return F.when(is_alone & F.forall(records, lambda record: record.isNotNull()), records)
+    are_objects = F.forall(records, lambda record: record.isNotNull())
+    return F.when(parsed["unreadable"].isNull() & is_alone & are_objects, records)

@@ -34,17 +34,19 @@ def read_order_files(
     landing: str,
     delivered_at: datetime | None = None,
     pattern: str = ORDER_FILE_PATTERN,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read the files in a landing folder whose names match the pattern; there may be none.
 
-    Without ``delivered_at``, each file counts as delivered when it was last modified.
+    Without ``delivered_at``, each file counts as delivered when it was last modified. One task
+    reads a whole file, unless ``single_line`` promises that no field holds a line break.
     """
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     landed = F.lit(delivered_at) if delivered_at else F.col("_metadata.file_modification_time")
 
     def read(paths: str) -> DataFrame:
-        records = _reader(spark, _RECORD).csv(paths)
+        records = _reader(spark, _RECORD).csv(paths, multiLine=not single_line)
         return records.select("*", name.alias("file_name"), landed.alias("delivered_at"))
 
     return read_landed(spark, landing, pattern, _DELIVERED_RECORD, read)
@@ -109,5 +111,7 @@ def _reader(spark: SparkSession, schema: str) -> DataFrameReader:
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="corrupt_text",
         maxColumns=_MOST_FIELDS,
+        # Nothing escapes the escape. Left at its default, this would swallow quoted NUL characters.
+        charToEscapeQuoteEscaping="\uffff",
         **CSV_DIALECT,
     )
