@@ -10,9 +10,12 @@ from tillhouse.functions.dates import date_key, month_start, order_month_columns
 from tillhouse.functions.money import SALES_TOTALS, count_and_net, ratio, sales_totals, summed
 from tillhouse.functions.text import UNKNOWN, or_unknown
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.skew import is_small
+from tillhouse.session import shuffle_tasks
 from tillhouse.storage.scratch import materialize
 
 CUBE_ATTRIBUTES = ("order_year", "segment", "country", "category_l1")
+_SUBSETS = 2 ** len(CUBE_ATTRIBUTES)
 
 
 def by_day(orders: DataFrame) -> DataFrame:
@@ -131,7 +134,9 @@ def cube(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) ->
     )
     cell, measures = ("grouping_level", *CUBE_ATTRIBUTES), ("order_count", "units", "net_amount")
     sales = _in_every_subset(purchases.groupBy(*CUBE_ATTRIBUTES).agg(*summed(*measures)))
-    by_buyer = purchases.where(F.col("customer_id").isNotNull()).repartition("customer_id")
+    # Spark sizes tasks by the rows that they are sent, not by what those grow into.
+    tasks = shuffle_tasks(orders.sparkSession) * (1 if is_small(orders) else _SUBSETS)
+    by_buyer = purchases.where(F.col("customer_id").isNotNull()).repartition(tasks, "customer_id")
     memberships = _in_every_subset(by_buyer).select(*cell, "customer_id").distinct()
     buyers = memberships.groupBy(*cell).agg(F.count("*").alias("buyers"))
     both = sales.unionByName(buyers, allowMissingColumns=True)
@@ -140,7 +145,7 @@ def cube(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) ->
 
 def _in_every_subset(cells: DataFrame) -> DataFrame:
     """Each row once per ``grouping_level``, whose bits say which attributes are left out."""
-    level = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_ATTRIBUTES) - 1)))
+    level = F.explode(F.sequence(F.lit(0), F.lit(_SUBSETS - 1)))
     kept = {
         name: F.when(F.getbit("grouping_level", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_ATTRIBUTES))
