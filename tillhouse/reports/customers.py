@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import count_and_net, summed
@@ -15,14 +15,15 @@ SCORE_LEVELS = 5
 
 def best_customers(orders: DataFrame, dim_customer: DataFrame, places: int = 10) -> DataFrame:
     """The customers with the greatest net over all their versions, under their present name."""
-    order = [F.desc("net_amount"), "customer_id"]
+    order = [(-F.col("net_amount")).alias("shortfall"), "customer_id"]
     known = orders.where(F.col("customer_id").isNotNull())
     best = known.groupBy("customer_id").agg(*count_and_net()).orderBy(*order).limit(places)
-    placed = best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    # An inner join can broadcast the few places, where an outer one would shuffle the dimension.
-    named = placed.join(dim_customer.where("is_current"), "customer_id")
-    candidates = named.unionByName(placed, allowMissingColumns=True)
-    return greatest_per_key(candidates, ["place"], ["customer_key"]).select(
+    ranking = F.sort_array(F.collect_list(F.struct(*order, "order_count", "net_amount")))
+    entries = best.agg(ranking.alias("ranking")).select(F.posexplode("ranking").alias("n", "entry"))
+    placed = materialize(entries.select((F.col("n") + 1).alias("place"), "entry.*"))
+    # Only these customers' rows of the dimension enter a shuffle.
+    names = current_versions(dim_customer.join(placed, "customer_id", "left_semi"))
+    return placed.join(names, "customer_id", "left").select(
         "place", "customer_id", "full_name", "segment", "order_count", "net_amount"
     )
 
