@@ -45,6 +45,8 @@ def test_a_night_continues_from_adopted_state(run, data_dir):
     stored = run("adopt", "--extracts", data_dir)["rows_added"]
     fact = run("nightly", "--extracts", data_dir, "--incremental", "--as-of")["fact_sales"]
     assert fact["inserted"] and fact["updated"] + fact["kept"] == stored
+    with pytest.raises(FileExistsError, match="in use"):
+        run("adopt", "--extracts", data_dir)
 
 
 def test_csv_files_are_loaded_under_the_run_day(lake, run, tmp_path):

@@ -16,6 +16,7 @@ from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.quality.star import history_violations
 from tillhouse.silver.customers import customers_from_crm
 from tillhouse.silver.orders import orders_from_feed
+from tillhouse.storage.upkeep import superseded_paths
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -205,3 +206,5 @@ def test_a_corrected_order_leaves_its_old_day_in_the_summary(lake):
         daily_summary.refresh_summary(lake, history, orders_from_feed(source("order_feed", record)))
         totals = values(lake.daily_sales.read(), "date_key", "order_count", "net_amount")
         assert totals == [(int(f"202401{day}"), 1, Decimal(20))]
+    removable = superseded_paths(lake.daily_sales, versions_kept=1)
+    assert len(removable) == 2 and not any("load=v1-" in path for path in removable)

@@ -110,6 +110,12 @@ def test_a_run_does_not_start_beside_another(spark, lake):
     assert not lake.bronze_orders.exists()
 
 
+def test_an_adoption_that_stopped_halfway_is_completed(lake):
+    lake.dim_customer.replace(source("prior_dim_customer", {"customer_key": 7}))
+    with_dimensions(lake)
+    assert values(lake.dim_customer.read(), "customer_key") == [7] and lake.dim_product.exists()
+
+
 def test_dimensions_are_adopted_only_once(lake):
     with pytest.raises(FileExistsError, match="history would be lost"):
         with_dimensions(with_dimensions(lake))

@@ -122,9 +122,11 @@ def nightly(lake: Lake, batch: Batch, args: Namespace) -> Report:
 @_command("--extracts")
 def adopt(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Start a lake from the dimensions and orders that an earlier system stored."""
+    if lake.silver_orders.exists():
+        raise FileExistsError(f"{lake.root} is in use and has handed out keys of its own")
     dimensions = extracts(lake.spark, args.extracts, "prior_dim_customer", "prior_dim_product")
     history = extract(lake.spark, args.extracts, "order_history")
-    return {**adopt_dimensions(lake, *dimensions), **import_history(lake, history)}
+    return {**import_history(lake, history), **adopt_dimensions(lake, *dimensions)}
 
 
 @_command("--input-path", "--csv", "--pattern", "--single-line", "--all-days", "--waive")

@@ -7,6 +7,7 @@ from tillhouse.batch import Report, report
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import SALES_TOTALS, sales_totals, summed
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.table import PINNED_VERSION
 
 _SALE = ("order_date", "quantity", "unit_price", "discount_pct")
 
@@ -40,7 +41,7 @@ def daily_corrections(history: DataFrame, silver: DataFrame) -> DataFrame:
 def summarize_history(lake: Lake, history: DataFrame) -> Report:
     """Start the summary afresh from the order history."""
     stored = lake.daily_sales.snapshot()
-    notes = {"history_version": stored.version + 1}
+    notes = {PINNED_VERSION: stored.version + 1}
     days = lake.daily_sales.publish(daily_totals(history), stored.only(()), notes)
     return report(lake.daily_sales.name, days=days)
 
@@ -54,7 +55,7 @@ def refresh_summary(lake: Lake, history: DataFrame, silver: DataFrame) -> Report
     table = lake.daily_sales
     if not table.exists():
         summarize_history(lake, history)
-    base = table.snapshot(table.snapshot().notes["history_version"]).read()
+    base = table.snapshot(table.snapshot().notes[PINNED_VERSION]).read()
     entries = base.unionByName(daily_corrections(history, silver))
     totals = entries.groupBy("date_key").agg(*summed(*SALES_TOTALS))
     return report(table.name, days=table.replace(totals.where(F.col("order_count") > 0)))

@@ -88,15 +88,20 @@ class RunOptions:
 
 
 def adopt_dimensions(lake: Lake, dim_customer: DataFrame, dim_product: DataFrame) -> Report:
-    """Give a new lake the dimensions that an earlier system stored, so that their keys live on."""
-    if lake.dim_customer.exists() or lake.dim_product.exists():
+    """Give a new lake the dimensions that an earlier system stored, so that their keys live on.
+
+    A dimension that the lake has is never replaced, so an adoption that failed can be run again.
+    """
+    offered = {lake.dim_customer: dim_customer, lake.dim_product: dim_product}
+    writes = {
+        table.name: partial(table.replace, rows)
+        for table, rows in offered.items()
+        if not table.exists()
+    }
+    if not writes:
         raise FileExistsError(f"{lake.root} has dimensions already, whose history would be lost")
-    customers, products = run_together(
-        lake.spark,
-        lambda: lake.dim_customer.replace(dim_customer),
-        lambda: lake.dim_product.replace(dim_product),
-    )
-    return report("adopted dimensions", customer_versions=customers, products=products)
+    counts = run_together(lake.spark, *writes.values())
+    return report("adopted dimensions", **dict(zip(writes, counts)))
 
 
 def run_night(

@@ -24,6 +24,9 @@ Partition = tuple[str | None, ...]
 # Called with a table's name and "written" when its data is in place, then with "published".
 WriteListener = Callable[[str, str], None]
 
+# The note in which a job names an earlier version that it still reads, so that this is kept.
+PINNED_VERSION = "pinned_version"
+
 # Parquet would build a dictionary for these columns, only to find that hardly a value repeats.
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": False for name in ("order_id", "_row_hash")}
 

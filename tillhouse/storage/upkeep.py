@@ -5,7 +5,7 @@ from collections import Counter
 
 from tillhouse.storage import files
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import Table, partition_of
+from tillhouse.storage.table import PINNED_VERSION, Table, partition_of
 
 
 def published_tables(lake: Lake) -> list[Table]:
@@ -38,14 +38,15 @@ def compact(table: Table, most_folders: int = 10) -> int:
 
 
 def superseded_paths(table: Table, versions_kept: int = 2) -> list[str]:
-    """The folders that none of the newest versions uses, which an operator may remove.
+    """The folders that no recent or pinned version uses, which an operator may remove.
 
     They include what failed writes left behind, but no write that may still be published.
     """
     if versions_kept < 1:
         raise ValueError("the newest version must be kept")
-    newest = table.snapshot().version
-    kept = range(newest, max(newest - versions_kept, 0), -1)
+    stored = table.snapshot()
+    newest = stored.version
+    kept = [*range(newest, max(newest - versions_kept, 0), -1), stored.notes.get(PINNED_VERSION, 0)]
     in_use = {folder for version in kept for folder in table.snapshot(version).folders}
     depths = {folder.split("/")[0]: folder.count("/") for folder in in_use}
 

@@ -78,7 +78,7 @@ def take_batch(
 def replay(
     lake: Lake, feed: Feed, records: DataFrame, followers: Sequence[Follower] = (), waves: int = 2
 ) -> None:
-    """Pass all stored records of a feed through its stream, to fill or rebuild the live tables.
+    """Pass all stored records of a feed through its stream, to fill a new lake's live tables.
 
     Deliveries are dealt into waves regardless of their time. The stream runs once for each wave,
     resuming from its checkpoint.
