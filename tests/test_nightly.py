@@ -1,7 +1,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.hostile_shop import HostileShop, write_extracts
 from tests.rows import source, values
 from tillhouse.gold.fact_sales import import_history
 from tillhouse.operators.constraints import ConstraintViolation
@@ -90,6 +92,33 @@ def test_incremental_nights_keep_history_and_earlier_keys(spark, lake):
     assert values(exported, "order_id", "customer_key") == [("O1", 3), ("O2", 4), ("old", 1)]
 
 
+def test_incremental_nights_end_with_the_totals_of_one_full_night(spark, lake, tmp_path):
+    data_dir = write_extracts(tmp_path, HostileShop(4).tables())
+    everything = Sources.from_extracts(spark, data_dir)
+    at_once = Lake(spark, str(tmp_path / "at_once"))
+
+    def night_by_night():
+        for day in (date(2024, 3, 14), date(2024, 7, 2), date(2024, 7, 10)):
+            so_far = everything._replace(
+                orders=everything.orders.where(F.col("delivered_at") < day),
+                customers=everything.customers.where(F.col("fetched_at") < day),
+            )
+            run_night(spark, lake.root, so_far, day, options=RunOptions(incremental=True))
+
+    def outcome(finished):
+        tables = (
+            finished.bronze_orders.read(),
+            finished.silver_customers.read().select("customer_id", "_row_hash", "full_name"),
+            finished.refused_sales.read().select("order_id", "refusal"),
+            FolderWarehouse(finished).read(DAILY_SALES),
+        )
+        return list(map(values, tables))
+
+    run_together(spark, night_by_night, lambda: run_night(spark, at_once.root, everything, DAY))
+    expected = outcome(at_once)
+    assert all(expected) and outcome(lake) == expected
+
+
 def test_a_full_night_does_not_drop_imported_history(spark, lake):
     import_history(with_dimensions(lake), source("order_history", {}, {"order_id": "old"}))
     run_night(spark, lake.root, sources([{}]), DAY)

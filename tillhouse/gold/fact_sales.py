@@ -17,6 +17,7 @@ from tillhouse.gold.dim_customer import current_versions
 from tillhouse.gold.keys import UNKNOWN_KEY
 from tillhouse.operators.as_of import Versions
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.skew import is_small
 from tillhouse.operators.upsert import insert_absent, upsert
 from tillhouse.session import run_together
 from tillhouse.storage.lake import Lake
@@ -70,10 +71,7 @@ def with_current_keys(
     orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
     """Add the keys of each order's product, and of its customer's present version."""
-    keys = {
-        "customer_id": current_versions(dim_customer).select("customer_id", "customer_key"),
-        "product_id": dim_product.select("product_id", "product_key"),
-    }
+    keys = _current_keys(dim_customer, dim_product)
     return lookup(orders, keys, ["order_id"]).fillna(UNKNOWN_KEY, ["customer_key", "product_key"])
 
 
@@ -117,13 +115,16 @@ def rebuild_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Rep
     """
     pending = backlog(lake.silver_orders, lake.fact_sales)
     silver = pending.source.read()
-    facts = sales_facts(silver, lake.dim_customer.read(), lake.dim_product.read(), as_of=as_of)
+    dimensions = lake.dim_customer.read(), lake.dim_product.read()
+    facts, progress = sales_facts(silver, *dimensions, as_of=as_of), _progress(pending)
     if lake.fact_sales.snapshot().notes.get("has_history"):
-        return upsert_fact_sales(lake, facts, batch_id, _progress(pending))
+        return upsert_fact_sales(lake, facts, batch_id, progress)
+    # Silver lies by month already, and stays so if the keys are broadcast.
+    shuffled = as_of or not all(map(is_small, _current_keys(*dimensions).values()))
     processed, written = run_together(
         lake.spark,
         silver.count,
-        lambda: lake.fact_sales.replace(_stamped(facts, batch_id), _progress(pending)),
+        lambda: lake.fact_sales.replace(_stamped(facts, batch_id), progress, gather=shuffled),
     )
     return report(lake.fact_sales.name, rows_processed=processed, rows_written=written)
 
@@ -176,6 +177,13 @@ def merge_action(batch_id: str) -> Column:
     )
 
 
+def _current_keys(dim_customer: DataFrame, dim_product: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "customer_id": current_versions(dim_customer).select("customer_id", "customer_key"),
+        "product_id": dim_product.select("product_id", "product_key"),
+    }
+
+
 def _progress(pending: Backlog) -> dict[str, Any]:
     return {**pending.notes, "silver_run": pending.source.notes.get("runs", 0)}
 
