@@ -1,4 +1,6 @@
 import json
+import os
+from datetime import UTC, datetime
 
 import pytest
 
@@ -56,6 +58,16 @@ def test_csv_files_are_loaded_under_the_run_day(lake, run, tmp_path):
     assert lake.bronze_orders.snapshot().partitions() == {("2024-07-01",)}
 
 
+def test_files_that_stay_in_the_landing_folder_are_loaded_under_their_own_day(lake, run, tmp_path):
+    file = tmp_path / "orders_1.csv"
+    file.write_text(f"{','.join(ORDER_FIELDS)}\nO1,,2024-01-15 10:00:00,P1,1,5,,,done\n")
+    landed = datetime(2024, 1, 16, tzinfo=UTC).timestamp()
+    os.utime(file, (landed, landed))
+    command = ("ingest-orders", "--csv", "--all-days", "--input-path", tmp_path)
+    assert [run(*command)["records_valid"] for _ in range(2)] == [1, 0]
+    assert lake.bronze_orders.snapshot().partitions() == {("2024-01-16",)}
+
+
 def test_a_night_can_run_on_landed_files(lake, run, data_dir, tmp_path):
     # The replies, whole and cut off, are made up for the test.
     reply = json.dumps({"data": [{"customer_id": "C1", "city": "oldtown"}]}, indent=1)

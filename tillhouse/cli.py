@@ -57,7 +57,7 @@ _OPTIONS = {
     "--csv": {**_SWITCH, "help": "the input is a landing folder with the day's CSV files"},
     "--pattern": {"default": ORDER_FILE_PATTERN, "help": "which of its files to read"},
     "--single-line": {**_SWITCH, "help": "no field holds a line break, so files can be split"},
-    "--all-days": {**_SWITCH, "help": "load every delivery in the extract, not only the day's"},
+    "--all-days": {**_SWITCH, "help": "load the input's deliveries of all days, not one day's"},
     "--waive": {"nargs": "*", "default": (), "help": "validation rules to switch off"},
     "--pages": {**_SWITCH, "help": "the input is an extract of the API's replies"},
     "--json": {**_SWITCH, "help": "the input is a landing folder with one reply per file"},
@@ -133,8 +133,10 @@ def adopt(lake: Lake, batch: Batch, args: Namespace) -> Report:
 def ingest_orders(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Validate order records and land them in Bronze."""
     if args.csv:
+        # Files of many days keep their own times, so that none is taken for a new delivery.
+        delivered_at = None if args.all_days else batch.started_at
         records = read_order_files(
-            lake.spark, args.input_path, batch.started_at, args.pattern, args.single_line
+            lake.spark, args.input_path, delivered_at, args.pattern, args.single_line
         )
         return load_orders(lake, records, args.waive)
     day = None if args.all_days else batch.day

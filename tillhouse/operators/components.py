@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.skew import is_small
 from tillhouse.storage.scratch import materialize, materialize_with_figures
 
 
@@ -20,9 +21,13 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     not a leader itself. Those who share a value are tied to the smallest of them, not to each
     other, so a value shared by n members costs n edges.
     """
-    shared = materialize(memberships.select(F.col(member).alias("high"), link).distinct())
-    smallest = shared.groupBy(link).agg(F.min("high").alias("low"), F.count("*").alias("members"))
-    ties = lookup(shared, {link: smallest.where(F.col("members") > 1)}, ["high"], "inner")
+    holders = memberships.select(F.col(member).alias("high"), link)
+    spans = holders.groupBy(link).agg(F.min("high").alias("low"), F.max("high").alias("highest"))
+    shared = materialize(spans.where(F.col("low") != F.col("highest")).drop("highest"))
+    if not is_small(shared):
+        # No salt tells copies of one row apart, so they are merged before a shuffle join.
+        holders = materialize(holders.distinct())
+    ties = lookup(holders, {link: shared}, ["high"], "inner")
     edges = materialize(ties.select("high", "low").where(F.col("high") != F.col("low")).distinct())
 
     # Edges run from the greater node to the smaller. They are stars once neither step moves any.
