@@ -17,11 +17,15 @@ HOT_KEY_ROWS = 20_000
 _SIGHTINGS = 100
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows, which errs upwards. Nothing is computed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast the rows by itself: the same estimate and the same limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]], most: int) -> list[Column | None]:

@@ -1,7 +1,8 @@
 """Spark session setup, and running independent jobs side by side in one session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -26,6 +27,8 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     name: str = "tillhouse", settings: Mapping[str, str] | None = None
@@ -55,6 +58,20 @@ def prepared(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a ``with`` block as soon as it ends.
+
+    Otherwise they stay until a garbage collection, and a chain of written steps holds them all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
