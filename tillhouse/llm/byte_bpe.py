@@ -121,22 +121,28 @@ class ByteBpe:
 
             return F.transform(ids, piece)
 
-        def merge(pieces: Column, least: Column, index: Column) -> Column:
-            before, merged = pieces[index - 1], F.shiftright(least, _RANK_SHIFT)
+        def merge(pieces: Column, least: Column, right: Column, before: Column) -> Column:
+            """Join ``least``, which follows the piece ``before``, with that at index ``right``."""
+            merged = F.shiftright(least, _RANK_SHIFT)
             position = least.bitwiseAND((1 << _RANK_SHIFT) - (1 << _ID_BITS))
-            changed = F.array(
-                rank(id_of(before), merged).bitwiseOR(before.bitwiseAND((1 << _RANK_SHIFT) - 1)),
-                rank(merged, id_of(pieces[index + 2])).bitwiseOR(position).bitwiseOR(merged),
+            joined = rank(merged, id_of(pieces[right + 1])).bitwiseOR(position).bitwiseOR(merged)
+            unranked = before.bitwiseAND((1 << _RANK_SHIFT) - 1)
+            reranked = rank(id_of(before), merged).bitwiseOR(unranked)
+            return F.transform(
+                F.array_remove(pieces, pieces[right]),
+                lambda piece: F.when(piece == least, joined)
+                .when(piece == before, reranked)
+                .otherwise(piece),
             )
-            rest = F.slice(pieces, index + 3, LONGEST_FOLDED_WORD)
-            return F.concat(F.slice(pieces, 1, index - 1), changed, rest)
 
         def step(pieces: Column, _: Column) -> Column:
             def apply(least: Column) -> Column:
-                index = F.array_position(pieces, least).cast("int") - 1
-                return F.when(least >= unmerged, pieces).otherwise(
-                    let(index, lambda index: merge(pieces, least, index))
-                )
+                def at(right: Column) -> Column:
+                    return let(pieces[right - 2], partial(merge, pieces, least, right))
+
+                # A position counts from one, and so is the index of the next piece.
+                merged = let(F.array_position(pieces, least), at)
+                return F.when(least < unmerged, merged).otherwise(pieces)
 
             return let(F.array_min(pieces), apply)
 

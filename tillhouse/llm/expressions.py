@@ -12,8 +12,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``.
 
     Spark shares no subexpressions inside lambdas, and copies a column into a pushed-down filter.
+    A fold over nothing is the cheapest way to name a value.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def constant(value: Any, data_type: str) -> Column:
