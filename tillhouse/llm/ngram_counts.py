@@ -61,7 +61,7 @@ class NgramCounts:
         """One row for each shard that gets any of the n-grams."""
         numbers = shard_of(hash_rows(self.ids), shards)
         # Sorted by their first word, and written byte plane by byte plane, they compress well.
-        order = np.argsort(numbers.astype(np.uint64) << np.uint64(40) | self.ids[0])
+        order = np.argsort(numbers.astype(np.uint64) << 32 | self.ids[0].astype(np.uint32))
         columns = [narrowed(column)[order] for column in (*self.ids, *self.counts)]
         planes = np.concatenate([c.view(np.uint8).reshape(-1, c.itemsize).T for c in columns])
         layout = bytes([len(self.ids), len(columns), *(column.itemsize for column in columns)])
