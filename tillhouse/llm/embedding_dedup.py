@@ -41,6 +41,7 @@ SAMPLE_ROWS = 50_000
 TILE_VECTORS = 20_000
 
 _VECTORS_PER_CELL = 64
+_HELD_OUT_VECTORS = 2_000
 _RECALL_QUERIES = 500
 _COSINES_AT_ONCE = 1 << 20
 
@@ -110,17 +111,20 @@ def plan_search(
     if not count:
         return Search(MultiIndex.fit(np.ones((1, 2)), 1), 1, 1.0)
     codewords = min(isqrt(count // _VECTORS_PER_CELL) + 1, max(sample_rows // 8, 1))
-    size = min(max(codewords * SAMPLED_PER_CODEWORD, _RECALL_QUERIES), sample_rows)
+    size = min(codewords * SAMPLED_PER_CODEWORD, sample_rows) + _HELD_OUT_VECTORS
     # The filter spares the final sort all but a few times the sample.
     drawn = classes.where(F.pmod("key.b", F.lit(ceil(count / (4 * size + 64)))) == 0)
     sample = drawn.orderBy("key").limit(size).select("node", "label", "embedding").toArrow()
     _, units = max(_by_length(sample), key=lambda group: len(group[1]))
 
-    index = MultiIndex.fit(units, codewords)
-    starts = np.resize(units, (4 * _RECALL_QUERIES, units.shape[1]))
+    # Vectors that a codebook was fitted to lie deeper in their cells, and would flatter the recall.
+    held_out = min(_HELD_OUT_VECTORS, len(units) // 2)
+    index = MultiIndex.fit(units[held_out:], codewords)
+    starts = np.resize(units[: max(held_out, 1)], (_HELD_OUT_VECTORS, units.shape[1]))
+    queries = sample[: min(max(held_out, 1), _RECALL_QUERIES)]
     probes = index.probes_for(starts, _turned(starts, threshold), target_recall)
     while True:
-        recall = _recall(classes, sample[:_RECALL_QUERIES], index, probes, threshold)
+        recall = _recall(classes, queries, index, probes, threshold)
         if recall >= target_recall or probes == index.cells:
             return Search(index, probes, recall)
         probes = min(2 * probes, index.cells)
