@@ -4,7 +4,7 @@ A table is one file for each shard. A file holds its hashes in ascending order.
 not stored but index a directory of positions, which also spares a search most of its steps. Equal
 rows of counts are stored once.
 
-With 32 stored bits, an absent hash is taken for a present one about once in a billion lookups,
+With 32 stored bits, an absent hash is taken for a present one once or twice in a billion lookups,
 whatever the size of the table. With 64, all of the hash is compared.
 """
 
@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from tillhouse.llm.arrays import hash_rows, narrowed, offsets_of
 
-# The directory has an entry for every two to four hashes.
-_SLACK_BITS = 2
+# The directory has an entry for every four to eight hashes.
+_SLACK_BITS = 3
 _HEADER_BYTES = 512
 
 

@@ -60,13 +60,16 @@ class NgramCounts:
     def parcels(self, shards: int) -> pa.RecordBatch:
         """One row for each shard that gets any of the n-grams."""
         numbers = shard_of(hash_rows(self.ids), shards)
-        # Sorted by their first word, and written byte plane by byte plane, they compress well.
         order = np.argsort(numbers.astype(np.uint64) << 32 | self.ids[0].astype(np.uint32))
         columns = [narrowed(column)[order] for column in (*self.ids, *self.counts)]
-        planes = np.concatenate([c.view(np.uint8).reshape(-1, c.itemsize).T for c in columns])
-        layout = bytes([len(self.ids), len(columns), *(column.itemsize for column in columns)])
         numbers = numbers[order]
         cuts, compressor = run_offsets(numbers), zstandard.ZstdCompressor(level=1)
+        # They compress well as byte planes, with the sorted first ids given as differences.
+        steps = np.diff(columns[0], prepend=columns[0][:1])
+        steps[cuts[:-1]] = columns[0][cuts[:-1]]
+        columns[0] = steps
+        planes = np.concatenate([c.view(np.uint8).reshape(-1, c.itemsize).T for c in columns])
+        layout = bytes([len(self.ids), len(columns), *(column.itemsize for column in columns)])
         parcels = [layout + _compressed(planes[:, i:j], compressor) for i, j in zip(cuts, cuts[1:])]
         return pa.record_batch(
             {"shard": numbers[cuts[:-1]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
@@ -82,6 +85,7 @@ class NgramCounts:
             column = np.stack(planes[first : first + width], axis=1)
             columns.append(column.view(f"<u{width}").ravel())
             first += width
+        columns[0] = columns[0].cumsum(dtype=columns[0].dtype)
         return cls(columns[:order], columns[order:])
 
 
