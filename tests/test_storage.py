@@ -86,6 +86,19 @@ def test_only_one_of_many_racing_writers_gets_a_number(spark, tmp_path):
         assert journal.last_number() == number
 
 
+@pytest.mark.parametrize("remains", [{}, {"entry.json": ""}, {"entry.json": '{"schema": {"ty'}])
+def test_a_commit_that_stopped_halfway_hides_nothing_and_blocks_nothing(table, remains):
+    table.replace(things((1, 1, 0)))
+    unfinished = Path(table.path, "_versions", "00000002")
+    unfinished.mkdir()
+    for name, content in {**remains, "entry.json.draft-1": "{}"}.items():
+        (unfinished / name).write_text(content)
+    assert values(table.read(), "id") == [1]
+    for number in (2, 3):
+        table.append(things((number, 1, 0)))
+    assert (table.snapshot().version, values(table.read(), "id")) == (3, [1, 2, 3])
+
+
 def test_an_upsert_moves_rows_and_leaves_other_partitions_alone(table):
     table.replace(things((1, 1, 5), (2, 2, 5), (3, 3, 5), (4, 3, 5)))
     untouched = table.snapshot().only({("3",)}).folders

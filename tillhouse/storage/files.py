@@ -1,11 +1,15 @@
 """Folder listings and small JSON files, on whichever file system a path names."""
 
 import json
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CONDITIONAL_UPLOAD = "fs.option.create.conditional.overwrite"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,13 +34,47 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path, creating the target's parent if need be."""
-    system, destination = _locate(spark, target)
-    system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
-        error = FileExistsError if system.exists(destination) else OSError
-        raise error(f"could not move {source} to {target}")
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def create_whole(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear whole, or raise ``FileExistsError`` if it is there already.
+
+    An object store does that with a conditional upload. Elsewhere a finished draft gets the name.
+    """
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.draft-{uuid4().hex}")
+    try:
+        if system.hasPathCapability(location, _CONDITIONAL_UPLOAD):
+            _fill(system.createFile(location).must(_CONDITIONAL_UPLOAD, True).build(), content)
+            return
+        _fill(system.create(draft, False), content)
+        if system.getUri().getScheme() == "file":
+            # A local rename would replace another writer's file, whereas a link fails.
+            ends = [system.pathToFile(each).toPath() for each in (location, draft)]
+            spark._jvm.java.nio.file.Files.createLink(*ends)
+        elif system.exists(location) or not system.rename(draft, location):
+            raise OSError(f"could not create {path}")
+    except (OSError, Py4JJavaError) as error:
+        if system.exists(location):
+            raise FileExistsError(f"another writer has added {path}") from error
+        raise
+    finally:
+        system.delete(draft, False)
+
+
+def _fill(stream: Any, content: bytes) -> None:
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 class TemporaryFolder:
@@ -55,7 +93,10 @@ class TemporaryFolder:
 
 
 class Journal:
-    """JSON entries numbered from 1. An entry appears whole, and only one writer gets a number."""
+    """JSON entries numbered from 1. An entry is one file, and only one writer gets a number.
+
+    Only whole entries count. What a stopped writer has left is passed over, and never replaced.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -72,30 +113,28 @@ class Journal:
                 present = middle
             else:
                 absent = middle
-        return present
+        # No entry follows an unfinished one, so only the last can be that.
+        return present - 1 if present and self._find(present)[1] is None else present
 
     def read(self, number: int) -> dict[str, Any]:
         """The content of an entry."""
-        system, location = _locate(self.spark, f"{self._path(number)}/entry.json")
-        stream = system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        path, content = self._find(number)
+        if content is None:
+            raise FileNotFoundError(f"there is no {path}")
+        return content
 
     def write(self, number: int, content: dict[str, Any]) -> None:
         """Add an entry, or raise ``FileExistsError`` if another writer took the number."""
-        draft = f"draft-{uuid4().hex}"
-        system, location = _locate(self.spark, f"{self.folder}/{draft}/entry.json")
-        stream = system.create(location, False)
-        try:
-            stream.write(json.dumps(content, default=str).encode())
-        finally:
-            stream.close()
-        # A folder moved onto an existing one lands inside it, whereas a file might replace it.
-        move(self.spark, f"{self.folder}/{draft}", self._path(number))
-        if exists(self.spark, f"{self._path(number)}/{draft}"):
-            raise FileExistsError(f"another writer has added {self._path(number)}")
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:08d}"
+        create_whole(self.spark, self._find(number)[0], json.dumps(content, default=str).encode())
+
+    def _find(self, number: int) -> tuple[str, dict[str, Any] | None]:
+        """The file and content of an entry, or else the file that it would be written to."""
+        for attempt in count():
+            path = self._path(number, attempt)
+            try:
+                return path, read_json(self.spark, path) if exists(self.spark, path) else None
+            except json.JSONDecodeError:
+                continue
+
+    def _path(self, number: int, attempt: int = 0) -> str:
+        return f"{self.folder}/{number:08d}/entry{attempt or ''}.json"
