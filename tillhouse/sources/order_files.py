@@ -7,7 +7,7 @@ holds the text of a record that has too few or too many fields and is null other
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
@@ -25,8 +25,20 @@ RECORDS_PER_PART = 500_000
 _RECORD = f"{text_columns(ORDER_FIELDS)}, corrupt_text string"
 _DELIVERED_RECORD = f"{_RECORD}, file_name string, delivered_at timestamp"
 
-# The parser gives up on the whole file at a record with more fields than this.
-_MOST_FIELDS = 1 << 20
+# The parser gives up on a whole file at a record with more fields than it has room for. A file
+# that could hold such a record is cut into records first, and only those that fit are parsed.
+_PARSER_FIELDS = 1 << 20
+
+_PARSER_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "corrupt_text",
+    "maxColumns": str(_PARSER_FIELDS),
+    # Nothing escapes the escape. Left at its default, this would swallow quoted NUL characters.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
+
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_IN_QUOTES}"[^,]*+|[^",][^,]*+)?+'
 
 
 def read_order_files(
@@ -46,8 +58,9 @@ def read_order_files(
     landed = F.lit(delivered_at) if delivered_at else F.col("_metadata.file_modification_time")
 
     def read(paths: str) -> DataFrame:
-        records = _reader(spark, _RECORD).csv(paths, multiLine=not single_line)
-        return records.select("*", name.alias("file_name"), landed.alias("delivered_at"))
+        parsed = _reader(spark, _RECORD).csv(paths, multiLine=not single_line)
+        lines = spark.read.text(paths, lineSep="\n")
+        return _records(parsed, lines, file_name=name, delivered_at=landed)
 
     return read_landed(spark, landing, pattern, _DELIVERED_RECORD, read)
 
@@ -92,7 +105,10 @@ def restore_order_files(
     deliveries = parts.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
 
     def read(paths: str) -> DataFrame:
-        return lookup(reader.csv(paths), {"file_name": deliveries}, ["part"]).drop("part")
+        text = spark.read.schema("value string, file_name string").option("basePath", landing)
+        of_file = {name: F.col(name) for name in ("file_name", "part")}
+        records = _records(reader.csv(paths), text.text(paths, lineSep="\n"), **of_file)
+        return lookup(records, {"file_name": deliveries}, ["part"]).drop("part")
 
     return read_landed(spark, landing, f"file_name={pattern}", _DELIVERED_RECORD, read)
 
@@ -107,11 +123,54 @@ def _headers_of_later_parts(parts: DataFrame) -> DataFrame:
 
 
 def _reader(spark: SparkSession, schema: str) -> DataFrameReader:
-    return spark.read.schema(schema).options(
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="corrupt_text",
-        maxColumns=_MOST_FIELDS,
-        # Nothing escapes the escape. Left at its default, this would swallow quoted NUL characters.
-        charToEscapeQuoteEscaping="\uffff",
-        **CSV_DIALECT,
+    return spark.read.schema(schema).options(**CSV_DIALECT, **_PARSER_OPTIONS)
+
+
+def _records(parsed: DataFrame, lines: DataFrame, **of_file: Column) -> DataFrame:
+    """The records of files that are given both as CSV and as lines, with columns of their file."""
+    path, line = F.col("_metadata.file_path"), F.col("value")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    # Between a record's first and last line, only one that ends a quoted field can add fields.
+    may_continue = line.contains('",') & line.rlike(f'\\A{_IN_QUOTES}",[^"]*+"')
+    most_fields = 2 * F.max(commas) + F.sum(F.when(may_continue, commas).otherwise(0)) + 1
+    gauged = lines.groupBy(path.alias("path")).agg(most_fields.alias("fields"))
+    too_wide = [row.path for row in gauged.where(F.col("fields") >= _PARSER_FIELDS).collect()]
+
+    columns = [*ORDER_FIELDS, "corrupt_text", *of_file]
+    if not too_wide:
+        return parsed.withColumns(of_file).select(columns)
+    usual = parsed.where(~path.isin(too_wide)).withColumns(of_file).select(columns)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    wide = lines.where(path.isin(too_wide)).withColumns({**of_file, "path": path, "place": place})
+    return usual.union(_parsed_one_by_one(wide, list(of_file)).select(columns))
+
+
+def _parsed_one_by_one(lines: DataFrame, of_file: list[str]) -> DataFrame:
+    """Join lines into records, and parse those that have the right number of fields."""
+    line, text = F.col("value"), F.col("text")
+    in_order = Window.partitionBy("path").orderBy("place")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    # A line with an odd number of quotes ends an open field. Otherwise it may open one.
+    is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
+    toggles = is_odd & line.rlike(f'\\A(?:{_FIELD},)*+"{_IN_QUOTES}\\z')
+    last_reset = F.max(F.when(is_odd & ~toggles, F.col("toggled"))).over(before)
+    starts_record = (F.col("toggled") - F.zeroifnull(last_reset)) % 2 == 0
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["value"], "\n")
+    records = (
+        lines.withColumn("toggled", F.count_if(toggles).over(before))
+        .withColumn("start", F.when(starts_record, F.col("place")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy("path", "start", *of_file)
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
+        .where(text != "")
+        .withColumn("header", F.min("start").over(Window.partitionBy("path")))
+        .where(F.col("start") != F.col("header"))
     )
+    fits = text.rlike(f"\\A{_FIELD}(?:,{_FIELD}){{{len(ORDER_FIELDS) - 1}}}\\z")
+    options = {**_PARSER_OPTIONS, "quote": CSV_DIALECT["quote"], "escape": CSV_DIALECT["escape"]}
+    return records.select(
+        F.when(fits, F.from_csv(text, _RECORD, options).dropFields("corrupt_text")).alias("fields"),
+        F.when(~fits, text).alias("corrupt_text"),
+        *of_file,
+    ).select("fields.*", "corrupt_text", *of_file)
