@@ -45,6 +45,13 @@ def test_missing_thin_swollen_and_damaged_nights_are_flagged():
     ]
 
 
+def test_a_feed_that_has_stopped_is_flagged_for_every_night_up_to_the_run_day():
+    nights = order_feed.nightly_counts(deliveries((1, {}), (2, {})), until=date(2024, 1, 20))
+    assert values(order_feed.unusual_nights(nights), "ingestion_date", "alert") == [
+        (date(2024, 1, day), "no_delivery") for day in range(3, 21)
+    ]
+
+
 def test_accounts_are_linked_by_mail_or_household_but_not_by_a_placeholder():
     accounts = [
         ("A", " Ann@shop.example", "1 Lane"),

@@ -1,5 +1,7 @@
 """What the order deliveries hold before anything is cleaned. Repeats and invalid rows count."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ def distinct_invalid_records(records: DataFrame) -> DataFrame:
     )
 
 
-def nightly_counts(records: DataFrame) -> DataFrame:
-    """Files and records per day from the first delivery to the last, silent nights included."""
+def nightly_counts(records: DataFrame, until: date | None = None) -> DataFrame:
+    """Files and records per day from the first delivery to the last, silent nights included.
+
+    With ``until`` the days go on to that one, so that a feed which has stopped shows.
+    """
     day = F.to_date("delivered_at").alias("ingestion_date")
     files = records.groupBy(day, "file_name").agg(
         F.count("*").alias("read"), F.count(reject_reason()).alias("invalid")
@@ -42,7 +47,9 @@ def nightly_counts(records: DataFrame) -> DataFrame:
         (F.sum("read") - F.sum("invalid")).alias("records_valid"),
         F.sum("invalid").alias("records_invalid"),
     )
-    span = records.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    end = F.lit(until).cast("date")
+    days = F.sequence(F.coalesce(F.min(day), end), F.greatest(F.max(day), end))
+    span = records.agg(days.alias("days"))
     calendar = span.select(F.explode("days").alias("ingestion_date"))
     percentages = {
         f"{kind}_pct": ratio(F.col(f"records_{kind}") * 100, "records_read")

@@ -1,12 +1,14 @@
 """Quality checks and reports over a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.customers import parsed_customers
 from tillhouse.bronze.orders import order_deliveries, valid_orders
 from tillhouse.quality import customers, gates, order_feed, order_flow, star
 from tillhouse.silver.orders import latest_orders
-from tillhouse.sources.extracts import extract, extracts
+from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extract, extracts
 from tillhouse.sources.order_files import archived_order_files, restore_order_files
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import scratch_path
@@ -44,9 +46,12 @@ def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_feed.nightly_counts(extract(spark, data_dir, "order_feed"))
 
 
-def delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_alerts(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
+) -> DataFrame:
     """The nights on which orders failed to come, or came in unusual numbers or badly damaged."""
-    return order_feed.unusual_nights(ingest_batch_stats(spark, data_dir))
+    nights = order_feed.nightly_counts(extract(spark, data_dir, "order_feed"), until=run_day)
+    return order_feed.unusual_nights(nights)
 
 
 def order_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
