@@ -75,3 +75,11 @@ def test_the_cube_does_not_shuffle_buyers_once_per_subset(spark, sample):
 )
 def test_ranks_and_ranges_need_neither_a_single_task_nor_a_cross_join(spark, sample, report):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(report(spark, sample)))
+
+
+@pytest.mark.parametrize(
+    "estimate", [reports.approx_best_sellers, reports.approx_order_value_percentiles]
+)
+def test_sketches_are_made_at_full_width_and_merged_in_two_levels(spark, sample, estimate):
+    rows = estimate(spark, sample)
+    assert "Coalesce" not in plan(rows) and shuffles(rows) == 2

@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, for figures that are costly to get exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net, summed
@@ -11,8 +11,8 @@ from tillhouse.session import shuffle_tasks
 # 2**14 registers take about 8 KB and give a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
 
-# Percentiles are off by at most one part in this many, in rank.
-PERCENTILE_ACCURACY = 10_000
+# With a sketch of this size, 99 of 100 percentiles are off by less than 0.03% in rank.
+PERCENTILE_SKETCH_SIZE = 12_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With this many counters a product's count is off by less than 0.04% of the year's orders. The
@@ -44,32 +44,51 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
 def order_value_percentiles(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """The median and upper percentiles of an order's net, per year and customer segment."""
     segments = {"customer_key": dim_customer.select("customer_key", "segment")}
-    estimates = F.percentile_approx(net(), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    # The summary holds doubles, whose rounding could carry a huge amount past the true extremes.
-    percentiles = [
-        F.least(F.greatest(estimates[index], F.min(net())), F.max(net())).alias(name)
-        for index, name in enumerate(PERCENTILES)
-    ]
-    return (
-        _in_few_tasks(lookup(orders, segments, ["order_id"]))
-        .groupBy(F.year("order_date").alias("order_year"), or_unknown("segment"))
-        .agg(F.count("*").alias("order_count"), *percentiles)
+    shares = (
+        lookup(orders, segments, ["order_id"])
+        .withColumn("share", _share(orders))
+        .groupBy(F.year("order_date").alias("order_year"), or_unknown("segment"), "share")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.min(net()).alias("least"),
+            F.max(net()).alias("most"),
+            F.kll_sketch_agg_double(net().cast("double"), PERCENTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
+    sketch, least = F.kll_merge_agg_double("sketch", PERCENTILE_SKETCH_SIZE), F.min("least")
+
+    def percentile(rank: float) -> Column:
+        estimate = F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+        # The sketch holds doubles, whose rounding could carry a huge amount past the true extremes.
+        amount = estimate.cast(shares.schema["least"].dataType)
+        return F.least(F.greatest(amount, least), F.max("most"))
+
+    percentiles = [percentile(rank).alias(name) for name, rank in PERCENTILES.items()]
+    return shares.groupBy("order_year", "segment").agg(*summed("order_count"), *percentiles)
 
 
 def best_sellers(orders: DataFrame) -> DataFrame:
     """The products in about one of every 200 of a year's orders, or more."""
     most_that_qualify = int(1 / BEST_SELLER_SHARE) * 2
-    years = _in_few_tasks(orders).groupBy(F.year("order_date").alias("order_year")).agg(
-        F.expr(f"approx_top_k(product_id, {most_that_qualify}, {TRACKED_PRODUCTS})").alias("top"),
-        F.count("*").alias("year_orders"),
+    shares = (
+        orders.withColumn("share", _share(orders))
+        .groupBy(F.year("order_date").alias("order_year"), "share")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})").alias("sketch"),
+            F.count("*").alias("year_orders"),
+        )
+    )
+    years = shares.groupBy("order_year").agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})").alias("sketch"),
+        *summed("year_orders"),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})")
     products = years.select(
-        "order_year", F.inline("top").alias("product_id", "orders_estimate"), "year_orders"
+        "order_year", F.inline(top).alias("product_id", "orders_estimate"), "year_orders"
     )
     return products.where(F.col("orders_estimate") >= F.col("year_orders") * BEST_SELLER_SHARE)
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """A group's summaries are merged in one task, so their number must not grow with the files."""
-    return rows.coalesce(shuffle_tasks(rows.sparkSession))
+def _share(rows: DataFrame) -> Column:
+    """Deals the scanning tasks' sketches out to be merged, so that no task gets those of all."""
+    return F.spark_partition_id() % shuffle_tasks(rows.sparkSession)
