@@ -107,6 +107,10 @@ def test_only_spaces_start_a_word_in_a_name():
     assert_reads(text.proper_name, expected)
 
 
+def test_a_word_of_a_name_starts_in_title_case():
+    assert_reads(text.proper_name, {"ǆemal ǄEMAL": "ǅemal ǅemal", "ßa": "Ssa"})
+
+
 def test_nulls_are_empty_or_skipped_in_a_fingerprint():
     row = frame("a string, b string, c string", [("x", None, "")])
     joined = row.select(joined_fields("abc"), joined_fields("abc", skip_nulls=True))

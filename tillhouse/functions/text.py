@@ -22,7 +22,7 @@ def folded(column: str) -> Column:
 
 
 def proper_name(column: str) -> Column:
-    """The text without outer spaces, with a capital at the start and after each space only."""
+    """The text without outer spaces, in title case at the start and after each space only."""
     return F.initcap(F.trim(column))
 
 
