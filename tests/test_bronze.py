@@ -104,7 +104,46 @@ def test_landed_files_are_split_into_valid_invalid_and_corrupt(lake, tmp_path, l
     assert load_orders(lake, records) == counts(4, loaded_before=4)
 
 
-def test_any_text_survives_a_csv_export(spark, tmp_path):
+@pytest.mark.parametrize("archived", [False, True])
+@pytest.mark.parametrize("piece", ["," * 1_100, '"a\nb"' + "," * 1_100], ids=["line", "lines"])
+def test_a_record_of_a_million_fields_is_quarantined_and_its_neighbours_load(
+    lake, tmp_path, piece, archived
+):
+    # The damaged records are made up for the test.
+    huge, landing = piece * 1_000, tmp_path / "landing"
+    before, after = record("A", '5" nail'), record("B", '"x\n\ny"')
+    exports = {
+        "orders 1.csv": ["", HEADER, before, huge, after, "C,short"],
+        "orders_2.csv": [HEADER, record("D")],
+    }
+    if archived:
+        landed = BATCH.started_at
+        rows = [
+            {"file_name": name, "record_no": n, "record_text": text, "delivered_at": landed}
+            for name, texts in exports.items()
+            for n, text in enumerate(texts)
+        ]
+        records = restore_order_files(source("order_csv", *rows), str(landing))
+    else:
+        landing.mkdir()
+        for name, texts in exports.items():
+            (landing / name).write_bytes("\r\n".join(texts).encode())
+        records = read_order_files(lake.spark, str(landing))
+    assert load_orders(lake, records) == counts(5, valid=3, corrupt=2)
+    assert values(lake.bronze_orders.read(), "shipping_address") == ["1 Lane", '5" nail', "x\n\ny"]
+    assert set(values(lake.corrupt_orders.read(), "corrupt_text")) == {huge, "C,short"}
+
+
+def test_a_pull_that_comes_in_parts_is_loaded_whole_and_once(lake, as_on_a_cluster):
+    first, second = [{}, {}], [{"customer_id": "C2"}]
+    for part, loaded in [(first, 2), (second, 1), (first + second, 0), ([{}] * 3, 1), (second, 0)]:
+        figures = load_customers(lake, source("crm_customers", *part), BATCH)
+        assert figures["rows_loaded"] == loaded == len(part) - figures["rows_loaded_before"]
+    assert values(lake.bronze_customers.read(), "customer_id") == ["C1", "C1", "C1", "C2"]
+
+
+@pytest.mark.parametrize("beside", [[], [[""] * 1_100_000]], ids=["alone", "beside a huge record"])
+def test_any_text_survives_a_csv_export(spark, tmp_path, beside):
     # The garbled fields are made up for the test.
     random, characters = Random(1), "a ,\"'\\\n\t#\0\ufeffé😀"
     written = [
@@ -112,9 +151,9 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
         for _ in range(500)
     ]
     with open(tmp_path / "orders.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows([ORDER_FIELDS, *written])
-    found = read_order_files(spark, str(tmp_path)).select(*ORDER_FIELDS)
-    assert_same_rows(found.collect(), written)
+        csv.writer(file, lineterminator="\n").writerows([ORDER_FIELDS, *beside, *written])
+    found = read_order_files(spark, str(tmp_path)).collect()
+    assert_same_rows([row[: len(ORDER_FIELDS)] for row in found if not row.corrupt_text], written)
 
 
 def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
@@ -155,7 +194,11 @@ def test_a_large_export_is_restored_in_parts_without_losing_a_record(tmp_path):
 
 def test_a_pull_is_loaded_once(lake):
     pull = source("crm_customers", {}, {}, {"last_updated": "yesterday"})
-    assert load_customers(lake, pull, BATCH) == {"batch_id": "20240301_020000", "rows_loaded": 3}
+    assert load_customers(lake, pull, BATCH) == {
+        "batch_id": "20240301_020000",
+        "rows_loaded": 3,
+        "rows_loaded_before": 0,
+    }
     assert load_customers(lake, pull, BATCH)["rows_loaded"] == 0
     assert values(lake.bronze_customers.read(), "last_updated")[1:] == [datetime(2024, 1, 1), None]
 

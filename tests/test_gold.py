@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.rows import source, values
 from tillhouse.bronze.customers import parsed_customers
+from tillhouse.bronze.orders import load_orders
 from tillhouse.gold import daily_summary, dim_customer, dim_date, fact_sales
 from tillhouse.gold.customer_history import versions_by_pull
 from tillhouse.gold.dim_customer import OPEN_END, HistoryPolicy, update_dim_customer
@@ -15,7 +16,7 @@ from tillhouse.gold.repair import repair_dim_customer
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.quality.star import history_violations
 from tillhouse.silver.customers import customers_from_crm
-from tillhouse.silver.orders import orders_from_feed
+from tillhouse.silver.orders import order_refinery, orders_from_feed
 from tillhouse.storage.upkeep import superseded_paths
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -97,20 +98,27 @@ def test_a_replay_equals_merging_after_every_pull(lake):
     assert values(replayed) == values(lake.dim_customer.read(), *dim_customer.COLUMNS)
 
 
-def test_a_repair_leaves_a_sound_history_and_a_closed_customer_closed(lake):
-    closed = {"customer_id": "C2", "expiry_date": march(9), "is_current": False}
+def test_a_repair_tells_damage_from_deletions_by_the_crm_and_the_version_numbers(lake):
+    closed = {"expiry_date": march(9), "is_current": False}
     versions = source(
         "prior_dim_customer",
         {},
         {"customer_key": 2, "effective_date": march(1), "expiry_date": march(2), "version": 3},
-        {"customer_key": 3, "effective_date": march(5), "is_current": False, "version": 3},
-        {"customer_key": 4, **closed},
+        {"customer_key": 3, "effective_date": march(5), "is_current": False, "version": 5},
+        {"customer_key": 4, "customer_id": "deleted", **closed},
+        {"customer_key": 5, "customer_id": "damaged", **closed},
+        {"customer_key": 6, "customer_id": "returned", **closed},
+        {"customer_key": 7, "customer_id": "returned", "effective_date": march(20), "version": 2},
     )
     lake.dim_customer.replace(versions)
-    assert [repair_dim_customer(lake)["repaired_rows"] for _ in range(2)] == [3, 0]
+    crm = source("crm_customers", {}, {"customer_id": "damaged"}, {"customer_id": "returned"})
+    first, second = (repair_dim_customer(lake, crm) for _ in range(2))
+    assert (first["repaired_rows"], second["repaired_rows"]) == (4, 0)
+    assert first["unmended"] == {"no_current": 1, "gap": 1}
     repaired = lake.dim_customer.read()
-    assert values(repaired.where("is_current"), "customer_key") == [3]
-    assert values(history_violations(repaired), "violation", "first_key") == [("no_current", 4)]
+    assert values(repaired.where("is_current"), "customer_key") == [3, 5, 7]
+    findings = values(history_violations(repaired), "violation", "first_key")
+    assert findings == [("gap", 7), ("no_current", 4)]
 
 
 def test_products_keep_their_keys_as_the_catalog_changes(lake):
@@ -174,7 +182,8 @@ def test_a_fact_upsert_moves_orders_and_can_be_repeated(lake):
     merged = values(lake.fact_sales.read())
     fact_sales.upsert_fact_sales(lake, facts, "b")
     assert values(lake.fact_sales.read()) == merged
-    assert lake.fact_sales.snapshot().partitions() == {("2023", "5"), ("2024", "1")}
+    days = {("2023", "5", "20230501"), ("2024", "1", "20240115")}
+    assert lake.fact_sales.snapshot().partitions() == days
     assert lake.fact_sales.snapshot().only({("2023", "5")}).folders == may
 
 
@@ -192,19 +201,39 @@ def test_late_members_repair_the_stored_fact_once(lake):
     after, keys = lake.fact_sales.snapshot(), ("customer_key", "product_key")
     assert values(after.read(), "order_id", *keys) == [("O1", 1, 1), ("O2", 1, 1), ("O3", -1, 1)]
     assert values(after.read().drop(*keys)) == values(before.read().drop(*keys))
-    assert after.without(before).partitions() == {("2023", "1")}
+    assert after.without(before).partitions() == {("2023", "1", "20230115")}
 
     assert rekey_facts(lake, *dimensions)[1]["repaired"] == 0
     assert lake.fact_sales.snapshot() == after
 
 
-def test_a_corrected_order_leaves_its_old_day_in_the_summary(lake):
+def test_a_corrected_order_leaves_its_old_day_and_no_other_is_applied_again(lake):
     history = source("order_history", {})
-    daily_summary.summarize_history(lake, history)
-    for day in ("15", "15", "16"):
-        record = {"order_date": f"2024-01-{day} 10:00:00", "quantity": "2"}
-        daily_summary.refresh_summary(lake, history, orders_from_feed(source("order_feed", record)))
-        totals = values(lake.daily_sales.read(), "date_key", "order_count", "net_amount")
-        assert totals == [(int(f"202401{day}"), 1, Decimal(20))]
-    removable = superseded_paths(lake.daily_sales, versions_kept=1)
-    assert len(removable) == 2 and not any("load=v1-" in path for path in removable)
+    others = [{"order_id": f"N{number}"} for number in range(9)]
+
+    def refresh(night, *records):
+        delivered = [{**record, "delivered_at": datetime(2024, 3, night)} for record in records]
+        load_orders(lake, source("order_feed", *delivered))
+        order_refinery(lake).catch_up("b")
+        applied = daily_summary.refresh_summary(lake, history)["versions_applied"]
+        return applied, values(lake.daily_sales.read(), "date_key", "order_count", "net_amount")
+
+    assert refresh(1, {"quantity": "2"}, *others) == (10, [(20240115, 10, 110)])
+    moved = [(20240115, 9, 90), (20240116, 1, 20)]
+    assert refresh(2, {"order_date": "2024-01-16 10:00:00", "quantity": "2"}) == (2, moved)
+    assert refresh(3) == (0, moved)
+
+    lake.silver_orders.replace(lake.silver_orders.read())
+    needed = set(superseded_paths(lake.silver_orders, 1))
+    assert needed > set(superseded_paths(lake.silver_orders, 1, [lake.daily_sales]))
+
+
+def test_one_correction_rewrites_its_day_and_not_its_month(lake):
+    month = [{"order_id": f"O{n}", "order_date": datetime(2023, 1, n % 28 + 1)} for n in range(56)]
+    fact_sales.import_history(lake, source("order_history", *month))
+    before = lake.fact_sales.snapshot()
+    corrected = source("order_history", {**month[3], "quantity": 5})
+    fact_sales.upsert_fact_sales(lake, fact_sales.with_measures(corrected), "b")
+    written = lake.fact_sales.snapshot().without(before).read()
+    assert values(written, "order_id", "quantity") == [("O3", 5), ("O31", 1)]
+    assert lake.fact_sales.read().count() == 56

@@ -73,7 +73,7 @@ def test_a_restart_redoes_only_unfinished_stages(spark, lake):
 
     reports = run_night(spark, lake.root, sources(), DAY, "night")
     redone = [stage for stage, figures in reports.items() if figures["status"] == "done"]
-    assert redone == ["fact_sales", "warehouse_export", "daily_summary"]
+    assert redone == ["fact_sales", "late_members", "warehouse_export", "daily_summary"]
     assert reports["bronze_gate"] == {"status": "done before", "row_count": 2}
     assert lake.bronze_orders.snapshot().version == lake.dim_customer.snapshot().version == 1
 
@@ -92,6 +92,25 @@ def test_incremental_nights_keep_history_and_earlier_keys(spark, lake):
     assert values(exported, "order_id", "customer_key") == [("O1", 3), ("O2", 4), ("old", 1)]
 
 
+@pytest.mark.parametrize("as_of", [False, True])
+def test_an_order_gets_the_keys_of_members_that_arrive_a_night_later(spark, lake, as_of):
+    options = RunOptions(incremental=True, as_of=as_of)
+    first = sources([{"customer_id": "late", "product_id": "P9"}])
+    run_night(spark, lake.root, first, DAY, options=options)
+    keys = ("customer_key", "product_key")
+    assert values(lake.fact_sales.read(), *keys) == [(-1, -1)]
+
+    next_night = datetime(2024, 3, 2)
+    second = first._replace(
+        customers=source("crm_customers", {"customer_id": "late", "fetched_at": next_night}),
+        catalog=source("product_catalog", {}, {"product_id": "P9"}),
+    )
+    run_night(spark, lake.root, second, next_night.date(), options=options)
+    (key,) = values(lake.dim_customer.read().where("customer_id = 'late'"), "customer_key")
+    for facts in (lake.fact_sales.read(), FolderWarehouse(lake).read(FACT_SALES)):
+        assert values(facts, *keys) == [(key, 2)]
+
+
 def test_incremental_nights_end_with_the_totals_of_one_full_night(spark, lake, tmp_path):
     data_dir = write_extracts(tmp_path, HostileShop(4).tables())
     everything = Sources.from_extracts(spark, data_dir)
@@ -106,11 +125,19 @@ def test_incremental_nights_end_with_the_totals_of_one_full_night(spark, lake, t
             run_night(spark, lake.root, so_far, day, options=RunOptions(incremental=True))
 
     def outcome(finished):
+        warehouse = FolderWarehouse(finished)
+        # Keys are handed out in the order of arrival, so they are compared by what they lead to.
+        members = (
+            warehouse.read(FACT_SALES)
+            .join(finished.dim_customer.read(), "customer_key", "left")
+            .join(finished.dim_product.read(), "product_key", "left")
+        )
         tables = (
+            members.select("order_id", "customer_id", "product_id"),
             finished.bronze_orders.read(),
             finished.silver_customers.read().select("customer_id", "_row_hash", "full_name"),
             finished.refused_sales.read().select("order_id", "refusal"),
-            FolderWarehouse(finished).read(DAILY_SALES),
+            warehouse.read(DAILY_SALES),
         )
         return list(map(values, tables))
 

@@ -3,10 +3,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_meets_specification
 from tests.hostile_shop import HostileShop, write_extracts
 from tests.rows import source, values
+from tillhouse.bronze.orders import load_orders
 from tillhouse.plans.nightly import adopt_dimensions
 from tillhouse.plans.verification import stop_at
 from tillhouse.session import run_together
@@ -14,8 +16,12 @@ from tillhouse.silver.orders import COLUMNS
 from tillhouse.sources.extracts import extract, extracts
 from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.streaming.feeds import CUSTOMERS, EVENTS, ORDERS
-from tillhouse.streaming.ingest import landing_folder, replay, start_stream
-from tillhouse.streaming.live_customers import update_customer_history
+from tillhouse.streaming.ingest import await_end, landing_folder, start_stream
+from tillhouse.streaming.live_customers import (
+    customer_history,
+    drop_old_revisions,
+    update_customer_history,
+)
 from tillhouse.streaming.live_orders import FOLLOWERS, VERSION_COLUMNS
 from tillhouse.streaming.live_site import publish_site_activity
 
@@ -82,15 +88,46 @@ def test_one_delivery_may_be_split_over_batches_of_a_running_stream(lake):
     assert lake.bronze_orders.read().count() == lake.bronze_orders.snapshot().version == 2
 
 
+def test_a_new_checkpoint_loses_and_repeats_nothing(lake, tmp_path):
+    stream(lake, ORDERS, (), {}, {}, {"quantity": "0"})
+    stream(lake, ORDERS, (), {"order_id": "O2"})
+    stream(lake, EVENTS, (), {"event_id": 1, "ts": datetime(2020, 1, 1)}, {"event_id": 2})
+    land(lake, ORDERS, {"order_id": "O3"})
+    for feed in (ORDERS, EVENTS):
+        start_stream(lake, feed, checkpoint=str(tmp_path / feed.layout)).awaitTermination()
+    assert values(lake.bronze_orders.read(), "order_id") == ["O1", "O1", "O2", "O3"]
+    tables = (lake.rejected_orders, lake.bronze_events, lake.rejected_events)
+    assert [table.read().count() for table in tables] == [1, 1, 1]
+
+
+def test_the_stream_and_the_batch_job_do_not_land_each_other_s_rows_again(lake):
+    load_orders(lake, source("order_feed", {}, {"quantity": "0"}))
+    stream(lake, ORDERS, (), {}, {"quantity": "0"}, {"order_id": "O2"})
+    load_orders(lake, source("order_feed", {}, {"order_id": "O2"}))
+    assert values(lake.bronze_orders.read(), "order_id") == ["O1", "O2"]
+    assert lake.rejected_orders.read().count() == 1
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_can_be_paused_between_them(lake):
+    for number in range(3):
+        land(lake, ORDERS, {"order_id": f"O{number}"})
+    for pause_before, landed in [(1, 1), (None, 3)]:
+        await_end(start_stream(lake, ORDERS, files_per_batch=1, pause_before=pause_before))
+        assert lake.bronze_orders.read().count() == lake.bronze_orders.snapshot().version == landed
+
+
 def test_a_late_edit_splits_a_version_and_revives_a_later_edit(lake):
     def edit(day, city, customer="C1"):
         return {"customer_id": customer, "last_updated": f"2024-01-0{day}T00:00:00", "city": city}
 
     follow = [update_customer_history]
     stream(lake, CUSTOMERS, follow, edit(1, "A"), edit(5, "A"), edit(1, "Z", "C2"), edit("x", "B"))
-    assert values(lake.customer_history.read(), "city") == ["A", "Z"]
+    assert values(customer_history(lake), "city") == ["A", "Z"]
+    before = lake.customer_revisions.snapshot()
     stream(lake, CUSTOMERS, follow, edit(3, "B"))
-    assert values(lake.customer_history.read(), "customer_id", "version", "city", "valid_to") == [
+    written = lake.customer_revisions.snapshot().without(before).read()
+    assert values(written, "customer_id") == ["C1"] * 3
+    assert values(customer_history(lake), "customer_id", "version", "city", "valid_to") == [
         ("C1", 1, "A", datetime(2024, 1, 3)),
         ("C1", 2, "B", datetime(2024, 1, 5)),
         ("C1", 3, "A", None),
@@ -98,6 +135,9 @@ def test_a_late_edit_splits_a_version_and_revives_a_later_edit(lake):
     ]
     assert values(lake.undated_customer_edits.read(), "last_updated") == ["2024-01-0xT00:00:00"]
 
+    history = values(customer_history(lake))
+    assert drop_old_revisions(lake) == 4 and values(customer_history(lake)) == history
+
 
 def test_events_count_once_however_late_they_are_sent_again(lake):
     def click(number, hour, user):
@@ -123,21 +163,25 @@ def test_batches_restarts_and_arrival_order_change_no_result(request, lake, tmp_
     spark = lake.spark
     adopt_dimensions(lake, *extracts(spark, data_dir, "prior_dim_customer", "prior_dim_product"))
 
-    def in_waves(feed, *followers):
-        return lambda: replay(lake, feed, extract(spark, data_dir, feed.layout), followers, waves)
+    def in_waves(feed, delivery, *followers):
+        records = extract(spark, data_dir, feed.layout)
+        for wave in range(waves):
+            arriving = records.where(F.pmod(F.xxhash64(delivery), F.lit(waves)) == wave)
+            arriving.write.mode("append").parquet(landing_folder(lake, feed))
+            start_stream(lake, feed, followers).awaitTermination()
 
     run_together(
         spark,
-        in_waves(ORDERS, *FOLLOWERS),
-        in_waves(CUSTOMERS, update_customer_history),
-        in_waves(EVENTS, publish_site_activity),
+        lambda: in_waves(ORDERS, "file_name", *FOLLOWERS),
+        lambda: in_waves(CUSTOMERS, "fetched_at", update_customer_history),
+        lambda: in_waves(EVENTS, "event_id", publish_site_activity),
     )
     assert lake.bronze_orders.snapshot().version > 1
     results = {
         "stream_silver_orders": lake.silver_orders.read().select(*COLUMNS),
         "stream_daily_sales": lake.live_sales.read().drop(*BY_ORDER_MONTH),
         "stream_order_enrichment": lake.order_versions.read().select(*VERSION_COLUMNS),
-        "stream_customer_history": lake.customer_history.read(),
+        "stream_customer_history": customer_history(lake),
         "stream_site_activity": lake.site_activity.read(),
     }
     for name, result in results.items():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_meets_specification
 from tests.hostile_shop import HostileShop, write_extracts
 from tests.rows import frame, source, values
+from tillhouse.bronze.products import read_catalog
 from tillhouse.gold.dim_date import add_order_days, build_dim_date, calendar_rows
 from tillhouse.gold.fact_sales import import_history, upsert_fact_sales, with_measures
 from tillhouse.gold.star import Star
@@ -15,10 +16,10 @@ from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.nightly import adopt_dimensions
 from tillhouse.sources.database import Database, read_source_table
 from tillhouse.warehouse.export import (
+    catch_up_daily_sales,
     export_dimension,
     export_gold,
     export_star,
-    refresh_daily_sales,
 )
 from tillhouse.warehouse.layout import DAILY_SALES, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tillhouse.warehouse.queries import warehouse_export_sales
@@ -64,7 +65,7 @@ def test_an_export_holds_back_what_would_break_constraints(lake, warehouse):
         ("O1", Decimal("0.01"), Decimal("0.05")),
         ("guest", Decimal(0), Decimal(10)),
     ]
-    refresh_daily_sales(warehouse)
+    catch_up_daily_sales(lake, warehouse)
     assert values(warehouse.read(DAILY_SALES), "date_key", "order_count", "net_amount") == [
         (20230115, 2, Decimal("10.05"))
     ]
@@ -82,12 +83,15 @@ def test_a_second_export_updates_in_place_and_repeats_nothing(lake, warehouse):
     ]
 
 
-def test_an_incremental_export_sends_only_months_with_news(lake, warehouse):
+def test_an_incremental_export_sends_only_days_with_news(lake, warehouse):
     def order(name, year, month):
         return {"order_id": name, "order_date": datetime(year, month, 15)}
 
+    summed = []
+
     def export():
         figures = export_gold(lake, warehouse, "b", incremental=True)
+        summed.append(catch_up_daily_sales(lake, warehouse)["days"])
         return figures["sales_exported"], figures["sales_refused"]
 
     adopt_dimensions(lake, source("prior_dim_customer", {}), source("prior_dim_product", {}))
@@ -106,6 +110,44 @@ def test_an_incremental_export_sends_only_months_with_news(lake, warehouse):
     sales = warehouse.read(FACT_SALES)
     assert values(sales, "date_key") == [20000115, 20230215, 20230315]
     assert len(set(values(sales, "sale_key"))) == 3
+    assert summed == ["all", 2, 1, 0]
+    assert values(warehouse.read(DAILY_SALES), "date_key") == values(sales, "date_key")
+
+
+def test_only_changed_rows_are_sent_again_and_they_keep_their_creation_time(warehouse):
+    def export(*customers):
+        sent = export_dimension(warehouse, DIM_CUSTOMER, source("prior_dim_customer", *customers))
+        stored = warehouse.read(DIM_CUSTOMER)
+        return sent, values(stored, "customer_key", "created_at", "updated_at")
+
+    _, first = export({}, {"customer_key": 2})
+    assert export({}, {"customer_key": 2}) == (0, first)
+    sent, (*unchanged, (_, created, updated)) = export({}, {"customer_key": 2, "city": None})
+    assert (sent, unchanged, created) == (1, first[:2], first[2][1]) and updated > created
+
+
+def test_product_ids_that_are_equal_once_cut_are_refused_by_name(warehouse):
+    twins = [{"product_key": key, "product_id": "x" * 50 + str(key)} for key in (1, 2)]
+    with pytest.raises(ConstraintViolation, match=f"product_id '{'x' * 50}' 2 times"):
+        export_dimension(warehouse, DIM_PRODUCT, source("prior_dim_product", *twins))
+    assert not warehouse.has(DIM_PRODUCT)
+
+
+def test_created_tables_have_their_indexes_unique_id_and_defaults(lake, database):
+    warehouse = JdbcWarehouse(database)
+    export_star(lake, warehouse, star({}), "b")
+    indexes = database.query(
+        "SELECT tablename FROM sys.sysconglomerates JOIN sys.systables USING (tableid)"
+        " WHERE isindex"
+    )
+    tables = ["DIM_CUSTOMER", "DIM_PRODUCT", "FACT_SALES"]
+    assert [values(indexes).count(table) for table in tables] == [3, 2, 4]
+
+    insert = 'INSERT INTO gold.dim_product ("product_key", "product_id", "product_name") VALUES '
+    database.execute(insert + "(2, 'P2', 'Desk')")
+    assert values(warehouse.read(DIM_PRODUCT).where("product_key = 2"), "is_active") == [True]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute(insert + "(3, 'P1', 'Desk')")
 
 
 def test_another_warehouse_gets_everything(lake, database):
@@ -137,11 +179,27 @@ def test_a_load_that_the_database_refuses_leaves_the_old_rows(lake, database):
     assert values(warehouse.read(FACT_SALES), "date_key") == [20230115]
 
 
-def test_an_existing_table_gets_just_the_columns_it_has(database):
-    database.execute('CREATE TABLE gold.dim_product ("product_key" INT, "product_id" VARCHAR(50))')
-    warehouse = JdbcWarehouse(database)
-    export_dimension(warehouse, DIM_PRODUCT, source("prior_dim_product", {}))
-    assert values(warehouse.read(DIM_PRODUCT)) == [(-1, "Unknown"), (1, "P1")]
+def test_columns_that_a_table_lacks_must_be_mapped_or_waived(database):
+    def export(**names):
+        warehouse = JdbcWarehouse(database, column_names={"dim_product": names})
+        products = source("prior_dim_product", {"category_l1": "Home"})
+        export_dimension(warehouse, DIM_PRODUCT, products)
+
+    export(category_l1="top_category", was_cut=None, created_at=None)
+    export(category_l1="top_category", was_cut=None, created_at=None)
+    assert values(database.read("gold.dim_product", None), "top_category") == ["Home", None]
+    with pytest.raises(ConstraintViolation, match="lacks category_l1, was_cut, created_at"):
+        export()
+    with pytest.raises(ValueError, match="product_name"):
+        export(product_name=None)
+
+
+def test_a_catalog_with_other_column_names_is_read_through_a_mapping(database):
+    catalog = source("product_catalog", {})
+    theirs = catalog.withColumnRenamed("product_name", "name").drop("updated_at")
+    database.append("gold.products", theirs)
+    names = {"product_name": "name", "updated_at": None}
+    assert values(read_catalog(database.spark, "gold.products", database, names)) == values(catalog)
 
 
 def test_the_catalog_is_read_from_its_database_in_parallel(database):

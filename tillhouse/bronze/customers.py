@@ -37,9 +37,14 @@ def parsed_customers(records: DataFrame) -> DataFrame:
 
 
 def load_customers(lake: Lake, records: DataFrame, batch: Batch) -> Report:
-    """Append CRM records to Bronze customers, skipping pulls loaded before."""
-    loaded = Deliveries(records, "fetched_at").land(lake.bronze_customers, parsed_customers)
-    return report("bronze customers", batch_id=batch.id, rows_loaded=loaded)
+    """Append CRM records to Bronze customers, skipping those loaded before."""
+    pulls = Deliveries(records, "fetched_at")
+    read, loaded = run_together(
+        lake.spark, records.count, lambda: pulls.land(lake.bronze_customers, parsed_customers)
+    )
+    return report(
+        "bronze customers", batch_id=batch.id, rows_loaded=loaded, rows_loaded_before=read - loaded
+    )
 
 
 def records_in_pages(pages: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def customers_in_pages(pages: DataFrame) -> DataFrame:
 
 def page_deliveries(pages: DataFrame) -> Deliveries:
     """Every reply is a delivery of its own."""
-    return Deliveries(pages, "fetched_at", {"page_id": "page_id"})
+    return Deliveries(pages, "fetched_at", ["page_id"])
 
 
 def load_customer_pages(lake: Lake, pages: DataFrame, batch: Batch) -> Report:

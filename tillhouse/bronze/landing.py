@@ -1,11 +1,13 @@
 """What all Bronze loads share: audit columns, and appends that are safe to retry."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import rows_digest
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.placement import together_by
 from tillhouse.storage.scratch import materialize
@@ -27,39 +29,69 @@ def audit_columns(arrived_at: Column, source_system: str) -> dict[str, Column]:
     }
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame, delivery: Sequence[str]) -> DataFrame:
+    """The rows of which ``stored`` has fewer copies, as many times as it lacks them.
+
+    Each ``delivery`` is first compared by a digest, so only those that differ are shuffled.
+    """
+    key = F.struct(*delivery).alias("_delivery")
+    stored = stored.select(*rows.columns, key)
+    rows = rows.select("*", key)
+
+    def digests(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("_delivery").agg(rows_digest(rows.columns).alias(name))
+
+    known = materialize(digests(rows, "ours").join(digests(stored, "theirs"), "_delivery"))
+    differing = known.where(F.col("ours") != F.col("theirs"))
+
+    def among(side: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        return lookup(side, {"_delivery": listed.select("_delivery")}, rows.columns, how)
+
+    new = among(rows, known, "left_anti")
+    if not differing.isEmpty():
+        ours, theirs = (among(side, differing, "left_semi") for side in (rows, stored))
+        new = new.union(ours.exceptAll(theirs))
+    return new.drop("_delivery")
+
+
 @dataclass(frozen=True)
 class Deliveries:
-    """Source records, of which a table takes each delivery once.
+    """Source records, of which a table takes each once, however often they are offered.
 
-    A delivery is known by the time in ``arrived_at`` and by any further columns in ``marks``, which
-    gives the names that they are stored under. An append is all or nothing, so a delivery with any
-    row in a table is there in full. Rows that repeat within a delivery all stay.
+    A delivery is known by the time in ``arrived_at`` and by the stored columns named in ``marks``.
+    It may come in parts: its rows are compared by content and number of copies, so rows that repeat
+    within a part all stay. Rows that were moved to the table ``withdrawn`` do not come back.
     """
 
     records: DataFrame
     arrived_at: str
-    marks: Mapping[str, str] = field(default_factory=dict)
+    marks: Sequence[str] = ()
 
-    def land(self, table: Table, make_rows: RowMaker) -> int:
-        """Append the new deliveries to a Bronze table, and return the rows added."""
+    def land(self, table: Table, make_rows: RowMaker, withdrawn: Table | None = None) -> int:
+        """Append the new rows to a Bronze table, and return their number."""
         stored = table.snapshot()
+        seen = self._seen_in(stored, *([withdrawn.snapshot()] if withdrawn else []))
+        if seen is not None:
+            return table.publish(self._new(seen, make_rows), keep=stored)
         # If records have to be shuffled, they are so before hashes and audit columns swell them.
-        by_day = together_by(self._new_to(stored), F.to_date(self.arrived_at))
+        by_day = together_by(self.records, F.to_date(self.arrived_at))
         return table.publish(make_rows(by_day), keep=stored, gather=False)
 
     def quarantine(self, table: Table, make_rows: RowMaker) -> int:
         """Append their bad records to a dead-letter table, which is left alone without any."""
         stored = table.snapshot()
-        rows = make_rows(self._new_to(stored))
+        seen = self._seen_in(stored)
+        rows = make_rows(self.records) if seen is None else self._new(seen, make_rows)
         return 0 if rows.isEmpty() else table.publish(rows, keep=stored)
 
-    def _new_to(self, stored: Snapshot) -> DataFrame:
-        """Only the stored days on which these records arrived are searched."""
-        if stored.folders:
-            days = self.records.select(F.to_date(self.arrived_at).alias("_ingestion_date"))
-            stored = stored.only(stored.table.partitions_of(days))
-        if not stored.folders:
-            return self.records
-        names = {self.arrived_at: "_ingested_at", **self.marks}
-        loaded = materialize(stored.read().select(*names.values()).distinct().toDF(*names))
-        return lookup(self.records, {tuple(names): loaded}, self.records.columns, "left_anti")
+    def _new(self, seen: DataFrame, make_rows: RowMaker) -> DataFrame:
+        return not_yet_in(seen, make_rows(self.records), ["_ingested_at", *self.marks])
+
+    def _seen_in(self, *tables: Snapshot) -> DataFrame | None:
+        """The stored rows of the days on which these records arrived, if there are any."""
+        if not any(stored.folders for stored in tables):
+            return None
+        arrivals = self.records.select(F.to_date(self.arrived_at).alias("_ingestion_date"))
+        days = tables[0].table.partitions_of(arrivals)
+        parts = [part.read() for stored in tables if (part := stored.only(days)).folders]
+        return reduce(DataFrame.unionByName, parts) if parts else None

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
 from tillhouse.bronze.landing import AUDIT_COLUMNS, Deliveries, audit_columns
-from tillhouse.functions.hashing import fingerprint
+from tillhouse.functions.hashing import fingerprint, rows_digest
 from tillhouse.functions.parsing import read_integer, read_price, read_timestamp
+from tillhouse.operators.best import first_per_key
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.upsert import insert_absent
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.schemas import ORDER_FIELDS
@@ -80,7 +83,7 @@ def delivered_on(records: DataFrame, day: date) -> DataFrame:
 
 def order_deliveries(records: DataFrame) -> Deliveries:
     """A delivery of orders is one file at one time."""
-    return Deliveries(records, "delivered_at", {"file_name": "_file_name"})
+    return Deliveries(records, "delivered_at", ["_file_name"])
 
 
 def load_orders(lake: Lake, records: DataFrame, waive: Collection[str] = ()) -> Report:
@@ -91,14 +94,15 @@ def load_orders(lake: Lake, records: DataFrame, waive: Collection[str] = ()) ->
     corrupt, whole = 0, records
     if "corrupt_text" in records.columns:
         # Parsing is the costly step, and three tables are filled from it.
-        records = materialize(records)
+        records = _as_first_delivered(lake, materialize(records))
         corrupt = order_deliveries(records).quarantine(lake.corrupt_orders, corrupt_orders)
         whole = records.where(F.col("corrupt_text").isNull())
     deliveries = order_deliveries(whole)
+    make_valid = partial(valid_orders, waive=waive)
     read, valid, invalid = run_together(
         lake.spark,
         records.count,
-        lambda: deliveries.land(lake.bronze_orders, partial(valid_orders, waive=waive)),
+        lambda: deliveries.land(lake.bronze_orders, make_valid, lake.withdrawn_orders),
         lambda: deliveries.quarantine(lake.rejected_orders, partial(invalid_orders, waive=waive)),
     )
     return report(
@@ -121,6 +125,23 @@ def load_order_extract(
     return load_orders(lake, records, waive)
 
 
+def _as_first_delivered(lake: Lake, records: DataFrame) -> DataFrame:
+    """Give each file the time at which one of its name and content was first seen.
+
+    A file that stays in the landing folder, or is copied there again, is then no new delivery, and
+    cannot overrule the corrections that have come since.
+    """
+    identity = ["file_name", "digest"]
+    digest = rows_digest([*ORDER_FIELDS, "corrupt_text"]).alias("digest")
+    offered = materialize(records.groupBy("file_name", "delivered_at").agg(digest))
+    insert_absent(lake.order_files, first_per_key(offered, identity, ["delivered_at"]), identity)
+
+    seen = lake.order_files.read().withColumnRenamed("delivered_at", "first_seen")
+    times = {("file_name", "delivered_at"): materialize(offered.join(seen, identity))}
+    timed = lookup(records, times, ["order_id"]).withColumn("delivered_at", F.col("first_seen"))
+    return timed.select(*records.columns)
+
+
 def _audited(records: DataFrame) -> DataFrame:
     columns = audit_columns(F.col("delivered_at"), SOURCE_SYSTEM)
     return records.withColumns({**columns, "_file_name": F.col("file_name")})

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.batch import Batch, Report, report
 from tillhouse.bronze.landing import audit_columns
-from tillhouse.sources.database import Database, read_source_table
+from tillhouse.sources.database import ColumnNames, Database, read_source_table
 from tillhouse.sources.extracts import read_extract
 from tillhouse.storage.lake import BY_INGESTION_DATE, Lake
 
 SOURCE_SYSTEM = "products_db"
 
 
-def read_catalog(spark: SparkSession, source: str, database: Database | None = None) -> DataFrame:
+def read_catalog(
+    spark: SparkSession,
+    source: str,
+    database: Database | None = None,
+    names: ColumnNames | None = None,
+) -> DataFrame:
     """The catalog in its declared layout, from a table of a database or else from an extract."""
     if database:
-        return read_source_table(database, source, "product_catalog", split_by="created_at")
+        return read_source_table(database, source, "product_catalog", "created_at", names)
     return read_extract(spark, source, "product_catalog")
 
 

@@ -19,3 +19,10 @@ def joined_fields(columns: Sequence[str], *, skip_nulls: bool = False) -> Column
 def fingerprint(columns: Sequence[str], *, skip_nulls: bool = False) -> Column:
     """The SHA-256 of the joined columns, in lower-case hex."""
     return F.sha2(joined_fields(columns, skip_nulls=skip_nulls), 256)
+
+
+def rows_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for groups with the same rows and copies, in whatever order."""
+    # A hash passes over nulls, and so would not notice a value that moves to the next column.
+    hashed = F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+    return F.struct(F.count("*").alias("rows"), F.sum(hashed.cast("decimal(20)")).alias("hashes"))

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.batch import Report, report
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import SALES_TOTALS, sales_totals, summed
+from tillhouse.operators.upsert import narrowed
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import PINNED_VERSION
+from tillhouse.storage.progress import NOTHING_TAKEN, backlog
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Table
 
 _SALE = ("order_date", "quantity", "unit_price", "discount_pct")
+ORDER_COLUMNS = ("order_id", "_ingested_at", *_SALE)
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:
@@ -17,45 +21,53 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy(date_key("order_date").alias("date_key")).agg(*sales_totals())
 
 
-def daily_corrections(history: DataFrame, silver: DataFrame) -> DataFrame:
-    """What Silver orders change in the history's daily totals.
+def daily_corrections(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """What Silver orders that come, with the ``sign`` 1, or go, with -1, change in the totals.
 
     A Silver order counts unless the history has a later delivery of it. The version that it
     supersedes is taken out of its own day, which may be another.
     """
     stored = history.select("order_id", "delivered_at", F.struct(*_SALE).alias("stored"))
-    winners = silver.join(stored, "order_id", "left").where(
+    stored = narrowed(stored, changes.select("order_id"))
+    winners = changes.join(stored, "order_id", "left").where(
         F.col("delivered_at").isNull() | (F.col("_ingested_at") >= F.col("delivered_at"))
     )
+    sign = F.col("sign")
     entries = winners.select(
-        F.stack(F.lit(2), F.lit(1), F.struct(*_SALE), F.lit(-1), "stored").alias("sign", "sale")
+        F.stack(F.lit(2), sign, F.struct(*_SALE), -sign, "stored").alias("sign", "sale")
     )
     signed = entries.where(F.col("sale").isNotNull()).select("sign", "sale.*")
     return (
-        signed.withColumn("quantity", F.col("quantity").cast("bigint") * F.col("sign"))
+        signed.withColumn("quantity", F.col("quantity").cast("bigint") * sign)
         .groupBy(date_key("order_date").alias("date_key"))
-        .agg(*sales_totals(order_count=F.sum("sign")))
+        .agg(*sales_totals(order_count=F.sum(sign)))
     )
 
 
 def summarize_history(lake: Lake, history: DataFrame) -> Report:
     """Start the summary afresh from the order history."""
-    stored = lake.daily_sales.snapshot()
-    notes = {PINNED_VERSION: stored.version + 1}
-    days = lake.daily_sales.publish(daily_totals(history), stored.only(()), notes)
+    notes = dict.fromkeys(lake.daily_sales.snapshot().notes, NOTHING_TAKEN)
+    days = lake.daily_sales.replace(daily_totals(history), notes)
     return report(lake.daily_sales.name, days=days)
 
 
-def refresh_summary(lake: Lake, history: DataFrame, silver: DataFrame) -> Report:
-    """Apply all Silver orders to the history's totals, without summing the history again.
+def refresh_summary(lake: Lake, history: DataFrame, orders: Table | None = None) -> Report:
+    """Apply what has changed in Silver orders since the last refresh.
 
-    The corrections always go onto the version that covers the history alone, so a repeated refresh
-    counts nothing twice.
+    Only the folders that came or went are read, and nothing is summed or counted twice. ``orders``
+    may be another table with the ``ORDER_COLUMNS``.
     """
     table = lake.daily_sales
     if not table.exists():
         summarize_history(lake, history)
-    base = table.snapshot(table.snapshot().notes[PINNED_VERSION]).read()
-    entries = base.unionByName(daily_corrections(history, silver))
+    pending = backlog(orders or lake.silver_orders, table)
+    if not pending:
+        return report(table.name, versions_applied=0)
+    changes = pending.signed_rows().select(*ORDER_COLUMNS, "sign")
+    if pending.dropped.folders:
+        net_changes = changes.groupBy(*ORDER_COLUMNS).agg(F.sum("sign").alias("sign"))
+        changes = materialize(net_changes.where(F.col("sign") != 0))
+    entries = table.read().unionByName(daily_corrections(history, changes))
     totals = entries.groupBy("date_key").agg(*summed(*SALES_TOTALS))
-    return report(table.name, days=table.replace(totals.where(F.col("order_count") > 0)))
+    table.replace(totals.where(F.col("order_count") > 0), pending.notes)
+    return report(table.name, versions_applied=changes.count())

@@ -42,6 +42,9 @@ COLUMNS = (
 )
 SOURCE_COLUMNS = ("customer_id", "product_id", "delivered_at")
 
+# The batch of facts that were imported, and did not come through Silver.
+HISTORY_BATCH = "history"
+
 # What a fact takes from a Silver order.
 ORDER_COLUMNS = (
     "order_id",
@@ -96,16 +99,21 @@ def with_product_key(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     return matched.fillna(UNKNOWN_KEY, ["product_key"])
 
 
+def with_keys(
+    orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, as_of: bool
+) -> DataFrame:
+    """Add both keys, the customer's being of the order day's version or of the present one."""
+    if as_of:
+        return with_customer_at_order(with_product_key(orders, dim_product), dim_customer)
+    return with_current_keys(orders, dim_customer, dim_product)
+
+
 def sales_facts(
     silver: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, as_of: bool = False
 ) -> DataFrame:
     """Fact rows for Silver orders, tied to the current customer version or the order day's."""
     orders = silver.select(*ORDER_COLUMNS).withColumnRenamed("_ingested_at", "delivered_at")
-    if as_of:
-        keyed = with_customer_at_order(with_product_key(orders, dim_product), dim_customer)
-    else:
-        keyed = with_current_keys(orders, dim_customer, dim_product)
-    return with_measures(keyed)
+    return with_measures(with_keys(orders, dim_customer, dim_product, as_of=as_of))
 
 
 def rebuild_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Report:
@@ -119,12 +127,12 @@ def rebuild_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Rep
     facts, progress = sales_facts(silver, *dimensions, as_of=as_of), _progress(pending)
     if lake.fact_sales.snapshot().notes.get("has_history"):
         return upsert_fact_sales(lake, facts, batch_id, progress)
-    # Silver lies by month already, and stays so if the keys are broadcast.
+    # Silver lies by day already, and stays so if the keys are broadcast.
     shuffled = as_of or not all(map(is_small, _current_keys(*dimensions).values()))
     processed, written = run_together(
         lake.spark,
         silver.count,
-        lambda: lake.fact_sales.replace(_stamped(facts, batch_id), progress, gather=shuffled),
+        lambda: lake.fact_sales.replace(stamped(facts, batch_id), progress, gather=shuffled),
     )
     return report(lake.fact_sales.name, rows_processed=processed, rows_written=written)
 
@@ -141,9 +149,9 @@ def catch_up_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Re
     return upsert_fact_sales(lake, facts, batch_id, _progress(pending))
 
 
-def import_history(lake: Lake, history: DataFrame, batch_id: str = "history") -> Report:
+def import_history(lake: Lake, history: DataFrame) -> Report:
     """Add keyed orders that were stored elsewhere to the fact, unless it has them already."""
-    facts = _stamped(with_measures(history), batch_id)
+    facts = stamped(with_measures(history), HISTORY_BATCH)
     added = insert_absent(lake.fact_sales, facts, ["order_id"], {"has_history": True})
     return report(lake.fact_sales.name, rows_added=added)
 
@@ -153,11 +161,11 @@ def upsert_fact_sales(
 ) -> Report:
     """Merge fact rows into the stored fact, unless it holds a later delivery of the order.
 
-    Only the months that gain or lose an order are rewritten.
+    Only the days that gain or lose an order are rewritten.
     """
     counts = upsert(
         lake.fact_sales,
-        _stamped(facts, batch_id),
+        stamped(facts, batch_id),
         ["order_id"],
         ["delivered_at"],
         ties_replace=True,
@@ -188,7 +196,7 @@ def _progress(pending: Backlog) -> dict[str, Any]:
     return {**pending.notes, "silver_run": pending.source.notes.get("runs", 0)}
 
 
-def _stamped(facts: DataFrame, batch_id: str) -> DataFrame:
+def stamped(facts: DataFrame, batch_id: str) -> DataFrame:
     batch = F.lit(batch_id)
     return facts.withColumns(
         {"created_at": F.current_timestamp(), "first_batch_id": batch, "batch_id": batch}

@@ -65,7 +65,7 @@ def dim_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity of the stored versions after mending overlaps, gaps, numbers and flags."""
     lake = Lake.scratch(spark)
     lake.dim_customer.replace(extract(spark, data_dir, "prior_dim_customer"))
-    repair_dim_customer(lake)
+    repair_dim_customer(lake, _customers(spark, data_dir))
     columns = ("customer_key", "customer_id", *dim_customer.VALIDITY, "repaired")
     return lake.dim_customer.read().select(*columns)
 
@@ -180,8 +180,13 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the history after a refresh with new, late and corrected orders."""
     lake = Lake.scratch(spark)
     history = extract(spark, data_dir, "order_history")
-    daily_summary.summarize_history(lake, history)
-    daily_summary.refresh_summary(lake, history, _orders(spark, data_dir))
+    orders = lake.table("silver/order_sales")
+    run_together(
+        spark,
+        lambda: daily_summary.summarize_history(lake, history),
+        lambda: orders.replace(_orders(spark, data_dir).select(*daily_summary.ORDER_COLUMNS)),
+    )
+    daily_summary.refresh_summary(lake, history, orders)
     return lake.daily_sales.read()
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
-from tillhouse.gold.fact_sales import with_customer_at_order, with_product_key
+from tillhouse.gold.fact_sales import with_customer_at_order, with_keys, with_product_key
 from tillhouse.gold.keys import UNKNOWN_KEY, with_key_checks
 from tillhouse.operators.upsert import update_rows
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_with_figures
 
 _DIMENSIONS = ("customer", "product")
 
@@ -34,7 +34,7 @@ def resolve_again(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFr
 def rekey_facts(
     lake: Lake, dim_customer: DataFrame, dim_product: DataFrame
 ) -> tuple[DataFrame, Report]:
-    """Repair keys in the stored fact, rewriting only months with repairs.
+    """Repair keys in the stored fact, rewriting only days with repairs.
 
     Returns the repaired orders with their old and new keys, and the job's figures.
     """
@@ -58,3 +58,27 @@ def rekey_facts(
         F.col("product_key").alias("new_product_key"),
     )
     return changes, report("fact rekey", **counts.asDict())
+
+
+def key_late_members(lake: Lake, *, as_of: bool = False) -> Report:
+    """Give facts that name a customer or product without a key the one that it has by now.
+
+    That is the key which a rebuild would give. Keys that were known once are left alone, even if
+    their dimension row has been lost: that calls for a look, and then for ``rekey_facts``.
+    """
+    stored = lake.fact_sales.snapshot()
+    waits = [(F.col(f"{d}_key") == UNKNOWN_KEY) & F.col(f"{d}_id").isNotNull() for d in _DIMENSIONS]
+    waiting = stored.read().where(waits[0] | waits[1])
+    waiting = materialize(waiting.withColumnsRenamed({f"{d}_key": f"old_{d}" for d in _DIMENSIONS}))
+    fresh = with_keys(waiting, lake.dim_customer.read(), lake.dim_product.read(), as_of=as_of)
+
+    known_keys_stay = {
+        f"{d}_key": F.coalesce(F.nullif(f"old_{d}", F.lit(UNKNOWN_KEY)), f"{d}_key")
+        for d in _DIMENSIONS
+    }
+    is_keyed = F.array(*known_keys_stay) != F.array(*(f"old_{d}" for d in _DIMENSIONS))
+    keyed, figures = materialize_with_figures(
+        fresh.withColumns(known_keys_stay), keep=is_keyed, keyed=F.count_if(is_keyed)
+    )
+    update_rows(stored, keyed.select(*stored.schema.names), ["order_id"])
+    return report("late members", **figures)

@@ -5,43 +5,62 @@ from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
 from tillhouse.gold.dim_customer import OPEN_END
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import Running, rows_before, with_running
+from tillhouse.quality.star import history_violations
 from tillhouse.storage.lake import Lake
 
+_ORDER = ("effective_date", "expiry_date", "version", "customer_key")
 
-def repaired_histories(dimension: DataFrame) -> DataFrame:
-    """Line each customer's versions up end to end, and flag the rows that this ``repaired``.
 
-    Versions are renumbered by effective date and key, and each ends where the next begins. The last
-    is the only current one, unless none was current: a closed customer stays closed. No row, key,
-    attribute or effective date changes, so facts keep pointing at what they did.
+def repaired_histories(dimension: DataFrame, crm: DataFrame) -> DataFrame:
+    """Line each customer's versions up, and flag the rows that this ``repaired``.
+
+    Versions are renumbered by their dates, and none runs on past the start of the next. A
+    gap is closed only where the stored numbers show that a version was lost; otherwise it is a time
+    in which the customer was gone. Only the last version can be current. It is if any was, or if
+    the ``crm`` still has the ``customer_id``: a closed customer whom it lacks was deleted. No row,
+    key, attribute or effective date changes, so facts keep pointing at what they did.
     """
+    present = crm.select("customer_id").distinct().withColumn("in_crm", F.lit(True))
     placed = with_running(
-        dimension,
+        lookup(dimension, {"customer_id": present}, ["customer_key"]),
         ["customer_id"],
-        ["effective_date", "customer_key"],
+        _ORDER,
+        sized_like=dimension,
         earlier=rows_before(),
         was_current=Running(F.max, F.col("is_current")),
-        next_start=Running(F.min, F.col("effective_date"), successors=True),
+        following=Running(F.min, F.struct(*_ORDER), successors=True),
+    )
+    next_start = F.col("following.effective_date")
+    is_open = next_start.isNull() & F.greatest("is_current", "was_current", "in_crm")
+    end = (
+        F.when(is_open, OPEN_END)
+        .when(F.col("following.version") > F.col("version").cast("bigint") + 1, next_start)
+        .otherwise(F.least(next_start, F.greatest("expiry_date", "effective_date")))
     )
-    is_open = F.col("next_start").isNull() & F.greatest("is_current", "was_current")
-    last_end = F.when(is_open, OPEN_END).otherwise(F.greatest("expiry_date", "effective_date"))
     validity = {
-        "expiry_date": F.coalesce("next_start", last_end),
+        "expiry_date": end,
         "is_current": is_open,
         "version": (F.zeroifnull("earlier") + 1).cast("int"),
     }
     repaired = F.greatest(*(value != F.col(name) for name, value in validity.items()))
     fixed = placed.withColumns({**validity, "repaired": repaired})
-    return fixed.drop("earlier", "was_current", "next_start")
+    return fixed.select(*dimension.drop("repaired").columns, "repaired")
 
 
-def repair_dim_customer(lake: Lake) -> Report:
-    """Replace the stored dimension with the repaired one. A second run repairs nothing."""
+def repair_dim_customer(lake: Lake, crm: DataFrame) -> Report:
+    """Replace the stored dimension with the repaired one. A second run repairs nothing.
+
+    ``unmended`` counts the customers for whom the audit still has each finding: those who were
+    deleted or gone for a while, and those with two versions that begin on one day.
+    """
     table = lake.dim_customer
     stored = table.snapshot()
     figures = Observation()
-    rows = repaired_histories(stored.read()).observe(
+    rows = repaired_histories(stored.read(), crm).observe(
         figures, F.count_if("repaired").alias("repaired_rows")
     )
-    return report(table.name, total_rows=table.publish(rows, keep=stored.only(())), **figures.get)
+    total = table.publish(rows, keep=stored.only(()))
+    unmended = dict(history_violations(table.read()).groupBy("violation").count().collect())
+    return report(table.name, total_rows=total, **figures.get, unmended=unmended)

@@ -1,16 +1,21 @@
+-- uses: silver_customers
 WITH placed AS (
     SELECT *,
            row_number() OVER history AS place,
            lead(effective_date) OVER history AS next_start,
-           next_start IS NULL AND bool_or(is_current) OVER (PARTITION BY customer_id) AS is_open
+           lead(version) OVER history > version::BIGINT + 1 AS precedes_lost_version,
+           next_start IS NULL AND (bool_or(is_current) OVER (PARTITION BY customer_id)
+               OR customer_id IN (SELECT customer_id FROM silver_customers)) AS is_open
     FROM prior_dim_customer
-    WINDOW history AS (PARTITION BY customer_id ORDER BY effective_date, customer_key)
+    WINDOW history AS (PARTITION BY customer_id
+                       ORDER BY effective_date, expiry_date, version, customer_key)
 ),
 ended AS (
     SELECT *,
            CASE
                WHEN is_open THEN DATE '2099-12-31'
-               ELSE coalesce(next_start, greatest(effective_date, expiry_date))
+               WHEN precedes_lost_version THEN next_start
+               ELSE least(next_start, greatest(effective_date, expiry_date))
            END AS ends
     FROM placed
 )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_NAMED_VALUES = 10
+
 
 class ConstraintViolation(ValueError):
     """Data breaks a rule that later stages rely on."""
@@ -19,3 +21,10 @@ def require_key(rows: DataFrame, key: str, table: str, required: Sequence[str] =
     counts = rows.agg(*faults.values()).first()
     if broken := [f"{count} rows with a {fault}" for fault, count in zip(faults, counts) if count]:
         raise ConstraintViolation(f"{table} has {' and '.join(broken)}")
+
+
+def require_unique(rows: DataFrame, column: str, table: str) -> None:
+    """Raise if values of a column repeat, and name the first of them."""
+    repeated = rows.groupBy(column).count().where(F.col("count") > 1).orderBy(column)
+    if named := [f"{value!r} {count} times" for value, count in repeated.take(_NAMED_VALUES)]:
+        raise ConstraintViolation(f"{table} would hold the {column} {', '.join(named)}")

@@ -35,7 +35,7 @@ def upsert(
 
     ours, theirs = F.struct(*precedence), F.col("_stored.precedence")
     known = F.struct(ours.alias("precedence"), table.partition().alias("partition"), *keep_stored)
-    rivals = _narrowed(stored.read().select(*keys, known.alias("_stored")), arriving.select(*keys))
+    rivals = narrowed(stored.read().select(*keys, known.alias("_stored")), arriving.select(*keys))
 
     is_new = F.col("_stored").isNull()
     wins = ~is_new & (ours >= theirs if ties_replace else ours > theirs)
@@ -54,14 +54,14 @@ def upsert(
     if outdated and not is_small(replaced):
         # Spark's estimate counts the inserted rows too. These keys alone are often few.
         replaced = materialize(replaced)
-    _exchange(stored, outdated, replaced, changes.withColumns(carried).drop("_stored"), notes)
+    exchange(stored, outdated, replaced, changes.withColumns(carried).drop("_stored"), notes)
     return figures
 
 
 def update_rows(stored: Snapshot, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace stored rows by the given ones, which stay in their partitions."""
     if outdated := stored.table.partitions_of(rows):
-        _exchange(stored, outdated, rows.select(*keys), rows)
+        exchange(stored, outdated, rows.select(*keys), rows)
 
 
 def insert_absent(
@@ -70,7 +70,7 @@ def insert_absent(
     """Append the rows whose key the table lacks, and return how many those were."""
     stored = table.snapshot()
     if stored.folders:
-        present = _narrowed(stored.read().select(*keys), rows.select(*keys))
+        present = narrowed(stored.read().select(*keys), rows.select(*keys))
         absent = rows.join(present, list(keys), "left_anti").select(*rows.columns)
         return table.publish(absent, keep=stored, notes=notes)
     if table.partition_by:
@@ -78,14 +78,14 @@ def insert_absent(
     return table.publish(rows, keep=stored, notes=notes, gather=False)
 
 
-def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored rows for a join to ``keys``. If those are few, a large table is spared the shuffle."""
     if is_small(keys) and not is_small(stored):
         return stored.join(keys, keys.columns, "left_semi")
     return stored
 
 
-def _exchange(
+def exchange(
     stored: Snapshot,
     partitions: set[Partition],
     leaving_keys: DataFrame,

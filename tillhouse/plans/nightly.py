@@ -17,6 +17,7 @@ from tillhouse.gold.dim_customer import HistoryPolicy, update_dim_customer
 from tillhouse.gold.dim_date import build_dim_date
 from tillhouse.gold.dim_product import update_dim_product
 from tillhouse.gold.fact_sales import catch_up_fact_sales, rebuild_fact_sales
+from tillhouse.gold.rekey import key_late_members
 from tillhouse.quality.gates import enforce_order_gate
 from tillhouse.session import run_together
 from tillhouse.silver.customers import customer_refinery
@@ -31,7 +32,7 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import exclusive_run
 from tillhouse.storage.scratch import workspace
 from tillhouse.storage.table import WriteListener
-from tillhouse.warehouse.export import export_gold, refresh_daily_sales
+from tillhouse.warehouse.export import catch_up_daily_sales, export_gold
 from tillhouse.warehouse.targets import FolderWarehouse, Warehouse
 
 Stage = Callable[[], Report]
@@ -55,11 +56,13 @@ class Sources(NamedTuple):
         folder: str,
         order_files: str | None = None,
         page_files: str | None = None,
+        single_line: bool = False,
     ) -> Self:
         """The sources as Parquet extracts in one folder, but for those with a landing folder."""
         extracted = partial(extract, spark, folder)
+        landed = partial(read_order_files, spark, single_line=single_line)
         return cls(
-            read_order_files(spark, order_files) if order_files else extracted("order_feed"),
+            landed(order_files) if order_files else extracted("order_feed"),
             read_page_files(spark, page_files) if page_files else extracted("crm_customers"),
             extracted("product_catalog"),
             extracted("product_categories"),
@@ -159,11 +162,19 @@ def _steps(
             "dim_date": lambda: build_dim_date(lake),
         },
         {"fact_sales": lambda: build_fact(lake, batch.id, as_of=options.as_of)},
+        {"late_members": lambda: _key_late_members(lake, options)},
         {"warehouse_export": lambda: export(lake, warehouse, batch.id)},
-        {"daily_summary": lambda: refresh_daily_sales(warehouse)},
+        {"daily_summary": lambda: catch_up_daily_sales(lake, warehouse)},
     ]
 
 
+def _key_late_members(lake: Lake, options: RunOptions) -> Report:
+    """Facts that this night has built from scratch have their keys already."""
+    if options.incremental or lake.fact_sales.snapshot().notes.get("has_history"):
+        return key_late_members(lake, as_of=options.as_of)
+    return report("late members", keyed=0)
+
+
 def _run_once(lake: Lake, batch: Batch, name: str, stage: Stage) -> Report:
     receipt = Journal(lake.spark, lake.path(f"_runs/{batch.day}/{quote(batch.id, safe='')}/{name}"))
     if receipt.last_number():

@@ -5,14 +5,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.sources.schemas import SCHEMAS
 
 _ROWS_PER_TRIP = 10_000
 
+# What a table calls the columns that it names differently, or None for those that it does not have.
+ColumnNames = Mapping[str, str | None]
+
 
 def quoted(column: str) -> str:
     """A column name as standard SQL takes it literally."""
@@ -28,22 +31,27 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, table: str, split_by: str) -> DataFrame:
+    def read(self, table: str, split_by: str | None) -> DataFrame:
         """Read a table in parallel, with filters pushed to the database.
 
         ``split_by`` names a number, date or time column whose range is shared out among the
-        connections. Rows in which it is null are read too.
+        connections. Rows in which it is null are read too. Without one, a single connection reads.
         """
+        reader = self._reader().option("dbtable", table)
+        if split_by is None:
+            return reader.load()
         column = quoted(split_by)
-        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        bounds = self._reader().option("query", query).load()
+        bounds = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
         low, high = bounds.select(*(F.col(name).cast("string") for name in bounds.columns)).first()
-        reader = self._reader().option("dbtable", table)
         if low is None:
             return reader.load()
         shares = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return shares.load(numPartitions=self.connections)
 
+    def query(self, statement: str) -> DataFrame:
+        """The few rows of a statement that the database works out."""
+        return self._reader().option("query", statement).load()
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows over parallel connections. A task that is run again may insert them twice."""
         rows.write.format("jdbc").options(url=self.url, **self.properties).save(
@@ -93,8 +101,15 @@ class Database:
             connection.close()
 
 
-def read_source_table(database: Database, table: str, layout: str, split_by: str) -> DataFrame:
+def read_source_table(
+    database: Database, table: str, layout: str, split_by: str, names: ColumnNames | None = None
+) -> DataFrame:
     """Read a source system's table with the columns and types of one of the declared layouts."""
-    columns = StructType.fromDDL(SCHEMAS[layout])
-    declared = [F.col(column.name).cast(column.dataType).alias(column.name) for column in columns]
-    return database.read(table, split_by).select(*declared)
+    names = names or {}
+
+    def declared(column: StructField) -> Column:
+        theirs = names.get(column.name, column.name)
+        return (F.col(theirs) if theirs else F.lit(None)).cast(column.dataType).alias(column.name)
+
+    rows = database.read(table, names.get(split_by, split_by))
+    return rows.select(*map(declared, StructType.fromDDL(SCHEMAS[layout])))

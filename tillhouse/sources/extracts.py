@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.session import prepared
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.storage.table import no_rows
 
 # What the queries over a folder of extracts assume unless they are given other days: the day of the
 # run, and the first day after the stored order history.
@@ -18,6 +20,11 @@ def read_extract(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return prepared(spark).read.schema(SCHEMAS[layout]).parquet(path)
 
 
+def empty_extract(spark: SparkSession, layout: str) -> DataFrame:
+    """No rows, in one of the declared layouts."""
+    return no_rows(spark, StructType.fromDDL(SCHEMAS[layout]))
+
+
 def extract_path(folder: str, name: str) -> str:
     """Where a folder of extracts keeps the one with this name."""
     return f"{folder}/{name}.parquet"

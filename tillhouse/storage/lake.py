@@ -12,6 +12,9 @@ from tillhouse.storage.table import Table, WriteListener
 BY_INGESTION_DATE = ("_ingestion_date",)
 BY_ORDER_MONTH = ("order_year", "order_month")
 
+# Each month has a folder for each of its days, which is all that a corrected order has rewritten.
+BY_ORDER_DAY = (*BY_ORDER_MONTH, "date_key")
+
 
 class Lake:
     """All tables under one root folder, which may be on any file system that Spark can reach.
@@ -30,26 +33,34 @@ class Lake:
         self.bronze_customers = self.table("bronze/customers", BY_INGESTION_DATE)
         self.bronze_products = self.table("bronze/products", BY_INGESTION_DATE)
         self.bronze_events = self.table("bronze/events", ["event_date"])
+        self.bronze_stock = self.table("bronze/stock_counts", BY_INGESTION_DATE)
+        self.order_files = self.table("bronze/order_files")
+        self.withdrawn_orders = self.table("bronze/orders_withdrawn", BY_INGESTION_DATE)
 
         self.rejected_orders = self.table("bronze/orders_rejected", BY_INGESTION_DATE)
+        self.recovered_orders = self.table("bronze/orders_recovered")
+        self.rejected_stock = self.table("bronze/stock_counts_rejected", BY_INGESTION_DATE)
         self.corrupt_orders = self.table("bronze/orders_corrupt", BY_INGESTION_DATE)
         self.rejected_legacy_orders = self.table("bronze/legacy_orders_rejected", BY_INGESTION_DATE)
         self.rejected_customers = self.table("bronze/customers_rejected", BY_INGESTION_DATE)
         self.rejected_pages = self.table("bronze/customer_pages_rejected", BY_INGESTION_DATE)
         self.rejected_events = self.table("bronze/events_rejected", BY_INGESTION_DATE)
 
-        self.silver_orders = self.table("silver/orders", BY_ORDER_MONTH)
+        self.silver_orders = self.table("silver/orders", (*BY_ORDER_MONTH, "order_date_key"))
         self.silver_customers = self.table("silver/customers")
         self.silver_products = self.table("silver/products")
+        self.silver_stock = self.table("silver/stock_counts", ["week_start"])
         self.all_orders = self.table("silver/all_orders", BY_ORDER_MONTH)
+        self.customer_edits = self.table("silver/customer_edits", ["customer_bucket"])
         self.undated_customer_edits = self.table("silver/undated_customer_edits")
 
         self.dim_customer = self.table("gold/dim_customer")
         self.dim_customer_replay = self.table("gold/dim_customer_replay")
         self.dim_product = self.table("gold/dim_product")
         self.dim_date = self.table("gold/dim_date")
-        self.fact_sales = self.table("gold/fact_sales", BY_ORDER_MONTH)
-        self.refused_sales = self.table("gold/fact_sales_refused", BY_ORDER_MONTH)
+        self.fact_sales = self.table("gold/fact_sales", BY_ORDER_DAY)
+        self.fact_inventory = self.table("gold/fact_inventory", ["week_start"])
+        self.refused_sales = self.table("gold/fact_sales_refused")
         self.daily_sales = self.table("gold/daily_sales")
         self.sales_cube = self.table("gold/sales_cube")
         self.customer_overview = self.table("gold/customer_overview")
@@ -57,7 +68,7 @@ class Lake:
 
         self.live_sales = self.table("gold/live_sales", BY_ORDER_MONTH)
         self.order_versions = self.table("gold/order_versions", ["version_month"])
-        self.customer_history = self.table("gold/customer_history")
+        self.customer_revisions = self.table("gold/customer_revisions")
         self.site_activity = self.table("gold/site_activity")
 
     @classmethod

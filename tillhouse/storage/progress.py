@@ -4,8 +4,13 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.storage.table import Partition, Snapshot, Table
 
+NOTHING_TAKEN = {"version": 0, "before": None}
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -24,6 +29,15 @@ class Backlog:
     def __bool__(self) -> bool:
         return self.is_new
 
+    def signed_rows(self) -> DataFrame:
+        """The rows that came, with the ``sign`` 1, and those that went, with -1.
+
+        A row that was only rewritten is among both, and so changes no sum.
+        """
+        came, went = self.added.read(), self.dropped.read() if self.dropped.folders else None
+        signed = came.withColumn("sign", F.lit(1))
+        return signed if went is None else signed.unionByName(went.withColumn("sign", F.lit(-1)))
+
     def changed_partitions(self) -> set[Partition]:
         """The source partitions that gained or lost rows."""
         return self.added.partitions() | self.dropped.partitions()
@@ -35,7 +49,7 @@ def backlog(source: Table, follower: Table, before: date | None = None) -> Backl
     In a source that is partitioned by day, ``before`` leaves that day and later ones for another
     run. Rows added to a day that was already taken in are picked up all the same.
     """
-    progress = follower.snapshot().notes.get(source.name, {"version": 0, "before": None})
+    progress = follower.snapshot().notes.get(source.name, NOTHING_TAKEN)
     taken = source.snapshot(progress["version"]).where(lambda p: _precedes(p, progress["before"]))
 
     limit = before and str(before)

@@ -24,9 +24,6 @@ Partition = tuple[str | None, ...]
 # Called with a table's name and "written" when its data is in place, then with "published".
 WriteListener = Callable[[str, str], None]
 
-# The note in which a job names an earlier version that it still reads, so that this is kept.
-PINNED_VERSION = "pinned_version"
-
 # Parquet would build a dictionary for these columns, only to find that hardly a value repeats.
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": False for name in ("order_id", "_row_hash")}
 
@@ -86,8 +83,19 @@ class Snapshot:
         return replace(self, folders=tuple(f for f in self.folders if wanted(partition_of(f))))
 
     def only(self, partitions: Collection[Partition]) -> Self:
-        """The part that lies in the given partitions."""
-        return self.where(lambda partition: partition in partitions)
+        """The part that lies in the given partitions. A partition's first values stand for all."""
+        wanted = set(partitions)
+        return self.where(lambda found: any(found[:n] in wanted for n in range(len(found) + 1)))
+
+    def newest_load(self) -> Self:
+        """The part that was written last."""
+        load = self.folders[-1].split("/")[0] if self.folders else ""
+        return replace(self, folders=tuple(f for f in self.folders if f.split("/")[0] == load))
+
+    def not_written_by(self, writer: str) -> Self:
+        """The part that was not published under a writer's name."""
+        loads = {folder: folder.split("/")[0] for folder in self.folders}
+        return replace(self, folders=tuple(f for f in loads if not loads[f].endswith(writer)))
 
     def without(self, other: Self) -> Self:
         """The part that another snapshot of the same table does not have."""
@@ -148,8 +156,9 @@ class Table:
         gather: bool = True,
     ) -> int:
         """Make ``rows`` the whole table, or the whole of the given partitions."""
-        others = self.snapshot().where(lambda p: partitions is not None and p not in partitions)
-        return self.publish(rows, keep=others, notes=notes, gather=gather)
+        stored = self.snapshot()
+        outdated = stored if partitions is None else stored.only(partitions)
+        return self.publish(rows, keep=stored.without(outdated), notes=notes, gather=gather)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Add ``rows`` to the table."""
@@ -163,6 +172,7 @@ class Table:
         *,
         gather: bool = True,
         audit: Callable[[DataFrame], object] | None = None,
+        writer: str = "",
     ) -> int:
         """Make ``rows`` and the folders of ``keep`` the next version, and add to its notes.
 
@@ -174,10 +184,12 @@ class Table:
             raise ValueError(
                 f"{self.path} holds {keep.schema.simpleString()}, not {rows.schema.simpleString()}"
             )
+        if any(len(partition) != len(self.partition_by) for partition in keep.partitions()):
+            raise ValueError(f"{self.path} is not laid out by {self.partition_by}; compact it")
         if gather and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         version = keep.version + 1
-        count, folders = self._write(rows, f"load=v{version}-{uuid4().hex[:12]}")
+        count, folders = self._write(rows, f"load=v{version}-{uuid4().hex[:12]}{writer}")
         draft = Snapshot(self, version, rows.schema, (*keep.folders, *folders))
         self._notify(self.name, "written")
         if audit:

@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 from tillhouse.storage import files
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import PINNED_VERSION, Table, partition_of
+from tillhouse.storage.table import Table, partition_of
 
 
 def published_tables(lake: Lake) -> list[Table]:
@@ -26,27 +27,32 @@ def create_views(lake: Lake) -> list[str]:
 def compact(table: Table, most_folders: int = 10) -> int:
     """Rewrite the partitions that many small loads have split up, and return their rows.
 
+    Folders from a time when the table was partitioned less finely are rewritten too.
     Jobs that follow the table take these rows in once more, which changes nothing for them.
     """
     stored = table.snapshot()
     loads = Counter(map(partition_of, stored.folders))
-    split = stored.where(lambda partition: loads[partition] > most_folders)
+    split = stored.where(lambda p: loads[p] > most_folders or len(p) != len(table.partition_by))
     if not split.folders:
         return 0
     rows = split.read().hint("rebalance", *table.partition_by)
     return table.publish(rows, keep=stored.without(split), gather=False)
 
 
-def superseded_paths(table: Table, versions_kept: int = 2) -> list[str]:
-    """The folders that no recent or pinned version uses, which an operator may remove.
+def superseded_paths(
+    table: Table, versions_kept: int = 2, followers: Iterable[Table] = ()
+) -> list[str]:
+    """The folders that no recent version uses, which an operator may remove.
 
-    They include what failed writes left behind, but no write that may still be published.
+    They include what failed writes left behind, but no write that may still be published, and not
+    the version that any of the ``followers`` last took in and will compare the next one with.
     """
     if versions_kept < 1:
         raise ValueError("the newest version must be kept")
     stored = table.snapshot()
     newest = stored.version
-    kept = [*range(newest, max(newest - versions_kept, 0), -1), stored.notes.get(PINNED_VERSION, 0)]
+    kept = {*range(newest, max(newest - versions_kept, 0), -1)}
+    kept |= {each.snapshot().notes.get(table.name, {}).get("version", 0) for each in followers}
     in_use = {folder for version in kept for folder in table.snapshot(version).folders}
     depths = {folder.split("/")[0]: folder.count("/") for folder in in_use}
 

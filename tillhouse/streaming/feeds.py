@@ -20,19 +20,19 @@ class Feed:
 
     Attributes:
         layout: the name of the records' declared layout.
-        delivery: a column in which records that arrive together agree.
         time: the column by whose day the Bronze table is partitioned.
         tables: gives a lake's Bronze table and dead-letter table for this feed.
         good_rows: makes the rows of the Bronze table.
         bad_rows: makes the rows of the dead-letter table.
+        stamp: adds to rows of either kind the columns that come from the clock, not the record.
     """
 
     layout: str
-    delivery: str
     time: str
     tables: Callable[[Lake], tuple[Table, Table]]
     good_rows: RowMaker
     bad_rows: RowMaker
+    stamp: RowMaker = lambda rows: rows
 
 
 def undated_edits(records: DataFrame) -> DataFrame:
@@ -42,12 +42,12 @@ def undated_edits(records: DataFrame) -> DataFrame:
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The Bronze rows for click events."""
-    return _audited(events.where(F.col("ts").isNotNull())).withColumn("event_date", F.to_date("ts"))
+    return events.where(F.col("ts").isNotNull()).withColumn("event_date", F.to_date("ts"))
 
 
 def untimed_events(events: DataFrame) -> DataFrame:
     """The dead-letter rows for events that belong to no hour."""
-    return _audited(events.where(F.col("ts").isNull()))
+    return events.where(F.col("ts").isNull())
 
 
 def _audited(events: DataFrame) -> DataFrame:
@@ -56,7 +56,6 @@ def _audited(events: DataFrame) -> DataFrame:
 
 ORDERS = Feed(
     layout="order_feed",
-    delivery="file_name",
     time="delivered_at",
     tables=lambda lake: (lake.bronze_orders, lake.rejected_orders),
     good_rows=valid_orders,
@@ -64,7 +63,6 @@ ORDERS = Feed(
 )
 CUSTOMERS = Feed(
     layout="crm_customers",
-    delivery="fetched_at",
     time="fetched_at",
     tables=lambda lake: (lake.bronze_customers, lake.undated_customer_edits),
     good_rows=parsed_customers,
@@ -72,9 +70,9 @@ CUSTOMERS = Feed(
 )
 EVENTS = Feed(
     layout="events",
-    delivery="event_id",
     time="ts",
     tables=lambda lake: (lake.bronze_events, lake.rejected_events),
     good_rows=timed_events,
     bad_rows=untimed_events,
+    stamp=_audited,
 )

@@ -1,8 +1,8 @@
-"""Reading a landing folder as a stream, and replaying stored records through one."""
+"""Reading a landing folder as a stream."""
 
 from collections.abc import Callable, Sequence
-from uuid import uuid4
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,80 +19,116 @@ from tillhouse.streaming.feeds import Feed
 # Brings a table up to date after a batch. It must do nothing when called again with nothing new.
 Follower = Callable[[Lake], object]
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 1_000
+
+
+class StreamPaused(Exception):
+    """Ends a stream between two batches."""
+
 
 def landing_folder(lake: Lake, feed: Feed) -> str:
     """Where a feed's Parquet files arrive unless its stream is pointed elsewhere."""
     return lake.path(f"landing/{feed.layout}")
 
 
+def checkpoint_folder(lake: Lake, feed: Feed) -> str:
+    """Where a feed's stream remembers the files that it has read, unless it is given a place."""
+    return lake.path(f"_streams/{feed.layout}")
+
+
 def start_stream(
     lake: Lake,
     feed: Feed,
     followers: Sequence[Follower] = (),
     *,
     landing: str | None = None,
+    checkpoint: str | None = None,
     interval: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    pause_before: int | None = None,
 ) -> StreamingQuery:
     """Start or resume the lake's stream of a feed.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running. Without one it works off what has
-    arrived and stops. Its checkpoint lies in the lake, as the tables remember its batch numbers.
+    arrived and stops, at the latest before the batch with the number ``pause_before``. A stream
+    with a new checkpoint reads all files again, and lands only what the tables lack.
     """
-    reader = lake.spark.readStream.schema(SCHEMAS[feed.layout]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file that was last modified a week before the newest one would be passed over.
-    records = reader.option("maxFileAge", "36500d").parquet(landing or landing_folder(lake, feed))
+    checkpoint = checkpoint or checkpoint_folder(lake, feed)
+
+    def take(records: DataFrame, number: int) -> None:
+        if number == pause_before:
+            raise StreamPaused
+        stream_id = files.read_json(lake.spark, f"{checkpoint}/metadata")["id"]
+        take_batch(lake, feed, followers, records, number, stream_id)
+
+    reader = lake.spark.readStream.schema(SCHEMAS[feed.layout]).options(
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        # By default a file last modified a week before the newest one would be passed over.
+        maxFileAge="36500d",
+    )
     return (
-        records.writeStream.option("checkpointLocation", lake.path(f"_streams/{feed.layout}"))
+        reader.parquet(landing or landing_folder(lake, feed))
+        .writeStream.option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, number: take_batch(lake, feed, followers, batch, number))
+        .foreachBatch(take)
         .start()
     )
 
 
+def await_end(stream: StreamingQuery) -> None:
+    """Wait until a stream has finished or paused."""
+    try:
+        stream.awaitTermination()
+    except StreamingQueryException as error:
+        if StreamPaused.__name__ not in str(error):
+            raise
+
+
 def take_batch(
-    lake: Lake, feed: Feed, followers: Sequence[Follower], records: DataFrame, number: int
+    lake: Lake,
+    feed: Feed,
+    followers: Sequence[Follower],
+    records: DataFrame,
+    number: int,
+    stream_id: str,
 ) -> None:
-    """Land one batch and run the followers. Spark offers a batch again if this was cut short."""
+    """Land one batch and run the followers. Spark offers a batch again if this was cut short.
+
+    A stream knows its own batches by their numbers. What a batch job or another stream has landed
+    is recognised by content and number of copies.
+    """
     bronze, dead_letters = (table.snapshot() for table in feed.tables(lake))
-    taken = {"stream_batch": number}
+    writer = stream_id.replace("-", "")
+    progress = f"stream_{writer}"
+
+    def publish(stored: Snapshot, rows: DataFrame, gather: bool) -> None:
+        stamped = feed.stamp(rows)
+        stored.table.publish(stamped, stored, {progress: number}, gather=gather, writer=writer)
 
     def land() -> None:
-        if _lacks_batch(bronze, number):
-            rows = feed.good_rows(together_by(records, F.to_date(feed.time)))
-            bronze.table.publish(rows, keep=bronze, notes=taken, gather=False)
+        others = bronze.not_written_by(writer)
+        if others.folders:
+            others = others.only(bronze.table.partitions_of(feed.good_rows(records)))
+        if others.folders:
+            publish(bronze, _less(feed.good_rows(records), others), gather=True)
+        else:
+            by_day = together_by(records, F.to_date(feed.time))
+            publish(bronze, feed.good_rows(by_day), gather=False)
 
     def quarantine() -> None:
-        rows = feed.bad_rows(records)
-        if _lacks_batch(dead_letters, number) and not rows.isEmpty():
-            dead_letters.table.publish(rows, keep=dead_letters, notes=taken)
+        rows = _less(feed.bad_rows(records), dead_letters.not_written_by(writer))
+        if not rows.isEmpty():
+            publish(dead_letters, rows, gather=True)
 
-    run_together(lake.spark, land, quarantine)
+    steps = [(bronze, land), (dead_letters, quarantine)]
+    due = [step for stored, step in steps if stored.notes.get(progress, -1) < number]
+    run_together(lake.spark, *due)
     for follower in followers:
         with workspace(lake.spark):
             follower(lake)
 
 
-def replay(
-    lake: Lake, feed: Feed, records: DataFrame, followers: Sequence[Follower] = (), waves: int = 2
-) -> None:
-    """Pass all stored records of a feed through its stream, to fill a new lake's live tables.
-
-    Deliveries are dealt into waves regardless of their time. The stream runs once for each wave,
-    resuming from its checkpoint.
-    """
-    staging = lake.path(f"_replays/{uuid4().hex}")
-    wave = F.pmod(F.xxhash64(feed.delivery), F.lit(waves))
-    records.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
-    if not files.any_match(lake.spark, f"{staging}/wave=*"):
-        # An empty file still makes a batch, which creates the tables.
-        records.write.parquet(f"{staging}/wave=0")
-    for folder in files.glob(lake.spark, f"{staging}/wave=*"):
-        files.move(lake.spark, folder, f"{landing_folder(lake, feed)}/{uuid4().hex}")
-        start_stream(lake, feed, followers).awaitTermination()
-
-
-def _lacks_batch(stored: Snapshot, number: int) -> bool:
-    return stored.notes.get("stream_batch", -1) < number
+def _less(rows: DataFrame, stored: Snapshot) -> DataFrame:
+    return rows.exceptAll(stored.read().select(*rows.columns)) if stored.folders else rows

@@ -1,4 +1,10 @@
-"""The follower of the CRM stream."""
+"""The follower of the CRM stream.
+
+A batch appends a new revision of the history of each customer that it edits, and touches no other.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.gold.customer_history import versions_by_edit
 from tillhouse.operators.lookup import lookup
@@ -7,6 +13,9 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.progress import backlog
 from tillhouse.storage.scratch import materialize
 
+# A customer's records all lie in one of this many partitions.
+CUSTOMER_BUCKETS = 64
+
 
 def update_customer_history(lake: Lake) -> None:
     """Work out again the versions of the customers who have new records.
@@ -14,15 +23,40 @@ def update_customer_history(lake: Lake) -> None:
     A late record can split a version, or make an edit that changed nothing into one that does. So
     these customers' versions are derived from all their records, not from their stored versions.
     """
-    pending = backlog(lake.bronze_customers, lake.customer_history)
+    _file_by_customer(lake)
+    table = lake.customer_revisions
+    pending = backlog(lake.customer_edits, table)
     if not pending:
         return
-    stored = lake.customer_history.snapshot()
-    records = pending.source.read()
+    stored = table.snapshot()
+    records = pending.source.only(pending.changed_partitions()).read()
     if stored.version:
         edited = {"customer_id": materialize(pending.added.read().select("customer_id").distinct())}
-        revised = versions_by_edit(lookup(records, edited, RECORD_ORDER, "left_semi"))
-        history = lookup(stored.read(), edited, ["version"], "left_anti").unionByName(revised)
-    else:
-        history = versions_by_edit(records)
-    lake.customer_history.publish(history, keep=stored.only(()), notes=pending.notes)
+        records = lookup(records, edited, RECORD_ORDER, "left_semi")
+    revised = versions_by_edit(records).withColumn("revision", F.lit(stored.version))
+    table.publish(revised, keep=stored, notes=pending.notes)
+
+
+def customer_history(lake: Lake) -> DataFrame:
+    """Each customer's versions as last revised."""
+    revisions, revision = lake.customer_revisions.read(), F.col("revision")
+    latest = revisions.where(revision > 0).groupBy("customer_id").agg(F.max(revision).alias("last"))
+    marked = lookup(revisions, {"customer_id": materialize(latest)}, ["version", "revision"])
+    return marked.where(revision == F.zeroifnull("last")).drop("revision", "last")
+
+
+def drop_old_revisions(lake: Lake) -> int:
+    """Rewrite the history without what has been revised since, and return its rows."""
+    stored = lake.customer_revisions.snapshot()
+    if len(stored.folders) < 2:
+        return 0
+    history = customer_history(lake).withColumn("revision", F.lit(0))
+    return stored.table.publish(history, keep=stored.only(()))
+
+
+def _file_by_customer(lake: Lake) -> None:
+    """Bronze lies by day of arrival. Copy its new records to where a customer's can be found."""
+    if pending := backlog(lake.bronze_customers, lake.customer_edits):
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).alias("customer_bucket")
+        records = pending.added.read().select("customer_id", *RECORD_ORDER, bucket)
+        lake.customer_edits.append(records, pending.notes)

@@ -11,7 +11,7 @@ from tillhouse.operators.best import greatest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.silver.orders import order_refinery, typed_orders
 from tillhouse.sources.schemas import ORDER_FIELDS
-from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
+from tillhouse.storage.lake import BY_ORDER_DAY, BY_ORDER_MONTH, Lake
 from tillhouse.storage.progress import backlog
 
 VERSION_COLUMNS = (
@@ -33,27 +33,30 @@ def update_silver(lake: Lake) -> None:
 
 
 def publish_live_sales(lake: Lake) -> None:
-    """Sum again, by day and status, the months in which Silver orders changed.
+    """Add to the totals by day and status the Silver orders that came, less those that went.
 
     A correction thus leaves its earlier day and status, even one in another month.
     """
     pending = backlog(lake.silver_orders, lake.live_sales)
     if not pending:
         return
-    months = pending.changed_partitions()
-    groups = (
-        pending.source.only(months)
-        .read()
-        .groupBy(
-            *BY_ORDER_MONTH,
-            F.col("order_date_key").alias("date_key"),
-            F.coalesce("status", F.lit("unknown")).alias("status"),
-        )
+    sign = F.col("sign").cast("bigint")
+    entries = pending.signed_rows().select(
+        *BY_ORDER_MONTH,
+        F.col("order_date_key").alias("date_key"),
+        F.coalesce("status", F.lit("unknown")).alias("status"),
+        sign.alias("order_count"),
+        (sign * F.col("quantity")).alias("units"),
+        F.when(sign > 0, F.col("net_amount")).otherwise(-F.col("net_amount")).alias("net_amount"),
     )
-    totals = groups.agg(
-        F.count("*").alias("order_count"), F.sum("quantity").alias("units"), *summed("net_amount")
+    months = {partition[: len(BY_ORDER_MONTH)] for partition in pending.changed_partitions()}
+    stored = lake.live_sales.snapshot().only(months)
+    if stored.folders:
+        entries = entries.unionByName(stored.read())
+    totals = entries.groupBy(*BY_ORDER_DAY, "status").agg(
+        *summed("order_count", "units", "net_amount")
     )
-    lake.live_sales.replace(totals, pending.notes, partitions=months)
+    lake.live_sales.replace(totals.where(F.col("order_count") > 0), pending.notes, months)
 
 
 def publish_order_versions(

@@ -1,6 +1,7 @@
 """Read an extract as a stream into a scratch lake, and return the table that this maintains."""
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,8 @@ from tillhouse.silver import orders
 from tillhouse.sources.extracts import extract, extract_path, extracts
 from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.streaming.feeds import CUSTOMERS, EVENTS, ORDERS, Feed
-from tillhouse.streaming.ingest import Follower, replay, start_stream
-from tillhouse.streaming.live_customers import update_customer_history
+from tillhouse.streaming.ingest import FILES_PER_BATCH, Follower, await_end, start_stream
+from tillhouse.streaming.live_customers import customer_history, update_customer_history
 from tillhouse.streaming.live_orders import (
     VERSION_COLUMNS,
     publish_live_sales,
@@ -22,8 +23,12 @@ from tillhouse.streaming.live_site import publish_site_activity
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an order stream that was stopped halfway and resumed landed, per day and outcome."""
-    lake = Lake.scratch(spark)
-    replay(lake, ORDERS, extract(spark, data_dir, ORDERS.layout), waves=2)
+    lake, landing = Lake.scratch(spark), extract_path(data_dir, ORDERS.layout)
+    half = ceil(len(extract(spark, data_dir, ORDERS.layout).inputFiles()) / 2)
+    batch_size = min(max(half, 1), FILES_PER_BATCH)
+    start = partial(start_stream, lake, ORDERS, landing=landing, files_per_batch=batch_size)
+    await_end(start(pause_before=1))
+    await_end(start())
     rejected = lake.rejected_orders.read() if lake.rejected_orders.exists() else None
     return landing_outcomes(lake.bronze_orders.read(), rejected)
 
@@ -49,7 +54,7 @@ def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer versions by edit time, with late records placed where they belong."""
-    return _streamed(spark, data_dir, CUSTOMERS, update_customer_history).customer_history.read()
+    return customer_history(_streamed(spark, data_dir, CUSTOMERS, update_customer_history))
 
 
 def stream_site_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.batch import Report, report
@@ -14,12 +14,15 @@ from tillhouse.gold.dim_customer import OPEN_END
 from tillhouse.gold.dim_date import FIRST_DAY
 from tillhouse.gold.keys import UNKNOWN_KEY, with_key_checks, with_unknown_member
 from tillhouse.gold.star import Star
-from tillhouse.operators.constraints import require_key
+from tillhouse.operators.constraints import require_key, require_unique
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.placement import together_by
+from tillhouse.operators.skew import is_small
 from tillhouse.session import run_together
+from tillhouse.storage.files import Journal
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.progress import backlog
+from tillhouse.storage.scratch import materialize_with_figures
 from tillhouse.warehouse.layout import (
     DAILY_SALES,
     DIM_CUSTOMER,
@@ -28,7 +31,7 @@ from tillhouse.warehouse.layout import (
     FACT_SALES,
     Layout,
 )
-from tillhouse.warehouse.targets import Months, Warehouse
+from tillhouse.warehouse.targets import AMOUNTS, Days, Warehouse
 
 # The rows that guest orders and unmatched ids point to. Their other columns are null.
 UNKNOWN_MEMBERS = {
@@ -43,28 +46,33 @@ UNKNOWN_MEMBERS = {
     DIM_PRODUCT.name: {"product_id": UNKNOWN, "product_name": UNKNOWN},
 }
 
-_AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
-_SALE = ("order_id", *FACT_SALES.foreign_keys, "quantity", "unit_price", *_AMOUNTS)
+_SALE = ("order_id", *FACT_SALES.foreign_keys, "quantity", "unit_price", *AMOUNTS)
+_TIMES = ("created_at", "updated_at")
 
 
 def export_dimension(warehouse: Warehouse, layout: Layout, dimension: DataFrame) -> int:
-    """Load a dimension with its unknown member, and return the number of rows.
+    """Send a dimension's new and changed rows, its unknown member included, and count them.
 
-    No key may be lost, so text that is too long is cut and its row flagged as ``was_cut``.
+    No key may be lost, so text that is too long is cut and its row flagged as ``was_cut``. Ids that
+    must be unique are refused by name if cut they are not. A changed row keeps ``created_at``.
     """
     require_key(dimension, layout.key, layout.name, layout.required)
     if member := UNKNOWN_MEMBERS.get(layout.name):
         dimension = with_unknown_member(dimension, layout.key, **member)
-    now = F.current_timestamp()
-    stamps = {"was_cut": layout.too_long(), "created_at": now, "updated_at": now}
-    return warehouse.load(layout, layout.conform(dimension.withColumns(stamps)))
+    stamps = {"was_cut": layout.too_long(), **dict.fromkeys(_TIMES, F.current_timestamp())}
+    rows = layout.conform(dimension.withColumns(stamps))
+    for column in layout.unique:
+        require_unique(rows, column, layout.name)
+    if warehouse.has(layout):
+        rows = _changed(rows, warehouse.read(layout), layout.key)
+    return warehouse.load(layout, rows)
 
 
 def screen_sales(star: Star) -> DataFrame:
     """Each sale with the first ``refusal`` that the warehouse would give it, or null."""
     days = {"date_key": star.dim_date.select("date_key", F.lit(True).alias("day_known"))}
     checked = with_key_checks(star.facts.select(*_SALE), star.dim_customer, star.dim_product)
-    overflows = F.greatest(*(FACT_SALES.fitted(name).isNull() for name in _AMOUNTS))
+    overflows = F.greatest(*(FACT_SALES.fitted(name).isNull() for name in AMOUNTS))
     refusal = (
         F.when(F.col("day_known").isNull(), "unknown_day")
         .when(~F.col("customer_known") & (F.col("customer_key") != UNKNOWN_KEY), "lost_customer")
@@ -80,38 +88,42 @@ def export_star(
     warehouse: Warehouse,
     star: Star,
     batch_id: str,
-    months: Months = None,
+    days: Days = None,
     notes: Mapping[str, Any] | None = None,
 ) -> Report:
     """Load the dimensions and then the fact. Refused sales stay in the lake with their reason.
 
-    The star's facts are all sales, or all those of the given ``months``.
+    The star's facts are all sales, or all those of the given ``days``. They are screened once.
     """
     dimensions = {
         DIM_DATE.name: partial(export_dimension, warehouse, DIM_DATE, star.dim_date),
         DIM_CUSTOMER.name: partial(export_dimension, warehouse, DIM_CUSTOMER, star.dim_customer),
         DIM_PRODUCT.name: partial(export_dimension, warehouse, DIM_PRODUCT, star.dim_product),
     }
-    screened, *loaded = run_together(lake.spark, partial(screen_sales, star), *dimensions.values())
-    is_refused = F.col("refusal").isNotNull()
-    accepted = together_by(screened.where(~is_refused), F.expr("date_key div 100"), star.facts)
 
-    keys_used = 0 if months is None else lake.refused_sales.snapshot().notes["last_sale_key"]
+    def screen() -> tuple[DataFrame, Report]:
+        refused = screen_sales(star).dropna(subset=["refusal"])
+        return materialize_with_figures(refused, sales_refused=F.count("*"))
+
+    (refused, counted), *loaded = run_together(lake.spark, screen, *dimensions.values())
+    refused_ids = refused.select("order_id")
+    accepted = star.facts.join(refused_ids, "order_id", "left_anti")
+    unshuffled = star.facts if is_small(refused_ids) else None
     stamps = {
-        "sale_key": F.monotonically_increasing_id() + (keys_used + 1),
+        "sale_key": F.monotonically_increasing_id() + (warehouse.last_sale_key() + 1),
         "created_at": F.current_timestamp(),
         "batch_id": F.lit(batch_id),
     }
-    keys = Observation()
-    last_key = F.greatest(F.max("sale_key"), F.lit(keys_used)).alias("last_sale_key")
-    sales = FACT_SALES.conform(accepted.withColumns(stamps)).observe(keys, last_key)
-    exported = warehouse.load(FACT_SALES, sales, months)
+    sales = together_by(accepted, F.col("date_key"), unshuffled).withColumns(stamps)
+    exported = warehouse.load(FACT_SALES, FACT_SALES.conform(sales), days)
 
+    if days is not None:
+        of_other_days = lake.refused_sales.read().where(~F.col("date_key").isin([*days]))
+        refused = refused.unionByName(of_other_days.select(*refused.columns))
     # Published last, the refusals also carry the record of how far this warehouse has got.
-    progress = {"warehouse": None, **(notes or {}), **keys.get}
-    refusals = screened.where(is_refused).withColumns(key_month_columns())
-    refused = lake.refused_sales.replace(refusals, progress, months)
-    figures = dict(zip(dimensions, loaded), sales_exported=exported, sales_refused=refused)
+    sent = {"warehouse": None, **(notes or {}), "days": None if days is None else sorted(days)}
+    lake.refused_sales.replace(refused, sent)
+    figures = dict(zip(dimensions, loaded), sales_exported=exported, **counted)
     return report("warehouse export", **figures)
 
 
@@ -120,25 +132,47 @@ def export_gold(
 ) -> Report:
     """Export the lake's star.
 
-    An incremental export sends only the months whose facts have changed since the last export, or
-    in which a refusal no longer holds. It sends all if that export went to another warehouse.
+    An incremental export sends only the days whose facts have changed since the last export, or on
+    which a refusal no longer holds. It sends all if that export went to another warehouse.
     """
     pending = backlog(lake.fact_sales, lake.refused_sales)
     star = Star.published_in(lake)
     last_export = lake.refused_sales.snapshot()
-    months = None
+    days = None
     if incremental and last_export.notes.get("warehouse") == warehouse.identity:
         retried = screen_sales(star._replace(facts=last_export.read()))
         cleared = retried.where(F.col("refusal").isNull()).withColumns(key_month_columns())
-        months = pending.changed_partitions() | lake.refused_sales.partitions_of(cleared)
-        star = star._replace(facts=pending.source.only(months).read())
+        partitions = pending.changed_partitions() | lake.fact_sales.partitions_of(cleared)
+        star = star._replace(facts=pending.source.only(partitions).read())
+        days = {int(partition[-1]) for partition in partitions}
     notes = {**pending.notes, "warehouse": warehouse.identity}
-    return export_star(lake, warehouse, star, batch_id, months, notes)
+    return export_star(lake, warehouse, star, batch_id, days, notes)
+
 
+def catch_up_daily_sales(lake: Lake, warehouse: Warehouse) -> Report:
+    """Sum again the days that have been exported since the daily summary was last refreshed.
 
-def refresh_daily_sales(warehouse: Warehouse) -> Report:
-    """Sum the warehouse's own, cent-rounded sales per day, so that dashboards tie out with it."""
-    amounts = [F.sum(DAILY_SALES.fitted(name)).alias(name) for name in _AMOUNTS]
-    days = warehouse.read(FACT_SALES).groupBy("date_key")
-    totals = days.agg(F.count("*").alias("order_count"), F.sum("quantity").alias("units"), *amounts)
-    return report(DAILY_SALES.name, days=warehouse.load(DAILY_SALES, DAILY_SALES.conform(totals)))
+    It sums the warehouse's own, cent-rounded sales, so that dashboards tie out with them.
+    """
+    refreshes = Journal(lake.spark, lake.path("_summaries"))
+    last = refreshes.last_number()
+    done = refreshes.read(last) if last else {}
+    exports = lake.refused_sales.snapshot().version
+    days = None
+    if done.get("warehouse") == warehouse.identity and warehouse.has(DAILY_SALES):
+        since = range(done["exports"] + 1, exports + 1)
+        sent = [lake.refused_sales.snapshot(version).notes["days"] for version in since]
+        days = None if None in sent else set().union(*sent)
+    warehouse.sum_sales(days)
+    refreshes.write(last + 1, {"warehouse": warehouse.identity, "exports": exports})
+    return report(DAILY_SALES.name, days="all" if days is None else len(days))
+
+
+def _changed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows that differ from the stored ones, with the times at which those were created."""
+    values = F.struct(*(name for name in stored.columns if name not in _TIMES))
+    known = stored.select(key, values.alias("_values"), F.struct("*").alias("_stored"))
+    changed = rows.join(known, key, "left").where(~values.eqNullSafe(F.col("_values")))
+    if "created_at" in stored.columns:
+        changed = changed.withColumn("created_at", F.coalesce("_stored.created_at", "created_at"))
+    return changed.select(*rows.columns)

@@ -1,7 +1,7 @@
 """The warehouse's tables, in SQL types that Spark and the common databases all understand."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 _REQUIRED = " NOT NULL"
 
+# What a database fills in for others who insert rows without these columns.
+DEFAULTS = {
+    "is_holiday": "FALSE",
+    "expiry_date": "'2099-12-31'",
+    "is_current": "TRUE",
+    "version": "1",
+    "is_active": "TRUE",
+    "discount_amount": "0",
+    "created_at": "CURRENT_TIMESTAMP",
+    "updated_at": "CURRENT_TIMESTAMP",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -21,6 +33,8 @@ class Layout:
     columns: Mapping[str, str]
     foreign_keys: Mapping[str, "Layout"] = field(default_factory=dict)
     is_dimension: bool = False
+    unique: Sequence[str] = ()
+    indexed: Sequence[str] = ()
 
     @property
     def key(self) -> str:
@@ -99,6 +113,7 @@ DIM_CUSTOMER = Layout(
         **_STAMPS,
     },
     is_dimension=True,
+    indexed=("customer_id", "is_current"),
 )
 
 DIM_PRODUCT = Layout(
@@ -118,6 +133,7 @@ DIM_PRODUCT = Layout(
         **_STAMPS,
     },
     is_dimension=True,
+    unique=("product_id",),
 )
 
 FACT_SALES = Layout(
@@ -137,6 +153,7 @@ FACT_SALES = Layout(
         "batch_id": "VARCHAR(50)",
     },
     foreign_keys={"date_key": DIM_DATE, "customer_key": DIM_CUSTOMER, "product_key": DIM_PRODUCT},
+    indexed=("date_key", "customer_key", "product_key"),
 )
 
 DAILY_SALES = Layout(
