@@ -18,8 +18,8 @@ from tillhouse.warehouse.targets import FolderWarehouse
 
 @pytest.fixture
 def run(lake, capsys):
-    def run_job(*arguments):
-        main([*map(str, arguments), "--lake", lake.root, "--run-day", "2024-07-01"])
+    def run_job(job, *arguments):
+        main([job, "--lake", lake.root, "--run-day", "2024-07-01", *map(str, arguments)])
         return json.loads(capsys.readouterr().out)
 
     return run_job
@@ -68,6 +68,23 @@ def test_files_that_stay_in_the_landing_folder_are_loaded_under_their_own_day(la
     assert lake.bronze_orders.snapshot().partitions() == {("2024-01-16",)}
 
 
+def test_two_nights_on_one_folder_keep_all_corrections(lake, run, tmp_path):
+    def deliver(name, quantity):
+        records = [f"O{n},,2024-01-15 10:00:00,P1,{quantity},5,,,done" for n in range(20)]
+        (tmp_path / name).write_text("\n".join([",".join(ORDER_FIELDS), *records]))
+
+    load = ("ingest-orders", "--csv", "--input-path", tmp_path)
+    deliver("orders_1.csv", 1)
+    run(*load)
+    deliver("orders_2.csv", 2)
+    assert run(*load, "--run-day", "2024-07-02")["records_loaded_before"] == 20
+    deliver("orders_1.csv", 1)
+    assert run(*load, "--all-days")["records_loaded_before"] == 40
+    run("silver-orders")
+    assert lake.bronze_orders.read().count() == 40
+    assert [row.quantity for row in lake.silver_orders.read().collect()] == [2] * 20
+
+
 def test_a_night_can_run_on_landed_files(lake, run, data_dir, tmp_path):
     # The replies, whole and cut off, are made up for the test.
     reply = json.dumps({"data": [{"customer_id": "C1", "city": "oldtown"}]}, indent=1)

@@ -1,11 +1,18 @@
 -- The order records of the feed, the CSV files and the old shop system, each with the first rule
--- it breaks and its audit columns.
+-- it breaks and its audit columns. Feed records in another notation also come repaired.
 -- uses: order_file_records
 WITH records AS (
     SELECT 'feed' AS origin, order_id, customer_id, order_date, product_id, quantity, unit_price,
            discount_pct, shipping_address, status, file_name, delivered_at
     FROM order_feed
     UNION ALL
+    SELECT 'repaired', order_id, customer_id, translate(order_date, '/T', '- ') AS mended_date,
+           product_id, quantity,
+           regexp_replace(replace(unit_price, '$', ''), ',([0-9]{2})$', '.\1') AS mended_price,
+           discount_pct, shipping_address, status, file_name, delivered_at
+    FROM order_feed
+    WHERE mended_date <> order_date OR mended_price <> unit_price
+    UNION ALL
     SELECT 'file', f[1], f[2], f[3], f[4], f[5], f[6], f[7], f[8], f[9], file_name, delivered_at
     FROM order_file_records
     WHERE len(f) = 9

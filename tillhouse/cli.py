@@ -24,8 +24,11 @@ from tillhouse.gold.dim_product import update_dim_product
 from tillhouse.gold.fact_sales import catch_up_fact_sales, import_history, rebuild_fact_sales
 from tillhouse.gold.rekey import rekey_facts
 from tillhouse.gold.repair import repair_dim_customer
+from tillhouse.plans.inventory import load_inventory
 from tillhouse.plans.marts import publish_marts
 from tillhouse.plans.nightly import RunOptions, Sources, adopt_dimensions, run_night
+from tillhouse.plans.replay import notation_repairs, replay_rejected
+from tillhouse.plans.rollback import roll_back_delivery
 from tillhouse.quality.gates import enforce_order_gate
 from tillhouse.session import build_session, single_machine
 from tillhouse.silver.customers import customer_refinery
@@ -35,14 +38,14 @@ from tillhouse.silver.products import rebuild_products
 from tillhouse.silver.refinery import Refinery
 from tillhouse.sources.crm_pages import read_page_files
 from tillhouse.sources.database import Database
-from tillhouse.sources.extracts import extract, extracts, read_extract
+from tillhouse.sources.extracts import empty_extract, extract, extracts, read_extract
 from tillhouse.sources.order_files import ORDER_FILE_PATTERN, read_order_files
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import exclusive_run
 from tillhouse.storage.upkeep import compact, published_tables, superseded_paths
 from tillhouse.streaming import feeds, live_customers, live_orders, live_site
-from tillhouse.streaming.ingest import start_stream
-from tillhouse.warehouse.export import export_gold, refresh_daily_sales
+from tillhouse.streaming.ingest import FILES_PER_BATCH, start_stream
+from tillhouse.warehouse.export import catch_up_daily_sales, export_gold
 from tillhouse.warehouse.targets import FolderWarehouse, JdbcWarehouse, Warehouse
 
 _SWITCH = {"action": "store_true"}
@@ -65,21 +68,25 @@ _OPTIONS = {
     "--page-files": {"help": "a landing folder of API replies, instead of the CRM extract"},
     "--jdbc-url": {"help": "the database to use instead of files"},
     "--jdbc-properties": {"type": Path, "help": "a JSON file with user, password and the like"},
+    "--column-names": {"type": Path, "help": "a JSON file with the database's own column names"},
     "--incremental": {**_SWITCH, "help": "upsert only what is new instead of rebuilding"},
     "--as-of": {**_SWITCH, "help": "key orders to the customer version of their day"},
     "--overwrite-names": {**_SWITCH, "help": "also correct names in current versions"},
     "--expire-deleted": {**_SWITCH, "help": "also close customers whom Silver lacks"},
     "--order-days": {**_SWITCH, "help": "also add the days of Silver orders"},
+    "--ingestion-date": {"type": date.fromisoformat, "required": True, "help": "the day to undo"},
+    "--history": {"help": "the extract of stored orders with which the lake was started"},
     "--landing": {"help": "the folder in which files arrive; one in the lake by default"},
     "--interval": {"help": "keep running, with batches this far apart, e.g. '5 minutes'"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "the most in a batch"},
     "feed": {"choices": ("orders", "customers", "events")},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "names": {"nargs": "*", "help": "the marts to publish; all by default"},
     "--versions-kept": {"type": int, "default": 2, "help": "how many versions count as in use"},
 }
 _COMMON_OPTIONS = ("--lake", "--run-day", "--batch-id", "--take-over", "--cores")
-_DATABASE = ("--jdbc-url", "--jdbc-properties")
-_LANDINGS = ("--order-files", "--page-files")
+_DATABASE = ("--jdbc-url", "--jdbc-properties", "--column-names")
+_LANDINGS = ("--order-files", "--page-files", "--single-line")
 _HISTORY = ("--overwrite-names", "--expire-deleted")
 
 _STREAMS = {
@@ -115,7 +122,8 @@ def nightly(lake: Lake, batch: Batch, args: Namespace) -> Report:
     options = RunOptions(
         _warehouse(lake, args), args.incremental, args.as_of, _policy(args), args.take_over
     )
-    sources = Sources.from_extracts(lake.spark, args.extracts, args.order_files, args.page_files)
+    landings = args.order_files, args.page_files, args.single_line
+    sources = Sources.from_extracts(lake.spark, args.extracts, *landings)
     return run_night(lake.spark, lake.root, sources, batch.day, batch.id, options)
 
 
@@ -133,7 +141,6 @@ def adopt(lake: Lake, batch: Batch, args: Namespace) -> Report:
 def ingest_orders(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Validate order records and land them in Bronze."""
     if args.csv:
-        # Files of many days keep their own times, so that none is taken for a new delivery.
         delivered_at = None if args.all_days else batch.started_at
         records = read_order_files(
             lake.spark, args.input_path, delivered_at, args.pattern, args.single_line
@@ -157,7 +164,8 @@ def ingest_customers(lake: Lake, batch: Batch, args: Namespace) -> Report:
 @_command("--input-path", *_DATABASE)
 def ingest_products(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Replace Bronze products with the catalog."""
-    catalog = read_catalog(lake.spark, args.input_path, _database(lake, args))
+    names = _json_file(args.column_names).get("product_catalog")
+    catalog = read_catalog(lake.spark, args.input_path, _database(lake, args), names)
     return load_products(lake, catalog, batch)
 
 
@@ -207,7 +215,10 @@ def dim_customer(lake: Lake, batch: Batch, args: Namespace) -> Report:
 @_command()
 def dim_customer_repair(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Mend overlaps, gaps, version numbers and current flags in the customer dimension."""
-    return repair_dim_customer(lake)
+    if lake.silver_customers.exists():
+        return repair_dim_customer(lake, lake.silver_customers.read())
+    # Until the CRM has been loaded, no closed customer is known to be still there.
+    return repair_dim_customer(lake, empty_extract(lake.spark, "crm_customers"))
 
 
 @_command()
@@ -245,12 +256,37 @@ def rekey(lake: Lake, batch: Batch, args: Namespace) -> Report:
     return rekey_facts(lake, lake.dim_customer.read(), lake.dim_product.read())[1]
 
 
+@_command()
+def replay_rejects(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Recover rejected orders whose price or date was only written another way."""
+    return replay_rejected(lake, notation_repairs(), batch.id)[1]
+
+
+@_command("--ingestion-date", "--history", "--as-of")
+def rollback(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Withdraw one day's order deliveries, and restore what they had replaced."""
+    if args.history:
+        history = read_extract(lake.spark, args.history, "order_history")
+    elif lake.fact_sales.snapshot().notes.get("has_history"):
+        raise ValueError("the sales hold imported orders, which only --history can restore")
+    else:
+        history = empty_extract(lake.spark, "order_history")
+    return roll_back_delivery(lake, args.ingestion_date, history, as_of=args.as_of)[1]
+
+
+@_command("--input-path")
+def inventory(lake: Lake, batch: Batch, args: Namespace) -> Report:
+    """Take an extract of stock counts into the weekly stock fact."""
+    counts = read_extract(lake.spark, args.input_path, "stock_counts")
+    return load_inventory(lake, counts, lake.dim_product.read(), batch)
+
+
 @_command("--incremental", *_DATABASE)
 def export(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Load Gold into the warehouse and refresh its daily summary."""
     warehouse = _warehouse(lake, args)
     loaded = export_gold(lake, warehouse, batch.id, incremental=args.incremental)
-    return {**loaded, **refresh_daily_sales(warehouse)}
+    return {**loaded, **catch_up_daily_sales(lake, warehouse)}
 
 
 @_command("names", holds_lake=False)
@@ -262,25 +298,28 @@ def marts(lake: Lake, batch: Batch, args: Namespace) -> Report:
 @_command("--versions-kept", holds_lake=False)
 def tables(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """List each table's Parquet folders, and the folders that are no longer needed."""
+    published = published_tables(lake)
     return {
         table.name: {
             "current": table.snapshot().paths(),
-            "superseded": superseded_paths(table, args.versions_kept),
+            "superseded": superseded_paths(table, args.versions_kept, published),
         }
-        for table in published_tables(lake)
+        for table in published
     }
 
 
 @_command()
 def compact_tables(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Merge the small files that a stream leaves behind. Stop the stream first."""
+    live_customers.drop_old_revisions(lake)
     return {table.name: rows for table in lake.standard_tables() if (rows := compact(table))}
 
 
-@_command("feed", "--landing", "--interval", holds_lake=False)
+@_command("feed", "--landing", "--interval", "--files-per-batch", holds_lake=False)
 def stream(lake: Lake, batch: Batch, args: Namespace) -> Report:
     """Load a feed continuously and keep its live tables up to date."""
-    running = start_stream(lake, *_STREAMS[args.feed], landing=args.landing, interval=args.interval)
+    pace = {"interval": args.interval, "files_per_batch": args.files_per_batch}
+    running = start_stream(lake, *_STREAMS[args.feed], landing=args.landing, **pace)
     running.awaitTermination()
     return {"last_batch": running.lastProgress and running.lastProgress["batchId"]}
 
@@ -315,11 +354,16 @@ def _policy(args: Namespace) -> HistoryPolicy:
     return HistoryPolicy(overwrite_names=args.overwrite_names, expire_deleted=args.expire_deleted)
 
 
+def _json_file(path: Path | None) -> dict:
+    return json.loads(path.read_text()) if path else {}
+
+
 def _database(lake: Lake, args: Namespace) -> Database | None:
-    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    properties = _json_file(args.jdbc_properties)
     return Database(lake.spark, args.jdbc_url, properties) if args.jdbc_url else None
 
 
 def _warehouse(lake: Lake, args: Namespace) -> Warehouse:
-    database = _database(lake, args)
-    return JdbcWarehouse(database) if database else FolderWarehouse(lake)
+    if database := _database(lake, args):
+        return JdbcWarehouse(database, column_names=_json_file(args.column_names))
+    return FolderWarehouse(lake)

@@ -1,21 +1,34 @@
-"""Run a whole night over a folder of extracts, in a scratch lake with the stored dimensions."""
+"""Run a job that spans the layers over a folder of extracts, in a scratch lake."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.gold.fact_sales import import_history
+from tillhouse.batch import Batch
+from tillhouse.bronze.orders import load_orders
+from tillhouse.gold.daily_summary import refresh_summary
+from tillhouse.gold.dim_product import update_dim_product
+from tillhouse.gold.fact_sales import import_history, sales_facts, upsert_fact_sales
+from tillhouse.plans.inventory import load_inventory
 from tillhouse.plans.nightly import RunOptions, Sources, adopt_dimensions, run_night
+from tillhouse.plans.replay import notation_repairs, replay_rejected
+from tillhouse.plans.rollback import roll_back_delivery
 from tillhouse.plans.verification import (
     control_totals,
     rehearse_recovery,
     sales_per_customer_version,
 )
-from tillhouse.sources.extracts import DEFAULT_RUN_DAY, extract, extracts
+from tillhouse.session import run_together
+from tillhouse.silver.orders import order_refinery
+from tillhouse.silver.products import latest_products
+from tillhouse.sources.extracts import DEFAULT_RUN_DAY, empty_extract, extract, extracts
 from tillhouse.storage.lake import Lake
 from tillhouse.warehouse.layout import DAILY_SALES
 from tillhouse.warehouse.targets import FolderWarehouse
 
+_BATCH = Batch.nightly(DEFAULT_RUN_DAY)
+
 
 def nightly_run(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """The control totals of all tables after a night's run."""
@@ -49,6 +62,52 @@ def nightly_run_restart(
     return sales_per_customer_version(lake.dim_customer.read(), lake.fact_sales.read())
 
 
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, repairs: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The orders of which rejected records could be recovered, and what that did to Silver."""
+    lake = Lake.scratch(spark)
+    _load_silver_orders(lake, data_dir)
+    return replay_rejected(lake, repairs or notation_repairs(), "replay")[0]
+
+
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, ingestion_date: date = date(2024, 5, 21)
+) -> DataFrame:
+    """The sales that one day's deliveries had set, beside what counts once those are withdrawn."""
+    lake, history = Lake.scratch(spark), extract(spark, data_dir, "order_history")
+    run_together(
+        spark, lambda: _load_silver_orders(lake, data_dir), lambda: import_history(lake, history)
+    )
+    # These sales need no dimension keys.
+    nobody = (empty_extract(spark, name) for name in ("prior_dim_customer", "prior_dim_product"))
+    sales = sales_facts(lake.silver_orders.read(), *nobody)
+    run_together(
+        spark,
+        lambda: upsert_fact_sales(lake, sales, _BATCH.id),
+        lambda: refresh_summary(lake, history),
+    )
+    return roll_back_delivery(lake, ingestion_date, history)[0]
+
+
+def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's stock at each depot, week by week, valued at cost."""
+    lake = Lake.scratch(spark)
+    counts = extract(spark, data_dir, "stock_counts")
+    stored, catalog, categories = extracts(
+        spark, data_dir, "prior_dim_product", "product_catalog", "product_categories"
+    )
+    lake.dim_product.replace(stored)
+    update_dim_product(lake, latest_products(catalog), categories)
+    load_inventory(lake, counts, lake.dim_product.read(), _BATCH)
+    return lake.fact_inventory.read()
+
+
+def _load_silver_orders(lake: Lake, data_dir: str) -> None:
+    load_orders(lake, extract(lake.spark, data_dir, "order_feed"))
+    order_refinery(lake).rebuild(_BATCH.id)
+
+
 def _lake_with_dimensions(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     adopt_dimensions(lake, *extracts(spark, data_dir, "prior_dim_customer", "prior_dim_product"))
