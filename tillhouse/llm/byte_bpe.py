@@ -12,7 +12,7 @@ letter or digit may be split differently; it still decodes exactly.
 
 import base64
 import heapq
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -42,8 +42,8 @@ LONGEST_FOLDED_WORD = 1_000
 # In the fold a piece is one number. From the top: the rank of its merge with the next piece, its
 # position in the word, and its id. So the least piece starts the leftmost merge of the lowest rank.
 _ID_BITS, _RANK_SHIFT = 26, 36
-_NO_TOKEN = (1 << _ID_BITS) - 1
 
+_SPREAD = 7919
 _BLOCK_BYTES = 4 << 20
 
 
@@ -84,12 +84,9 @@ class ByteBpe:
 
         A word that is a token has that id, even where the merges would not lead to it.
         """
-        by_digits = {token.hex().upper(): rank for token, rank in self.ranks.items()}
-        buckets = _buckets(by_digits, lambda digits: crc32(digits.encode()))
-        tokens, digits = constant(buckets, "array<map<string, int>>"), F.hex(word)
-        own_id = tokens[(F.crc32(digits.cast("binary")) % len(buckets)).cast("int")][digits]
+        folded = let(self._rank_map(), partial(self._folded, word))
         return let(
-            own_id, lambda own: F.when(own.isNull(), self._folded(word)).otherwise(F.array(own))
+            self._own_id(word), lambda own: F.when(own.isNull(), folded).otherwise(F.array(own))
         )
 
     def decode(self, token_ids: Column) -> Column:
@@ -101,18 +98,17 @@ class ByteBpe:
         joined = F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "")
         return joined.cast("binary")
 
-    def _folded(self, word: Column) -> Column:
+    def _folded(self, word: Column, rank_map: Column) -> Column:
         """Fold the merges: each step joins the leftmost two neighbours of the lowest rank."""
-        buckets = _buckets(self._merges(), int)
-        rank_map = constant(buckets, "array<map<string, bigint>>").cast("array<map<long, long>>")
-        unmerged = F.lit(_NO_TOKEN << _RANK_SHIFT)
+        no_token, buckets = self._unused_id, self._unused_id + 1
+        unmerged = F.lit(no_token << _RANK_SHIFT)
 
         def rank(left: Column, right: Column) -> Column:
-            pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
-            return F.coalesce(rank_map[pair % len(buckets)][pair], unmerged)
+            found = rank_map[(left + right * _SPREAD) % buckets][right]
+            return F.coalesce(F.shiftleft(found, _RANK_SHIFT), unmerged)
 
         def id_of(piece: Column) -> Column:
-            return piece.bitwiseAND(_NO_TOKEN)
+            return piece.bitwiseAND((1 << _ID_BITS) - 1)
 
         def start(ids: Column) -> Column:
             def piece(own: Column, index: Column) -> Column:
@@ -150,7 +146,7 @@ class ByteBpe:
         characters = F.split(F.decode(word, "ISO-8859-1"), "")
         byte_ids = constant([self.ranks[bytes([value])] for value in range(256)], "array<bigint>")
         # A piece that merges with nothing stands at either end, so that every merge has neighbours.
-        edge = F.array(F.lit(_NO_TOKEN).cast("long"))
+        edge = F.array(F.lit(no_token).cast("long"))
         ids = F.concat(edge, F.transform(characters, lambda byte: byte_ids[F.ascii(byte)]), edge)
         return F.aggregate(
             F.array_repeat(F.lit(0), F.length(word) - 1),
@@ -161,23 +157,31 @@ class ByteBpe:
             ),
         )
 
-    def _merges(self) -> dict[int, int]:
-        """For the ids of every two tokens that make a token, its rank as it stands in a piece."""
-        ranks = self.ranks
-        return {
-            ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank << _RANK_SHIFT
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-
+    def _rank_map(self) -> Column:
+        """The rank of every two tokens that make a token, by a hash of their ids and the second.
 
-def _buckets(entries: Mapping, hashed: Callable[..., int]) -> list[dict]:
-    """A map cut into many small ones, because Spark searches a map from its start."""
-    buckets = [{} for _ in range(len(entries) // 3 | 1)]
-    for key, value in entries.items():
-        buckets[hashed(key) % len(buckets)][key] = value
-    return buckets
+        Spark searches a map from its start, so this is an array of many small ones. With as many
+        of them as ids, no two pairs share both the hash and the second id.
+        """
+        ranks, buckets = self.ranks, [{} for _ in range(self._unused_id + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    buckets[(left + right * _SPREAD) % len(buckets)][right] = rank
+        return constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+
+    def _own_id(self, word: Column) -> Column:
+        """The id of a word that is a token, looked up by its checksum and then by its digits."""
+        buckets = [{} for _ in range(len(self.ranks) // 4)]
+        for token, rank in self.ranks.items():
+            buckets[crc32(token) % len(buckets)][token.hex().upper()] = rank
+        tokens = constant(buckets, "array<map<string, int>>")
+        return tokens[F.crc32(word) % len(buckets)][F.hex(word)]
+
+    @property
+    def _unused_id(self) -> int:
+        return max(self.ranks.values()) + 1
 
 
 def _split(

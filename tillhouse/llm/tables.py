@@ -13,10 +13,20 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Spark's default lets a batch of long texts take 64 MB, of which a task holds several copies.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def prepared_for_texts(spark: SparkSession) -> SparkSession:
+    """Tune a session for the corpus jobs, where it has no settings of its own."""
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+    return prepared(spark)
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a corpus."""
-    return prepared(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return prepared_for_texts(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -22,6 +22,9 @@ BLOCK_BYTES = 6 << 20
 # Spark's default for the input of one task.
 _PARTITION_BYTES = 128 << 20
 
+# Where words are longer than this on average, a lexicon remembers fewer of them.
+_BYTES_PER_WORD = 32
+
 # The seed of Spark's own ``xxhash64``.
 _SEED = 42
 
@@ -105,11 +108,20 @@ class Lexicon:
 
     def __init__(self, capacity: int) -> None:
         self.capacity = capacity
-        self._known = pa.array([], pa.string())
+        self._known: list[pa.Array] = []
 
     def number(self, words: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
         """The number of each word, the first number that is newly given, and the new words."""
-        known = self._known if len(self._known) <= self.capacity else self._known[:0]
-        encoded = pa.concat_arrays([known.cast(words.type), words]).dictionary_encode()
-        self._known = encoded.dictionary
-        return np.asarray(encoded.indices)[len(known) :], len(known), self._known[len(known) :]
+        held = sum(max(len(part), part.nbytes / _BYTES_PER_WORD) for part in self._known)
+        if held > self.capacity:
+            self._known = []
+        encoded, known = words.dictionary_encode(), pa.chunked_array(self._known, words.type)
+        # Looking the many known words up among the few present ones keeps the hash table small.
+        places = np.asarray(pc.index_in(known, encoded.dictionary).fill_null(-1))
+        numbers = np.full(len(encoded.dictionary), -1, np.int32)
+        met = np.flatnonzero(places >= 0)
+        numbers[places[met]] = met
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = np.arange(len(known), len(known) + len(new))
+        self._known.append(encoded.dictionary.take(new))
+        return numbers[np.asarray(encoded.indices)], len(known), self._known[-1]
