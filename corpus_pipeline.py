@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder of the corpus.
 Its result is written as Parquet into the shared folder and read back for the next one, so a lost
 executor costs no more than a stage's tasks. All stages but the last return the documents' columns.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,9 @@ from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.queries import BYTE_VOCABULARY, quality_classifier, source_rates
 from tillhouse.llm.simhash import drop_simhash_duplicates
-from tillhouse.llm.tables import corpus_table, tokenizer_file
+from tillhouse.llm.tables import corpus_table, prepared_for_texts, tokenizer_file
 from tillhouse.llm.words import word_count
+from tillhouse.session import build_session
 from tillhouse.storage.scratch import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -22,35 +27,40 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained from the corpus's labels, rejects."""
-    docs = docs.select(COLUMNS)
+    docs = _documents(docs)
     return quality_classifier(docs, corpus_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that SimHash links."""
-    return drop_simhash_duplicates(docs.select(COLUMNS))
+    return drop_simhash_duplicates(_documents(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has too, and drop a document if that leaves nothing."""
     was_cut = F.col("removed_words") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    cleaned = remove_repeated_passages(docs.select(COLUMNS)).withColumn("n_chars", n_chars)
+    cleaned = remove_repeated_passages(_documents(docs)).withColumn("n_chars", n_chars)
     return cleaned.where(~was_cut | (F.col("text") != "")).select(COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the sources to their weights. A document comes once for each copy."""
-    docs = docs.select(COLUMNS)
+    docs = _documents(docs)
     return mix_sources(docs, source_rates(docs, word_count(F.col("text")))).select(COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and their number."""
-    encoded = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY)).encode(docs.select(COLUMNS))
+    encoded = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY)).encode(_documents(docs))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    prepared_for_texts(docs.sparkSession)
+    return docs.select(COLUMNS)
+
+
 STAGES = [
     ("quality_classifier", filter_by_quality),
     ("simhash_near_dedup", drop_near_duplicates),
@@ -66,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids.")
+    parser.add_argument("corpus", help="a folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
