@@ -76,6 +76,17 @@ def test_no_text_or_role_can_forge_a_mark_and_all_are_read_back(spark):
         assert marks == [1, 2, 4, 0, 0]
 
 
+def test_a_conversation_of_very_many_turns_takes_no_quadratic_time(spark):
+    turns = spark.range(100_000).select(
+        F.lit(1).alias("conv_id"),
+        F.col("id").alias("turn"),
+        F.lit("assistant").alias("role"),
+        chat.text_parts(F.lit("é" * 20)).alias("parts"),
+    )
+    trained = chat.masked_text(F.col("formatted"), F.col("loss_mask"))
+    assert chat.format_conversations(turns).select(F.length(trained)).first()[0] == 2_000_000
+
+
 def test_an_endless_conversation_can_be_cut_into_segments(spark):
     rows = [(1, turn, "assistant", [said(str(turn))]) for turn in range(25)]
     segments = chat.format_conversations(spark.createDataFrame(rows, TURNS), turns_per_row=10)

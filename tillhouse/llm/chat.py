@@ -16,9 +16,11 @@ comes last. The null ``conv_id`` is one conversation. Other columns are ignored.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.expressions import let
+
 PART = (
     "struct<type: string, text: string, uri: string,"
     " width: int, height: int, seconds: double, pages: int>"
@@ -117,28 +119,34 @@ def format_conversations(
     """One training text for each conversation.
 
     Returns ``conv_id``, ``segment``, ``formatted``, ``loss_mask`` (the ``start`` from zero and the
-    ``length``, in code points, of each content of ``trained_roles``), ``attachments`` and their
+    ``length``, in UTF-8 bytes, of each content of ``trained_roles``), ``attachments`` and their
     ``attachment_tokens``. A row has to fit into memory. Where conversations can be endless, give
     ``turns_per_row``: they are then cut by turn number into segments, which go to different tasks.
     """
     segment = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "content", "attachments")
-    conversations = (
-        format_turns(turns, visitor)
-        .groupBy("conv_id", segment.alias("segment"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    written = F.concat(F.lit(TURN), "role", F.lit(CONTENT), "content", F.lit(END))
+    in_order = Window.partitionBy("conv_id", "segment").orderBy(
+        F.asc_nulls_last("turn"), "role", "content", "attachments"
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    content_end = len(START) + F.sum(F.octet_length(written)).over(so_far) - len(END)
+    length = F.octet_length("content").cast("long")
+    placed = format_turns(turns, visitor).withColumn("segment", segment)
+    placed = placed.withColumns({"start": content_end - length, "length": length})
+
+    span = F.when(F.col("role").isin(*trained_roles), F.struct("start", "length"))
+    turn = F.struct("start", written.alias("written"), "attachments")
+    conversations = placed.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.sort_array(F.collect_list(span)).alias("loss_mask"),
     )
-
-    def written(turn: Column) -> Column:
-        return F.concat(F.lit(TURN), turn["role"], F.lit(CONTENT), turn["content"], F.lit(END))
-
     attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(attachments, F.lit(0).cast("long"), lambda n, each: n + each["tokens"])
     return conversations.select(
         "conv_id",
         "segment",
-        F.concat(F.lit(START), F.array_join(F.transform("turns", written), "")).alias("formatted"),
-        _loss_mask(F.col("turns"), trained_roles).alias("loss_mask"),
+        F.concat(F.lit(START), F.array_join("turns.written", "")).alias("formatted"),
+        "loss_mask",
         attachments.alias("attachments"),
         tokens.alias("attachment_tokens"),
     )
@@ -158,24 +166,14 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
     """All the text under a loss mask, unescaped, with nothing between its spans."""
-    texts = F.transform(
-        loss_mask, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
 
+    def text_of(encoded: Column, span: Column) -> Column:
+        return unescape(F.substring(encoded, span["start"] + 1, span["length"]).cast("string"))
 
-def _loss_mask(turns: Column, trained_roles: Sequence[str]) -> Column:
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far["end"] + len(TURN + CONTENT) + F.length(turn["role"])
-        length = F.length(turn["content"])
-        span = F.struct(start.alias("start"), length.alias("length"))
-        longer = F.array_append(so_far["mask"], span)
-        mask = F.when(turn["role"].isin(*trained_roles), longer).otherwise(so_far["mask"])
-        return F.struct((start + length + len(END)).alias("end"), mask.alias("mask"))
+    def joined(encoded: Column) -> Column:
+        return F.array_join(F.transform(loss_mask, lambda span: text_of(encoded, span)), "")
 
-    empty = F.array().cast("array<struct<start: int, length: int>>")
-    begun = F.struct(F.lit(len(START)).alias("end"), empty.alias("mask"))
-    return F.aggregate(turns, begun, advance)["mask"]
+    return let(formatted.cast("binary"), joined)
 
 
 def _visited(written: Column | str, tokens: Column) -> Column:
