@@ -29,6 +29,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tillhouse.llm.arrays import (
     from_blobs,
+    offsets_of,
     owners,
     run_offsets,
     spans,
@@ -264,10 +265,10 @@ def _shared_stretches(
 def _align(
     batches: Iterator[pa.RecordBatch], search: PassageSearch, passages_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's aligned passages and, as new seeds, the suspect windows that they leave whole."""
+    """Each text's aligned passages and, as new seeds, the suspect windows not wholly in them."""
     for batch in batches:
         words, offsets = from_blobs(batch["words"], np.uint32)
-        suspect, found = np.zeros(len(words), bool), []
+        (suspect, standing), found = np.zeros((2, len(words)), bool), []
         for first, end, leads in zip(offsets, offsets[1:], batch["leads"]):
             own, marks, passages = words[first:end], suspect[first:end], []
             for lead in leads.as_py():
@@ -278,17 +279,28 @@ def _align(
                 source, chain = np.frombuffer(lead["words"], np.uint32), [Anchor(*r) for r in rows]
                 for passage in align(own, source, chain, search.min_words, search.min_similarity):
                     passages.append({**passage._asdict(), "source_id": lead["source_id"]})
+            standing[first:end] = marks
             for passage in passages:
-                marks[passage["start"] : passage["end"]] = False
+                standing[first + passage["start"] : first + passage["end"]] = False
             found.append(passages)
 
-        left = np.flatnonzero(suspect)
-        hashes = window_hashes(words[left], search.min_words).view(np.int64)
-        starts, lasts = left[: len(hashes)], left[search.min_words - 1 :]
-        text_ends = offsets[np.searchsorted(offsets, starts, "right")]
-        whole = (lasts - starts == search.min_words - 1) & (lasts < text_ends)
+        hashes, starts = _open_windows(words, offsets, suspect, standing, search.min_words)
         batch = batch.select(_TEXT).append_column("passages", pa.array(found, passages_type))
-        yield batch.append_column("seeds", _seed_lists(hashes[whole], starts[whole], offsets))
+        yield batch.append_column("seeds", _seed_lists(hashes, starts, offsets))
+
+
+def _open_windows(
+    words: np.ndarray, offsets: np.ndarray, suspect: np.ndarray, standing: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and places of the windows that are suspect in all words and standing in any."""
+    places = np.flatnonzero(suspect)
+    hashes = window_hashes(words[places], width).view(np.int64)
+    starts, ends = places[: len(hashes)], places[width - 1 :] + 1
+    in_one_text = ends <= offsets[np.searchsorted(offsets, starts, "right")]
+    standing_before = offsets_of(standing)
+    is_open = in_one_text & (ends - starts == width)
+    is_open &= standing_before[ends] > standing_before[starts]
+    return hashes[is_open], starts[is_open]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
