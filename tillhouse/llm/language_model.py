@@ -37,8 +37,9 @@ from tillhouse.llm.binary_files import create_file, mounted_path
 from tillhouse.llm.hash_arrays import MappedTable, write_shard
 from tillhouse.llm.ngram_counts import PARCELS, NgramCounts
 from tillhouse.llm.words import SplitTexts, hash_strings, text_blocks
-from tillhouse.session import shuffle_tasks
+from tillhouse.session import freeing_shuffles, shuffle_tasks
 from tillhouse.storage.files import exists
+from tillhouse.storage.scratch import materialize
 
 ORDER = 3
 TOKENS_PER_SHARD = 1_500_000
@@ -86,6 +87,8 @@ class KneserNeyModel:
         shards = shuffle_tasks(spark)
         words = _by_shard(texts.mapInArrow(partial(_count_words, shards=shards), PARCELS), shards)
         stored = words.mapInArrow(partial(_store_words, folder=target, shards=shards), PARCELS)
+        with freeing_shuffles(spark):
+            stored = materialize(stored)
         ((vocabulary, (tokens, distinct_tokens, *_)),) = _receipts(stored, [0], shards)
 
         shards = max(shards, ceil(tokens / tokens_per_shard))
