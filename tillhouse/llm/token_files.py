@@ -40,8 +40,7 @@ FILE_TOKENS = 16_000_000
 # A task remembers the ids of about this many words.
 REMEMBERED_WORDS = 2_000_000
 
-_WORDS_PER_CALL = 128
-_BLOCK_BYTES = 10 << 20
+_WORDS_PER_CALL = 32
 _BLOCKS = (
     "shard int, block int, file string, offset bigint, bytes bigint, n_tokens bigint,"
     " doc_ids array<bigint>, lengths array<bigint>"
@@ -75,7 +74,7 @@ def write_token_files(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _WordEncoder(tokenizer, id_type) if by_words else partial(_encode_texts, tokenizer)
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in text_blocks(batches):
             ids, offsets = encode(block["text"])
             ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
             blobs = to_blobs(ended, offsets + np.arange(len(offsets)))
