@@ -56,3 +56,17 @@ def test_documents_come_floor_or_ceiling_times_and_reruns_agree(spark, as_on_a_c
 
     assert emitted(docs.repartition(7), 0) == sorted((row.doc_id, row.copy) for row in rows)
     assert emitted(docs, 1) != emitted(docs, 0)
+
+
+def test_the_closest_seeds_bring_small_uneven_sources_near_their_targets(spark):
+    docs = documents(spark, [(i, "x", str(i % 10) if i % 10 else None) for i in range(300)])
+    size = (F.col("doc_id") % 29 + 1) * (F.col("doc_id") % 7 + 1)
+    sources = mixing.source_sizes(docs, size).withColumn("weight", F.lit(1))
+    rates = mixing.mixing_rates(sources, share=0.5)
+
+    def worst_miss(plan):
+        report = mixing.mix_report(docs.withColumn("size", size), "size", plan)
+        shares = report.groupBy("source_size").agg(F.sum("taken") / F.max("target"))
+        return max(abs(share - 1) for _, share in shares.collect())
+
+    assert worst_miss(mixing.with_closest_seeds(docs, size, rates)) < 0.1 < worst_miss(rates)

@@ -19,6 +19,7 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.storage.scratch import materialize
 
 MAX_REPEATS = 3.0
+SEEDS_TRIED = 16
 
 
 def source_sizes(docs: DataFrame, size: Column) -> DataFrame:
@@ -69,15 +70,34 @@ def mixing_rates(
     return sources.withColumns({"target": F.least(wanted, limit), "rate": rate})
 
 
+def with_closest_seeds(
+    docs: DataFrame, size: Column, rates: DataFrame, tries: int = SEEDS_TRIED
+) -> DataFrame:
+    """Give each source the ``seed``, of so many, whose draws come closest to its target.
+
+    The draws of a source with few or very uneven documents can otherwise miss it by half.
+    """
+    rows = _with_plan(docs.select("doc_id", "source", size.alias("size")), rates)
+
+    def outcome(seed: int) -> Column:
+        taken = F.sum(F.col("row.size") * _copies(F.lit(seed)))
+        miss = F.abs(taken - F.max("plan.target"))
+        return F.struct(miss.alias("miss"), F.lit(seed).alias("seed"))
+
+    best = F.array_min(F.array(*map(outcome, range(tries))))["seed"]
+    seeds = rows.groupBy("key").agg(best.alias("seed"))
+    keyed = rates.drop("seed").withColumn("key", F.struct("source"))
+    return materialize(keyed.join(seeds, "key", "left").drop("key"))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Emit each row floor(rate) times, and once more with the rate's fraction as probability.
 
-    The draw is a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree. The rows keep
-    their columns and get ``copy``, which counts from 1.
+    The draw is a hash of ``doc_id`` and of ``seed``, or of the source's own seed if it has one, so
+    reruns and retried tasks agree. The rows keep their columns and get ``copy``, counting from 1.
     """
-    rate = F.coalesce(F.col("plan.rate"), F.lit(0.0))
-    extra = uniform(F.lit(seed), F.col("row.doc_id")) < rate - F.floor(rate)
-    copies = F.floor(rate).cast("int") + extra.cast("int")
+    own_seed = F.col("plan.seed") if "seed" in rates.columns else F.lit(None)
+    copies = _copies(F.coalesce(own_seed, F.lit(seed)))
     numbered = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))
     emitted = _with_plan(docs, rates).select("row", numbered.alias("copy"))
     return unpacked(emitted, copy=F.col("copy"))
@@ -94,9 +114,15 @@ def mix_report(docs: DataFrame, size: str, rates: DataFrame, seed: int = 0) -> D
     )
 
 
+def _copies(seed: Column) -> Column:
+    rate = F.coalesce(F.col("plan.rate"), F.lit(0.0))
+    extra = uniform(seed, F.col("row.doc_id")) < rate - F.floor(rate)
+    return F.floor(rate).cast("int") + extra.cast("int")
+
+
 def _with_plan(docs: DataFrame, rates: DataFrame) -> DataFrame:
     # As a field of a struct, the null source equals itself.
     key = F.struct("source").alias("key")
     rows = docs.select(key, "doc_id", F.struct("*").alias("row"))
-    plans = rates.select(key, F.struct("source_size", "target", "rate").alias("plan"))
+    plans = rates.select(key, F.struct("*").alias("plan"))
     return lookup(rows, {"key": plans}, ["doc_id"])

@@ -55,15 +55,20 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
-    docs = corpus_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    return mixing.mix_report(sized, "size", source_rates(sized, F.col("size")))
+    sized = sizes_in_words(corpus_table(spark, data_dir, "documents"))
+    return mixing.mix_report(sized, "size", source_rates(sized))
+
+
+def sizes_in_words(docs: DataFrame) -> DataFrame:
+    """Each document's id, source and ``size``, counted once."""
+    return materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
-def source_rates(docs: DataFrame, size: Column) -> DataFrame:
-    """The rates that keep the total size and share it by ``SOURCE_WEIGHTS``."""
-    sources = mixing.with_cyclic_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
-    return mixing.mixing_rates(sources)
+def source_rates(sized: DataFrame) -> DataFrame:
+    """The rates and seeds that keep the total size and share it by ``SOURCE_WEIGHTS``."""
+    size = F.col("size")
+    sources = mixing.with_cyclic_weights(mixing.source_sizes(sized, size), SOURCE_WEIGHTS)
+    return mixing.with_closest_seeds(sized, size, mixing.mixing_rates(sources))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
