@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.byte_bpe import ByteBpe
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.passages import remove_repeated_passages
-from tillhouse.llm.queries import BYTE_VOCABULARY, quality_classifier, source_rates
+from tillhouse.llm.queries import BYTE_VOCABULARY, quality_classifier, sizes_in_words, source_rates
 from tillhouse.llm.simhash import drop_simhash_duplicates
 from tillhouse.llm.tables import corpus_table, prepared_for_texts, tokenizer_file
-from tillhouse.llm.words import word_count
 from tillhouse.session import build_session
 from tillhouse.storage.scratch import materialize
 
@@ -47,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the sources to their weights. A document comes once for each copy."""
     docs = _documents(docs)
-    return mix_sources(docs, source_rates(docs, word_count(F.col("text")))).select(COLUMNS)
+    return mix_sources(docs, source_rates(sizes_in_words(docs))).select(COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
