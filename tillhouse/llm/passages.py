@@ -44,7 +44,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.session import freeing_shuffles, shuffle_tasks
 from tillhouse.storage.scratch import materialize
 
-PASSAGES = "array<struct<start: int, end: int, source_id: bigint, similarity: double>>"
+PASSAGE = "struct<start: int, end: int, source_id: bigint, similarity: double>"
 
 # A text is known by its id and a hash, which tells apart rows that share an id.
 _TEXT = ("doc_id", "variant")
@@ -139,18 +139,23 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy(*_TEXT)
         .agg(F.collect_list(lead).alias("leads"))
     )
-    passages_type = to_arrow_type(DataType.fromDDL(PASSAGES))
+    passages_type = to_arrow_type(DataType.fromDDL(f"array<{PASSAGE}>"))
     aligned = materialize(
         words.join(materialize(work), list(_TEXT)).mapInArrow(
             partial(_align, search=search, passages_type=passages_type),
-            f"doc_id bigint, variant int, passages {PASSAGES}, {seeds_type}",
+            f"doc_id bigint, variant int, passages array<{PASSAGE}>, {seeds_type}",
         )
     )
 
-    end = F.col("position") + search.min_words
-    window = F.struct("position", end, "source_id", F.lit(1.0))
-    escaped = _first_holders(aligned).where(F.col("source_id") != F.col("doc_id"))
-    escaped = escaped.select(*_TEXT, F.explode(F.array(window).cast(PASSAGES)).alias("passage"))
+    # Windows that start less than their length apart overlap, and are reported as one.
+    run = F.struct(F.min("position"), F.max("position") + search.min_words, "source_id", F.lit(1.0))
+    escaped = (
+        _first_holders(aligned)
+        .where(F.col("source_id") != F.col("doc_id"))
+        .groupBy(*_TEXT, "source_id", F.floor(F.col("position") / search.min_words))
+        .agg(run.cast(PASSAGE).alias("passage"))
+        .select(*_TEXT, "passage")
+    )
     found = aligned.select(*_TEXT, F.explode("passages").alias("passage")).union(escaped)
     return materialize(found.groupBy(*_TEXT).agg(F.collect_list("passage").alias("passages")))
 
