@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import from_blobs, offsets_of, run_offsets, to_blobs, to_lists
 from tillhouse.llm.expressions import constant, let, unpacked
-from tillhouse.llm.words import Lexicon, in_full_partitions, text_blocks
+from tillhouse.llm.words import Lexicon, in_full_partitions, release_memory, text_blocks
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +44,9 @@ LONGEST_FOLDED_WORD = 1_000
 _ID_BITS, _RANK_SHIFT = 26, 36
 
 _SPREAD = 7919
-_BLOCK_BYTES = 4 << 20
+
+# A task has two workers, which take small blocks and give memory back after each.
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -190,6 +192,7 @@ def _split(
     """For each block, a row for every new word and then its documents as numbers of words."""
     find_words, lexicon = regex.compile(pattern).findall, Lexicon(capacity)
     for block in text_blocks(batches, _BLOCK_BYTES):
+        release_memory()
         texts = block["text"].fill_null("").to_pylist()
         found = [pa.array(find_words(text, concurrent=False), pa.binary()) for text in texts]
         numbers, first, new = lexicon.number(pa.concat_arrays(found))
@@ -213,6 +216,7 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remember the ids of the words that pass by, and join them up for the documents."""
     known = pa.array([], pa.list_(pa.int32()))
     for batch in batches:
+        release_memory()
         is_word = np.asarray(batch["number"].is_valid())
         cuts = run_offsets(is_word)
         for first, end in zip(cuts, cuts[1:]):

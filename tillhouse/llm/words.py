@@ -58,8 +58,13 @@ def text_blocks(
         cuts = run_offsets(starts[:-1] * blocks // (starts[-1] + 1))
         for first, end in zip(cuts, cuts[1:]):
             yield batch[first:end]
-    # A worker lives on, and later tasks would come on top of the pages that Arrow has kept.
-    pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed pages back. A worker lives on, and its next task would come on top of them."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
