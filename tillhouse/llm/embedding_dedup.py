@@ -37,8 +37,9 @@ TARGET_RECALL = 0.98
 SAMPLED_PER_CODEWORD = 64
 SAMPLE_ROWS = 50_000
 
-# A task compares at most about this many visitors with as many residents.
+# A tile has about a task's share of all vectors as visitors and as residents, within these limits.
 TILE_VECTORS = 20_000
+_LEAST_TILE_VECTORS = 200
 
 _VECTORS_PER_CELL = 64
 _HELD_OUT_VECTORS = 2_000
@@ -82,7 +83,8 @@ def embedding_groups(
         classes.withColumn("node", F.monotonically_increasing_id()), count=F.count("*")
     )
     search = plan_search(classes, figures["count"], threshold, target_recall, sample_rows)
-    found = materialize(_verified(classes, search, threshold, tile_vectors))
+    share = max(figures["count"] // shuffle_tasks(vectors.sparkSession), _LEAST_TILE_VECTORS)
+    found = materialize(_verified(classes, search, threshold, min(share, tile_vectors)))
 
     edges = found.where(F.col("node") != F.col("parent")).select("node", "parent")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
