@@ -1,9 +1,9 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -62,6 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and free all that it materialized on the way."""
+    outside = copy_context()
+    with workspace(spark):
+        return outside.run(materialize, compute())
+
+
 def materialize_with_figures(
     rows: DataFrame, *, keep: Column | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
