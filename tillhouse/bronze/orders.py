@@ -15,9 +15,7 @@ from tillhouse.batch import Report, report
 from tillhouse.bronze.landing import AUDIT_COLUMNS, Deliveries, audit_columns
 from tillhouse.functions.hashing import fingerprint, rows_digest
 from tillhouse.functions.parsing import read_integer, read_price, read_timestamp
-from tillhouse.operators.best import first_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.upsert import insert_absent
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.schemas import ORDER_FIELDS
@@ -133,13 +131,17 @@ def _as_first_delivered(lake: Lake, records: DataFrame) -> DataFrame:
     """
     identity = ["file_name", "digest"]
     digest = rows_digest([*ORDER_FIELDS, "corrupt_text"]).alias("digest")
-    offered = materialize(records.groupBy("file_name", "delivered_at").agg(digest))
-    insert_absent(lake.order_files, first_per_key(offered, identity, ["delivered_at"]), identity)
-
-    seen = lake.order_files.read().withColumnRenamed("delivered_at", "first_seen")
-    times = {("file_name", "delivered_at"): materialize(offered.join(seen, identity))}
-    timed = lookup(records, times, ["order_id"]).withColumn("delivered_at", F.col("first_seen"))
-    return timed.select(*records.columns)
+    offered = records.groupBy("file_name", "delivered_at").agg(digest)
+    if not lake.order_files.exists():
+        lake.order_files.append(offered)
+        return records
+
+    seen = lake.order_files.read().groupBy(*identity).agg(F.min("delivered_at").alias("first_seen"))
+    files = materialize(offered.join(seen, identity, "left"))
+    lake.order_files.append(files.where(F.col("first_seen").isNull()).select(*offered.columns))
+    timed = lookup(records, {("file_name", "delivered_at"): files}, ["order_id"])
+    first_seen = F.coalesce("first_seen", "delivered_at")
+    return timed.withColumn("delivered_at", first_seen).select(*records.columns)
 
 
 def _audited(records: DataFrame) -> DataFrame:
