@@ -7,6 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With the same type on both sides of a join, a partitioning by the key serves the join as well.
+DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``.
@@ -48,4 +51,4 @@ def unpacked(rows: DataFrame, **fields: Column) -> DataFrame:
 
 def document_key() -> Column:
     """A join key that tells apart rows with one id and different texts, and matches null ids."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)

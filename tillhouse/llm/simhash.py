@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import hash_rows, offsets_of, reduce_lists, spans, to_lists
 from tillhouse.llm.components import EDGES, with_leaders
-from tillhouse.llm.expressions import document_key
+from tillhouse.llm.expressions import DOCUMENT_KEY, document_key
 from tillhouse.llm.vantage import HALVES, ShardTree, close_stars
 from tillhouse.llm.words import SplitTexts, hash_strings, text_blocks
 from tillhouse.operators.best import first_per_key
@@ -124,11 +124,8 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
             nodes = fingerprints(block["text"], shingle_words).view(np.int64)
             yield pa.record_batch({"key": block["key"], "node": nodes})
 
-    keyed = docs.select(F.col("doc_id").cast("long"), "text").select(
-        document_key().alias("key"), "text"
-    )
-    schema = "key struct<doc_id: bigint, text_hash: bigint>, node bigint"
-    prints = materialize(keyed.mapInArrow(fingerprint, schema))
+    keyed = docs.select(document_key().alias("key"), "text")
+    prints = materialize(keyed.mapInArrow(fingerprint, f"key {DOCUMENT_KEY}, node bigint"))
 
     rank = F.struct(F.col("key.doc_id").isNull().alias("anonymous"), "key")
     classes = prints.groupBy("node").agg(F.min(rank).alias("first"))
