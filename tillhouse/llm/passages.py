@@ -42,7 +42,7 @@ from tillhouse.llm.expressions import unpacked
 from tillhouse.llm.words import SplitTexts, text_blocks
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import freeing_shuffles, shuffle_tasks
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_outcome
 
 PASSAGE = "struct<start: int, end: int, source_id: bigint, similarity: double>"
 
@@ -83,8 +83,9 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     different sources may overlap.
     """
     identity = [F.col("doc_id").cast("long"), F.hash("text").alias("variant")]
-    with freeing_shuffles(docs.sparkSession):
-        found = _find(docs.select(*identity, "text"), search)
+    spark, texts = docs.sparkSession, docs.select(*identity, "text")
+    with freeing_shuffles(spark):
+        found = materialize_outcome(spark, partial(_find, texts, search))
     rows = docs.select(*identity, "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     rows = rows.join(found, list(_TEXT), "left").select("row", "text", "passages")
     schema = StructType([*rows.schema, *StructType.fromDDL("removed_words bigint")])
@@ -157,7 +158,7 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .select(*_TEXT, "passage")
     )
     found = aligned.select(*_TEXT, F.explode("passages").alias("passage")).union(escaped)
-    return materialize(found.groupBy(*_TEXT).agg(F.collect_list("passage").alias("passages")))
+    return found.groupBy(*_TEXT).agg(F.collect_list("passage").alias("passages"))
 
 
 def _first_holders(seeded: DataFrame) -> DataFrame:
