@@ -216,6 +216,8 @@ def _verified(classes: DataFrame, search: Search, threshold: float, tile_vectors
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    # In this order every star has its least node at the centre, and few are left to be joined.
+    tile = tile.sort_by("node")
     ((_, units),) = _by_length(tile)
     nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])
     homes = np.asarray(tile["home"].fill_null(-1))
