@@ -17,6 +17,7 @@ from tillhouse.plans.rollback import roll_back_delivery
 from tillhouse.plans.verification import RunStopped, stop_at
 from tillhouse.silver.orders import order_refinery
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.upkeep import compact
 
 
 def on(night, order_id, **fields):
@@ -43,6 +44,7 @@ def test_a_replay_recovers_each_record_once_and_reverts_no_correction(lake):
     assert figures == {"recovered": 4, "still_rejected": 1}
 
     load_orders(lake, feed)
+    assert compact(lake.recovered_orders, most_folders=0) == 4
     orders, figures = replay_rejected(lake, notation_repairs(), "c")
     assert orders.isEmpty() and figures == {"recovered": 0, "still_rejected": 1}
     assert values(still_rejected(lake), "order_id") == ["hopeless"]

@@ -16,8 +16,8 @@ from tillhouse.storage.files import Journal
 from tillhouse.storage.lock import LakeBusy, exclusive_run
 from tillhouse.storage.progress import backlog
 from tillhouse.storage.scratch import materialize, shared_folder, workspace
-from tillhouse.storage.table import MissingTable
-from tillhouse.storage.upkeep import create_views, superseded_paths
+from tillhouse.storage.table import MissingTable, Table
+from tillhouse.storage.upkeep import compact, create_views, superseded_paths
 
 
 def things(*rows):
@@ -113,6 +113,15 @@ def test_an_upsert_moves_rows_and_leaves_other_partitions_alone(table):
     assert table.snapshot().folders == folders
 
 
+def test_a_table_gets_finer_partitions_by_being_compacted(spark, table):
+    table.replace(things((1, 1, 5), (2, 1, 6)))
+    finer = Table(spark, table.path, ["month", "at"])
+    with pytest.raises(ValueError, match="compact"):
+        finer.append(things((3, 1, 5)))
+    assert compact(finer) == 2 and finer.snapshot().partitions() == {("1", "5"), ("1", "6")}
+    assert values(finer.read()) == [(1, 1, 5), (2, 1, 6)]
+
+
 def test_only_absent_keys_are_inserted(table):
     assert insert_absent(table, things((1, 1, 0)), ["id"]) == 1
     assert insert_absent(table, things((1, 2, 9), (2, 2, 9)), ["id"]) == 1

@@ -81,7 +81,7 @@ def _land_recovered(lake: Lake) -> None:
             "file_name": F.col("rejected._file_name"),
             "delivered_at": F.col("rejected._ingested_at"),
         }
-        records = pending.added.read().withColumns(delivery)
+        records = pending.new_rows().withColumns(delivery)
         lake.bronze_orders.append(valid_orders(records), pending.notes)
 
 

@@ -29,6 +29,11 @@ class Backlog:
     def __bool__(self) -> bool:
         return self.is_new
 
+    def new_rows(self) -> DataFrame:
+        """The rows that came, less those that a compaction has only moved."""
+        came = self.added.read()
+        return came.exceptAll(self.dropped.read()) if self.dropped.folders else came
+
     def signed_rows(self) -> DataFrame:
         """The rows that came, with the ``sign`` 1, and those that went, with -1.
 

@@ -58,5 +58,5 @@ def _file_by_customer(lake: Lake) -> None:
     """Bronze lies by day of arrival. Copy its new records to where a customer's can be found."""
     if pending := backlog(lake.bronze_customers, lake.customer_edits):
         bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).alias("customer_bucket")
-        records = pending.added.read().select("customer_id", *RECORD_ORDER, bucket)
+        records = pending.new_rows().select("customer_id", *RECORD_ORDER, bucket)
         lake.customer_edits.append(records, pending.notes)
