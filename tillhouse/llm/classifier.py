@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.arrays import from_lists, offsets_of, to_lists
 from tillhouse.llm.expressions import uniform, unpacked
 from tillhouse.llm.views import FEATURES, VIEWS, ViewClassifier, describe, probability
-from tillhouse.llm.words import text_blocks
+from tillhouse.llm.words import release_memory, text_blocks
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize, materialize_with_figures, workspace
 
@@ -119,19 +119,18 @@ def co_train(
             }
             exchanged.append(int((opinions >= 0).sum()))
 
-    return QualityClassifier(
-        {name: lessons[name].calibrate(views) for name, views in classifiers.items()},
-        {name: each.prior_log_odds for name, each in lessons.items()},
-        exchanged,
-    )
+    calibrated = {name: lessons[name].calibrate(views) for name, views in classifiers.items()}
+    priors = {name: each.prior_log_odds for name, each in lessons.items()}
+    release_memory()
+    return QualityClassifier(calibrated, priors, exchanged)
 
 
 class _Lessons:
     """The true labels of one defect: 1, 0, or -1 for none."""
 
     def __init__(self, sample: pa.Table, labels: np.ndarray) -> None:
-        self._examples, self._labels = sample.filter(labels >= 0), labels[labels >= 0]
-        families = np.asarray(self._examples["family"])
+        self._sample, self._rows = sample, np.flatnonzero(labels >= 0)
+        self._labels, families = labels[self._rows], np.asarray(sample["family"])[self._rows]
         # Copies of a text together count once, or its words would pass for signs of its label.
         _, family, sizes = np.unique(families, return_inverse=True, return_counts=True)
         self._importance = 1 / sizes[family]
@@ -159,6 +158,7 @@ class _Lessons:
                 weights = _PSEUDO_IMPORTANCE * np.where(told, self._rate, 1 - self._rate) / shares
                 labels = np.append(labels, told)
                 importance = np.append(importance, np.minimum(weights, 1))
+            release_memory()
             classifiers.append(ViewClassifier.fit(view, examples, labels, importance))
         return classifiers
 
@@ -166,7 +166,7 @@ class _Lessons:
         return [each.calibrated(*self._part(self._held_back)) for each in classifiers]
 
     def _part(self, chosen: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        return self._examples.filter(chosen), self._labels[chosen], self._importance[chosen]
+        return self._sample.take(self._rows[chosen]), self._labels[chosen], self._importance[chosen]
 
 
 def _inputs() -> list[Column]:

@@ -54,6 +54,7 @@ _SHARE_PRIOR = 8
 _MOST_TERMS, _LEAST_DEPENDENCE = 200, 24.0
 
 _RIDGE, _CALIBRATION_RIDGE, _NEWTON_STEPS = 0.3, 4.0, 30
+_ROWS_AT_ONCE = 500
 
 
 def describe(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -126,14 +127,13 @@ class ViewClassifier:
         return slope * (self._design(features) @ self.weights) + shift
 
     def _design(self, features: pa.Table | pa.RecordBatch) -> np.ndarray:
-        present = np.zeros((len(features), len(self.terms)))
-        if len(self.terms):
-            terms, offsets = from_blobs(features["terms"], np.uint32)
-            columns = np.asarray(pc.index_in(terms, pa.array(self.terms)).fill_null(-1))
-            used = np.flatnonzero(columns >= 0)
-            present[np.searchsorted(offsets, used, "right") - 1, columns[used]] = 1
         measures = (_matrix(features[self.view]) - self.centre) / self.spread
-        return np.hstack([np.ones((len(features), 1)), measures, present])
+        design = np.pad(measures.astype(np.float64), ((0, 0), (1, len(self.terms))))
+        design[:, 0] = 1
+        for first in range(0, len(features) if len(self.terms) else 0, _ROWS_AT_ONCE):
+            rows, columns = _occurrences(features["terms"].slice(first, _ROWS_AT_ONCE), self.terms)
+            design[first + rows, 1 + measures.shape[1] + columns] = 1
+        return design
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -180,19 +180,29 @@ def _matrix(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_blobs(blobs, np.float32)[0].reshape(len(blobs), -1)
 
 
+def _occurrences(blobs: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have which of the terms, as their two places."""
+    values, offsets = from_blobs(blobs, np.uint32)
+    columns = np.asarray(pc.index_in(values, pa.array(terms)).fill_null(-1))
+    found = np.flatnonzero(columns >= 0)
+    return np.searchsorted(offsets, found, "right") - 1, columns[found]
+
+
 def _telling_terms(
     blobs: pa.ChunkedArray, labels: np.ndarray, importance: np.ndarray
 ) -> np.ndarray:
-    values, offsets = from_blobs(blobs, np.uint32)
-    encoded = pa.array(values).dictionary_encode()
-    terms, places = np.asarray(encoded.dictionary), np.asarray(encoded.indices)
-    holders, positive = (
-        np.bincount(places, np.repeat(weights, np.diff(offsets)))
-        for weights in (importance, importance * labels)
-    )
+    chunks = [slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(blobs), _ROWS_AT_ONCE)]
+    values = np.concatenate([from_blobs(blobs[chunk], np.uint32)[0] for chunk in chunks])
+    values.sort()
+    # Most terms occur in only one or two texts, which can show no dependence.
+    terms = np.unique(values[2:][values[2:] == values[:-2]])
+    holders, positive = np.zeros((2, len(terms)))
+    for chunk in chunks:
+        rows, columns = _occurrences(blobs[chunk], terms)
+        np.add.at(holders, columns, importance[chunk][rows])
+        np.add.at(positive, columns, (importance * labels)[chunk][rows])
     rate = np.average(labels, weights=importance)
     variance = holders * (1 - holders / importance.sum()) * rate * (1 - rate)
-    # With the continuity correction, a term cannot qualify by one or two documents.
     dependence = np.maximum(np.abs(positive - rate * holders) - 0.5, 0) ** 2 / (variance + 1e-9)
     best = np.lexsort([terms, -dependence])[:_MOST_TERMS]
     return terms[best[dependence[best] >= _LEAST_DEPENDENCE]]

@@ -62,7 +62,7 @@ def text_blocks(
 
 
 def release_memory() -> None:
-    """Hand freed pages back. A worker lives on, and its next task would come on top of them."""
+    """Hand freed pages back. The process lives on, and its next work would come on top."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
