@@ -229,6 +229,8 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids = known.take(numbers)
                 token_ids = to_lists(ids.values, np.asarray(ids.offsets)[offsets])
                 yield pa.record_batch({"row": rows["row"], "token_ids": token_ids})
+    del known
+    release_memory()
 
 
 def _heap_merged(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
