@@ -29,7 +29,7 @@ from tokenizers import AddedToken, Tokenizer
 from tillhouse.llm.arrays import from_blobs, offsets_of, to_blobs, to_lists
 from tillhouse.llm.binary_files import create_file, read_range
 from tillhouse.llm.rans import FrequencyTable
-from tillhouse.llm.words import Lexicon, SplitTexts, in_full_partitions, text_blocks
+from tillhouse.llm.words import Lexicon, SplitTexts, in_full_partitions, release_memory, text_blocks
 from tillhouse.operators.ordering import Running, with_running
 from tillhouse.storage.files import exists
 from tillhouse.storage.scratch import materialize, workspace
@@ -41,6 +41,7 @@ FILE_TOKENS = 16_000_000
 REMEMBERED_WORDS = 2_000_000
 
 _WORDS_PER_CALL = 32
+_BLOCK_BYTES = 3 << 20
 _BLOCKS = (
     "shard int, block int, file string, offset bigint, bytes bigint, n_tokens bigint,"
     " doc_ids array<bigint>, lengths array<bigint>"
@@ -74,7 +75,8 @@ def write_token_files(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _WordEncoder(tokenizer, id_type) if by_words else partial(_encode_texts, tokenizer)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            release_memory()
             ids, offsets = encode(block["text"])
             ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
             blobs = to_blobs(ended, offsets + np.arange(len(offsets)))
