@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,8 +17,10 @@ from tests.llm.corpus import (
     split_words,
     with_clashing_columns,
 )
+from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.chaining import GAP_COST, Anchor, chain_scores, edit_distance
 from tillhouse.llm.passages import PassageSearch, remove_repeated_passages
+from tillhouse.llm.surroundings import Surroundings
 
 PLACES = st.integers(0, 300)
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
@@ -104,6 +107,65 @@ def test_no_window_is_left_in_two_documents_however_its_seeds_are_scattered(spar
                 assert holders.setdefault(window, row.doc_id) == row.doc_id
 
 
+def test_an_edited_copy_is_found_though_its_pieces_first_occur_elsewhere(spark):
+    # Made up for the test: two pieces of a passage, the passage, and a copy with a word changed.
+    words = invented_words(0, 81)
+    edited = [*words[:40], "other", *words[41:]]
+    rows = cleaned(spark, [" ".join(each) for each in (words[:49], words[32:], words, edited)])
+    assert [row.removed_words for row in rows] == [0, 0, 0, 81]
+    assert rows[3].passages == [(0, 81, 2, pytest.approx(80 / 81))]
+
+
+@pytest.mark.parametrize("hand_rows", [2048, 40])
+def test_the_source_is_found_behind_any_number_of_other_holders(spark, monkeypatch, hand_rows):
+    monkeypatch.setattr("tillhouse.llm.passages._HAND_ROWS", hand_rows)
+    # Made up for the test: every 49 words of a passage occur three times before it and its copy.
+    words = invented_words(0, 260)
+    edited = list(words)
+    for place in range(240, 10, -20):
+        edited[place : place + 1] = [[], ["other"], [edited[place], "extra"]][place % 3]
+    pieces = [" ".join(words[max(end - 49, 0) : end]) for end in range(5, 305)] * 3
+    texts = [f"a{i} {piece} b{i}" for i, piece in enumerate(pieces)]
+    *others, copy = cleaned(spark, [*texts, " ".join(words), f"head {' '.join(edited)} tail"])
+    assert not any(row.passages for row in others)
+    assert copy.text == "head tail"
+    assert [each.source_id for each in copy.passages] == [len(texts)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_each_holder_gets_the_first_source_that_aligning_all_pairs_gives(seed):
+    chance, around = random.Random(seed), Surroundings(14, 0.8, 5)
+
+    def side():
+        words = [word for word in range(1, chance.randint(1, 14)) if chance.random() > 0.12]
+        return [word if chance.random() > 0.12 else chance.randint(1, 12) for word in words]
+
+    def ends(one, other):
+        one, other = [-4, -3, -2, -1, *one], [-4, -3, -2, -1, *other]
+        return [
+            (i, j, edit_distance(np.array(one[: i + 4]), np.array(other[: j + 4])))
+            for i, j in product(range(len(one) - 3), range(len(other) - 3))
+            if one[i : i + 4] == other[j : j + 4]
+        ]
+
+    def alike(one, other):
+        return any(
+            5 + i + k >= 14 and 5 * (edits + more) <= 5 + max(i + k, j + m)
+            for (i, j, edits), (k, m, more) in product(*map(ends, one, other))
+        )
+
+    holders = [(side(), side()) for _ in range(150)]
+    texts = [[*left[::-1], *range(20, 25), *right] for left, right in holders]
+    words, offsets = np.concatenate(texts).astype(np.uint32), offsets_of([*map(len, texts)])
+    sides = around.sides(words, offsets, np.array([len(left) for left, _ in holders]))
+    found = {}
+    for row, source, *_ in around.passages(sides, np.array([0, 150]), np.arange(150)):
+        found.setdefault(row, source)
+    assert found
+    for row, holder in enumerate(holders):
+        assert found.get(row) == next((i for i in range(row) if alike(holder, holders[i])), None)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, shared, own = prose(0, 60_000), prose(1), f"{prose(2)} {prose(2)}"
     unchanged = [*enumerate(ODD_TEXTS), (20, long), (21, own), (None, shared), (None, shared)]

@@ -1,11 +1,14 @@
 """Removing passages that an earlier document has too, word for word or nearly so.
 
 1. Seeds are the minimizers among a text's word k-mers (Schleimer et al., "Winnowing", 2003).
-2. Each seed is joined to its first holder only, so a passage in n documents costs n matches.
+2. Each seed is joined to its first holder, so a passage in n documents costs n matches.
 3. A document's matches with each source are chained, and the chains aligned (see ``chaining``).
 4. A passage can escape that, if its seeds first occur scattered over other documents. So wherever
    all seeds are shared and nothing was found, every window of the least length is compared exactly.
    No such window is left standing in two documents.
+5. An edited passage can escape both. So a seed that still stands, and that an earlier document has
+   together with a seed nearby, is compared with all its earlier holders for a like passage around
+   it (see ``surroundings``).
 
 Words are compared with A-Z in lower case. The document with the smallest id keeps a passage.
 Repeats within one document stay.
@@ -22,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -39,6 +42,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.chaining import Anchor, align, chains
 from tillhouse.llm.expressions import unpacked
+from tillhouse.llm.surroundings import Surroundings
 from tillhouse.llm.words import SplitTexts, text_blocks
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import freeing_shuffles, shuffle_tasks
@@ -50,13 +54,23 @@ PASSAGE = "struct<start: int, end: int, source_id: bigint, similarity: double>"
 _TEXT = ("doc_id", "variant")
 _SOURCE = ("source_id", "source_variant")
 
+_MEETING = ("seed", "meeting")
+
 _CHAINS = (
     "doc_id bigint, variant int, source_id bigint, source_variant int,"
     " low int, high int, anchors binary"
 )
 
+_PAIRS = (
+    "doc_id bigint, variant int, seed bigint, position int, is_open boolean,"
+    " next_seed bigint, next_position int, next_is_open boolean"
+)
+
 _BLOCK_BYTES = 2 << 20
 
+# The holders of a frequent seed are dealt into hands of about this many. A task compares two hands.
+_HAND_ROWS = 2048
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -74,6 +88,11 @@ class PassageSearch:
         if self.min_words < self.seed_words + self.seed_window - 1:
             raise ValueError("a passage of min_words must be long enough to hold a seed")
 
+    @property
+    def least_span(self) -> int:
+        """Chance matches and common phrases span fewer words, and are not worth an alignment."""
+        return self.min_words // 3
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut the repeated passages out of ``text``, and add ``passages`` and ``removed_words``.
@@ -125,8 +144,9 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
         )
     )
 
-    matches = _first_holders(seeded).repartition(tasks, *_TEXT).sortWithinPartitions(*_TEXT)
-    leads = materialize(matches.mapInArrow(partial(_chain, search=search), _CHAINS))
+    matches = materialize(_first_holders(seeded))
+    by_text = matches.drop("seed").repartition(tasks, *_TEXT).sortWithinPartitions(*_TEXT)
+    leads = materialize(by_text.mapInArrow(partial(_chain, search=search), _CHAINS))
 
     # Only the stretch around a chain travels from its source to the text that may repeat it.
     words = seeded.select(*_TEXT, "words")
@@ -158,6 +178,14 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .select(*_TEXT, "passage")
     )
     found = aligned.select(*_TEXT, F.explode("passages").alias("passage")).union(escaped)
+    found = materialize(found)
+
+    unresolved = partial(_unresolved, matches, _gathered(found), search)
+    holders = materialize_outcome(texts.sparkSession, unresolved)
+    return _gathered(found.union(_around_seeds(holders, words, search)))
+
+
+def _gathered(found: DataFrame) -> DataFrame:
     return found.groupBy(*_TEXT).agg(F.collect_list("passage").alias("passages"))
 
 
@@ -169,7 +197,80 @@ def _first_holders(seeded: DataFrame) -> DataFrame:
     )
     shared = holders.where(F.col("first.doc_id") != F.col("last")).select("seed", "first.*")
     shared = materialize(shared.toDF("seed", *_SOURCE, "source_position"))
-    return lookup(seeds, {"seed": shared}, [*_TEXT, "position"], "inner").drop("seed")
+    return lookup(seeds, {"seed": shared}, [*_TEXT, "position"], "inner")
+
+
+def _unresolved(matches: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The occurrences of seeds that may lie in a passage not yet found, or in its source.
+
+    An occurrence ``is_open`` if an earlier document has the seed and no passage covers it. Every
+    chain has a pair of seeds (see ``_partners``), so only the holders of an open pair are of use.
+    """
+
+    def covers(passage: Column) -> Column:
+        return F.col("position").between(passage["start"], passage["end"] - search.seed_words)
+
+    def by_text(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *_TEXT).sortWithinPartitions(*_TEXT, "position")
+
+    tasks, place = shuffle_tasks(matches.sparkSession), [*_TEXT, "position"]
+    is_later = F.col("source_id") != F.col("doc_id")
+    is_open = is_later & ~F.coalesce(F.exists("passages", covers), F.lit(False))
+    seeds = materialize(
+        matches.join(found, list(_TEXT), "left").select(
+            *place, "seed", is_later.alias("is_later"), is_open.alias("is_open")
+        )
+    )
+    later = by_text(seeds.where("is_later"))
+    wanted = later.mapInArrow(partial(_wanted, search=search), "seed bigint").distinct()
+    seeds = lookup(seeds, {"seed": materialize(wanted)}, place, "inner")
+    pairs = materialize(by_text(seeds).mapInArrow(partial(_pair, search=search), _PAIRS))
+
+    key, asks = ("seed", "next_seed"), F.col("is_open") | F.col("next_is_open")
+    holders = pairs.groupBy(*key).agg(
+        F.min("doc_id").alias("first"), F.max(F.when(asks, F.col("doc_id"))).alias("last")
+    )
+    shared = materialize(holders.where(F.col("first") < F.col("last")))
+    fields = ("seed", "position", "is_open")
+    both = F.array(F.struct(*fields), F.struct(*(F.col(f"next_{f}").alias(f) for f in fields)))
+    return (
+        lookup(pairs, {key: shared}, place, "inner")
+        .where(F.col("doc_id") <= F.col("last"))
+        .select(*_TEXT, "first", F.inline(both))
+        .groupBy(*place, "seed")
+        .agg(F.max(F.col("is_open") & (F.col("doc_id") > F.col("first"))).alias("is_open"))
+    )
+
+
+def _around_seeds(holders: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """A ``passage`` around each open seed, if any earlier holder of the seed has it."""
+    around = Surroundings(search.min_words, search.min_similarity, search.seed_words)
+    hands = F.greatest(F.ceil(F.count("*") / _HAND_ROWS), F.lit(2)).cast("int")
+    sizes = holders.groupBy("seed").agg(hands.alias("hands"), F.max("is_open").alias("is_asked"))
+    sizes = materialize(sizes.where("is_asked").drop("is_asked"))
+    places = (
+        lookup(holders, {"seed": sizes}, [*_TEXT, "position"], "inner")
+        .groupBy(*_TEXT)
+        .agg(F.collect_list(F.struct("seed", "position", "is_open", "hands")).alias("places"))
+    )
+
+    low = F.greatest(F.col("position") - around.reach, F.lit(0))
+    high = F.col("position") + search.seed_words + around.reach
+    hand = F.pmod(F.hash(*_TEXT, "position"), F.col("hands"))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("hands") - 1), hand)
+    meeting = F.least(hand, "other").cast("long") * F.col("hands") + F.greatest(hand, "other")
+    stretches = (
+        words.join(materialize(places), list(_TEXT))
+        .select(*_TEXT, "words", F.inline("places"))
+        .withColumn("words", F.substring("words", 4 * low + 1, 4 * (high - low)))
+        .withColumn("other", F.explode(others))
+        .select("seed", meeting.alias("meeting"), *_TEXT, "position", "is_open", "words")
+        .repartition(shuffle_tasks(holders.sparkSession), *_MEETING)
+        .sortWithinPartitions(*_MEETING, *_TEXT, "position")
+    )
+    schema = StructType.fromDDL(f"doc_id bigint, variant int, passage {PASSAGE}")
+    compare = partial(_compare, around=around, row_type=to_arrow_type(schema))
+    return stretches.mapInArrow(compare, schema)
 
 
 def _seed(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -195,7 +296,7 @@ def _chain(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
     whose source is the text itself marks a stretch of it in which all seeds are shared.
     """
     types = [pa.int64(), pa.int32()] * 2 + [pa.int32(), pa.int32(), pa.binary()]
-    for matches in _whole_texts(batches):
+    for matches in _whole_groups(batches, _TEXT):
         columns = {name: np.asarray(matches[name]) for name in matches.schema.names}
         texts = owners(_runs(columns, _TEXT))
         if leads := [*_chains(columns, texts, search), *_shared_stretches(columns, texts, search)]:
@@ -203,11 +304,11 @@ def _chain(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
             yield pa.record_batch(arrays, names=[*_TEXT, *_SOURCE, "low", "high", "anchors"])
 
 
-def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by text, so that no text is cut in two."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by a key, so that the rows of one key stay together."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last = _runs({name: np.asarray(batch[name]) for name in _TEXT}, _TEXT)[-2]
+        last = _runs({name: np.asarray(batch[name]) for name in key}, key)[-2]
         if last:
             yield pa.Table.from_batches([*held, batch[:last]])
             held = []
@@ -239,8 +340,7 @@ def _chains(
     ends = position[cuts[1:] - 1] + search.seed_words
     anchors = np.stack([heads["position"], heads["source_position"], ends - heads["position"]], 1)
 
-    # Chance matches and common phrases span too few words to be worth an alignment.
-    least_span, cuts = search.min_words // 3, _runs(heads, pair)
+    least_span, cuts = search.least_span, _runs(heads, pair)
     span = np.maximum.reduceat(ends, cuts[:-1]) - np.minimum.reduceat(anchors[:, 0], cuts[:-1])
     is_foreign = (heads["source_id"] != heads["doc_id"])[cuts[:-1]]
     for group in np.flatnonzero(is_foreign & (span >= least_span)):
@@ -309,6 +409,58 @@ def _open_windows(
     return hashes[is_open], starts[is_open]
 
 
+def _partners(seeds: pa.Table, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the pairs among seeds that are sorted by text and position.
+
+    A pair spans as much as the shortest chain, or up to the widest gap of a chain more.
+    """
+    texts = owners(_runs({name: np.asarray(seeds[name]) for name in _TEXT}, _TEXT))
+    places = (texts << 32) + np.asarray(seeds["position"])
+    nearest = max(search.least_span - search.seed_words, 0)
+    lows = np.searchsorted(places, places + nearest)
+    highs = np.searchsorted(places, places + nearest + search.seed_words + search.min_words)
+    return np.repeat(np.arange(len(places)), highs - lows), spans(lows, highs - lows)
+
+
+def _wanted(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The seeds of the pairs in which one is open."""
+    for seeds in _whole_groups(batches, _TEXT):
+        pairs = np.stack(_partners(seeds, search))
+        rows = pairs[:, np.asarray(seeds["is_open"])[pairs].any(0)]
+        yield pa.record_batch({"seed": np.unique(np.asarray(seeds["seed"])[rows])})
+
+
+def _pair(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    fields = ("seed", "position", "is_open")
+    for seeds in _whole_groups(batches, _TEXT):
+        rows, next_rows = _partners(seeds, search)
+        pairs = seeds.select([*_TEXT, *fields]).take(rows)
+        for name in fields:
+            pairs = pairs.append_column(f"next_{name}", seeds[name].take(next_rows))
+        yield from pairs.to_batches()
+
+
+def _compare(
+    batches: Iterator[pa.RecordBatch], around: Surroundings, row_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
+    """Turn the stretches around seeds, sorted by meeting and text, into passages."""
+    slices = (b[low : low + _HAND_ROWS] for b in batches for low in range(0, len(b), _HAND_ROWS))
+    for holders in _whole_groups(slices, _MEETING):
+        columns = {name: np.asarray(holders[name]) for name in (*_MEETING, *_TEXT, "position")}
+        groups, documents = _runs(columns, _MEETING), _runs(columns, (*_MEETING, "doc_id"))
+        earlier = documents[owners(documents)] - groups[owners(groups)]
+        earlier *= np.asarray(holders["is_open"])
+        words, offsets = from_blobs(holders["words"], np.uint32)
+        sides = around.sides(words, offsets, np.minimum(columns["position"], around.reach))
+        ids, variants, positions = (columns[name].tolist() for name in (*_TEXT, "position"))
+        found = []
+        for row, source, back, on, similarity in around.passages(sides, groups, earlier):
+            start, end = positions[row] - back, positions[row] + around.seed_words + on
+            found.append((ids[row], variants[row], (start, end, ids[source], similarity)))
+        if found:
+            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         texts = block["text"].cast(pa.large_binary()).to_pylist()
