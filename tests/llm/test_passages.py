@@ -166,6 +166,19 @@ def test_each_holder_gets_the_first_source_that_aligning_all_pairs_gives(seed):
         assert found.get(row) == next((i for i in range(row) if alike(holder, holders[i])), None)
 
 
+def test_an_exact_quotation_from_an_edited_copy_is_cut_whole(spark):
+    # Made up for the test: texts, their copies with word 100 changed, and quotations from those.
+    texts = []
+    for seed, (start, end) in enumerate([(52, 104), (51, 101), (30, 101), (30, 102), (99, 170)]):
+        words = invented_words(seed, 200)
+        edited = [*words[:100], "other", *words[101:]]
+        texts += [" ".join(each) for each in (words, edited, ["head", *edited[start:end], "tail"])]
+    rows = cleaned(spark, texts)
+    assert [row.text for row in rows[0::3]] == texts[0::3]
+    assert [row.text for row in rows[1::3]] == [""] * 5
+    assert [row.text for row in rows[2::3]] == ["head tail"] * 5
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, shared, own = prose(0, 60_000), prose(1), f"{prose(2)} {prose(2)}"
     unchanged = [*enumerate(ODD_TEXTS), (20, long), (21, own), (None, shared), (None, shared)]

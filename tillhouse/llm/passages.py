@@ -5,7 +5,8 @@
 3. A document's matches with each source are chained, and the chains aligned (see ``chaining``).
 4. A passage can escape that, if its seeds first occur scattered over other documents. So wherever
    all seeds are shared and nothing was found, every window of the least length is compared exactly.
-   No such window is left standing in two documents.
+   No such window is left standing in two documents. Those around the edits of an aligned passage
+   take part as sources, since a later document may quote the edited words.
 5. An edited passage can escape both. So a seed that still stands, and that an earlier document has
    together with a seed nearby, is compared with all its earlier holders for a like passage around
    it (see ``surroundings``).
@@ -164,14 +165,15 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
     aligned = materialize(
         words.join(materialize(work), list(_TEXT)).mapInArrow(
             partial(_align, search=search, passages_type=passages_type),
-            f"doc_id bigint, variant int, passages array<{PASSAGE}>, {seeds_type}",
+            f"doc_id bigint, variant int, passages array<{PASSAGE}>, {seeds_type},"
+            f" edited_{seeds_type}",
         )
     )
 
     # Windows that start less than their length apart overlap, and are reported as one.
     run = F.struct(F.min("position"), F.max("position") + search.min_words, "source_id", F.lit(1.0))
     escaped = (
-        _first_holders(aligned)
+        _first_holders(aligned, sources=aligned.select(*_TEXT, F.inline("edited_seeds")))
         .where(F.col("source_id") != F.col("doc_id"))
         .groupBy(*_TEXT, "source_id", F.floor(F.col("position") / search.min_words))
         .agg(run.cast(PASSAGE).alias("passage"))
@@ -189,10 +191,14 @@ def _gathered(found: DataFrame) -> DataFrame:
     return found.groupBy(*_TEXT).agg(F.collect_list("passage").alias("passages"))
 
 
-def _first_holders(seeded: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents have, with the seed's first occurrence."""
+def _first_holders(seeded: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Each occurrence of a seed that several documents have, with the seed's first occurrence.
+
+    The occurrences in ``sources`` can be the first, but are not returned themselves.
+    """
     seeds = seeded.select(*_TEXT, F.inline("seeds"))
-    holders = seeds.groupBy("seed").agg(
+    held = seeds if sources is None else seeds.union(sources)
+    holders = held.groupBy("seed").agg(
         F.min(F.struct(*_TEXT, "position")).alias("first"), F.max("doc_id").alias("last")
     )
     shared = holders.where(F.col("first.doc_id") != F.col("last")).select("seed", "first.*")
@@ -371,42 +377,60 @@ def _shared_stretches(
 def _align(
     batches: Iterator[pa.RecordBatch], search: PassageSearch, passages_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's aligned passages and, as new seeds, the suspect windows not wholly in them."""
+    """Each text's aligned passages and, as new seeds, the suspect windows not wholly in them.
+
+    The ``edited_seeds`` are the suspect windows in them, less those that a source is seen to have.
+    """
+    overhang = search.min_words - 1
     for batch in batches:
         words, offsets = from_blobs(batch["words"], np.uint32)
-        (suspect, standing), found = np.zeros((2, len(words)), bool), []
+        (suspect, standing, quotable, copied), found = np.zeros((4, len(words)), bool), []
         for first, end, leads in zip(offsets, offsets[1:], batch["leads"]):
             own, marks, passages = words[first:end], suspect[first:end], []
+            intact = []
             for lead in leads.as_py():
                 if lead["anchors"] is None:
                     marks[lead["low"] : lead["high"]] = True
+                    quotable[first:end][lead["low"] : lead["high"] - overhang] = True
                     continue
                 rows = np.frombuffer(lead["anchors"], "<i4").reshape(-1, 3).tolist()
                 source, chain = np.frombuffer(lead["words"], np.uint32), [Anchor(*r) for r in rows]
                 for passage in align(own, source, chain, search.min_words, search.min_similarity):
                     passages.append({**passage._asdict(), "source_id": lead["source_id"]})
+                intact += [
+                    (a.start, a.end)
+                    for a in chain
+                    if a.length > overhang
+                    and np.array_equal(own[a.start : a.end], source[a.source_start : a.source_end])
+                ]
+            intact += [(each["start"], each["end"]) for each in passages if each["similarity"] == 1]
+            for low, high in intact:
+                copied[first + low : first + high - overhang] = True
             standing[first:end] = marks
             for passage in passages:
                 standing[first + passage["start"] : first + passage["end"]] = False
             found.append(passages)
 
-        hashes, starts = _open_windows(words, offsets, suspect, standing, search.min_words)
+        hashes, starts, is_open = _windows(words, offsets, suspect, standing, search.min_words)
+        is_edited = ~is_open & quotable[starts] & ~copied[starts]
         batch = batch.select(_TEXT).append_column("passages", pa.array(found, passages_type))
-        yield batch.append_column("seeds", _seed_lists(hashes, starts, offsets))
+        for name, kept in (("seeds", is_open), ("edited_seeds", is_edited)):
+            batch = batch.append_column(name, _seed_lists(hashes[kept], starts[kept], offsets))
+        yield batch
 
 
-def _open_windows(
+def _windows(
     words: np.ndarray, offsets: np.ndarray, suspect: np.ndarray, standing: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and places of the windows that are suspect in all words and standing in any."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that are suspect in all words: hashes, places, and whether any word stands."""
     places = np.flatnonzero(suspect)
     hashes = window_hashes(words[places], width).view(np.int64)
     starts, ends = places[: len(hashes)], places[width - 1 :] + 1
     in_one_text = ends <= offsets[np.searchsorted(offsets, starts, "right")]
     standing_before = offsets_of(standing)
-    is_open = in_one_text & (ends - starts == width)
-    is_open &= standing_before[ends] > standing_before[starts]
-    return hashes[is_open], starts[is_open]
+    is_whole = in_one_text & (ends - starts == width)
+    is_open = standing_before[ends] > standing_before[starts]
+    return hashes[is_whole], starts[is_whole], is_open[is_whole]
 
 
 def _partners(seeds: pa.Table, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,9 @@ _PAIRS_AT_ONCE = 2048
 # Added for each word: it makes up for rounding, and of two equally good ends prefers the further.
 _ROUNDING = 1e-9
 
+# Bounds are reckoned in single precision, and err upwards by this much of an edit.
+_SINGLE_ROUNDING = 1e-3
+
 
 @dataclass(frozen=True)
 class Surroundings:
@@ -108,10 +111,15 @@ class Surroundings:
 
     def _bounds(self, has_word: np.ndarray, has_end: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """How far a passage could reach if only missing words were edits; -1 if none can be."""
-        rows, bit = pairs // _BITS, np.uint64(1) << (pairs % _BITS).astype(np.uint64)
-        missing = _running(np.add, (has_word.take(rows, 2) & bit == 0).astype(np.int32))
-        missing += (has_end.take(rows, 2) & bit == 0) * np.int32(3 * self.reach)
-        surplus = self._surplus(np.arange(self.reach + 1)[:, None, None], missing)
+        bit = (1 << pairs % 8).astype(np.uint8)
+        no_word, no_end = (
+            each.astype("<u8", copy=False).view(np.uint8).take(pairs // 8, 2) & bit == 0
+            for each in (has_word, has_end)
+        )
+        kind = np.min_scalar_type(2 * self.reach + 1).type
+        missing = _running(np.add, no_word.astype(kind)) + no_end * kind(self.reach + 1)
+        allowed = self._surplus(np.arange(self.reach + 1)[:, None, None], -_SINGLE_ROUNDING)
+        surplus = allowed.astype(np.float32) - missing
         bounds, kept = np.full((2, len(pairs)), -1), self._totals(surplus).max(0) >= 0
         surplus = surplus.compress(kept, 2)
         totals = self._totals(np.stack([surplus, surplus[:, ::-1]], 2))
@@ -159,7 +167,7 @@ class Surroundings:
             lengths[length] = ((ending == least).view(np.int8) * columns).max(0)
         return np.where(edits < never, edits, np.inf), lengths
 
-    def _surplus(self, lengths: np.ndarray | int, edits: np.ndarray | int) -> np.ndarray:
+    def _surplus(self, lengths: np.ndarray | int, edits: np.ndarray | float) -> np.ndarray:
         """How many more edits these lengths would allow."""
         return (1 - self.min_similarity + _ROUNDING) * lengths - edits
 
