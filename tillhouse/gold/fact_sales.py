@@ -17,6 +17,7 @@ from tillhouse.gold.dim_customer import current_versions
 from tillhouse.gold.keys import UNKNOWN_KEY
 from tillhouse.operators.as_of import Versions
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.placement import gathered_by
 from tillhouse.operators.skew import is_small
 from tillhouse.operators.upsert import insert_absent, upsert
 from tillhouse.session import run_together
@@ -109,11 +110,23 @@ def with_keys(
 
 
 def sales_facts(
-    silver: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, as_of: bool = False
+    silver: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    *,
+    as_of: bool = False,
+    by_day: bool = False,
 ) -> DataFrame:
-    """Fact rows for Silver orders, tied to the current customer version or the order day's."""
-    orders = silver.select(*ORDER_COLUMNS).withColumnRenamed("_ingested_at", "delivered_at")
-    return with_measures(with_keys(orders, dim_customer, dim_product, as_of=as_of))
+    """Fact rows for Silver orders, tied to the current customer version or the order day's.
+
+    With ``by_day``, orders that lie by day, as stored ones do, give facts that lie by day.
+    """
+    keyed = with_keys(_orders(silver), dim_customer, dim_product, as_of=as_of)
+    keys = _current_keys(dim_customer, dim_product).values()
+    if by_day and (as_of or not all(map(is_small, keys))):
+        # The joins have scattered the orders. They are gathered before the amounts swell them.
+        keyed = gathered_by(keyed, F.to_date("order_date"))
+    return with_measures(keyed)
 
 
 def rebuild_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Report:
@@ -124,15 +137,13 @@ def rebuild_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Rep
     pending = backlog(lake.silver_orders, lake.fact_sales)
     silver = pending.source.read()
     dimensions = lake.dim_customer.read(), lake.dim_product.read()
-    facts, progress = sales_facts(silver, *dimensions, as_of=as_of), _progress(pending)
+    facts, progress = sales_facts(silver, *dimensions, as_of=as_of, by_day=True), _progress(pending)
     if lake.fact_sales.snapshot().notes.get("has_history"):
-        return upsert_fact_sales(lake, facts, batch_id, progress)
-    # Silver lies by day already, and stays so if the keys are broadcast.
-    shuffled = as_of or not all(map(is_small, _current_keys(*dimensions).values()))
+        return upsert_fact_sales(lake, facts, batch_id, progress, versions=_orders(silver))
     processed, written = run_together(
         lake.spark,
         silver.count,
-        lambda: lake.fact_sales.replace(stamped(facts, batch_id), progress, gather=shuffled),
+        lambda: lake.fact_sales.replace(stamped(facts, batch_id), progress, gather=False),
     )
     return report(lake.fact_sales.name, rows_processed=processed, rows_written=written)
 
@@ -145,8 +156,9 @@ def catch_up_fact_sales(lake: Lake, batch_id: str, *, as_of: bool = False) -> Re
     pending = backlog(lake.silver_orders, lake.fact_sales)
     last_taken = lake.fact_sales.snapshot().notes.get("silver_run", 0)
     changed = pending.added.read().where(F.col("last_run") > last_taken)
-    facts = sales_facts(changed, lake.dim_customer.read(), lake.dim_product.read(), as_of=as_of)
-    return upsert_fact_sales(lake, facts, batch_id, _progress(pending))
+    dimensions = lake.dim_customer.read(), lake.dim_product.read()
+    facts = sales_facts(changed, *dimensions, as_of=as_of, by_day=True)
+    return upsert_fact_sales(lake, facts, batch_id, _progress(pending), versions=_orders(changed))
 
 
 def import_history(lake: Lake, history: DataFrame) -> Report:
@@ -157,11 +169,17 @@ def import_history(lake: Lake, history: DataFrame) -> Report:
 
 
 def upsert_fact_sales(
-    lake: Lake, facts: DataFrame, batch_id: str, notes: Mapping[str, Any] | None = None
+    lake: Lake,
+    facts: DataFrame,
+    batch_id: str,
+    notes: Mapping[str, Any] | None = None,
+    *,
+    versions: DataFrame | None = None,
 ) -> Report:
     """Merge fact rows into the stored fact, unless it holds a later delivery of the order.
 
-    Only the days that gain or lose an order are rewritten.
+    Only the days that gain or lose an order are rewritten. Facts that lie by day can come with
+    ``versions``, a frame with their ``order_id`` and ``delivered_at`` (see ``upsert``).
     """
     counts = upsert(
         lake.fact_sales,
@@ -171,6 +189,7 @@ def upsert_fact_sales(
         ties_replace=True,
         keep_stored=["created_at", "first_batch_id"],
         notes=notes,
+        versions=versions,
     )
     kept = lake.fact_sales.read().count() - sum(counts.values())
     return report(lake.fact_sales.name, **counts, kept=kept)
@@ -185,6 +204,10 @@ def merge_action(batch_id: str) -> Column:
     )
 
 
+def _orders(silver: DataFrame) -> DataFrame:
+    return silver.select(*ORDER_COLUMNS).withColumnRenamed("_ingested_at", "delivered_at")
+
+
 def _current_keys(dim_customer: DataFrame, dim_product: DataFrame) -> dict[str, DataFrame]:
     return {
         "customer_id": current_versions(dim_customer).select("customer_id", "customer_key"),

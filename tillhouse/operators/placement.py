@@ -19,6 +19,11 @@ def together_by(rows: DataFrame, partition: Column, source: DataFrame | None = N
     source = rows if source is None else source
     if not is_small(source) and _lie_together(source, partition):
         return rows
+    return gathered_by(rows, partition)
+
+
+def gathered_by(rows: DataFrame, partition: Column) -> DataFrame:
+    """The rows, shuffled so that a partition is in one task, or in several if it is large."""
     placed = rows.withColumn("_partition", partition)
     return placed.hint("rebalance", "_partition").drop("_partition")
 

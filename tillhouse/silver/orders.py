@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.landing import AUDIT_COLUMNS
 from tillhouse.bronze.orders import valid_orders
 from tillhouse.functions.dates import date_key, order_month_columns
+from tillhouse.functions.hashing import fingerprint
 from tillhouse.functions.money import order_amounts
 from tillhouse.functions.parsing import read_discount, read_integer, read_price, read_timestamp
 from tillhouse.functions.text import standard_status
 from tillhouse.operators.best import greatest_per_key
+from tillhouse.operators.in_place import filter_in_place
+from tillhouse.operators.placement import gathered_by
+from tillhouse.operators.skew import is_small
 from tillhouse.silver.refinery import Refinery, stamped
+from tillhouse.sources.schemas import ORDER_FIELDS
 from tillhouse.storage.lake import BY_ORDER_MONTH, Lake
 from tillhouse.storage.table import Table
 
@@ -23,6 +28,9 @@ ORDER_KEY = ("order_id",)
 # The later delivery wins. The hash settles two versions in one delivery the same way in every run.
 PRECEDENCE = ("_ingested_at", "_row_hash")
 
+# An order is prompt if it is delivered at most this many days after the day it was placed.
+_PROMPT_DAYS = 2
+
 COLUMNS = (
     "order_id",
     "customer_id",
@@ -55,6 +63,28 @@ def latest_orders(bronze: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFram
     return _typed(greatest_per_key(_trimmed(bronze), key, PRECEDENCE)).select(*COLUMNS)
 
 
+def latest_orders_by_day(bronze: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFrame:
+    """The ``latest_orders`` of stored Bronze rows, laid out for writing a folder per order day.
+
+    Versions are ranked by key and precedence alone. A Bronze file holds one day's deliveries, so
+    its prompt orders belong to few folders and go from file to file. Only the others are shuffled.
+    """
+    if is_small(bronze):
+        return gathered_by(latest_orders(bronze, key), F.col("order_date_key"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        # As bytes the hash sorts the same, and is half as long.
+        versions = _trimmed(rows).withColumn("_row_hash", F.unhex("_row_hash"))
+        return greatest_per_key(versions, key, PRECEDENCE)
+
+    records, day = filter_in_place(bronze, latest), F.to_date(read_timestamp("order_date"))
+    is_prompt = F.datediff("_ingested_at", day).between(0, _PROMPT_DAYS).eqNullSafe(True)
+    # The hash is half of a shuffled record, and follows from its fields.
+    late = gathered_by(records.where(~is_prompt).drop("_row_hash"), day)
+    late = late.withColumn("_row_hash", fingerprint(ORDER_FIELDS))
+    return typed_orders(records.where(is_prompt).unionByName(late)).select(*COLUMNS)
+
+
 def orders_from_feed(records: DataFrame) -> DataFrame:
     """The Silver rows that raw order records lead to, without storing anything on the way."""
     return latest_orders(valid_orders(records))
@@ -62,8 +92,8 @@ def orders_from_feed(records: DataFrame) -> DataFrame:
 
 def order_refinery(lake: Lake, key: Sequence[str] = ORDER_KEY) -> Refinery:
     """The job that maintains Silver orders."""
-    refine = partial(latest_orders, key=key)
-    return Refinery(lake.bronze_orders, lake.silver_orders, refine, key, PRECEDENCE)
+    refine = partial(latest_orders_by_day, key=key)
+    return Refinery(lake.bronze_orders, lake.silver_orders, refine, key, PRECEDENCE, lays_out=True)
 
 
 def reprocess_day(lake: Lake, processing_date: date, batch_id: str) -> Table:

@@ -30,7 +30,8 @@ class Refinery:
     """How a Bronze table becomes a Silver table. Full and incremental runs can be mixed freely.
 
     ``refine`` turns any Bronze rows into one Silver row per ``key``. Between a stored row and one
-    from another delivery, the greater ``precedence`` must pick the row that ``refine`` would.
+    from another delivery, the greater ``precedence`` must pick the row that ``refine`` would. If
+    it ``lays_out`` its rows by Silver's partitions, they are not gathered again.
     """
 
     bronze: Table
@@ -38,6 +39,7 @@ class Refinery:
     refine: Callable[[DataFrame], DataFrame]
     key: Sequence[str]
     precedence: Sequence[str]
+    lays_out: bool = False
 
     def rebuild(self, batch_id: str) -> Report:
         """Replace Silver with what all of Bronze gives."""
@@ -46,7 +48,9 @@ class Refinery:
         notes = self._notes(pending, batch_id)
         rows = self._silver_rows(bronze, batch_id, notes["runs"])
         read, written = run_together(
-            bronze.sparkSession, bronze.count, lambda: self.silver.replace(rows, notes)
+            bronze.sparkSession,
+            bronze.count,
+            lambda: self.silver.replace(rows, notes, gather=not self.lays_out),
         )
         return report(
             self.silver.name, rows_read=read, rows_written=written, rows_dropped=read - written
@@ -61,9 +65,10 @@ class Refinery:
         if not pending:
             return report(self.silver.name, inserted=0, updated=0)
         notes = self._notes(pending, batch_id)
+        rows = self._silver_rows(pending.added.read(), batch_id, notes["runs"])
         counts = upsert(
             self.silver,
-            self._silver_rows(pending.added.read(), batch_id, notes["runs"]),
+            rows,
             self.key,
             self.precedence,
             keep_stored=["first_run"],
