@@ -75,3 +75,14 @@ def test_prompt_orders_reach_silver_and_the_fact_without_being_shuffled(spark, l
     assert shuffled_bytes(spark, lambda: catch_up_fact_sales(lake, "b")) < ROWS
     delivered = values(lake.silver_orders.read(), "order_id", "order_date_key")
     assert values(lake.fact_sales.read(), "order_id", "date_key") == [("H1", 20230115), *delivered]
+
+
+def test_rows_that_stay_are_not_shuffled_however_many_leave(spark, lake):
+    table = lake.table("test/hashes", ["day"])
+    table.replace(hashes(spark))
+    leaving, entering = spark.range(0, ROWS, 3), hashes(spark).where("id = 3")
+    moved = shuffled_bytes(
+        spark, lambda: exchange(table.snapshot(), {("0",), ("1",)}, leaving, entering)
+    )
+    assert moved < ROWS * 45
+    assert values(table.read()) == values(hashes(spark).where("id % 3 > 0 OR id = 3"))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.in_place import filter_in_place
 from tillhouse.operators.placement import together_by
 from tillhouse.operators.skew import is_small
 from tillhouse.storage.scratch import materialize, materialize_with_figures
@@ -106,12 +107,18 @@ def exchange(
     *,
     gather: bool = True,
 ) -> None:
-    """Take keys out of the partitions that hold them, and put rows in."""
+    """Take keys out of the partitions that hold them, and put rows in.
+
+    The rows that stay go from file to file. ``gather`` shuffles the entering ones by partition.
+    """
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.join(leaving_keys, leaving_keys.columns, "left_anti")
+
     table, outdated = stored.table, stored.only(partitions)
-    staying = outdated.read().join(leaving_keys, leaving_keys.columns, "left_anti")
-    # If the keys are broadcast, the rows that stay go from file to file without a shuffle.
-    stay_together = bool(table.partition_by) and is_small(leaving_keys)
-    if stay_together and gather:
+    old = outdated.read()
+    staying = others(old) if is_small(leaving_keys) else filter_in_place(old, others)
+    if gather and table.partition_by:
         entering = entering.hint("rebalance", *table.partition_by)
     content = staying.unionByName(entering).select(*stored.schema.names)
-    table.publish(content, keep=stored.without(outdated), notes=notes, gather=not stay_together)
+    table.publish(content, keep=stored.without(outdated), notes=notes, gather=False)

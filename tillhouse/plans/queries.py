@@ -84,7 +84,7 @@ def delivery_rollback(
     sales = sales_facts(lake.silver_orders.read(), *nobody)
     run_together(
         spark,
-        lambda: upsert_fact_sales(lake, sales, _BATCH.id),
+        lambda: upsert_fact_sales(lake, sales, _BATCH.id, versions=sales),
         lambda: refresh_summary(lake, history),
     )
     return roll_back_delivery(lake, ingestion_date, history)[0]
