@@ -77,6 +77,12 @@ def test_prompt_orders_reach_silver_and_the_fact_without_being_shuffled(spark, l
     assert values(lake.fact_sales.read(), "order_id", "date_key") == [("H1", 20230115), *delivered]
 
 
+def test_hashes_are_stored_in_far_less_than_their_length(spark, lake):
+    table = lake.table("test/hashes")
+    table.replace(hashes(spark).select("hash"))
+    assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < ROWS * 45
+
+
 def test_rows_that_stay_are_not_shuffled_however_many_leave(spark, lake):
     table = lake.table("test/hashes", ["day"])
     table.replace(hashes(spark))
@@ -86,3 +92,12 @@ def test_rows_that_stay_are_not_shuffled_however_many_leave(spark, lake):
     )
     assert moved < ROWS * 45
     assert values(table.read()) == values(hashes(spark).where("id % 3 > 0 OR id = 3"))
+
+
+def test_customers_are_ranked_without_their_hashes(spark, lake):
+    fields = {name: F.col("id").cast("string") for name in ("customer_id", "email")}
+    records = spark.range(ROWS).crossJoin(source("crm_customers", {})).withColumns(fields)
+    load_customers(lake, records.drop("id"), Batch.nightly(date(2024, 3, 1)))
+    assert shuffled_bytes(spark, lambda: customer_refinery(lake).rebuild("b")) < ROWS * 55
+    expected = latest_customers(lake.bronze_customers.read())
+    assert values(lake.silver_customers.read(), *expected.columns) == values(expected)

@@ -7,6 +7,8 @@ from tillhouse.bronze.customers import parsed_customers
 from tillhouse.bronze.landing import AUDIT_COLUMNS
 from tillhouse.functions.text import folded, proper_name, standard_segment
 from tillhouse.operators.best import greatest_per_key
+from tillhouse.operators.in_place import filter_in_place
+from tillhouse.operators.skew import is_small
 from tillhouse.silver.refinery import Refinery
 from tillhouse.storage.lake import Lake
 
@@ -73,6 +75,13 @@ def latest_customers(bronze: DataFrame) -> DataFrame:
     return standardized(surviving_records(bronze)).select(*COLUMNS)
 
 
+def latest_stored_customers(bronze: DataFrame) -> DataFrame:
+    """The ``latest_customers`` of stored Bronze rows, shuffling only the columns that rank them."""
+    if is_small(bronze):
+        return latest_customers(bronze)
+    return standardized(filter_in_place(bronze, surviving_records)).select(*COLUMNS)
+
+
 def customers_from_crm(records: DataFrame) -> DataFrame:
     """The Silver rows that raw CRM records lead to, without storing anything on the way."""
     return latest_customers(parsed_customers(records))
@@ -80,6 +89,5 @@ def customers_from_crm(records: DataFrame) -> DataFrame:
 
 def customer_refinery(lake: Lake) -> Refinery:
     """The job that maintains Silver customers."""
-    return Refinery(
-        lake.bronze_customers, lake.silver_customers, latest_customers, ["customer_id"], PRECEDENCE
-    )
+    tables = lake.bronze_customers, lake.silver_customers
+    return Refinery(*tables, latest_stored_customers, ["customer_id"], PRECEDENCE)

@@ -27,6 +27,9 @@ WriteListener = Callable[[str, str], None]
 # Parquet would build a dictionary for these columns, only to find that hardly a value repeats.
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": False for name in ("order_id", "_row_hash")}
 
+# Snappy leaves hashes, ids and amounts nearly as they are. Zstandard stores them in about half.
+_TABLE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd"}
+
 # What Spark calls the folder for rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -207,7 +210,7 @@ class Table:
         written = Observation()
         target = f"{self.path}/data/{load}"
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).parquet(target)
+        counted.write.options(**_TABLE_OPTIONS).partitionBy(*self.partition_by).parquet(target)
         count = written.get["rows"]
         paths = files.glob(self.spark, target + "/*=*" * len(self.partition_by)) if count else []
         if count and not paths:
