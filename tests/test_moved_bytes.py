@@ -101,3 +101,13 @@ def test_customers_are_ranked_without_their_hashes(spark, lake):
     assert shuffled_bytes(spark, lambda: customer_refinery(lake).rebuild("b")) < ROWS * 55
     expected = latest_customers(lake.bronze_customers.read())
     assert values(lake.silver_customers.read(), *expected.columns) == values(expected)
+
+
+def test_increments_of_silver_orders_shuffle_only_what_ranks_them(spark, lake):
+    for day, first in ((12, 0), (13, ROWS - 20)):
+        deliver(lake, day, first)
+        limit = ROWS * (330 if first else 100)
+        assert shuffled_bytes(spark, lambda: order_refinery(lake).catch_up("b")) < limit
+    assert_silver_is_current(lake)
+    runs = lake.silver_orders.read().groupBy("first_run", "last_run").count()
+    assert values(runs) == [(1, 1, 19_780), (1, 2, 20), (2, 2, 19_780)]

@@ -73,6 +73,7 @@ class Refinery:
             self.precedence,
             keep_stored=["first_run"],
             notes=notes,
+            versions=rows if self.lays_out else None,
         )
         return report(self.silver.name, **counts)
 
