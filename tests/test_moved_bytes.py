@@ -15,10 +15,11 @@ from tests.shuffled import shuffled_bytes
 from tillhouse.batch import Batch
 from tillhouse.bronze.customers import load_customers
 from tillhouse.bronze.orders import valid_orders
+from tillhouse.gold.dim_customer import update_dim_customer
 from tillhouse.gold.fact_sales import catch_up_fact_sales, import_history
 from tillhouse.operators.in_place import filter_in_place
 from tillhouse.operators.upsert import exchange
-from tillhouse.silver.customers import customer_refinery, latest_customers
+from tillhouse.silver.customers import customer_refinery, customers_from_crm, latest_customers
 from tillhouse.silver.orders import COLUMNS, latest_orders, order_refinery
 
 ROWS = 20_000
@@ -111,3 +112,15 @@ def test_increments_of_silver_orders_shuffle_only_what_ranks_them(spark, lake):
     assert_silver_is_current(lake)
     runs = lake.silver_orders.read().groupBy("first_run", "last_run").count()
     assert values(runs) == [(1, 1, 19_780), (1, 2, 20), (2, 2, 19_780)]
+
+
+def test_a_repeated_merge_rewrites_the_dimension_only_if_it_finds_changes(lake):
+    def merge(*records):
+        customers = customers_from_crm(source("crm_customers", *records))
+        return update_dim_customer(lake, customers, date(2024, 3, 1))
+
+    lake.dim_customer.replace(source("prior_dim_customer", {}))
+    first = merge({"city": "Newtown"})
+    assert merge({"city": "Newtown"}) == {**first, "changed": 0, "unchanged": 1}
+    assert lake.dim_customer.snapshot().version == 2
+    assert merge({"city": "Newtown"}, {"customer_id": "C2"})["total_rows"] == 3

@@ -140,7 +140,8 @@ def update_dim_customer(
     """Bring the stored dimension up to date with Silver customers, or start it if there is none.
 
     The stored flags ``renamed`` and ``expired_now`` tell what the latest run did to a row. A second
-    run with the same customers finds nothing to change.
+    run with the same customers finds nothing to change, and a plain merge that is repeated on the
+    same day then writes nothing.
     """
     table = lake.dim_customer
     stored = table.snapshot()
@@ -158,14 +159,22 @@ def update_dim_customer(
 
     unset = [flag for flag in ("renamed", "expired_now") if flag not in dimension.columns]
     audit = {"_tracking_hash": fingerprint(policy.tracked), "_updated_at": F.current_timestamp()}
-    written = Observation()
-    rows = dimension.withColumns({**dict.fromkeys(unset, F.lit(False)), **audit}).observe(
-        written,
+    counts = (
         F.count_if("is_current").alias("current_rows"),
         F.count_if(~F.col("is_current")).alias("historical_rows"),
         F.count_if("renamed").alias("renamed_rows"),
     )
-    total = table.publish(rows, keep=stored.only(()))
+    notes = {"run": f"{run_day} {policy}", "run_version": stored.version}
+    is_plain_merge = changes and not (policy.overwrite_names or policy.expire_deleted)
+    is_repeat = is_plain_merge and notes.items() <= stored.notes.items()
+    if is_repeat and not changes["new"] and not changes["changed"]:
+        figures = stored.read().agg(F.count("*").alias("total_rows"), *counts).first().asDict()
+        return report(table.name, **figures, closed_customers=0, **changes)
+
+    written = Observation()
+    rows = dimension.withColumns({**dict.fromkeys(unset, F.lit(False)), **audit})
+    notes["run_version"] += 1
+    total = table.publish(rows.observe(written, *counts), keep=stored.only(()), notes=notes)
     closed = 0
     if policy.expire_deleted:
         closed = table.read().where("expired_now").select("customer_id").distinct().count()

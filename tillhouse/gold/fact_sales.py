@@ -121,11 +121,17 @@ def sales_facts(
 
     With ``by_day``, orders that lie by day, as stored ones do, give facts that lie by day.
     """
-    keyed = with_keys(_orders(silver), dim_customer, dim_product, as_of=as_of)
-    keys = _current_keys(dim_customer, dim_product).values()
-    if by_day and (as_of or not all(map(is_small, keys))):
-        # The joins have scattered the orders. They are gathered before the amounts swell them.
-        keyed = gathered_by(keyed, F.to_date("order_date"))
+    orders, day = _orders(silver), F.to_date("order_date")
+    if as_of or not by_day:
+        keyed = with_keys(orders, dim_customer, dim_product, as_of=as_of)
+        return with_measures(gathered_by(keyed, day) if by_day else keyed)
+
+    keys = _current_keys(dim_customer, dim_product)
+    if large := {on: table for on, table in keys.items() if not is_small(table)}:
+        # These joins scatter the orders. They are gathered before further columns swell them.
+        orders = gathered_by(lookup(orders, large, ["order_id"]), day)
+    small = {on: table for on, table in keys.items() if on not in large}
+    keyed = lookup(orders, small, ["order_id"]).fillna(UNKNOWN_KEY, ["customer_key", "product_key"])
     return with_measures(keyed)
 
 
