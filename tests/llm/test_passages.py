@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     split_words,
     with_clashing_columns,
 )
+from tests.shuffled import shuffled_bytes
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.chaining import GAP_COST, Anchor, chain_scores, edit_distance
 from tillhouse.llm.passages import PassageSearch, remove_repeated_passages
@@ -189,3 +190,15 @@ def test_odd_rows_have_their_stated_results(spark):
     expected = unchanged + [(doc_id, "x") for doc_id, _ in changed]
     assert sorted(((r.doc_id, r.text) for r in rows), key=str) == sorted(expected, key=str)
     assert_columns_survive(rows)
+
+
+def test_the_words_of_texts_without_repeats_are_not_shuffled(spark):
+    # Made up for the test: random numbers for words, and a copy of the first text at the end.
+    draw = random.Random(1)
+    texts = [" ".join(map(str, draw.choices(range(1000), k=2000))) for _ in range(100)]
+    texts.append(texts[0])
+    rows, search = [], PassageSearch(seed_window=40)
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        moved = shuffled_bytes(spark, lambda: rows.extend(cleaned(spark, texts, search)))
+    assert [row.removed_words for row in rows] == [0] * 100 + [2000]
+    assert moved < 2.5 * sum(map(len, texts))

@@ -21,7 +21,7 @@ added are replaced.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,7 @@ from tillhouse.llm.chaining import Anchor, align, chains
 from tillhouse.llm.expressions import unpacked
 from tillhouse.llm.surroundings import Surroundings
 from tillhouse.llm.words import SplitTexts, text_blocks
+from tillhouse.operators.in_place import filter_in_place
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import freeing_shuffles, shuffle_tasks
 from tillhouse.storage.scratch import materialize, materialize_outcome
@@ -67,6 +68,11 @@ _PAIRS = (
     " next_seed bigint, next_position int, next_is_open boolean"
 )
 
+_SEEDS = "array<struct<seed: bigint, position: int>>"
+
+# Seeds are dealt by value into these columns, and only one column's shuffle is on disk at a time.
+_SEED_SHARES = ("seeds_0", "seeds_1", "seeds_2")
+
 _BLOCK_BYTES = 2 << 20
 
 # The holders of a frequent seed are dealt into hands of about this many. A task compares two hands.
@@ -138,24 +144,19 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The ``passages`` of each text that has any."""
     tasks = shuffle_tasks(texts.sparkSession)
     texts = texts.where(F.col("doc_id").isNotNull()).dropDuplicates(list(_TEXT))
-    seeds_type = "seeds array<struct<seed: bigint, position: int>>"
-    seeded = materialize(
-        texts.mapInArrow(
-            partial(_seed, search=search), f"doc_id bigint, variant int, words binary, {seeds_type}"
-        )
-    )
+    words = materialize(texts.mapInArrow(_split, "doc_id bigint, variant int, words binary"))
 
-    matches = materialize(_first_holders(seeded))
+    matches = materialize_outcome(texts.sparkSession, partial(_matches, words, search))
     by_text = matches.drop("seed").repartition(tasks, *_TEXT).sortWithinPartitions(*_TEXT)
     leads = materialize(by_text.mapInArrow(partial(_chain, search=search), _CHAINS))
 
     # Only the stretch around a chain travels from its source to the text that may repeat it.
-    words = seeded.select(*_TEXT, "words")
     chained = leads.where(F.col("source_id") != F.col("doc_id"))
     stretch = F.substring("words", 4 * F.col("low") + 1, 4 * (F.col("high") - F.col("low")))
-    sourced = lookup(chained, {_SOURCE: words.toDF(*_SOURCE, "words")}, _TEXT, "inner")
+    sources = _words_of(words, chained.select(*_SOURCE).toDF(*_TEXT)).toDF(*_SOURCE, "words")
+    sourced = lookup(chained, {_SOURCE: sources}, _TEXT, "inner")
     lead = F.struct("source_id", "low", "high", "anchors", "words")
-    work = (
+    work = materialize(
         sourced.withColumn("words", stretch)
         .unionByName(leads.where(F.col("source_id") == F.col("doc_id")), allowMissingColumns=True)
         .groupBy(*_TEXT)
@@ -163,10 +164,10 @@ def _find(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
     passages_type = to_arrow_type(DataType.fromDDL(f"array<{PASSAGE}>"))
     aligned = materialize(
-        words.join(materialize(work), list(_TEXT)).mapInArrow(
+        _with_words(words, work).mapInArrow(
             partial(_align, search=search, passages_type=passages_type),
-            f"doc_id bigint, variant int, passages array<{PASSAGE}>, {seeds_type},"
-            f" edited_{seeds_type}",
+            f"doc_id bigint, variant int, passages array<{PASSAGE}>, seeds {_SEEDS},"
+            f" edited_seeds {_SEEDS}",
         )
     )
 
@@ -191,6 +192,23 @@ def _gathered(found: DataFrame) -> DataFrame:
     return found.groupBy(*_TEXT).agg(F.collect_list("passage").alias("passages"))
 
 
+def _words_of(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored words of just the given texts, so that a join need not shuffle all the others."""
+    return filter_in_place(words, lambda stored: stored.join(texts, list(_TEXT), "left_semi"))
+
+
+def _with_words(words: DataFrame, texts: DataFrame) -> DataFrame:
+    return _words_of(words, texts).join(texts, list(_TEXT))
+
+
+def _matches(words: DataFrame, search: PassageSearch) -> DataFrame:
+    """Seed the texts, and find the first holders of one share of the seeds after the other."""
+    schema = ", ".join(["doc_id bigint, variant int", *(f"{s} {_SEEDS}" for s in _SEED_SHARES)])
+    seeded = materialize(words.mapInArrow(partial(_seed, search=search), schema))
+    shares = (seeded.select(*_TEXT, F.col(name).alias("seeds")) for name in _SEED_SHARES)
+    return reduce(DataFrame.union, [materialize(_first_holders(share)) for share in shares])
+
+
 def _first_holders(seeded: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Each occurrence of a seed that several documents have, with the seed's first occurrence.
 
@@ -266,7 +284,7 @@ def _around_seeds(holders: DataFrame, words: DataFrame, search: PassageSearch) -
     others = F.array_remove(F.sequence(F.lit(0), F.col("hands") - 1), hand)
     meeting = F.least(hand, "other").cast("long") * F.col("hands") + F.greatest(hand, "other")
     stretches = (
-        words.join(materialize(places), list(_TEXT))
+        _with_words(words, materialize(places))
         .select(*_TEXT, "words", F.inline("places"))
         .withColumn("words", F.substring("words", 4 * low + 1, 4 * (high - low)))
         .withColumn("other", F.explode(others))
@@ -279,13 +297,22 @@ def _around_seeds(holders: DataFrame, words: DataFrame, search: PassageSearch) -
     return stretches.mapInArrow(compare, schema)
 
 
-def _seed(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         split = SplitTexts.of(pc.ascii_lower(block["text"]))
         words = split.hashes().astype(np.uint32)
-        hashes, places = minimizers(words, split.offsets, search)
-        block = block.select(_TEXT).append_column("words", to_blobs(words, split.offsets))
-        yield block.append_column("seeds", _seed_lists(hashes, places, split.offsets))
+        yield block.select(_TEXT).append_column("words", to_blobs(words, split.offsets))
+
+
+def _seed(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, offsets = from_blobs(batch["words"], np.uint32)
+        hashes, places = minimizers(words, offsets, search)
+        batch, shares = batch.select(_TEXT), hashes % len(_SEED_SHARES)
+        for share, name in enumerate(_SEED_SHARES):
+            kept = shares == share
+            batch = batch.append_column(name, _seed_lists(hashes[kept], places[kept], offsets))
+        yield batch
 
 
 def _seed_lists(hashes: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
